@@ -1,0 +1,35 @@
+"""What makes a single bar unfit to load.
+
+Only the key, the close and the volume are judged. A zero passes, and so does a missing volume.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barmill.functions.numbers import finite
+
+
+def row_faults() -> dict[str, Column]:
+    """For each fault, in reporting order, whether a row has it; null means no."""
+    close = finite(F.col("close"))
+    return {
+        "null_date": F.col("date").isNull(),
+        "null_ticker": F.col("ticker").isNull(),
+        "null_close": close.isNull(),
+        "negative_close": close < 0,
+        "negative_volume": F.col("volume") < 0,
+    }
+
+
+def is_sound() -> Column:
+    """Whether a row has none of the faults, in a form that scans can push down. Never null."""
+    return F.expr(
+        "date IS NOT NULL AND ticker IS NOT NULL"
+        " AND close IS NOT NULL AND close >= -0.0D AND close < double('inf')"
+        " AND (volume IS NULL OR volume >= 0)"
+    )
+
+
+def sound_bars(bars: DataFrame) -> DataFrame:
+    """The rows without a fault."""
+    return bars.where(is_sound())

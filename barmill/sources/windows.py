@@ -1,0 +1,79 @@
+"""Which dates a run asks its source for."""
+
+import re
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barmill.functions.dates import parse_iso_date
+
+# A daily run fetches this many days before its own, to warm up indicators and catch corrections.
+LOOKBACK_DAYS = 60
+
+
+@dataclass(frozen=True)
+class RunWindow:
+    """The dates from ``start`` up to, but not including, ``end``."""
+
+    mode: str
+    start: date
+    end: date
+
+    @classmethod
+    def daily(cls, run_date: date | str) -> "RunWindow":
+        """The lookback and the run date itself."""
+        day = _as_date(run_date)
+        return cls("daily", day - timedelta(days=LOOKBACK_DAYS), day + timedelta(days=1))
+
+    @classmethod
+    def resolve(
+        cls,
+        run_date: date | str,
+        start_date: date | str | None = None,
+        end_date: date | str | None = None,
+    ) -> "RunWindow":
+        """A backfill of exactly the given bounds if both are non-empty, else the daily window."""
+        if start_date and end_date:
+            return cls("backfill", _as_date(start_date), _as_date(end_date))
+        return cls.daily(run_date)
+
+    @property
+    def label(self) -> str:
+        """A name that all runs of this window share."""
+        return f"{self.mode}_{self.start}_{self.end}"
+
+    def covers(self) -> Column:
+        """Whether a row's ``date`` lies in the window, in a form that scans can push down."""
+        return (F.col("date") >= self.start) & (F.col("date") < self.end)
+
+
+def _as_date(value: date | str) -> date:
+    if isinstance(value, date):
+        return date(value.year, value.month, value.day)
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d", value):
+        raise ValueError(f"expected a date as YYYY-MM-DD, got {value!r}")
+    return date.fromisoformat(value)
+
+
+def with_run_windows(requests: DataFrame) -> DataFrame:
+    """``RunWindow.resolve`` for a table of requests; a malformed date gives a null bound.
+
+    Adds ``mode``, ``window_start``, the exclusive ``window_end`` and ``window_days``.
+    """
+    is_backfill = (F.col("start_date") != "") & (F.col("end_date") != "")
+    run_date = parse_iso_date(F.col("ds"))
+
+    def bound(typed: str, days_from_run_date: int) -> Column:
+        daily = F.date_add(run_date, days_from_run_date)
+        return F.when(is_backfill, parse_iso_date(F.col(typed))).otherwise(daily)
+
+    days = F.datediff("window_end", "window_start")
+    return requests.withColumns(
+        {
+            "mode": F.when(is_backfill, "backfill").otherwise("daily"),
+            "window_start": bound("start_date", -LOOKBACK_DAYS),
+            "window_end": bound("end_date", 1),
+        }
+    ).withColumn("window_days", F.when(days < 0, 0).otherwise(days))

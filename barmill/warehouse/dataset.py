@@ -1,0 +1,128 @@
+"""Output that appears whole or not at all: write to a new folder, then publish it.
+
+Spark's overwrite mode deletes first and is not atomic across partitions, so a reader can see half a
+load and a crash can lose stored rows. Here Spark only ever writes to an unused folder, and one
+small numbered file then says which folders make up the dataset::
+
+    <path>/_versions/0000000003.json
+    <path>/data/<unique name>/part-*.parquet
+
+Older versions stay readable. One writer at a time is assumed; of two that start from the same
+version, the second to publish fails.
+"""
+
+import json
+import logging
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barmill.warehouse.files import Folder
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state: named ``parts``, each a folder below the dataset, and free ``notes``."""
+
+    number: int = 0
+    schema: StructType = field(default_factory=StructType)
+    parts: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+
+class Dataset:
+    """The published folders below ``path``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
+        self._format = file_format
+        self._options = dict(options or {})
+
+    def version(self, number: int | None = None) -> Version:
+        """A version by number, by default the latest; number 0 if nothing is published yet."""
+        name = self._folder.last_match("_versions/*.json") if number is None else _file(number)
+        if name is None:
+            return Version()
+        saved = json.loads(self._folder.read_text(f"_versions/{name}"))
+        return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return self.version().number > 0
+
+    def folders(self, version: Version | None = None) -> list[str]:
+        """The full paths of a version's parts."""
+        return [f"{self.path}/{folder}" for folder in (version or self.version()).parts.values()]
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes never change the result."""
+        version = version or self.version()
+        if not version.number:
+            raise FileNotFoundError(f"nothing is published in {self.path}")
+        if not version.parts:
+            nulls = [F.lit(None).cast(one.dataType).alias(one.name) for one in version.schema]
+            return self.spark.range(0).where(F.lit(False)).select(*nulls)
+        return self.spark.read.load(self.folders(version), self._format, version.schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole dataset, and return them as read back."""
+        number = self.version().number + 1
+        return self.read(self.publish(Version(number, rows.schema, {"all": self.stage(rows)})))
+
+    def clear(self) -> None:
+        """Leave the dataset without rows. Its files stay, as part of the older versions."""
+        base = self.version()
+        if base.parts:
+            self.publish(Version(base.number + 1, base.schema))
+
+    def append(self, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Add ``rows``, and return them as read back.
+
+        They take the place of an earlier part of the same name, so a repeated step adds nothing.
+        """
+        base = self.version()
+        folder = self.stage(rows)
+        added = {part or folder: folder}
+        self.publish(Version(base.number + 1, rows.schema, {**base.parts, **added}, base.notes))
+        return self.read(Version(base.number + 1, rows.schema, added))
+
+    def report(self, rows: DataFrame, what: str, part: str = "all") -> int:
+        """``append`` rows that need someone's attention, warn of them and return their number."""
+        seen = Observation()
+        self.append(rows.observe(seen, F.count("*").alias("rows")), part)
+        count = seen.get["rows"]
+        if count:
+            log.warning("%d %s; see %s", count, what, self.path)
+        return count
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write ``rows`` where no reader looks yet, and return that folder's relative path."""
+        folder = f"data/{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(*partition_by).options(**self._options)
+        writer.save(f"{self.path}/{folder}", self._format)
+        return folder
+
+    def publish(self, version: Version) -> Version:
+        """Make ``version`` the one that readers get; ``FileExistsError`` if its number is taken."""
+        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
+        self._folder.create_text(f"_versions/{_file(version.number)}", text)
+        return version
+
+
+def _file(number: int) -> str:
+    return f"{number:010d}.json"

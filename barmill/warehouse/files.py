@@ -1,0 +1,56 @@
+"""The few file operations that Spark has no call for, on any file system that it can read.
+
+Nothing here deletes or overwrites.
+"""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds ``name``."""
+        return self._files.exists(self._at(name))
+
+    def make(self, name: str) -> None:
+        """Create the subfolder ``name`` if it is absent."""
+        self._files.mkdirs(self._at(name))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The base name that sorts last among those matching a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small text file."""
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a text file appear complete or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is still free; ``FileExistsError`` if it is not."""
+        if self.exists(target) or not self._files.rename(self._at(source), self._at(target)):
+            raise FileExistsError(f"{self.path}/{target}")
+
+    def _at(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
