@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date, so_far, trailing
 from barmill.functions.numbers import round_half_up
-from barmill.indicators.series import daily_returns, plausible_returns, ticks, with_tick_sums
+from barmill.indicators.series import daily_returns, plausible_returns, tick_sum, ticks
 from barmill.operators.slices import SLICE_ROWS, with_rank
 from barmill.schemas import KEY
 from barmill.session import checkpointed
@@ -82,11 +82,12 @@ def return_quantiles(prices: DataFrame, percents: Sequence[int] = (1, 5, 50, 95,
 
 def breadth(prices: DataFrame, listings: DataFrame, length: int = 30) -> DataFrame:
     """Per market and day, how many tickers rose, fell and stand above their moving average."""
-    close, previous = F.col("close"), F.col("previous_close")
-    is_above = ticks("close") * F.col(f"count{length}") > F.col(f"sum{length}")
+    close, previous = F.col("close"), F.col("previous")
+    is_above = ticks("close") * F.least("bar_no", F.lit(length)) > tick_sum(length)
     net = F.col("advancers") - F.col("decliners")
     return (
-        with_tick_sums(daily_returns(prices), "close", [length])
+        daily_returns(prices)
+        .withColumn("is_above", is_above)
         .where(previous.isNotNull())
         .transform(_with_listing, listings, "market")
         .groupBy("market", "date")
@@ -94,7 +95,7 @@ def breadth(prices: DataFrame, listings: DataFrame, length: int = 30) -> DataFra
             F.count_if(close > previous).alias("advancers"),
             F.count_if(close < previous).alias("decliners"),
             F.count_if(close == previous).alias("unchanged"),
-            F.count_if(is_above).alias(f"above_ma{length}"),
+            F.count_if("is_above").alias(f"above_ma{length}"),
         )
         .withColumn("advance_line", F.sum(net).over(so_far(by_date("market"))))
     )
@@ -132,7 +133,7 @@ def monthly_rollup(prices: DataFrame, listings: DataFrame) -> DataFrame:
 def value_weighted_index(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """A daily index per sector from 100, each return weighted by the market value before it."""
     members = listings.where(F.col("sector").isNotNull() & (F.col("shares") > 0))
-    weight = F.col("shares") * F.col("previous_close").cast("double")
+    weight = F.col("shares") * F.col("previous").cast("double")
     growth = F.product(1 + F.col("index_return")).over(so_far(by_date("sector")))
     return (
         plausible_returns(prices)

@@ -11,10 +11,12 @@ from barmill.indicators.metrics import latest_metrics
 from barmill.indicators.rsi import RSI_LENGTH, Seed, with_rsi
 from barmill.indicators.series import (
     closed_bars,
+    daily_returns,
     positive_bars,
     relative_change,
     tick_mean,
-    with_tick_sums,
+    tick_sum,
+    with_steps,
 )
 from barmill.operators.spells import spells
 from barmill.schemas import KEY, METRICS
@@ -32,15 +34,13 @@ def _extreme_zone(rsi: Column) -> Column:
 
 def _with_settled_rsi(bars: DataFrame) -> DataFrame:
     """Add ``rsi``, null until a ticker has had a full length of changes."""
-    numbered = bars.withColumn("bar_no", F.row_number().over(by_date("ticker")))
     settled = F.when(F.col("bar_no") > RSI_LENGTH, F.col("rsi"))
-    return with_rsi(numbered, {"rsi": Seed.RECURSIVE}).withColumn("rsi", settled)
+    return with_rsi(with_steps(bars), {"rsi": Seed.RECURSIVE}).withColumn("rsi", settled)
 
 
 def _lead_of(fast: int, slow: int) -> Column:
     """A whole number with the exact sign of the fast average minus the slow, once both are full."""
-    difference = F.col(f"sum{fast}") * slow - F.col(f"sum{slow}") * fast
-    return F.when(F.col(f"count{slow}") == slow, difference)
+    return F.when(F.col("bar_no") >= slow, tick_sum(fast) * slow - tick_sum(slow) * fast)
 
 
 def screen(listings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -65,19 +65,15 @@ def screen(listings: DataFrame, prices: DataFrame) -> DataFrame:
 
 def crossovers(prices: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
     """The bars on which the fast average changes sides. Merely touching the slow is no cross."""
-    is_above = F.col("is_above")
+    averages = {f"ma{length}": tick_mean(length) for length in (fast, slow)}
     return (
-        with_tick_sums(closed_bars(prices), "close", (fast, slow))
-        .where(_lead_of(fast, slow) != 0)
-        .withColumn("is_above", _lead_of(fast, slow) > 0)
-        .withColumn("was_above", F.lag(is_above).over(by_date("ticker")))
-        .where(is_above != F.col("was_above"))
-        .select(
-            *KEY,
-            F.when(is_above, "up").otherwise("down").alias("direction"),
-            "close",
-            *(tick_mean(length).alias(f"ma{length}") for length in (fast, slow)),
-        )
+        with_steps(closed_bars(prices))
+        .withColumns({"lead": _lead_of(fast, slow), **averages})
+        .where(F.col("lead") != 0)
+        .withColumn("direction", F.when(F.col("lead") > 0, "up").otherwise("down"))
+        .withColumn("last_direction", F.lag("direction").over(by_date("ticker")))
+        .where(F.col("direction") != F.col("last_direction"))
+        .select(*KEY, "direction", "close", *averages)
     )
 
 
@@ -90,13 +86,12 @@ def backtest(prices: DataFrame, pairs: Sequence[tuple[int, int]] = AVERAGE_PAIRS
     series = by_date("ticker")
     close = F.col("close").cast("double")
     hold_growth = F.max_by(close, "date") / F.min_by(close, "date")
-    columns = {"growth": close / F.lag(close).over(series)}
-    rules = []
+    signals, positions, rules = {}, {}, []
     for fast, slow in pairs:
-        signal = F.coalesce(_lead_of(fast, slow) > 0, F.lit(False))
-        held, was_held = f"held_{fast}_{slow}", f"was_held_{fast}_{slow}"
-        columns[held] = F.lag(signal, 1, False).over(series)
-        columns[was_held] = F.lag(signal, 2, False).over(series)
+        signal, held, was_held = (f"{name}_{fast}_{slow}" for name in ("signal", "held", "was_held"))
+        signals[signal] = F.coalesce(_lead_of(fast, slow) > 0, F.lit(False))
+        positions[held] = F.lag(signal, 1, False).over(series)
+        positions[was_held] = F.lag(signal, 2, False).over(series)
         rules.append(
             F.struct(
                 F.lit(fast).alias("fast"),
@@ -107,10 +102,10 @@ def backtest(prices: DataFrame, pairs: Sequence[tuple[int, int]] = AVERAGE_PAIRS
                 F.count_if(F.col(held) & ~F.col(was_held)).cast("int").alias("entries"),
             )
         )
-    lengths = sorted({length for pair in pairs for length in pair})
     return (
-        with_tick_sums(positive_bars(prices), "close", lengths)
-        .withColumns(columns)
+        daily_returns(prices)
+        .withColumns({"growth": close / F.col("previous").cast("double"), **signals})
+        .withColumns(positions)
         .groupBy("ticker")
         .agg(F.array(*rules).alias("rules"))
         .select("ticker", F.inline("rules"))

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import clock_literal
-from barmill.functions.frames import trailing
+from barmill.functions.frames import by_date, trailing
 from barmill.indicators.metrics import VOLATILITY_LENGTH, latest_metrics, with_metrics
 from barmill.indicators.rsi import RSI_LENGTH, gain, loss, rsi_decay, strength
-from barmill.indicators.series import closed_bars, relative_change
+from barmill.indicators.series import closed_bars, relative_change, tick_mean, with_steps
 from barmill.operators.merge import latest_per_key
 from barmill.quality.rules import sound_bars
 from barmill.schemas import KEY
@@ -18,8 +18,8 @@ from barmill.warehouse.versions import DELIVERY_ORDER
 
 _AUDITED = ("ma30", "rsi14", "volatility")
 
-# RSI weights restart after this many rows, long before they could overflow.
-_WEIGHT_CYCLE = 2048
+# Histories are cut into eras of this many days, across which RSI weights cannot overflow.
+_ERA_DAYS = 4096
 
 
 def metrics_as_of(prices: DataFrame, feed: DataFrame, cutoff: datetime) -> DataFrame:
@@ -48,7 +48,7 @@ def warmup_audit(prices: DataFrame, window: RunWindow) -> DataFrame:
     history = closed_bars(prices).where(F.col("date") < window.end).select(*KEY, "close")
     full = [F.col(name).alias(f"{name}_full") for name in _AUDITED]
     recent = with_metrics(history).where(window.covers()).select(*KEY, "close", *full)
-    window_row = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    window_row = F.row_number().over(by_date("ticker"))
     return with_metrics(recent.withColumn("window_row", window_row)).select(
         *KEY,
         "window_row",
@@ -58,53 +58,51 @@ def warmup_audit(prices: DataFrame, window: RunWindow) -> DataFrame:
 
 
 def as_published(prices: DataFrame) -> DataFrame:
-    """For every bar, the metrics that a daily run on its date would have given it.
+    """For every stored bar, the metrics that a daily run on its date would have given it.
 
     Such a run sees only its lookback. Instead of copying each bar into the 61 runs that see it,
     every row carries the change to the *next* row: a range frame that stops one day short then
-    holds exactly the changes inside the run's window.
+    holds exactly the changes inside the run's window. Only an era's last bars are copied, as
+    lookback for the next.
     """
-    series = Window.partitionBy("ticker").orderBy("day")
-    earlier = series.rangeBetween(-LOOKBACK_DAYS, -1)
-    recent = trailing(series, VOLATILITY_LENGTH)
-    close = F.col("close")
-    following = F.lead(close).over(series)
-    steps = (
+    keys = ("ticker", "era")
+    day, close = F.col("day"), F.col("close").cast("double")
+    own_era, last_era = (F.floor((day + ahead) / _ERA_DAYS) for ahead in (0, LOOKBACK_DAYS))
+    steps = with_steps(
         closed_bars(prices)
-        .select(*KEY, F.unix_date("date").alias("day"), close.cast("double"))
-        .withColumns(
-            {
-                "bar_no": F.row_number().over(series),
-                "own_return": relative_change(close, F.lag(close).over(series)),
-                "next_return": relative_change(following, close),
-                "next_change": following - close,
-            }
-        )
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("era", F.explode(F.sequence(own_era, last_era)))
+        .withColumn("next_close", F.lead(close).over(by_date(*keys))),
+        keys=keys,
+    ).withColumns(
+        {
+            "ma30": tick_mean(VOLATILITY_LENGTH, keys),
+            "volatility": F.stddev_samp("daily_return").over(
+                trailing(by_date(*keys), VOLATILITY_LENGTH)
+            ),
+        }
     )
 
-    decay = rsi_decay(RSI_LENGTH)
-    weighted_change = F.col("next_change") / F.pow(decay, F.col("bar_no") % _WEIGHT_CYCLE)
-    in_even_cycle = F.col("bar_no") % (2 * _WEIGHT_CYCLE) < _WEIGHT_CYCLE
-
-    def smoothed(move: Column) -> Column:
-        """A frame spans two weight cycles at most; the older one's sum is scaled to the newer."""
-        even, odd = (
-            F.sum(part).over(earlier) + (RSI_LENGTH - 1) * F.first(part).over(earlier)
-            for part in (move * in_even_cycle.cast("int"), move * (~in_even_cycle).cast("int"))
-        )
-        aged = decay**_WEIGHT_CYCLE
-        return F.when(in_even_cycle, even + aged * odd).otherwise(odd + aged * even)
-
-    rows = F.count("*").over(earlier) + 1
+    earlier = Window.partitionBy(*keys).orderBy("date").rangeBetween(-LOOKBACK_DAYS, -1)
+    change = (F.col("next_close") - close) / F.pow(rsi_decay(RSI_LENGTH), "bar_no")
+    seed = (RSI_LENGTH - 1) * F.col("first_change")
+    windows = steps.withColumns(
+        {
+            "window_rows": (F.count("*").over(earlier) + 1).cast("int"),
+            "closes": F.coalesce(F.sum(close).over(earlier), F.lit(0.0)) + close,
+            "deviation": F.stddev_samp(relative_change(F.col("next_close"), close)).over(earlier),
+            "first_change": F.first(change).over(earlier),
+            "gains": F.sum(gain(change)).over(earlier),
+            "losses": F.sum(loss(change)).over(earlier),
+        }
+    )
+    rows = F.col("window_rows")
     is_full = rows > VOLATILITY_LENGTH
-    partial_mean = (F.coalesce(F.sum(close).over(earlier), F.lit(0.0)) + close) / rows
-    rsi = strength(smoothed(gain(weighted_change)), smoothed(loss(weighted_change)))
-    return steps.select(
+    rsi = strength(F.col("gains") + gain(seed), F.col("losses") + loss(seed))
+    return windows.where(F.col("era") == own_era).select(
         *KEY,
-        rows.cast("int").alias("window_rows"),
-        F.when(is_full, F.avg(close).over(recent)).otherwise(partial_mean).alias("ma30"),
-        F.when(is_full, F.stddev_samp("own_return").over(recent))
-        .otherwise(F.stddev_samp("next_return").over(earlier))
-        .alias("volatility"),
+        rows,
+        F.when(is_full, F.col("ma30")).otherwise(F.col("closes") / rows).alias("ma30"),
+        F.when(is_full, F.col("volatility")).otherwise(F.col("deviation")).alias("volatility"),
         F.when(rows > RSI_LENGTH, rsi).alias("rsi14"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date, trailing, whole
 from barmill.indicators.rsi import RSI_LENGTH, Seed, gain, loss, rsi_decay, strength, with_rsi
-from barmill.indicators.series import TICKER, closed_bars, relative_change, with_moving_averages
+from barmill.indicators.series import TICKER, closed_bars, is_stored, tick_mean, with_steps
 from barmill.schemas import METRIC_COLUMNS
 
 AVERAGE_LENGTHS = (7, 30)
@@ -43,20 +43,20 @@ def with_metrics(
     series, which must not repeat a date.
     """
     series = by_date(*keys)
-    price = F.col(settings.price)
+
+    def average(length: int) -> Column:
+        """Doubles are summed frame by frame: one huge price would blur a running total for good."""
+        if is_stored(bars, settings.price):
+            return tick_mean(length, keys)
+        return F.avg(F.col(settings.price).cast("double")).over(trailing(series, length))
+
     recent = trailing(series, settings.volatility_length)
-    return (
-        bars.withColumn("daily_return", relative_change(price, F.lag(price).over(series)))
-        .transform(with_moving_averages, settings.price, settings.average_lengths, keys)
-        .withColumn("volatility", F.stddev_samp("daily_return").over(recent))
-        .transform(
-            with_rsi,
-            {f"rsi{settings.rsi_length}": Seed(settings.rsi_seed)},
-            settings.price,
-            settings.rsi_length,
-            keys,
-        )
-    )
+    framed = {f"ma{length}": average(length) for length in settings.average_lengths}
+    framed["volatility"] = F.stddev_samp("daily_return").over(recent)
+    rsi = {f"rsi{settings.rsi_length}": Seed(settings.rsi_seed)}
+    steps = with_steps(bars, settings.price, keys).withColumns(framed)
+    added = [*framed, *rsi, "daily_return"]
+    return with_rsi(steps, rsi, settings.rsi_length, keys).select(*bars.columns, *added)
 
 
 def compute_metrics(bars: DataFrame) -> DataFrame:
@@ -70,31 +70,23 @@ def latest_metrics(bars: DataFrame, **aggregates: Column) -> DataFrame:
     The earlier rows' metrics are never computed: each frame becomes a filter in one aggregation.
     ``aggregates`` may use the columns of ``bars`` and the ticker's ``last_date``.
     """
-    series = by_date("ticker")
-    close = F.col("close").cast("double")
-    previous = F.lag(close).over(series)
-    bar_no = F.row_number().over(series)
-    aged = closed_bars(bars).withColumns(
-        {
-            "_age": F.count("*").over(whole(series)) - bar_no,
-            "_change": (close - previous) * Seed.RECURSIVE.weight(bar_no - 1, RSI_LENGTH),
-            "_return": relative_change(close, previous),
-            "last_date": F.max("date").over(whole(series)),
-        }
-    )
+    last_date = F.max("date").over(whole(by_date("ticker")))
+    steps = with_steps(closed_bars(bars).withColumn("last_date", last_date))
+    close, age = F.col("close").cast("double"), F.col("series_rows") - F.col("bar_no")
 
     def recent(value: Column, rows: int) -> Column:
-        return F.when(F.col("_age") < rows, value)
+        return F.when(age < rows, value)
 
-    change = F.col("_change") * F.pow(rsi_decay(RSI_LENGTH), F.col("_age"))
+    weight = Seed.RECURSIVE.weight(F.col("bar_no") - 1, RSI_LENGTH)
+    change = F.col("change") * weight * F.pow(rsi_decay(RSI_LENGTH), age)
     rsi = strength(F.sum(gain(change)), F.sum(loss(change)))
-    return aged.groupBy("ticker").agg(
+    return steps.groupBy("ticker").agg(
         F.count("*").alias("bars"),
         F.max("date").alias("date"),
         F.max_by("close", "date").alias("close"),
         *(F.avg(recent(close, length)).alias(f"ma{length}") for length in AVERAGE_LENGTHS),
         F.when(F.count("*") > RSI_LENGTH, rsi).alias(f"rsi{RSI_LENGTH}"),
-        F.max_by("_return", "date").alias("daily_return"),
-        F.stddev_samp(recent(F.col("_return"), VOLATILITY_LENGTH)).alias("volatility"),
+        F.max_by("daily_return", "date").alias("daily_return"),
+        F.stddev_samp(recent(F.col("daily_return"), VOLATILITY_LENGTH)).alias("volatility"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

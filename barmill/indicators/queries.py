@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill.indicators import extended, hindsight
 from barmill.indicators.metrics import MetricSettings, compute_metrics, with_metrics
 from barmill.indicators.rsi import Seed, with_rsi
-from barmill.indicators.series import closed_bars
+from barmill.indicators.series import closed_bars, with_steps
 from barmill.schemas import KEY
 from barmill.sources.tables import read_table, read_tables
 from barmill.sources.windows import RunWindow
@@ -26,7 +26,7 @@ def rsi_seed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RSI under each starting rule, to find the one that a consumer's charts use."""
     seeds = {f"rsi_{seed}": seed for seed in Seed}
     bars = closed_bars(read_table(spark, data_dir, "stock_prices"))
-    return with_rsi(bars, seeds).select(*KEY, *seeds)
+    return with_rsi(with_steps(bars), seeds).select(*KEY, *seeds)
 
 
 def indicators_custom_windows(

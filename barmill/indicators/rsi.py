@@ -11,7 +11,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.frames import by_date, so_far, whole
+from barmill.functions.frames import by_date, so_far
 from barmill.indicators.series import TICKER
 from barmill.operators.smoothing import with_decayed_sums
 
@@ -65,30 +65,24 @@ def strength(gains: Column, losses: Column) -> Column:
 
 
 def with_rsi(
-    rows: DataFrame,
+    steps: DataFrame,
     seeds: Mapping[str, Seed],
-    price: str = "close",
     length: int = RSI_LENGTH,
     keys: Sequence[str] = TICKER,
 ) -> DataFrame:
-    """Add one RSI column for each ``name: seed``.
+    """Add one RSI column for each ``name: seed`` to the result of ``with_steps``.
 
     Only changes between adjacent non-null prices count; other rows repeat the last value. A series
     with no more than ``length`` rows has no RSI at all.
     """
-    series = by_date(*keys)
-    value = F.col(price).cast("double")
-    change, change_no = F.col("_change"), F.col("_change_no")
-    changes = rows.withColumns(
-        {"_change": value - F.lag(value).over(series), "_rows": F.count("*").over(whole(series))}
-    ).withColumn("_change_no", F.count(change).over(so_far(series)))
-
+    change, change_no = F.col("change"), F.col("change_no")
+    counted = steps.withColumn("change_no", F.count(change).over(so_far(by_date(*keys))))
     terms, indexes = {}, []
     for name, seed in seeds.items():
-        weight = seed.weight(change_no, length)
-        terms[f"_gains_{name}"] = (gain(change) * weight, rsi_decay(length))
-        terms[f"_losses_{name}"] = (loss(change) * weight, rsi_decay(length))
-        is_ready = (F.col("_rows") > length) & (change_no >= seed.changes_needed(length))
-        index = strength(F.col(f"_gains_{name}"), F.col(f"_losses_{name}"))
+        weighted = change * seed.weight(change_no, length)
+        terms[f"{name}_gains"] = (gain(weighted), rsi_decay(length))
+        terms[f"{name}_losses"] = (loss(weighted), rsi_decay(length))
+        is_ready = (F.col("series_rows") > length) & (change_no >= seed.changes_needed(length))
+        index = strength(F.col(f"{name}_gains"), F.col(f"{name}_losses"))
         indexes.append(F.when(is_ready, index).alias(name))
-    return with_decayed_sums(changes, terms, "_change_no", keys).select(*rows.columns, *indexes)
+    return with_decayed_sums(counted, terms, "change_no", keys).select(*steps.columns, *indexes)

@@ -1,11 +1,11 @@
-"""The building blocks of every indicator: closes, returns and moving averages per series."""
+"""The building blocks of every indicator: steps from bar to bar, returns and moving averages."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.frames import by_date, so_far, trailing
+from barmill.functions.frames import by_date, so_far, whole
 from barmill.schemas import STORED_PRICE
 
 TICKER = ("ticker",)
@@ -30,40 +30,29 @@ def relative_change(value: Column, base: Column) -> Column:
     return F.try_divide(value.cast("double"), base.cast("double")) - 1
 
 
-def daily_returns(prices: DataFrame) -> DataFrame:
-    """The rows with a positive close, with ``bar_no``, ``previous_close`` and ``daily_return``."""
-    series = by_date("ticker")
-    numbered = positive_bars(prices).withColumns(
-        {"bar_no": F.row_number().over(series), "previous_close": F.lag("close").over(series)}
-    )
-    return numbered.withColumn(
-        "daily_return", relative_change(F.col("close"), F.col("previous_close"))
-    )
-
-
-def plausible_returns(prices: DataFrame, limit: float = MAX_PLAUSIBLE_RETURN) -> DataFrame:
-    """The rows of ``daily_returns`` whose return is at most ``limit`` in size."""
-    return daily_returns(prices).where(F.abs("daily_return") <= limit)
-
-
-def return_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
-    """One row per ticker with enough returns: its ``days`` since 1970 and ``returns``, in order.
+def with_steps(rows: DataFrame, price: str = "close", keys: Sequence[str] = TICKER) -> DataFrame:
+    """Add all that one pass along each series can tell; Spark prunes what goes unused.
 
-    The arrays have one element per date, so the calendar bounds them.
+    That is ``bar_no`` from 1, ``series_rows``, the ``previous`` price, the ``change`` and the
+    ``daily_return``. A stored price also gets the running totals behind ``tick_sum``.
     """
-    point = F.struct(F.unix_date("date").alias("day"), "daily_return")
-    return (
-        returns.where(F.col("daily_return").isNotNull())
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .where(F.size("points") >= min_returns)
-        .selectExpr("ticker", "points.day AS days", "points.daily_return AS returns")
-    )
+    series = by_date(*keys)
+    passed = {
+        "bar_no": F.row_number().over(series),
+        "series_rows": F.count("*").over(whole(series)),
+        "previous": F.lag(price).over(series),
+    }
+    if is_stored(rows, price):
+        passed["ticks_so_far"] = F.sum(F.coalesce(ticks(price), F.lit(0))).over(so_far(series))
+        passed["prices_so_far"] = F.count(price).over(so_far(series))
+    value, previous = F.col(price).cast("double"), F.col("previous").cast("double")
+    moves = {"change": value - previous, "daily_return": relative_change(value, previous)}
+    return rows.withColumns(passed).withColumns(moves)
 
 
-def has_moved() -> Column:
-    """Whether a row of ``return_vectors`` has any return other than 0."""
-    return (F.array_min("returns") != 0) | (F.array_max("returns") != 0)
+def is_stored(rows: DataFrame, price: str) -> bool:
+    """Whether the column has the tables' decimal type, and so is a whole number of ticks."""
+    return rows.schema[price].dataType == STORED_PRICE
 
 
 def ticks(price: str) -> Column:
@@ -71,43 +60,47 @@ def ticks(price: str) -> Column:
     return F.rint(F.col(price).cast("double") * TICKS_PER_UNIT).cast("long")
 
 
-def with_tick_sums(
-    rows: DataFrame, price: str, lengths: Sequence[int], keys: Sequence[str] = TICKER
-) -> DataFrame:
-    """Add ``sum<n>`` and ``count<n>``: the exact ticks and number of the last n rows' prices.
+def tick_sum(length: int, keys: Sequence[str] = TICKER) -> Column:
+    """After ``with_steps``, the exact sum of the last ``length`` rows' prices, in ticks.
 
-    Each is the difference of two running totals, so a long frame costs no more than a short one.
+    It is the difference of two running totals, so a long frame costs no more than a short one.
     """
-    series = by_date(*keys)
-    totals = {
-        "sum": F.sum(F.coalesce(ticks(price), F.lit(0))).over(so_far(series)),
-        "count": F.count(price).over(so_far(series)),
-    }
-    frames = {
-        f"{name}{length}": F.col(f"_{name}") - F.lag(f"_{name}", length, 0).over(series)
-        for length in lengths
-        for name in totals
-    }
-    running = rows.withColumns({f"_{name}": total for name, total in totals.items()})
-    return running.withColumns(frames).drop("_sum", "_count")
+    return F.col("ticks_so_far") - F.lag("ticks_so_far", length, 0).over(by_date(*keys))
+
+
+def tick_mean(length: int, keys: Sequence[str] = TICKER) -> Column:
+    """The mean of the non-null prices that ``tick_sum`` adds up; null if there are none."""
+    count = F.col("prices_so_far") - F.lag("prices_so_far", length, 0).over(by_date(*keys))
+    return F.try_divide(tick_sum(length, keys), count * TICKS_PER_UNIT)
+
+
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """The rows with a positive close, with their steps."""
+    return with_steps(positive_bars(prices))
 
 
-def tick_mean(length: int) -> Column:
-    """The mean price of a frame summed by ``with_tick_sums``; null if it holds no price."""
-    return F.try_divide(F.col(f"sum{length}"), F.col(f"count{length}") * TICKS_PER_UNIT)
+def plausible_returns(prices: DataFrame, limit: float = MAX_PLAUSIBLE_RETURN) -> DataFrame:
+    """The rows of ``daily_returns`` whose return is at most ``limit`` in size."""
+    return daily_returns(prices).where(F.abs("daily_return") <= limit)
 
 
-def with_moving_averages(
-    rows: DataFrame, price: str, lengths: Sequence[int], keys: Sequence[str] = TICKER
-) -> DataFrame:
-    """Add ``ma<n>``, the mean of the non-null prices in the last n rows.
+def return_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
+    """One row per ticker with enough returns: its ``days`` since 1970 and their ``returns``.
 
-    Stored prices are summed exactly. Doubles are summed frame by frame, because one huge price
-    would blur a running total for good.
+    Both arrays are fed by the same rows, so they line up, though in no promised order. They have
+    one element per date, so the calendar bounds them.
     """
-    if rows.schema[price].dataType == STORED_PRICE:
-        means = [tick_mean(length).alias(f"ma{length}") for length in lengths]
-        return with_tick_sums(rows, price, lengths, keys).select(*rows.columns, *means)
-    mean = F.avg(F.col(price).cast("double"))
-    series = by_date(*keys)
-    return rows.withColumns({f"ma{n}": mean.over(trailing(series, n)) for n in lengths})
+    return (
+        returns.dropna(subset=["date", "daily_return"])
+        .groupBy("ticker")
+        .agg(
+            F.collect_list(F.unix_date("date")).alias("days"),
+            F.collect_list("daily_return").alias("returns"),
+        )
+        .where(F.size("returns") >= min_returns)
+    )
+
+
+def has_moved() -> Column:
+    """Whether a row of ``return_vectors`` has any return other than 0."""
+    return (F.array_min("returns") != 0) | (F.array_max("returns") != 0)

@@ -46,16 +46,19 @@ def to_panel(vectors: pa.Table | pa.RecordBatch, days: np.ndarray | None = None)
 def summarise_each(
     vectors: DataFrame, summary: Callable[[np.ndarray], tuple], columns: str
 ) -> DataFrame:
-    """``ticker`` and the ``columns`` (as DDL) that ``summary`` makes of the ticker's returns."""
+    """``ticker`` and the ``columns`` (as DDL) that ``summary`` makes of its returns by date."""
     schema = StructType.fromDDL(f"ticker string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [summary(returns.values.to_numpy()) for returns in batch["returns"]]
+            rows = [
+                summary(returns.values.to_numpy()[np.argsort(days.values.to_numpy())])
+                for days, returns in zip(batch["days"], batch["returns"])
+            ]
             yield pa.record_batch([batch["ticker"], *map(list, zip(*rows))], schema=arrow_schema)
 
-    return vectors.select("ticker", "returns").mapInArrow(shipped(summarise), schema)
+    return vectors.mapInArrow(shipped(summarise), schema)
 
 
 def compare_within_groups(

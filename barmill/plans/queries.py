@@ -98,7 +98,7 @@ def run_retry_after_stop(
 
     before = warehouse.raw.read().select(*KEY, F.col("id").alias("stored_id"))
     first_attempt = Run(warehouse, window, clock=lambda: started_at)
-    batch = first_attempt.prepare(*_vendor_input(spark, data_dir))
+    batch = first_attempt.prepare(*_vendor_input(spark, data_dir), keep_batch=True)
     if batch:
         first_attempt.load(batch, stop_after_raw=True)
     at_stop = warehouse.raw.read().select(*KEY, F.col("id").alias("id_at_stop"))

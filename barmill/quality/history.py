@@ -56,13 +56,13 @@ def spikes(prices: DataFrame, actions: DataFrame, deviations: float = 5.0) -> Da
     """
     series = by_date("ticker")
     baseline = series.rowsBetween(-_BASELINE_ROWS, -1)
-    volatility, previous = F.col("prior_volatility"), F.col("previous_close")
+    volatility, previous = F.col("prior_volatility"), F.col("previous")
     flagged = (
         daily_returns(prices)
         .withColumns(
             {
                 "prior_volatility": F.stddev_samp("daily_return").over(baseline),
-                "prior_returns": F.count("daily_return").over(baseline),
+                "prior_returns": F.col("bar_no") - 2,
                 "previous_date": F.lag("date").over(series),
                 "next_close": F.lead("close").over(series),
             }

@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 2_000_000
 
+# A load too small to keep all cores busy with full files writes smaller ones, down to this size.
+_MIN_ROWS_PER_FILE = 20_000
+
 # Kept beside a table's own columns: the delivery that a row came from, and how many it has had.
 LINEAGE = struct_of(delivered_at=TimestampNTZType(), delivery_id=LongType(), deliveries=LongType())
 DELIVERY = ("delivered_at", "delivery_id")
@@ -238,7 +241,9 @@ class KeyedTable:
 
         A month gets files in proportion to its size, and its tickers are hashed over them.
         """
-        counts = [math.ceil(size / self._rows_per_file) for size in sizes.values()]
+        per_core = sum(sizes.values()) / self.dataset.spark.sparkContext.defaultParallelism
+        per_file = min(self._rows_per_file, max(per_core, _MIN_ROWS_PER_FILE))
+        counts = [math.ceil(size / per_file) for size in sizes.values()]
         firsts = accumulate(counts, initial=0)
         entries = (f"{m}, array({first}, {n})" for m, first, n in zip(sizes, firsts, counts))
         span = F.expr(f"map({', '.join(entries)})[month]")
