@@ -18,7 +18,7 @@ def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
     all entries with the same number of bars before them belong together; no range join is needed.
     """
     notices = (
-        actions.where(F.col("ex_date").isNotNull() & (finite(F.col("amount")) > 0))
+        actions.where(F.col("ex_date").isNotNull() & (finite("amount") > 0))
         .where(F.col("kind").isin("split", "dividend"))
         .groupBy("ticker", F.col("ex_date").alias("date"), "kind")
         .agg(F.max_by("amount", "action_id").alias("amount"))

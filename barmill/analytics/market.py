@@ -41,7 +41,7 @@ def top_movers(prices: DataFrame, places: int = 10) -> DataFrame:
         daily_returns(prices)
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
-        .withColumn("size", round_half_up(F.abs(change), _RETURN_DECIMALS))
+        .withColumn("size", round_half_up("abs(daily_return)", _RETURN_DECIMALS))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("date", "side", "place", "ticker", "daily_return", "close", "volume")
@@ -58,7 +58,7 @@ def ranks_by_volatility(
         .withColumn("volatility", volatility)
         .where(F.col("bar_no") > length)
         .select(*KEY, "volatility")
-    ).withColumn("level", round_half_up(F.col("volatility"), _VOLATILITY_DECIMALS))
+    ).withColumn("level", round_half_up("volatility", _VOLATILITY_DECIMALS))
     percentile = (F.col("place") - 1) / F.greatest(F.col("group_rows") - 1, F.lit(1))
     ranked = with_rank(measured, ["date"], "level", "ticker", slice_rows)
     return ranked.select(*KEY, "volatility", "place", percentile.alias("percentile"))

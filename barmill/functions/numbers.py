@@ -1,4 +1,8 @@
-"""Reading, cleaning and rounding numbers."""
+"""Reading, cleaning and rounding numbers.
+
+Each function takes a column name or SQL expression. They are applied to many columns in every load,
+and one SQL text reaches the JVM in a single call where a tree of ``Column`` objects takes hundreds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,57 +15,68 @@ NUMBER_PATTERN = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 # that 1.00004999999999 is stored like the 1.00005 it stands for.
 TRANSIT_DECIMALS = 10
 
+# Spark orders NaN above infinity, so a size below this one is finite.
+_INFINITY = "double('inf')"
+
 
-def finite(value: Column) -> Column:
-    """``value``, with NaN and both infinities as null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(value: str) -> Column:
+    """``value``, with NaN and both infinities as null."""
+    return F.expr(f"CASE WHEN abs(double({value})) < {_INFINITY} THEN {value} END")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> Column:
     """The finite number that ``text`` spells, else null."""
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return F.when(_is_number(text), finite(f"try_cast({text} AS double)"))
 
 
-def parse_long(text: Column) -> Column:
-    """The number that ``text`` spells, rounded half away from zero; null beyond 64 bits.
+def parse_long(text: str) -> Column:
+    """The number that ``text`` spells, as by ``to_long``; else null."""
+    size = f"abs(try_cast({text} AS double))"
+    # An extreme exponent, as in 1e-999999999, must not reach decimal arithmetic.
+    whole = F.when(F.expr(f"{size} < 0.25"), 0).when(F.expr(f"{size} < 1e19"), to_long(text))
+    return F.when(_is_number(text), whole)
 
-    The digits go through a decimal, since a double would lose the last ones of a large count.
-    """
-    size = F.abs(text.try_cast("double"))
-    exact = text.try_cast("decimal(20,0)").try_cast("long")
-    return F.when(text.rlike(NUMBER_PATTERN), F.when(size < 0.25, 0).when(size < 1e19, exact))
 
+def to_long(value: str) -> Column:
+    """A number rounded half away from zero, with all its digits; null beyond 64 bits."""
+    return F.expr(f"try_cast(try_cast({value} AS decimal(20, 0)) AS bigint)")
 
-def round_half_up(value: Column, decimals: int) -> Column:
+
+def round_half_up(value: str, decimals: int) -> Column:
     """The same as ``F.round`` on a double, but in plain arithmetic wherever that is safe."""
     units, is_clear = _nearest_units(value, decimals)
-    return F.when(is_clear, units / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+    return F.expr(f"if({is_clear}, {units} / 1e{decimals} + 0, round({value}, {decimals}))")
 
 
-def to_decimal(value: Column, stored: DecimalType) -> Column:
-    """A double as it is stored: rounded half away from zero to ten decimals, then to the column's.
+def to_decimal(value: str, stored: DecimalType) -> Column:
+    """A number as it is stored: rounded half away from zero to ten decimals, then to the column's.
 
     NaN, infinities and values too large for the column give null; ``overflows`` tells which.
     """
     units, is_clear = _nearest_units(value, stored.scale)
-    quick = units.cast("long").cast("decimal(13,0)") * F.expr(f"1E-{stored.scale}BD")
-    exact = value.try_cast(DecimalType(38, TRANSIT_DECIMALS))
-    return F.when(is_clear, quick.try_cast(stored)).otherwise(exact.try_cast(stored))
+    quick = f"cast(bigint({units}) AS decimal(13, 0)) * 1e-{stored.scale}BD"
+    exact = f"try_cast({value} AS decimal(38, {TRANSIT_DECIMALS}))"
+    target = stored.simpleString()
+    return F.expr(f"if({is_clear}, try_cast({quick} AS {target}), try_cast({exact} AS {target}))")
 
 
-def overflows(value: Column, stored: DecimalType) -> Column:
-    """Whether a finite double rounds to more than the column holds. Never null."""
+def overflows(value: str, stored: DecimalType) -> Column:
+    """Whether a finite number is, once rounded, more than the column holds. Never null."""
     half_steps = (10.0**-stored.scale + 10.0**-TRANSIT_DECIMALS) / 2
     limit = 10.0 ** (stored.precision - stored.scale) - half_steps
-    return F.coalesce(F.abs(finite(value)) >= limit, F.lit(False))
+    size = f"abs(double({value}))"
+    return F.expr(f"coalesce({size} >= {limit!r}D AND {size} < {_INFINITY}, false)")
+
+
+def _is_number(text: str) -> Column:
+    return F.expr(f"{text} RLIKE r'{NUMBER_PATTERN}'")
 
 
-def _nearest_units(value: Column, decimals: int) -> tuple[Column, Column]:
+def _nearest_units(value: str, decimals: int) -> tuple[str, str]:
     """``value`` in whole units of its last decimal, and whether that is beyond doubt.
 
-    Spark rounds a double by printing it first, which is slow and only needed next to a tie. Below
+    To round a double Spark prints it first, which is slow and only needed next to a tie. Below
     1e12 units the product errs by far less than the margin kept around a tie.
     """
-    scaled = value * 10.0**decimals
-    units = F.rint(scaled)
-    return units, (F.abs(scaled - units) < 0.499) & (F.abs(scaled) < 1e12)
+    scaled = f"(double({value}) * 1e{decimals})"
+    return f"rint({scaled})", f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e12"

@@ -71,11 +71,11 @@ def as_published(prices: DataFrame) -> DataFrame:
     steps = with_steps(
         closed_bars(prices)
         .withColumn("day", F.unix_date("date"))
-        .withColumn("era", F.explode(F.sequence(own_era, last_era)))
-        .withColumn("next_close", F.lead(close).over(by_date(*keys))),
+        .withColumn("era", F.explode(F.sequence(own_era, last_era))),
         keys=keys,
     ).withColumns(
         {
+            "next_close": F.lead(close).over(by_date(*keys)),
             "ma30": tick_mean(VOLATILITY_LENGTH, keys),
             "volatility": F.stddev_samp("daily_return").over(
                 trailing(by_date(*keys), VOLATILITY_LENGTH)
@@ -83,7 +83,7 @@ def as_published(prices: DataFrame) -> DataFrame:
         }
     )
 
-    earlier = Window.partitionBy(*keys).orderBy("date").rangeBetween(-LOOKBACK_DAYS, -1)
+    earlier = Window.partitionBy(*keys).orderBy("day").rangeBetween(-LOOKBACK_DAYS, -1)
     change = (F.col("next_close") - close) / F.pow(rsi_decay(RSI_LENGTH), "bar_no")
     seed = (RSI_LENGTH - 1) * F.col("first_change")
     windows = steps.withColumns(

@@ -60,9 +60,8 @@ class SlicedGroups:
 
     def with_count_before(self, **conditions: Column) -> "SlicedGroups":
         """Add the number of the group's earlier rows that meet each condition."""
-        return self._with_before(
-            conditions, F.count_if, lambda own, carried: own + F.coalesce(carried, F.lit(0))
-        )
+        ones = {name: condition.cast("long") for name, condition in conditions.items()}
+        return self._with_before(ones, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""

@@ -25,7 +25,7 @@ def needed_ranges(
     and ``warmup_start`` is where to start so that the metrics are warm when the range begins.
     """
     vendor = bars.where(F.col("close").isNotNull() & (F.col("date") < before)).select(
-        *KEY, to_decimal(F.col("close"), STORED_PRICE).alias("vendor_close")
+        *KEY, to_decimal("close", STORED_PRICE).alias("vendor_close")
     )
     known = stored.select(*KEY, "close", F.lit(True).alias("is_stored"))
     agrees = F.coalesce(F.col("vendor_close") == F.col("close"), F.lit(False))

@@ -34,7 +34,7 @@ def batch_statuses(feed: DataFrame) -> DataFrame:
     counts = gate.sum_counts(
         per_key.withColumn("daily_return", daily_return),
         ["run_id"],
-        huge_returns=F.count_if(overflows(F.col("daily_return"), STORED_RATIO)),
+        huge_returns=F.count_if(overflows("daily_return", STORED_RATIO)),
     )
     status = first_label(
         {

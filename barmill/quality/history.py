@@ -72,7 +72,7 @@ def spikes(prices: DataFrame, actions: DataFrame, deviations: float = 5.0) -> Da
     )
     # A set of dates is bounded by the calendar, however often a notice is repeated.
     splits = (
-        actions.where((F.col("kind") == "split") & (finite(F.col("amount")) > 0))
+        actions.where((F.col("kind") == "split") & (finite("amount") > 0))
         .groupBy("ticker")
         .agg(F.collect_set("ex_date").alias("split_dates"))
     )

@@ -65,7 +65,8 @@ def heavy_tickers(feed: DataFrame, share: float = 0.003) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # With a constant key, an empty feed gives no row instead of an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TICKERS})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
@@ -80,7 +81,7 @@ def value_profile(feed: DataFrame) -> DataFrame:
     """Per day of fetching and value column: exact counts and extremes, estimated median and variety."""
     value = F.col("value")
     values = feed.select(
-        _fetch_day(), *(finite(F.col(name).cast("double")).alias(name) for name in VALUES)
+        _fetch_day(), *(finite(f"double({name})").alias(name) for name in VALUES)
     ).unpivot("fetch_day", list(VALUES), "column_name", "value")
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
     return values.groupBy("fetch_day", "column_name").agg(

@@ -11,7 +11,7 @@ from barmill.functions.numbers import finite
 
 def row_faults() -> dict[str, Column]:
     """For each fault, in reporting order, whether a row has it; null means no."""
-    close = finite(F.col("close"))
+    close = finite("close")
     return {
         "null_date": F.col("date").isNull(),
         "null_ticker": F.col("ticker").isNull(),
@@ -22,7 +22,10 @@ def row_faults() -> dict[str, Column]:
 
 
 def is_sound() -> Column:
-    """Whether a row has none of the faults, in a form that scans can push down. Never null."""
+    """Whether a row has none of the faults, in a form that scans can push down. Never null.
+
+    Parquet's statistics order -0 below 0, so the bound is -0.
+    """
     return F.expr(
         "date IS NOT NULL AND ticker IS NOT NULL"
         " AND close IS NOT NULL AND close >= -0.0D AND close < double('inf')"

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType, VariantType
 
 from barmill.functions.dates import day_of_epoch_millis, parse_iso_date
 from barmill.functions.frames import before
-from barmill.functions.numbers import TRANSIT_DECIMALS, finite, round_half_up
+from barmill.functions.numbers import TRANSIT_DECIMALS, finite, round_half_up, to_long
 from barmill.functions.text import first_label
 from barmill.schemas import BAR_COLUMNS, PRICES, struct_of
 from barmill.sources.tables import spread
@@ -74,25 +74,26 @@ def payload_bars(parsed: DataFrame) -> DataFrame:
     quoted number, makes only its own field null.
     """
 
-    def typed(name: str, *json_types: str) -> Column:
-        value = F.col("record")[name]
-        json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-        return F.when(json_type.isin(*json_types), value)
+    def of_type(name: str, json_types: str) -> str:
+        value = f"record.{name}"
+        json_type = f"substring_index(schema_of_variant({value}), '(', 1)"
+        return f"CASE WHEN {json_type} IN ({json_types}) THEN {value} END"
 
-    def number(name: str) -> Column:
-        return typed(name, "BIGINT", "DECIMAL", "DOUBLE")
+    def number(name: str) -> str:
+        return of_type(name, "'BIGINT', 'DECIMAL', 'DOUBLE'")
 
-    day = F.coalesce(
-        parse_iso_date(typed("date", "STRING").try_cast("string")),
-        day_of_epoch_millis(typed("date", "BIGINT").try_cast("long")),
-    )
+    def text(name: str) -> Column:
+        return F.expr(of_type(name, "'STRING'")).try_cast("string")
+
+    millis = F.expr(of_type("date", "'BIGINT'")).try_cast("long")
+    day = F.coalesce(parse_iso_date(text("date")), day_of_epoch_millis(millis))
     return parsed.select("batch_id", F.posexplode("records").alias("index", "record")).select(
         "batch_id",
         (F.col("index") + 1).alias("record_no"),
         day.alias("date"),
-        typed("ticker", "STRING").try_cast("string").alias("ticker"),
-        *(finite(number(name).try_cast("double")).alias(name) for name in PRICES),
-        number("volume").try_cast("decimal(20,0)").try_cast("long").alias("volume"),
+        text("ticker").alias("ticker"),
+        *(finite(f"try_cast({number(name)} AS double)").alias(name) for name in PRICES),
+        to_long(number("volume")).alias("volume"),
     )
 
 
@@ -115,10 +116,9 @@ class RecordFolder:
     def write(self, rows: DataFrame, decimals: int | None = TRANSIT_DECIMALS) -> None:
         """Export ``rows``. JSON cannot spell NaN or infinity, so they are written as null."""
         doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
-        values = {name: finite(F.col(name)) for name in doubles}
         if decimals is not None:
-            values = {name: round_half_up(value, decimals) for name, value in values.items()}
-        self._dataset.replace(rows.withColumns(values))
+            rows = rows.withColumns({name: round_half_up(f"`{name}`", decimals) for name in doubles})
+        self._dataset.replace(rows.withColumns({name: finite(f"`{name}`") for name in doubles}))
 
     def read(self, schema: StructType) -> DataFrame:
         """The records, each with ``record_keys``: the keys found in it, in written order."""

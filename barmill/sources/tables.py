@@ -21,10 +21,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Deal documents over all cores if they come from too few bytes to be split that way.
+    """Deal documents over all cores if they come from fewer files than that.
 
-    Text compresses so well that minutes of parsing can fit one input split. Large input already
-    has splits enough and is not shuffled.
+    Text compresses so well that minutes of parsing can fit one input split. Input of many files
+    already has splits enough and is not shuffled.
     """
     spark = documents.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -76,7 +76,7 @@ class CompletenessMonitor(StreamJob):
             events.where(is_request)
             .groupBy("run_id")
             .agg(F.max("triggered_at").alias("start"))
-            .join(runs, "run_id", "left_semi")
+            .join(runs, "run_id")
         )
         is_timely = F.col("fetched_at").between(F.col("start"), F.col("start") + self._deadline)
         is_wanted = F.col("is_asked") & F.col("ticker").isNotNull()

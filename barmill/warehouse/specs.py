@@ -7,9 +7,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, LongType, StructType
 
-from barmill.functions.numbers import overflows, to_decimal
+from barmill.functions.numbers import overflows, to_decimal, to_long
 from barmill.schemas import KEY, MAX_TICKER_LENGTH, STOCK_METRICS, STOCK_PRICES
 
 # A constraint is named by its column and by what is wrong with the value.
@@ -48,7 +48,7 @@ class TableSpec:
 
     @property
     def decimals(self) -> dict[str, DecimalType]:
-        """The types of the columns that round and can overflow."""
+        """The types of the columns that are rounded and can overflow."""
         return {f.name: f.dataType for f in self.schema if isinstance(f.dataType, DecimalType)}
 
     def violations(self) -> dict[Constraint, Column]:
@@ -58,7 +58,7 @@ class TableSpec:
             **{(name, "null"): F.col(name).isNull() for name in KEY},
             ("ticker", "too_long"): length > MAX_TICKER_LENGTH,
             **{
-                (name, "overflow"): overflows(F.col(name).cast("double"), stored)
+                (name, "overflow"): overflows(name, stored)
                 for name, stored in self.decimals.items()
             },
         }
@@ -77,14 +77,13 @@ class TableSpec:
         """``rows`` with the value columns rounded to their types. What does not fit is null."""
         types = {field.name: field.dataType for field in rows.schema}
         stored = {
-            name: to_decimal(F.col(name).cast("double"), decimal)
+            name: to_decimal(name, decimal)
             for name, decimal in self.decimals.items()
             if types[name] != decimal
         }
         for name in set(self.values) - set(self.decimals):
-            is_whole = isinstance(types[name], IntegralType)
-            whole = F.col(name) if is_whole else F.col(name).try_cast("decimal(20,0)")
-            stored[name] = whole.try_cast("long")
+            if types[name] != LongType():
+                stored[name] = to_long(name)
         return rows.withColumns(stored)
 
 

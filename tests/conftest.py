@@ -3,14 +3,12 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from barmill.schemas import INPUT_TABLES
 from barmill.session import build_session
-from barmill.sources.tables import table_path
+from barmill.warehouse.layers import Warehouse
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import duckdb_over, write_tables
 
 BUILT_TABLES = {"awkward": awkward_tables, "empty": dict}
 
@@ -42,6 +40,11 @@ def spark():
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse.open(spark, tmp_path / "warehouse")
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     if request.param in BUILT_TABLES:
@@ -51,8 +54,5 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    """A DuckDB connection with the input tables as views."""
-    with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+    with duckdb_over(data_dir) as connection:
         yield connection

@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from barmill.schemas import BARS, INPUT_TABLES, PRICES, STOCK_PRICES
 from barmill.sources.tables import table_path
+from barmill.sql import duckdb_sql
 
 START = date(2026, 1, 1)
 
@@ -45,6 +48,21 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def duckdb_over(folder):
+    """A DuckDB connection with the input tables below ``folder`` as views."""
+    connection = duckdb.connect()
+    for name in INPUT_TABLES:
+        connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
+    return connection
+
+
+def returns_by_ticker(duck, limit=0.25):
+    """The stored returns up to ``limit`` in size, as a pandas frame of dates by tickers."""
+    rows = duck.sql(duckdb_sql("daily_returns")).to_arrow_table().to_pandas()
+    kept = rows[rows["daily_return"].abs() <= limit]
+    return kept.pivot(index="date", columns="ticker", values="daily_return")
+
+
 def bar(when=0, ticker="AAA", close=10.0, **others):
     """A bar whose prices all equal its close, unless ``others`` says otherwise."""
     when = day(when) if isinstance(when, int) else when
@@ -95,5 +113,15 @@ def assert_same_rows(actual, expected):
         assert not pc.any(differs).as_py(), (field.name, *first_few)
 
 
+@contextmanager
+def setting(spark, name, value):
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
