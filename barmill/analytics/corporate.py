@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from barmill.functions.frames import before, by_date, so_far
 from barmill.functions.numbers import finite
-from barmill.indicators.series import positive_bars
+from barmill.indicators.series import TICKS_PER_UNIT, positive_bars
 from barmill.operators.graphs import follow_chains
-from barmill.schemas import KEY
+from barmill.operators.merge import latest_per_key
+from barmill.schemas import KEY, VALUES
 
 
-def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
-    """Returns adjusted for splits and dividends, and an index from 100 that compounds them.
+def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """The positive closes, each with the ``previous`` one and its ``split_ratio`` and ``dividend``.
 
     Of the notices for one ticker, date and kind the latest valid one counts. An action takes effect
     on the first bar on or after its ex-date. Actions and bars are sorted into one timeline, where
@@ -28,32 +29,55 @@ def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
         applies = (F.col("kind") == kind) & (F.col("bars_before") > 0)
         return F.when(applies, F.col("amount")).otherwise(neutral)
 
-    bars = positive_bars(prices).select(*KEY, F.col("close").cast("double"))
+    bars = positive_bars(prices).select(*KEY, F.col("close").cast("double"), "adj_close")
     timeline = by_date("ticker").orderBy("date", F.col("close").asc_nulls_first())
-    steps = (
+    return (
         bars.unionByName(notices, allowMissingColumns=True)
         .withColumn("bars_before", F.count("close").over(before(timeline)))
         .groupBy("ticker", "bars_before")
         .agg(
             F.max("date").alias("date"),
             F.max("close").alias("close"),
+            F.max("adj_close").alias("adj_close"),
             F.product(amount_of("split", 1.0)).alias("split_ratio"),
             F.sum(amount_of("dividend", 0.0)).alias("dividend"),
         )
         .where(F.col("close").isNotNull())
+        .withColumn("previous", F.lag("close").over(by_date("ticker")))
     )
-    series = by_date("ticker")
-    worth = F.col("close") * F.col("split_ratio") + F.col("dividend")
-    compounded = F.coalesce(F.product("growth").over(so_far(series)), F.lit(1.0))
-    return steps.withColumn("growth", worth / F.lag("close").over(series)).select(
+
+
+def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Returns adjusted for splits and dividends, and an index from 100 that compounds them."""
+    growth = F.expr("(close * split_ratio + dividend) / previous")
+    compounded = F.coalesce(F.product(growth).over(so_far(by_date("ticker"))), F.lit(1.0))
+    return _bars_with_actions(prices, actions).select(
         *KEY,
         "split_ratio",
         "dividend",
-        (F.col("growth") - 1).alias("total_return"),
+        (growth - 1).alias("total_return"),
         (100 * compounded).alias("index_level"),
     )
 
 
+def adjusted_closes(prices: DataFrame, actions: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Each close adjusted for all later actions, beside the adjusted close that is stored.
+
+    Runs rewrite only their own window, so a stored adjusted close misses the actions that came
+    after its last write. It is ``stale`` if it is off by more than ``tolerance`` of the price plus
+    one tick. A dividend as large as the price itself is a bad notice and is passed over.
+    """
+    kept = F.expr("if(dividend < previous, 1 - dividend / previous, 1) / split_ratio")
+    later_bars = before(by_date("ticker").orderBy(F.desc("date")))
+    restated = F.col("close") * F.coalesce(F.product(kept).over(later_bars), F.lit(1.0))
+    margin = tolerance * F.col("restated") + 1 / TICKS_PER_UNIT
+    return (
+        _bars_with_actions(prices, actions)
+        .select(*KEY, "adj_close", restated.alias("restated"))
+        .withColumn("stale", F.abs(F.col("adj_close") - F.col("restated")) > margin)
+    )
+
+
 def current_symbols(changes: DataFrame) -> DataFrame:
     """For each former symbol, the one it goes by today and how many changes lie between.
 
@@ -73,3 +97,21 @@ def renames_with_history(changes: DataFrame, prices: DataFrame) -> DataFrame:
     """``current_symbols``, with the number of bars still stored under each former symbol."""
     stored = prices.groupBy("ticker").count().toDF("old_ticker", "stored_bars")
     return current_symbols(changes).join(stored, "old_ticker", "left").fillna(0, ["stored_bars"])
+
+
+def joined_histories(changes: DataFrame, prices: DataFrame) -> DataFrame:
+    """All stored bars under today's symbols, each with the symbol that it is ``stored_as``.
+
+    Where several symbols of one chain have a bar on the same date, the one with the fewest changes
+    ahead of it wins, then the higher id. Symbols whose changes are cyclic stay as they are.
+    """
+    symbols = current_symbols(changes).withColumnRenamed("old_ticker", "ticker")
+    renamed = prices.join(symbols, "ticker", "left").selectExpr(
+        "date",
+        "coalesce(current_ticker, ticker) AS ticker",
+        "ticker AS stored_as",
+        *VALUES,
+        "-coalesce(hops, 0) AS recency",
+        "id",
+    )
+    return latest_per_key(renamed, KEY, ["recency", "id"]).drop("recency", "id")

@@ -84,12 +84,24 @@ def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate.total_returns(prices, actions)
 
 
+def restate_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close adjusted for all later splits and dividends, and whether the stored one lags."""
+    prices, actions = read_tables(spark, data_dir, "stock_prices", "corporate_actions")
+    return corporate.adjusted_closes(prices, actions)
+
+
 def resolve_ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's symbol for each former one, and the bars still stored under the former."""
     changes, prices = read_tables(spark, data_dir, "ticker_changes", "stock_prices")
     return corporate.renames_with_history(changes, prices)
 
 
+def stitch_renamed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars under today's symbols, so that indicators run on across a rename."""
+    changes, prices = read_tables(spark, data_dir, "ticker_changes", "stock_prices")
+    return corporate.joined_histories(changes, prices)
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two tickers that some run requests together."""
     prices, requests = read_tables(spark, data_dir, "stock_prices", "run_requests")

@@ -61,7 +61,8 @@ class SlicedGroups:
     def with_count_before(self, **conditions: Column) -> "SlicedGroups":
         """Add the number of the group's earlier rows that meet each condition."""
         ones = {name: condition.cast("long") for name, condition in conditions.items()}
-        return self._with_before(ones, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        summed = self._with_before(ones, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return replace(summed, rows=summed.rows.fillna(0, list(ones)))
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""
@@ -91,7 +92,7 @@ class SlicedGroups:
         )
         totals = {name: combine(F.col(name), F.col("_carried")[name]) for name in values}
         rows = rows.join(F.broadcast(summary), scope, "left").withColumns(totals)
-        return replace(self, rows=rows.drop("_carried"))
+        return replace(self, rows=rows.select(*self.rows.columns, *values))
 
 
 def with_rank(

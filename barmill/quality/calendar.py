@@ -1,4 +1,8 @@
-"""Stored history against the markets' calendars: gaps, filled series and lag."""
+"""Stored history against the markets' calendars: gaps, filled series and lag.
+
+A calendar has one row per market and day and does not grow with the bars. Spark sees its size and
+broadcasts it, so the bars stay partitioned by ticker and no market gathers in one task.
+"""
 
 from datetime import date
 
@@ -17,18 +21,24 @@ def _day_numbers(trading_days: DataFrame) -> DataFrame:
 
     Counting the trading days between two dates then takes two lookups instead of a range join.
     """
-    calendar = by_date("market")
-    until = F.coalesce(F.date_sub(F.lead("date").over(calendar), 1), "date")
+    day_no = F.row_number().over(by_date("market"))
+    days = F.posexplode(_days("date", "until")).alias("days_after", "date")
     return (
-        trading_days.withColumns({"day_no": F.row_number().over(calendar), "until": until})
-        .select("market", "day_no", F.posexplode(_days("date", "until")).alias("days_after", "date"))
-        .select("market", "date", "day_no", (F.col("days_after") == 0).alias("is_trading"))
+        trading_days.distinct()
+        .withColumns({"day_no": day_no, "until": _day_before_next("market")})
+        .select("market", "day_no", days)
+        .selectExpr("market", "date", "day_no", "days_after = 0 AS is_trading")
     )
 
 
+def _day_before_next(key: str) -> Column:
+    """The day before the series' next date; on its last row, that row's own date."""
+    return F.coalesce(F.date_sub(F.lead("date").over(by_date(key)), 1), "date")
+
+
 def _spans(trading_days: DataFrame) -> DataFrame:
     return trading_days.groupBy("market").agg(
-        F.min("date").alias("opens"), F.max("date").alias("closes")
+        F.min("date").alias("first_day"), F.max("date").alias("last_day")
     )
 
 
@@ -42,12 +52,14 @@ def _carried_forward(prices: DataFrame, listings: DataFrame, trading_days: DataF
 
     A bar is repeated over the days up to the next one, so the work follows the size of the result.
     """
-    until = F.coalesce(F.date_sub(F.lead("date").over(by_date("ticker")), 1), "date")
+    markets = listings.select("ticker", "market").join(_spans(trading_days), "market")
     return (
         closed_bars(prices)
-        .select("ticker", F.col("date").alias("source_date"), "close", "volume", until.alias("until"))
-        .join(listings.select("ticker", "market").join(_spans(trading_days), "market"), "ticker")
-        .withColumns({"since": F.greatest("source_date", "opens"), "until": F.least("until", "closes")})
+        .withColumn("until", _day_before_next("ticker"))
+        .withColumnRenamed("date", "source_date")
+        .join(markets, "ticker")
+        .withColumn("since", F.greatest("source_date", "first_day"))
+        .withColumn("until", F.least("until", "last_day"))
         .withColumn("date", F.explode(_days("since", "until")))
         .join(_day_numbers(trading_days).where("is_trading"), ["market", "date"])
         .withColumn("filled", F.col("source_date") < F.col("date"))
@@ -96,11 +108,11 @@ def freshness(
 
     def with_day_no(rows: DataFrame, name: str, day: Column) -> DataFrame:
         """Days after the calendar count as its last; days before it find no match and are 0."""
-        looked_up = rows.withColumn("date", F.least(day, "closes"))
+        looked_up = rows.withColumn("date", F.least(day, "last_day"))
         found = looked_up.join(numbers, ["market", "date"], "left")
         return found.select(*rows.columns, F.coalesce("day_no", F.lit(0)).alias(name))
 
-    is_known = F.col("newest_date").isNotNull() & F.col("closes").isNotNull()
+    is_known = F.col("newest_date").isNotNull() & F.col("last_day").isNotNull()
     days_behind = F.when(is_known, F.greatest(F.col("due") - F.col("reached"), F.lit(0)))
     status = first_label(
         {

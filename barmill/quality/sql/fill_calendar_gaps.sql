@@ -3,7 +3,7 @@ WITH closed AS (
 ), spans AS (
     SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM closed GROUP BY ticker
 ), expected AS (
-    SELECT ticker, date
+    SELECT DISTINCT ticker, date
     FROM spans JOIN listings USING (ticker) JOIN trading_days USING (market)
     WHERE date BETWEEN first_date AND last_date
 )

@@ -7,7 +7,7 @@ WITH newest AS (
     GROUP BY ticker
 ), lags AS (
     SELECT ticker, newest_date,
-           if(newest_date IS NULL OR count(date) = 0, NULL, count(*) FILTER (
+           if(newest_date IS NULL OR count(date) = 0, NULL, count(DISTINCT date) FILTER (
                date > newest_date AND date <= least(DATE '2026-06-30', delisted_on)
            ))::INTEGER AS days_behind
     FROM listings LEFT JOIN newest USING (ticker) LEFT JOIN trading_days USING (market)

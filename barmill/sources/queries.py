@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barmill.indicators.metrics import compute_metrics
 from barmill.schemas import BAR_COLUMNS, BARS, KEY, METRIC_RECORDS
 from barmill.session import scratch_folder
-from barmill.sources import json_records, vendor_files
+from barmill.sources import json_records, landing, vendor_files
 from barmill.sources.json_records import RecordFolder
-from barmill.sources.layouts import with_finite_prices
 from barmill.sources.tables import read_table, read_tables
 from barmill.warehouse.dataset import Dataset
 
@@ -76,18 +75,11 @@ def export_sorted_metrics(
 
 def union_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land vendor files, JSON batches and the typed feed in one table, unjudged and unmerged."""
-    files, listings, batches, feed = read_tables(
-        spark, data_dir, "vendor_files", "listings", "record_batches", "bar_feed"
-    )
+    tables = read_tables(spark, data_dir, "vendor_files", "listings", "record_batches", "bar_feed")
+    table = Dataset(spark, output or scratch_folder(spark, "landing"))
+    return table.replace(landing.all_deliveries(*tables))
 
-    def tagged(bars: DataFrame, source: str, delivery: str) -> DataFrame:
-        origin = [F.lit(source).alias("source"), F.col(delivery).alias("delivery_id")]
-        return bars.select(*origin, *BAR_COLUMNS)
 
-    records = json_records.payload_bars(json_records.parse_payloads(batches))
-    landing = (
-        tagged(vendor_files.extract(files, listings), "vendor", "file_id")
-        .unionByName(tagged(records, "json", "batch_id"))
-        .unionByName(tagged(with_finite_prices(feed), "feed", "run_id"))
-    )
-    return Dataset(spark, output or scratch_folder(spark, "landing")).replace(landing)
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars on whose close the vendor files, the JSON batches and the typed feed disagree."""
+    return landing.disagreements(union_feeds(spark, data_dir))

@@ -111,7 +111,8 @@ def _listings():
 
 def _trading_days():
     with_holidays = [one for one in WEEKDAYS if one.day != 13]
-    return [("QX", one) for one in with_holidays] + [("QY", one) for one in WEEKDAYS[30:-40]]
+    rows = [("QX", one) for one in with_holidays] + [("QY", one) for one in WEEKDAYS[30:-40]]
+    return rows + rows[::9]
 
 
 def _corporate_actions():

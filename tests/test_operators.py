@@ -56,7 +56,7 @@ def test_sliced_groups_equal_a_window_and_split_the_hot_key(skewed):
         {"previous": F.max(position).over(earlier), "odd": F.count_if(is_odd).over(earlier)}
     )
     sliced = groups.with_max_before(previous=position).with_count_before(odd=is_odd).result()
-    assert records(sliced, "id") == records(plain, "id")
+    assert sorted(sliced.collect()) == sorted(plain.collect())
 
 
 @pytest.mark.parametrize("slice_rows", [1, 50, 50_000])
