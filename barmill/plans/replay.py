@@ -16,7 +16,9 @@ from barmill.operators.merge import latest_per_key, salted_join
 from barmill.plans.runs import Status
 from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, STORED_RATIO
+from barmill.session import cached
 from barmill.warehouse.layers import Warehouse
+from barmill.warehouse.tables import KeyedTable
 
 _REACHED_RAW = (Status.MART_FAILED.value, Status.LOADED.value)
 _REACHED_MART = (Status.LOADED.value,)
@@ -70,9 +72,10 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
         rows = salted_join(feed, runs, ["run_id"], spread_by=["bar_id"], how="left_semi")
         return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"))
 
-    def last_written(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, KEY, ["delivery_id"], deliveries=F.count("*"))
+    def load(table: KeyedTable, rows: DataFrame) -> None:
+        with cached(latest_per_key(rows, KEY, ["delivery_id"], deliveries=F.count("*"))) as last:
+            table.upsert(last)
 
-    warehouse.raw.upsert(last_written(batches(_REACHED_RAW)))
+    load(warehouse.raw, batches(_REACHED_RAW))
     closes = batches(_REACHED_MART).select("delivery_id", *KEY, "close")
-    warehouse.mart.upsert(last_written(with_metrics(closes, keys=["delivery_id", "ticker"])))
+    load(warehouse.mart, with_metrics(closes, keys=["delivery_id", "ticker"]))

@@ -1,10 +1,11 @@
 """Streams that load the warehouse.
 
 The tables are their state. Each row remembers the delivery that it came from and only yields to a
-later one, so neither the order of arrival nor the cut into batches shows in the result.
+later one, so neither the order of arrival nor the cut into batches shows in the result. Different
+kinds of delivery have no order among them, so feed a warehouse from one kind.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.text import all_labels
@@ -13,19 +14,17 @@ from barmill.operators.merge import latest_per_key
 from barmill.quality import gate
 from barmill.quality.rules import is_sound, row_faults
 from barmill.schemas import BAR_COLUMNS, KEY, METRIC_COLUMNS, METRICS
-from barmill.session import cached
+from barmill.session import checkpointed
 from barmill.sources import json_records, vendor_files
 from barmill.streaming.jobs import StreamJob
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import rebuild_mart
+from barmill.warehouse.loads import metrics_from_history
 from barmill.warehouse.specs import MART, RAW
 from barmill.warehouse.tables import DELIVERY
 
 
-def _newest(rows: DataFrame, delivery: str) -> DataFrame:
-    """Each key's row with the highest ``delivery``, ready for an upsert that keeps the newer."""
-    ranked = rows.withColumnRenamed(delivery, "delivery_id")
-    return latest_per_key(ranked, KEY, ["delivery_id"], deliveries=F.count("*"))
+def _delivered_by(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.withColumnRenamed(id_column, "delivery_id")
 
 
 class Loader(StreamJob):
@@ -54,7 +53,7 @@ class BarLoader(Loader):
             *BAR_COLUMNS, "fetched_at AS delivered_at", "bar_id AS delivery_id"
         )
         newest = latest_per_key(accepted, KEY, DELIVERY, deliveries=F.count("*"))
-        self.warehouse.raw.upsert(newest, keep_newer=True, stream_batch=(self.name, batch_no))
+        self.warehouse.raw.upsert_newer(newest, self.name, batch_no)
 
     def result(self) -> DataFrame:
         rows = self.warehouse.raw.read(lineage=True)
@@ -64,28 +63,28 @@ class BarLoader(Loader):
 class VendorFileLoader(Loader):
     """Keeps both tables current from vendor files, each accepted or refused whole.
 
-    Refused files go to the audit table ``refused_files``. The metrics of a ticker with a new file
+    The audit table ``file_verdicts`` says which and why. The metrics of a ticker with a new file
     are recomputed from its whole stored history.
     """
 
     name = "vendor_file_loader"
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        reason = F.when(F.col("failure").isNotNull(), "failed").otherwise(
+        verdict = F.when(F.col("failure").isNotNull(), "failed").otherwise(
             gate.verdict(must_be_storable=True)
         )
-        with cached(vendor_files.parse_files(batch)) as bars:
-            refused = self.warehouse.audit("refused_files").append(
-                batch.join(gate.violation_counts(bars, ["file_id"]), "file_id", "left")
-                .select("file_id", "ticker", "fetched_at", reason.alias("reason"))
-                .where(F.col("reason") != gate.PASSED),
-                str(batch_no),
-            )
-            accepted = bars.join(refused, "file_id", "left_anti")
-            self.warehouse.raw.upsert(
-                _newest(accepted, "file_id"), keep_newer=True, stream_batch=(self.name, batch_no)
-            )
-            rebuild_mart(self.warehouse, accepted)
+        bars = checkpointed(vendor_files.parse_files(batch))
+        verdicts = self.warehouse.audit("file_verdicts").append(
+            batch.join(gate.violation_counts(bars, ["file_id"]), "file_id", "left").select(
+                "file_id", "ticker", "fetched_at", verdict.alias("verdict")
+            ),
+            str(batch_no),
+        )
+        accepted = verdicts.where(F.col("verdict") == gate.PASSED)
+        loaded = bars.join(accepted, "file_id", "left_semi")
+        self.warehouse.raw.upsert_newer(_delivered_by(loaded, "file_id"), self.name, batch_no)
+        metrics = metrics_from_history(self.warehouse, accepted)
+        self.warehouse.mart.upsert_newer(metrics, self.name, batch_no)
 
     def result(self) -> DataFrame:
         return self.warehouse.mart.read().select(*METRIC_COLUMNS)
@@ -94,31 +93,27 @@ class VendorFileLoader(Loader):
 class JsonRunLoader(Loader):
     """Treats each JSON batch as one run, with metrics from its own closes alone.
 
-    The audit table ``refused_batches`` has those that fail validation, and ``unloaded_metrics``
-    those that reached the raw table but had a metric too large for the mart.
+    The audit table ``refused_batches`` has those that fail validation. A run with a metric too
+    large for the mart loads the raw table only.
     """
 
     name = "json_run_loader"
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        progress = {"keep_newer": True, "stream_batch": (self.name, batch_no)}
-        with (
-            cached(json_records.parse_payloads(batch)) as parsed,
-            cached(json_records.payload_bars(parsed).drop("record_no")) as bars,
-        ):
-            refused = self.warehouse.audit("refused_batches").append(
-                self._refused(parsed, bars), str(batch_no)
-            )
-            accepted = bars.join(refused, "batch_id", "left_anti")
-            self.warehouse.raw.upsert(_newest(accepted, "batch_id"), **progress)
-
-            closes = accepted.select("batch_id", *KEY, "close")
-            with cached(with_metrics(closes, keys=["batch_id", "ticker"])) as metrics:
-                unloaded = self.warehouse.audit("unloaded_metrics").append(
-                    metrics.where(MART.is_unstorable()).select("batch_id").distinct(), str(batch_no)
-                )
-                storable = metrics.join(unloaded, "batch_id", "left_anti")
-                self.warehouse.mart.upsert(_newest(storable, "batch_id"), **progress)
+        parsed = checkpointed(json_records.parse_payloads(batch))
+        bars = checkpointed(json_records.payload_bars(parsed))
+        refused = self.warehouse.audit("refused_batches").append(
+            self._refused(parsed, bars), str(batch_no)
+        )
+        accepted = _delivered_by(bars.join(refused, "batch_id", "left_anti"), "batch_id")
+        self.warehouse.raw.upsert_newer(accepted, self.name, batch_no)
+
+        # A run came in a single row, so one task may hold it.
+        closes = accepted.select("delivery_id", *KEY, "close").repartition("delivery_id")
+        overflows = F.bool_or(MART.is_unstorable()).over(Window.partitionBy("delivery_id"))
+        metrics = with_metrics(closes, keys=["delivery_id", "ticker"])
+        storable = metrics.withColumn("overflows", overflows).where(~F.col("overflows"))
+        self.warehouse.mart.upsert_newer(storable, self.name, batch_no)
 
     @staticmethod
     def _refused(parsed: DataFrame, bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ version, the second to publish fails.
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -74,10 +74,15 @@ class Dataset:
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"nothing is published in {self.path}")
-        if not version.parts:
-            nulls = [F.lit(None).cast(one.dataType).alias(one.name) for one in version.schema]
-            return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        return self.spark.read.load(self.folders(version), self._format, version.schema)
+        return self.read_folders(version.parts.values(), version.schema)
+
+    def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The rows in some of the dataset's folders, given by their relative paths."""
+        if not folders:
+            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self._format, schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole dataset, and return them as read back."""
@@ -97,15 +102,14 @@ class Dataset:
         """
         base = self.version()
         folder = self.stage(rows)
-        added = {part or folder: folder}
-        self.publish(Version(base.number + 1, rows.schema, {**base.parts, **added}, base.notes))
-        return self.read(Version(base.number + 1, rows.schema, added))
+        self.publish(Version(base.number + 1, rows.schema, {**base.parts, part or folder: folder}))
+        return self.read_folders([folder], rows.schema)
 
     def report(self, rows: DataFrame, what: str, part: str = "all") -> int:
         """``append`` rows that need someone's attention, warn of them and return their number."""
         seen = Observation()
         self.append(rows.observe(seen, F.count("*").alias("rows")), part)
-        count = seen.get["rows"]
+        count = seen.get.get("rows", 0)
         if count:
             log.warning("%d %s; see %s", count, what, self.path)
         return count

@@ -7,7 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from barmill.functions.numbers import overflows, to_decimal, to_long
 from barmill.schemas import KEY, MAX_TICKER_LENGTH, STOCK_METRICS, STOCK_PRICES
@@ -46,20 +46,19 @@ class TableSpec:
         """The columns that an upsert replaces."""
         return [name for name in self.schema.names if name not in ("id", *KEY, self.stamp)]
 
-    @property
-    def decimals(self) -> dict[str, DecimalType]:
-        """The types of the columns that are rounded and can overflow."""
-        return {f.name: f.dataType for f in self.schema if isinstance(f.dataType, DecimalType)}
+    def violations(self, rows: DataFrame | None = None) -> dict[Constraint, Column]:
+        """For each constraint, whether a row breaks it. Never null.
 
-    def violations(self) -> dict[Constraint, Column]:
-        """For each constraint, whether a row breaks it. Never null."""
+        A column that already has its stored type in ``rows`` cannot overflow and is not read.
+        """
         length = F.coalesce(F.length("ticker"), F.lit(0))
         return {
             **{(name, "null"): F.col(name).isNull() for name in KEY},
             ("ticker", "too_long"): length > MAX_TICKER_LENGTH,
             **{
                 (name, "overflow"): overflows(name, stored)
-                for name, stored in self.decimals.items()
+                for name, stored in self._unconverted(rows).items()
+                if isinstance(stored, DecimalType)
             },
         }
 
@@ -75,16 +74,17 @@ class TableSpec:
 
     def with_stored_values(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the value columns rounded to their types. What does not fit is null."""
-        types = {field.name: field.dataType for field in rows.schema}
-        stored = {
-            name: to_decimal(name, decimal)
-            for name, decimal in self.decimals.items()
-            if types[name] != decimal
-        }
-        for name in set(self.values) - set(self.decimals):
-            if types[name] != LongType():
-                stored[name] = to_long(name)
-        return rows.withColumns(stored)
+        return rows.withColumns(
+            {
+                name: to_decimal(name, stored) if isinstance(stored, DecimalType) else to_long(name)
+                for name, stored in self._unconverted(rows).items()
+            }
+        )
+
+    def _unconverted(self, rows: DataFrame | None) -> dict[str, DataType]:
+        """The stored types of the value columns, without those that ``rows`` already has."""
+        stored = {name: self.schema[name].dataType for name in self.values}
+        return {n: t for n, t in stored.items() if rows is None or rows.schema[n].dataType != t}
 
 
 RAW = TableSpec("raw", "stock_prices", STOCK_PRICES, stamp="ingested_at")

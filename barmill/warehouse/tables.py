@@ -1,36 +1,36 @@
 """The raw and mart tables as Parquet, partitioned by month, with upserts by date and ticker.
 
 An upsert rewrites only the months that its batch touches. Stored and incoming rows are shuffled
-once, to one task per output file. That one sort then serves the merge, the numbering of new rows
-and the order within the file.
+once, straight to the tasks that write them, and one sort serves both the merge and the order
+within the files.
+
+A stream's batches are too small and too frequent to rewrite months for. They are queued beside the
+months instead: readers see them at once, and now and then they are folded in together.
 """
 
 import logging
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from barmill.functions.dates import clock_literal, utc_now
-from barmill.functions.frames import so_far
 from barmill.operators.merge import latest_per_key
 from barmill.schemas import KEY, struct_of
-from barmill.session import cached
+from barmill.session import task_count
 from barmill.sources.windows import RunWindow
 from barmill.warehouse.dataset import Dataset, Version
+from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month
 from barmill.warehouse.specs import REPEATED_KEY, TableSpec
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 2_000_000
+MAX_QUEUED_BATCHES = 16
 
-# A load too small to keep all cores busy with full files writes smaller ones, down to this size.
-_MIN_ROWS_PER_FILE = 20_000
+_FILE_ORDER = ("month", "ticker", "date")
 
 # Kept beside a table's own columns: the delivery that a row came from, and how many it has had.
 LINEAGE = struct_of(delivered_at=TimestampNTZType(), delivery_id=LongType(), deliveries=LongType())
@@ -46,12 +46,16 @@ class LoadResult:
 
 
 @dataclass(frozen=True)
-class _Notes:
-    """What a table's version records besides its folders."""
+class _State:
+    """One version of a table. A month that has a size but no folder is still ``adopted_from``."""
 
+    number: int = 0
     last_id: int = 0
-    rows_at_most: Mapping[str, int] = field(default_factory=dict)
+    folders: Mapping[str, str] = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
     adopted_from: str | None = None
+    queue: Sequence[str] = ()
+    queued_months: Sequence[str] = ()
     stream_batches: Mapping[str, int] = field(default_factory=dict)
 
 
@@ -59,21 +63,26 @@ class KeyedTable:
     """The table that ``spec`` describes, at ``root/<layer>/<table>``."""
 
     def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, rows_per_file: int = ROWS_PER_FILE
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        rows_per_writer: int = ROWS_PER_WRITER,
     ) -> None:
         self.spec = spec
         self.dataset = Dataset(spark, f"{root}/{spec.layer}/{spec.table}")
         self._schema = StructType([*spec.schema, *LINEAGE])
-        self._rows_per_file = rows_per_file
+        self._rows_per_writer = rows_per_writer
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.dataset.exists():
-            self.dataset.publish(Version(1, self._schema))
+            self._publish(_State())
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return not _Notes(**self._version().notes).rows_at_most
+        state = self._state()
+        return not (state.sizes or state.queue)
 
     def adopt(self, path: str, copy: bool = False) -> None:
         """Let an empty table start as the Parquet table at ``path``, ids and stamps included.
@@ -81,190 +90,215 @@ class KeyedTable:
         Without ``copy`` the source's files are read in place, and never changed, until an upsert
         touches their month. A table that already has rows is left as it is.
         """
-        base = self._version()
+        state = self._state()
         if not self.is_empty():
             return
-        source = self._read_source(path)
-        months = source.groupBy(_month()).agg(F.count("*"), F.max("id")).collect()
+        months = self._read_source(path).groupBy(month()).agg(F.count("*"), F.max("id")).collect()
         if not months:
             return
-        sizes = {str(month): rows for month, rows, _ in months}
-        notes = _Notes(max(last_id for _, _, last_id in months), sizes, None if copy else path)
-        parts = {}
+        sizes = {str(number): rows for number, rows, _ in sorted(months)}
+        state = replace(state, last_id=max(row[2] for row in months), sizes=sizes, adopted_from=path)
         if copy:
-            filed, _ = self._by_file(source, sizes)
-            parts = self._stage(filed.sortWithinPartitions("month", "ticker", "date"), sizes)
-        self.dataset.publish(Version(base.number + 1, self._schema, parts, asdict(notes)))
+            state = replace(state, folders=self._rewrite(state, sizes), adopted_from=None)
+        self._publish(state)
 
     def read(
         self, window: RunWindow | None = None, version: int | None = None, lineage: bool = False
     ) -> DataFrame:
         """The table as of a version, by default the latest; a ``window`` skips other months."""
-        chosen = self._version(version)
-        months = list(_Notes(**chosen.notes).rows_at_most)
+        state = self._state(version)
+        months = {*state.sizes, *state.queued_months}
         if window is None:
-            rows = self._read_months(chosen, months)
+            rows = self._read_months(state, months)
         else:
             first, last = (day.year * 100 + day.month for day in (window.start, window.end))
-            months = [month for month in months if first <= int(month) <= last]
-            rows = self._read_months(chosen, months).where(window.covers())
+            months = {one for one in months if first <= int(one) <= last}
+            rows = self._read_months(state, months).where(window.covers())
         return rows if lineage else rows.drop(*LINEAGE.names)
 
     def upsert(
-        self,
-        batch: DataFrame | None,
-        clock: datetime | None = None,
-        order_by: Sequence[str] = (),
-        keep_newer: bool = False,
-        stream_batch: tuple[str, int] | None = None,
+        self, batch: DataFrame | None, clock: datetime | None = None, order_by: Sequence[str] = ()
     ) -> LoadResult:
         """Insert new keys and replace all values of known ones, nulls too, in one commit.
 
         Known keys keep their id. Written rows are stamped with ``clock``, by default now, unless
         the batch has the stamp column itself. A row that breaks a constraint raises
         ``ConstraintError`` and nothing changes; so does a repeated key, unless ``order_by`` says
-        which copy is last.
-
-        With ``keep_newer``, a stored row stays if its ``DELIVERY`` is later than the incoming
-        one's, so that batches may arrive in any order. ``stream_batch`` is a stream's name and
-        batch number; it is committed with the rows, and a batch that comes again is ignored.
+        which copy is last. The batch is read twice, to check it and to write it, so cache one that
+        is costly to compute.
         """
-        base = self._version()
-        notes = _Notes(**base.notes)
-        stream, batch_no = stream_batch or (None, 0)
-        if batch is None or batch_no <= notes.stream_batches.get(stream, -1):
+        self.fold_queue()
+        state = self._state()
+        arriving = {} if batch is None else self._checked_sizes(batch)
+        if not arriving:
             return LoadResult()
 
-        with cached(batch):
-            arriving = self._checked_months(batch)
-            if not arriving:
-                return LoadResult()
-            sizes = {m: rows + notes.rows_at_most.get(m, 0) for m, rows in arriving.items()}
-            incoming = self._as_stored(batch, clock or utc_now(), order_by)
-            merged = self._merge(self._read_months(base, sizes), incoming, sizes, keep_newer, notes)
-            audit = Observation()
-            observed = merged.observe(
-                audit,
-                F.max("id").alias("last_id"),
-                F.count_if(F.col("id") > notes.last_id).alias("inserted"),
-                F.count_if(F.col("_copies") > 0).alias("keys"),
-                F.sum("_copies").alias("rows"),
-            )
-            parts = self._stage(observed, sizes)
-
+        sizes = {one: rows + state.sizes.get(one, 0) for one, rows in arriving.items()}
+        audit = Observation()
+        merged = self._merge(state, self._as_stored(batch, clock, order_by), sizes).observe(
+            audit,
+            F.max("id").alias("last_id"),
+            F.count_if(F.col("id") > state.last_id).alias("inserted"),
+            F.count_if(F.col("_copies") > 0).alias("keys"),
+            F.sum("_copies").alias("rows"),
+        )
+        folders = self._stage(merged, sizes)
         seen = audit.get
         self.spec.refuse({REPEATED_KEY: seen["rows"] - seen["keys"]})
-        grown = {m: size - max(arriving[m] - seen["inserted"], 0) for m, size in sizes.items()}
-        notes = replace(
-            notes,
-            last_id=max(notes.last_id, seen["last_id"]),
-            rows_at_most={**notes.rows_at_most, **grown},
-            stream_batches={**notes.stream_batches, **({stream: batch_no} if stream else {})},
-        )
-        self.dataset.publish(
-            Version(base.number + 1, self._schema, {**base.parts, **parts}, asdict(notes))
+
+        # Sizes only steer the layout, so an upper bound will do: no month grew by more than all.
+        grown = {m: state.sizes.get(m, 0) + min(n, seen["inserted"]) for m, n in arriving.items()}
+        self._publish(
+            state,
+            last_id=max(state.last_id, seen["last_id"]),
+            folders={**state.folders, **folders},
+            sizes={**state.sizes, **grown},
         )
         log.info("%s: loaded %d rows, %d new", self.spec.name, seen["keys"], seen["inserted"])
         return LoadResult(seen["keys"], seen["inserted"])
 
-    def _version(self, number: int | None = None) -> Version:
+    def upsert_newer(self, batch: DataFrame, stream: str, batch_no: int) -> int:
+        """Upsert a stream's batch at a cost that follows its own size; return its number of rows.
+
+        A row yields only to one with a later ``DELIVERY``, or the same one in a later batch, so
+        deliveries may arrive in any order. The batch number is committed with the rows, and a batch
+        that comes again is ignored.
+        """
+        if len(self._state().queue) >= MAX_QUEUED_BATCHES:
+            self.fold_queue()
+        state = self._state()
+        if batch_no <= state.stream_batches.get(stream, -1):
+            return 0
+
+        # Every row takes a fresh id; of these a key keeps the lowest.
+        tasks = task_count(batch.sparkSession)
+        numbered = batch.coalesce(tasks).withColumn("id", _fresh_id(state.last_id, tasks))
+        violations, audit = self.spec.violations(batch), Observation()
+        observed = numbered.observe(
+            audit,
+            F.count("*").alias("rows"),
+            F.max("id").alias("last_id"),
+            F.concat_ws(" ", F.collect_set(month())).alias("months"),
+            *(F.count_if(broken).alias(str(name)) for name, broken in violations.items()),
+        )
+        folder = self.dataset.stage(self._as_stored(observed).select(*self._schema.names))
+        seen = audit.get
+        if not seen.get("rows"):
+            return 0
+        self.spec.refuse({name: seen[str(name)] for name in violations})
+        self._publish(
+            state,
+            last_id=seen["last_id"],
+            queue=[*state.queue, folder],
+            queued_months=sorted({*state.queued_months, *seen["months"].split()}),
+            stream_batches={**state.stream_batches, stream: batch_no},
+        )
+        log.info("%s: loaded %d rows from %s", self.spec.name, seen["rows"], stream)
+        return seen["rows"]
+
+    def fold_queue(self) -> None:
+        """Rewrite the months that have queued rows, so that readers need not merge them."""
+        state = self._state()
+        if state.queue:
+            queued = self._checked_sizes(self._read_folders(state.queue))
+            sizes = {one: rows + state.sizes.get(one, 0) for one, rows in queued.items()}
+            folders = self._rewrite(state, sizes)
+            self._publish(
+                state,
+                folders={**state.folders, **folders},
+                sizes={**state.sizes, **self._checked_sizes(self._read_folders(folders.values()))},
+                queue=(),
+                queued_months=(),
+            )
+
+    def _state(self, number: int | None = None) -> _State:
         version = self.dataset.version(number)
         if not version.number:
             raise FileNotFoundError(f"{self.spec.name} has not been created in {self.dataset.path}")
-        return version
+        return _State(**version.notes)
+
+    def _publish(self, base: _State, **changes) -> None:
+        state = replace(base, number=base.number + 1, **changes)
+        parts = {**state.folders, **{folder: folder for folder in state.queue}}
+        self.dataset.publish(Version(state.number, self._schema, parts, asdict(state)))
 
     def _read_source(self, path: str) -> DataFrame:
-        rows = self.dataset.spark.read.schema(self.spec.schema).parquet(path)
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in LINEAGE})
-
-    def _read_months(self, version: Version, months: Collection[str]) -> DataFrame:
-        notes = _Notes(**version.notes)
-        written = {month: version.parts[month] for month in months if month in version.parts}
-        rows = self.dataset.read(replace(version, parts=written))
-        adopted = [int(m) for m in months if m in notes.rows_at_most and m not in written]
+        return self.dataset.spark.read.schema(self._schema).parquet(path)
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self.dataset.read_folders(folders, self._schema)
+
+    def _read_settled(self, state: _State, months: Collection[str]) -> DataFrame:
+        rows = self._read_folders([state.folders[one] for one in months if one in state.folders])
+        adopted = [one for one in months if one in state.sizes and one not in state.folders]
         if not adopted:
             return rows
-        return rows.unionByName(self._read_source(notes.adopted_from).where(_in_months(adopted)))
+        return rows.unionByName(self._read_source(state.adopted_from).where(in_months(adopted)))
+
+    def _read_months(self, state: _State, months: Collection[str]) -> DataFrame:
+        unsettled = set(months) & set(state.queued_months)
+        rows = self._read_settled(state, set(months) - unsettled)
+        if not unsettled:
+            return rows
+        queued = self._read_folders(state.queue).where(in_months(unsettled))
+        versions = self._read_settled(state, unsettled).unionByName(queued)
+        totals = {"id": F.min("id"), "deliveries": F.sum("deliveries")}
+        return rows.unionByName(latest_per_key(versions, KEY, [*DELIVERY, "id"], **totals))
 
-    def _checked_months(self, batch: DataFrame) -> dict[str, int]:
+    def _checked_sizes(self, batch: DataFrame) -> dict[str, int]:
         """The batch's rows per month, after checking every constraint in the same pass."""
-        violations = self.spec.violations()
+        violations = self.spec.violations(batch)
         broken = F.array(*(F.count_if(condition) for condition in violations.values()))
-        months = batch.groupBy(_month()).agg(F.count("*"), broken).collect()
+        months = batch.groupBy(month()).agg(F.count("*"), broken).collect()
         totals = map(sum, zip(*(counts for _, _, counts in months)))
         self.spec.refuse(dict(zip(violations, totals)))
-        return {str(month): rows for month, rows, _ in months}
+        return {str(number): rows for number, rows, _ in sorted(months)}
 
-    def _as_stored(self, batch: DataFrame, clock: datetime, order_by: Sequence[str]) -> DataFrame:
-        """The batch in the table's columns and types, still without ids."""
+    def _as_stored(
+        self, batch: DataFrame, clock: datetime | None = None, order_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The batch with the table's types, and with a stamp and lineage if it has none."""
         defaults = {
-            self.spec.stamp: clock_literal(clock),
+            self.spec.stamp: clock_literal(clock or utc_now()),
             **{name: F.lit(None).cast(LINEAGE[name].dataType) for name in DELIVERY},
             "deliveries": F.lit(1).cast("long"),
         }
-        columns = [name for name in self._schema.names if name != "id"]
         rows = batch.withColumns({k: v for k, v in defaults.items() if k not in batch.columns})
         if order_by:
-            needed = rows.select(*dict.fromkeys([*columns, *order_by]))
-            rows = latest_per_key(needed, KEY, order_by, deliveries=F.sum("deliveries"))
-        return self.spec.with_stored_values(rows.select(*columns))
+            rows = latest_per_key(rows, KEY, order_by, deliveries=F.sum("deliveries"))
+        return self.spec.with_stored_values(rows)
 
-    def _merge(
-        self,
-        stored: DataFrame,
-        incoming: DataFrame,
-        sizes: Mapping[str, int],
-        keep_newer: bool,
-        notes: _Notes,
-    ) -> DataFrame:
+    def _merge(self, state: _State, incoming: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """One row per key, with its id and ``_copies``, the number of incoming rows it had."""
-        both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-            incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
-        )
-        filed, files = self._by_file(both, sizes)
+        stored = self._read_months(state, sizes).withColumn("_incoming", F.lit(False))
+        values = [name for name in self._schema.names if name != "id"]
+        both = stored.unionByName(incoming.selectExpr("NULL AS id", *values, "true AS _incoming"))
+        dealt, writers = deal_to_writers(both, sizes, self._rows_per_writer)
         merged = latest_per_key(
-            filed,
-            ["month", "_file", "ticker", "date"],
-            [*DELIVERY, "_incoming"] if keep_newer else ["_incoming"],
+            dealt,
+            [*_FILE_ORDER, "_writer"],
+            ["_incoming"],
             id=F.max("id"),
             deliveries=F.sum("deliveries"),
             _copies=F.count_if("_incoming"),
         )
-        # Files take turns at the free ids, so none has to know how many another one needs.
-        in_file = Window.partitionBy("month", "_file").orderBy("ticker", "date")
-        new_no = F.count_if(F.col("id").isNull()).over(so_far(in_file))
-        new_id = notes.last_id + 1 + (new_no - 1) * files + F.col("_file")
-        return merged.withColumn("id", F.coalesce("id", new_id))
+        return merged.withColumn("id", F.coalesce("id", _fresh_id(state.last_id, writers)))
 
-    def _by_file(self, rows: DataFrame, sizes: Mapping[str, int]) -> tuple[DataFrame, int]:
-        """``rows`` in one partition per output file, and the number of files.
-
-        A month gets files in proportion to its size, and its tickers are hashed over them.
-        """
-        per_core = sum(sizes.values()) / self.dataset.spark.sparkContext.defaultParallelism
-        per_file = min(self._rows_per_file, max(per_core, _MIN_ROWS_PER_FILE))
-        counts = [math.ceil(size / per_file) for size in sizes.values()]
-        firsts = accumulate(counts, initial=0)
-        entries = (f"{m}, array({first}, {n})" for m, first, n in zip(sizes, firsts, counts))
-        span = F.expr(f"map({', '.join(entries)})[month]")
-        file_no = span[0] + F.pmod(F.hash("ticker"), span[1])
-        filed = rows.withColumn("month", _month()).withColumn("_file", file_no)
-        return filed.repartitionById(sum(counts), "_file"), sum(counts)
+    def _rewrite(self, state: _State, sizes: Mapping[str, int]) -> dict[str, str]:
+        dealt, _ = deal_to_writers(self._read_months(state, sizes), sizes, self._rows_per_writer)
+        return self._stage(dealt, sizes)
 
     def _stage(self, rows: DataFrame, months: Collection[str]) -> dict[str, str]:
-        folder = self.dataset.stage(rows.select(*self._schema.names, "month"), "month")
-        return {month: f"{folder}/month={month}" for month in months}
-
+        in_order = rows.sortWithinPartitions(*_FILE_ORDER)
+        folder = self.dataset.stage(in_order.select(*self._schema.names, "month"), "month")
+        return {one: f"{folder}/month={one}" for one in months}
 
-def _month() -> Column:
-    """A row's month as the number YYYYMM."""
-    return F.year("date") * 100 + F.month("date")
 
+def _fresh_id(last_id: int, tasks: int) -> Column:
+    """An unused id. The tasks take turns, so none has to know how many another one needs.
 
-def _in_months(months: Collection[int]) -> Column:
-    """Whether a row is in one of the months, with date bounds that a scan can push down."""
-    first, last = (
-        F.make_date(F.lit(month // 100), F.lit(month % 100), F.lit(1))
-        for month in (min(months), max(months))
-    )
-    return F.col("date").between(first, F.last_day(last)) & _month().isin(*months)
+    It is only drawn in the stage that writes. A task that is run again therefore replaces all of
+    its own rows, and can never repeat another task's ids.
+    """
+    turn = f"monotonically_increasing_id() % {2**33}"
+    return F.expr(f"{last_id}L + 1 + {turn} * {tasks} + spark_partition_id()")

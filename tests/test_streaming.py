@@ -29,7 +29,7 @@ JOBS = {
 # Where each loader records what it refuses, and some of the reasons that it must have given.
 REFUSALS = {
     BarLoader: ("stream_quarantine", {"unstorable", "negative_close,negative_volume"}),
-    VendorFileLoader: ("refused_files", {"failed", "empty", "null_date", "unstorable"}),
+    VendorFileLoader: ("file_verdicts", {"failed", "empty", "null_date", "unstorable"}),
     JsonRunLoader: ("refused_batches", {"unreadable", "missing_column", "duplicate"}),
 }
 

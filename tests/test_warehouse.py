@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barmill.schemas import KEY
 from barmill.sources.tables import table_path
 from barmill.sources.windows import RunWindow
+from barmill.warehouse import tables
 from barmill.warehouse.dataset import Dataset, Version
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.specs import RAW, REPEATED_KEY, ConstraintError
@@ -112,7 +113,7 @@ def test_untouched_months_keep_their_files_and_are_not_read(spark, warehouse):
 
 
 def test_a_large_month_is_spread_over_files_with_unique_ids(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, RAW, rows_per_file=200)
+    table = KeyedTable(spark, tmp_path, RAW, rows_per_writer=200)
     table.create()
     for tickers in (range(0, 60), range(40, 100)):
         table.upsert(bars(spark, *(bar(n, f"T{one}") for one in tickers for n in range(20, 35))))
@@ -135,17 +136,40 @@ def test_an_adopted_table_keeps_its_ids_and_its_source(spark, warehouse, tmp_pat
     assert Path(source).read_bytes() == original
 
 
-def test_a_late_delivery_and_a_replayed_batch_change_no_value(spark, warehouse):
-    def deliver(delivery_id, batch_no):
-        batch = bars(spark, bar(close=delivery_id)).withColumn("delivery_id", F.lit(delivery_id))
-        return warehouse.raw.upsert(batch, keep_newer=True, stream_batch=("feed", batch_no))
+def deliver(table, batch_no, delivery_id, *days):
+    batch = bars(table.dataset.spark, *(bar(one, close=delivery_id) for one in days))
+    return table.upsert_newer(batch.selectExpr("*", f"{delivery_id}L delivery_id"), "s", batch_no)
 
-    deliver(7, batch_no=0)
-    deliver(3, batch_no=1)
-    assert deliver(3, batch_no=1) == LoadResult()
+
+def test_a_late_delivery_and_a_replayed_batch_change_no_value(warehouse):
+    assert deliver(warehouse.raw, 0, 7, day(0)) == deliver(warehouse.raw, 1, 3, day(0)) == 1
+    assert deliver(warehouse.raw, 1, 9, day(0)) == deliver(warehouse.raw, 2, 9) == 0
     assert warehouse.raw.read(lineage=True).select("close", "deliveries").collect() == [(7, 2)]
 
 
+def test_a_stream_rewrites_no_month_until_its_queue_is_full(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_QUEUED_BATCHES", 2)
+    warehouse.raw.upsert(bars(spark, bar(0), bar(1)))
+    settled = set(warehouse.raw.dataset.folders())
+    deliver(warehouse.raw, 0, 5, day(1), day(40))
+    ids = column(warehouse.raw.read(), "id")
+    deliver(warehouse.raw, 1, 6, day(40))
+    assert settled < set(warehouse.raw.dataset.folders())
+
+    deliver(warehouse.raw, 2, 4, day(0), day(40))
+    assert not settled & set(warehouse.raw.dataset.folders())
+    assert column(warehouse.raw.read(), "close") == [4, 5, 6]
+    warehouse.raw.upsert(bars(spark, bar(40, close=1.0)))
+    assert column(warehouse.raw.read(), "close") == [4, 5, 1]
+    assert column(warehouse.raw.read(), "id") == ids and len(set(ids)) == 3
+
+
+def test_a_stream_batch_is_held_to_the_constraints_too(warehouse):
+    with pytest.raises(ConstraintError, match="date: 1 null"):
+        deliver(warehouse.raw, 0, 1, day(0), None)
+    assert warehouse.raw.is_empty()
+
+
 def test_the_tables_can_be_queried_in_sql(spark, warehouse):
     warehouse.raw.upsert(bars(spark, bar()))
     warehouse.create_views()
