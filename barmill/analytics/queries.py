@@ -5,88 +5,92 @@ from pyspark.sql import functions as F
 
 from barmill.analytics import comovement, corporate, market, risk, signals
 from barmill.indicators.series import plausible_returns
-from barmill.sources.tables import read_table, read_tables
+from barmill.sources.tables import read_histories, read_table, read_tables
+
+
+def _histories_and(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    return read_histories(spark, data_dir), read_table(spark, data_dir, name)
 
 
 def latest_metrics_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stock screen: each listed ticker's latest metrics, RSI zone and yearly high."""
-    return signals.screen(*read_tables(spark, data_dir, "listings", "stock_prices"))
+    return signals.screen(*_histories_and(spark, data_dir, "listings"))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a 7-bar average crosses the 30-bar average."""
-    return signals.crossovers(read_table(spark, data_dir, "stock_prices"))
+    return signals.crossovers(read_histories(spark, data_dir))
 
 
 def crossover_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four moving-average rules tested on each ticker's history, against simply holding."""
-    return signals.backtest(read_table(spark, data_dir, "stock_prices"))
+    return signals.backtest(read_histories(spark, data_dir))
 
 
 def rsi_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's overbought and oversold episodes."""
-    return signals.rsi_episodes(read_table(spark, data_dir, "stock_prices"))
+    return signals.rsi_episodes(read_histories(spark, data_dir))
 
 
 def rsi_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed each band of RSI after 1, 5 and 20 bars."""
-    return signals.returns_after_rsi(read_table(spark, data_dir, "stock_prices"))
+    return signals.returns_after_rsi(read_histories(spark, data_dir))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and losers."""
-    return market.top_movers(read_table(spark, data_dir, "stock_prices"))
+    return market.top_movers(read_histories(spark, data_dir))
 
 
 def volatility_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers ranked by 30-bar volatility on every day."""
-    return market.ranks_by_volatility(read_table(spark, data_dir, "stock_prices"))
+    return market.ranks_by_volatility(read_histories(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's spread of returns across all tickers, for tail-risk monitoring."""
-    return market.return_quantiles(read_table(spark, data_dir, "stock_prices"))
+    return market.return_quantiles(read_histories(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's advancing and declining tickers per day, with their running balance."""
-    return market.breadth(*read_tables(spark, data_dir, "stock_prices", "listings"))
+    return market.breadth(*_histories_and(spark, data_dir, "listings"))
 
 
 def sector_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns and trading by sector and market, with subtotals."""
-    return market.monthly_rollup(*read_tables(spark, data_dir, "stock_prices", "listings"))
+    return market.monthly_rollup(*_histories_and(spark, data_dir, "listings"))
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily index per sector, weighted by market value."""
-    return market.value_weighted_index(*read_tables(spark, data_dir, "stock_prices", "listings"))
+    return market.value_weighted_index(*_histories_and(spark, data_dir, "listings"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's deepest fall from a peak, and when it recovered."""
-    return risk.deepest_drawdowns(read_table(spark, data_dir, "stock_prices"))
+    return risk.deepest_drawdowns(read_histories(spark, data_dir))
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's rolling 60-bar beta and correlation against the benchmark fund."""
-    return risk.rolling_beta(read_table(spark, data_dir, "stock_prices"))
+    return risk.rolling_beta(read_histories(spark, data_dir))
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's volatility once returns beyond three deviations are gone."""
-    return risk.volatility_without_outliers(read_table(spark, data_dir, "stock_prices"))
+    return risk.volatility_without_outliers(read_histories(spark, data_dir))
 
 
 def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and an index in which splits and dividends do not look like price moves."""
-    prices, actions = read_tables(spark, data_dir, "stock_prices", "corporate_actions")
+    prices, actions = _histories_and(spark, data_dir, "corporate_actions")
     return corporate.total_returns(prices, actions)
 
 
 def restate_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close adjusted for all later splits and dividends, and whether the stored one lags."""
-    prices, actions = read_tables(spark, data_dir, "stock_prices", "corporate_actions")
+    prices, actions = _histories_and(spark, data_dir, "corporate_actions")
     return corporate.adjusted_closes(prices, actions)
 
 
@@ -104,17 +108,17 @@ def stitch_renamed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two tickers that some run requests together."""
-    prices, requests = read_tables(spark, data_dir, "stock_prices", "run_requests")
+    prices, requests = _histories_and(spark, data_dir, "run_requests")
     return comovement.watched_correlations(prices, requests)
 
 
 def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched tickers that move together, directly or through others."""
-    prices, requests = read_tables(spark, data_dir, "stock_prices", "run_requests")
+    prices, requests = _histories_and(spark, data_dir, "run_requests")
     return comovement.correlated_groups(prices, requests)
 
 
 def similar_tickers(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """Pairs from the whole universe whose returns in ``year`` were almost alike."""
-    returns = plausible_returns(read_table(spark, data_dir, "stock_prices"))
+    returns = plausible_returns(read_histories(spark, data_dir))
     return comovement.similar_pairs(returns.where(F.year("date") == year))

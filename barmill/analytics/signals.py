@@ -43,7 +43,7 @@ def _lead_of(fast: int, slow: int) -> Column:
     return F.when(F.col("bar_no") >= slow, tick_sum(fast) * slow - tick_sum(slow) * fast)
 
 
-def screen(listings: DataFrame, prices: DataFrame) -> DataFrame:
+def screen(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Every listed ticker with its latest metrics, RSI zone and distance from its yearly high."""
     in_last_year = F.datediff("last_date", "date") < 365
     latest = latest_metrics(prices, year_high=F.max(F.when(in_last_year, F.col("close"))))

@@ -9,7 +9,7 @@ from barmill.indicators.metrics import MetricSettings, compute_metrics, with_met
 from barmill.indicators.rsi import Seed, with_rsi
 from barmill.indicators.series import closed_bars, with_steps
 from barmill.schemas import KEY
-from barmill.sources.tables import read_table, read_tables
+from barmill.sources.tables import read_histories, read_tables
 from barmill.sources.windows import RunWindow
 
 LONG_TERM_SETTINGS = MetricSettings(
@@ -19,13 +19,13 @@ LONG_TERM_SETTINGS = MetricSettings(
 
 def compute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7- and 30-bar averages, RSI, daily return and volatility of every stored close."""
-    return compute_metrics(read_table(spark, data_dir, "stock_prices"))
+    return compute_metrics(read_histories(spark, data_dir))
 
 
 def rsi_seed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RSI under each starting rule, to find the one that a consumer's charts use."""
     seeds = {f"rsi_{seed}": seed for seed in Seed}
-    bars = closed_bars(read_table(spark, data_dir, "stock_prices"))
+    bars = closed_bars(read_histories(spark, data_dir))
     return with_rsi(with_steps(bars), seeds).select(*KEY, *seeds)
 
 
@@ -33,7 +33,7 @@ def indicators_custom_windows(
     spark: SparkSession, data_dir: str, settings: MetricSettings = LONG_TERM_SETTINGS
 ) -> DataFrame:
     """The metrics with other lengths on another price; rows that lack the price stay."""
-    prices = read_table(spark, data_dir, "stock_prices").select(*KEY, settings.price)
+    prices = read_histories(spark, data_dir).select(*KEY, settings.price)
     return with_metrics(prices, settings).selectExpr(
         *KEY,
         *(f"ma{length}" for length in settings.average_lengths),
@@ -45,22 +45,22 @@ def indicators_custom_windows(
 
 def macd_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages with MACD, its signal line and histogram."""
-    return extended.macd(read_table(spark, data_dir, "stock_prices"))
+    return extended.macd(read_histories(spark, data_dir))
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-deviation bands around the 20-bar mean, and the 14-bar average true range."""
-    return extended.bands(read_table(spark, data_dir, "stock_prices"))
+    return extended.bands(read_histories(spark, data_dir))
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bar volume-weighted close, relative volume and on-balance volume."""
-    return extended.volume_measures(read_table(spark, data_dir, "stock_prices"))
+    return extended.volume_measures(read_histories(spark, data_dir))
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars, each with its return over the one before."""
-    return extended.resample(read_table(spark, data_dir, "stock_prices"))
+    return extended.resample(read_histories(spark, data_dir))
 
 
 def point_in_time_metrics(
@@ -75,10 +75,10 @@ def warmup_overwrite_audit(
     spark: SparkSession, data_dir: str, run_date: date = date(2026, 5, 29)
 ) -> DataFrame:
     """The metrics of one daily window beside the full-history values they would overwrite."""
-    prices = read_table(spark, data_dir, "stock_prices")
+    prices = read_histories(spark, data_dir)
     return hindsight.warmup_audit(prices, RunWindow.daily(run_date))
 
 
 def as_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that each past daily run would have published for its own date."""
-    return hindsight.as_published(read_table(spark, data_dir, "stock_prices"))
+    return hindsight.as_published(read_histories(spark, data_dir))

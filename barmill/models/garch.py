@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from barmill.indicators.series import has_moved, plausible_returns, return_vectors
 from barmill.operators.vectors import summarise_each
-from barmill.session import task_count
 
 MAX_PERSISTENCE = 0.999
 
@@ -25,9 +24,8 @@ _ZOOM_OFFSETS = np.array([-2, -1, 0, 1, 2])
 
 def fit_garch(prices: DataFrame, min_returns: int = 100) -> DataFrame:
     """The parameters, log-likelihood and next bar's volatility of each ticker that has moved."""
-    bars = prices.repartition(task_count(prices.sparkSession), "ticker")
     return summarise_each(
-        return_vectors(plausible_returns(bars), min_returns).where(has_moved()),
+        return_vectors(plausible_returns(prices), min_returns).where(has_moved()),
         _fit,
         "returns int, alpha double, beta double, log_likelihood double, next_volatility double",
     )

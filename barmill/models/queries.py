@@ -5,40 +5,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.models import anomalies, clusters, factor, forecasts, garch, regimes
-from barmill.sources.tables import read_table, read_tables
+from barmill.sources.tables import read_histories, read_table, read_tables
 
 SCORE_FROM = date(2026, 1, 1)
 
 
 def direction_model(spark: SparkSession, data_dir: str, split: date = SCORE_FROM) -> DataFrame:
     """The chance of a higher next close, learnt before ``split`` and scored from then on."""
-    return forecasts.up_probabilities(read_table(spark, data_dir, "stock_prices"), split)
+    return forecasts.up_probabilities(read_histories(spark, data_dir), split)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, split: date = SCORE_FROM) -> DataFrame:
     """The next ten bars' volatility, learnt before ``split`` and forecast from then on."""
-    return forecasts.volatility_forecasts(read_table(spark, data_dir, "stock_prices"), split)
+    return forecasts.volatility_forecasts(read_histories(spark, data_dir), split)
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A conditional volatility model for every ticker, with its forecast for the next bar."""
-    return garch.fit_garch(read_table(spark, data_dir, "stock_prices"))
+    return garch.fit_garch(read_histories(spark, data_dir))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's loading on the leading common factor of all returns."""
-    return factor.leading_factor(read_table(spark, data_dir, "stock_prices"))
+    return factor.leading_factor(read_histories(spark, data_dir))
 
 
 def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of tickers with similar return, risk and trading activity."""
-    features = clusters.ticker_features(read_table(spark, data_dir, "stock_prices"))
+    features = clusters.ticker_features(read_histories(spark, data_dir))
     return clusters.with_clusters(features)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's trading days, labelled calm or turbulent."""
-    prices, listings = read_tables(spark, data_dir, "stock_prices", "listings")
+    prices, listings = read_histories(spark, data_dir), read_table(spark, data_dir, "listings")
     return regimes.with_regimes(regimes.market_days(prices, listings))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmill.quality import calendar, feed, gate, history, profile
 from barmill.schemas import KEY
 from barmill.session import scratch_folder
-from barmill.sources.tables import read_table, read_tables
+from barmill.sources.tables import read_histories, read_table, read_tables
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,13 @@ def bar_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of five or more equal closes, a sign of suspension or a frozen feed."""
-    return history.stale_spells(read_table(spark, data_dir, "stock_prices"))
+    return history.stale_spells(read_histories(spark, data_dir))
 
 
 def price_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns beyond five times the recent volatility, told apart into splits and bad prints."""
-    return history.spikes(*read_tables(spark, data_dir, "stock_prices", "corporate_actions"))
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return history.spikes(read_histories(spark, data_dir), actions)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

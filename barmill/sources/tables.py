@@ -20,14 +20,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Deal documents over all cores if they come from fewer files than that.
+def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices, for jobs that work along each ticker's history."""
+    return spread(read_table(spark, data_dir, "stock_prices"), "ticker")
 
-    Text compresses so well that minutes of parsing can fit one input split. Input of many files
-    already has splits enough and is not shuffled.
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows over all cores by ``key`` if they come from fewer files than there are cores.
+
+    Spark sizes tasks by compressed bytes, and would give a small table's parsing or windows to one
+    or two of them. Input of many files has splits enough and is left to Spark.
     """
-    spark = documents.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) >= cores:
-        return documents
-    return documents.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)

@@ -103,18 +103,24 @@ class KeyedTable:
         self._publish(state)
 
     def read(
-        self, window: RunWindow | None = None, version: int | None = None, lineage: bool = False
+        self,
+        window: RunWindow | None = None,
+        tickers: DataFrame | None = None,
+        version: int | None = None,
+        lineage: bool = False,
     ) -> DataFrame:
-        """The table as of a version, by default the latest; a ``window`` skips other months."""
+        """The table as of a version, by default the latest, or its part in a window or of tickers.
+
+        Months outside the window are not opened.
+        """
         state = self._state(version)
         months = {*state.sizes, *state.queued_months}
-        if window is None:
-            rows = self._read_months(state, months)
-        else:
+        if window:
             first, last = (day.year * 100 + day.month for day in (window.start, window.end))
             months = {one for one in months if first <= int(one) <= last}
-            rows = self._read_months(state, months).where(window.covers())
-        return rows if lineage else rows.drop(*LINEAGE.names)
+        rows = self._read_months(state, months, tickers)
+        rows = rows.where(window.covers()) if window else rows
+        return rows.select(*(self._schema if lineage else self.spec.schema).names)
 
     def upsert(
         self, batch: DataFrame | None, clock: datetime | None = None, order_by: Sequence[str] = ()
@@ -235,13 +241,18 @@ class KeyedTable:
             return rows
         return rows.unionByName(self._read_source(state.adopted_from).where(in_months(adopted)))
 
-    def _read_months(self, state: _State, months: Collection[str]) -> DataFrame:
+    def _read_months(
+        self, state: _State, months: Collection[str], tickers: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")
+
         unsettled = set(months) & set(state.queued_months)
-        rows = self._read_settled(state, set(months) - unsettled)
+        rows = narrowed(self._read_settled(state, set(months) - unsettled))
         if not unsettled:
             return rows
         queued = self._read_folders(state.queue).where(in_months(unsettled))
-        versions = self._read_settled(state, unsettled).unionByName(queued)
+        versions = narrowed(self._read_settled(state, unsettled).unionByName(queued))
         totals = {"id": F.min("id"), "deliveries": F.sum("deliveries")}
         return rows.unionByName(latest_per_key(versions, KEY, [*DELIVERY, "id"], **totals))
 
@@ -301,4 +312,5 @@ def _fresh_id(last_id: int, tasks: int) -> Column:
     its own rows, and can never repeat another task's ids.
     """
     turn = f"monotonically_increasing_id() % {2**33}"
-    return F.expr(f"{last_id}L + 1 + {turn} * {tasks} + spark_partition_id()")
+    task = f"if(spark_partition_id() < {tasks}, spark_partition_id(), raise_error('unplanned task'))"
+    return F.expr(f"{last_id}L + 1 + {turn} * {tasks} + {task}")
