@@ -1,3 +1 @@
 """Extract, validate, store and analyse daily market bars with PySpark."""
-
-__version__ = "0.1.0"

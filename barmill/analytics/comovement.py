@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from barmill.analytics.risk import BENCHMARK
 from barmill.indicators.series import has_moved, plausible_returns, positive_bars, return_vectors
 from barmill.operators.graphs import connected_components
-from barmill.operators.merge import salted_join
+from barmill.operators.merge import lookup_join
 from barmill.operators.vectors import BLOCK_TICKERS, Panel, compare_within_groups, to_panel
-from barmill.session import checkpointed, shipped
+from barmill.session import checkpointed, checkpointed_with_count, shipped
 
 # Below this share of the sum of squares, a variance taken from sums has lost too many digits.
 _CANCELLATION = 1e-4
@@ -95,7 +95,7 @@ def correlated_groups(
         .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
     )
     return (
-        salted_join(tickers, sizes, ["group_ticker"], spread_by=["ticker"], how="left")
+        lookup_join(tickers, sizes, ["group_ticker"], spread_by=["ticker"], how="left")
         .fillna({"group_size": 1, "links": 0})
         .select("ticker", "group_ticker", "group_size", "links")
     )
@@ -117,8 +117,8 @@ def similar_pairs(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    vectors = checkpointed(return_vectors(returns, min_returns).where(has_moved()))
-    bits = max(_MIN_BITS, (vectors.count() // _BUCKET_TICKERS).bit_length())
+    vectors, size = checkpointed_with_count(return_vectors(returns, min_returns).where(has_moved()))
+    bits = max(_MIN_BITS, (size // _BUCKET_TICKERS).bit_length())
     collision_chance = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_chance) / math.log1p(-collision_chance))
 

@@ -88,7 +88,7 @@ def backtest(prices: DataFrame, pairs: Sequence[tuple[int, int]] = AVERAGE_PAIRS
     hold_growth = F.max_by(close, "date") / F.min_by(close, "date")
     signals, positions, rules = {}, {}, []
     for fast, slow in pairs:
-        signal, held, was_held = (f"{name}_{fast}_{slow}" for name in ("signal", "held", "was_held"))
+        signal, held, was_held = (f"{name}_{fast}_{slow}" for name in ("signal", "held", "was"))
         signals[signal] = F.coalesce(_lead_of(fast, slow) > 0, F.lit(False))
         positions[held] = F.lag(signal, 1, False).over(series)
         positions[was_held] = F.lag(signal, 2, False).over(series)

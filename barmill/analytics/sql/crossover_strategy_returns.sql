@@ -7,7 +7,8 @@ WITH rules AS (
     FROM rules
     WINDOW series AS (PARTITION BY ticker, fast ORDER BY date)
 ), positions AS (
-    SELECT *, lag(signal, 1, false) OVER series AS held, lag(signal, 2, false) OVER series AS was_held
+    SELECT *, lag(signal, 1, false) OVER series AS held,
+           lag(signal, 2, false) OVER series AS was_held
     FROM signals
     WINDOW series AS (PARTITION BY ticker, fast ORDER BY date)
 )

@@ -1,5 +1,6 @@
 WITH factors AS (
-    SELECT *, if(dividend < previous_close, 1 - dividend / previous_close, 1) / split_ratio AS factor
+    SELECT *,
+           if(dividend < previous_close, 1 - dividend / previous_close, 1) / split_ratio AS factor
     FROM ({{daily_returns}}) JOIN ({{total_return_index}}) USING (date, ticker)
 ), adjusted AS (
     SELECT date, ticker, adj_close, close * coalesce(product(factor) OVER later, 1) AS restated

@@ -86,6 +86,13 @@ def _deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
         target.upsert(table.read(_window(options)))
 
 
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the tables' folders that only old versions use, for a retention job."""
+    for table in (warehouse.raw, warehouse.mart):
+        for folder in table.dataset.superseded(options.keep_versions):
+            print(folder)
+
+
 def _window(options: argparse.Namespace) -> RunWindow:
     return RunWindow.resolve(options.run_date, options.start_date, options.end_date)
 
@@ -148,4 +155,5 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--output", required=True)
 
     add(_deliver, window).add_argument("--url", required=True, help="a JDBC URL")
+    add(_superseded).add_argument("--keep-versions", type=int, default=7)
     return parser

@@ -11,10 +11,12 @@ WITH steps AS (
     FROM (SELECT *, unnest([1, -1]) AS side FROM steps)
 ), smoothed AS (
     SELECT date, ticker, side,
-           if(bars >= 15, list_reduce(moves, lambda mean, move: (13 * mean + move) / 14), NULL) AS r,
+           if(bars >= 15, list_reduce(moves,
+                                        lambda mean, move: (13 * mean + move) / 14), NULL) AS r,
            if(bar_no >= 15, list_reduce([list_avg(moves[:14])] || moves[15:],
                                         lambda mean, move: (13 * mean + move) / 14), NULL) AS w,
-           if(bar_no >= 15, list_reduce(moves, lambda total, move: total * 13 / 14 + move), NULL) AS a
+           if(bar_no >= 15, list_reduce(moves,
+                                        lambda total, move: total * 13 / 14 + move), NULL) AS a
     FROM sides
 )
 SELECT date, ticker,

@@ -1,6 +1,8 @@
 -- The direction model's examples, for fitting it independently.
 WITH closes AS (
-    SELECT 0 AS batch, ticker, date, close::DOUBLE AS close FROM stock_prices WHERE close IS NOT NULL
+    SELECT 0 AS batch, ticker, date, close::DOUBLE AS close
+    FROM stock_prices
+    WHERE close IS NOT NULL
 ), outcomes AS (
     SELECT *, lead(date) OVER series AS outcome_date, lead(close) OVER series > close AS label
     FROM ({{series_metrics}})

@@ -1,10 +1,10 @@
 """Iterative graph operators. Each pass is checkpointed, so losing an executor repeats one pass."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.merge import salted_join
-from barmill.session import checkpointed
+from barmill.operators.merge import lookup_join
+from barmill.session import checkpointed, checkpointed_with_count
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -13,23 +13,24 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Gives ``node``, ``end`` and ``hops``; the last two are null if the walk runs into a cycle. Each
     pass doubles how far a node sees, so a chain of n links takes log2(n) passes. A chain that ends
     has nodes at every distance from its end, so once a pass finishes no node, only cycles are left.
+    Both sides of the join are plain shuffles, so adaptive execution splits a popular target.
     """
     walks = checkpointed(links.selectExpr("node", "target", "1L AS hops", "false AS is_done"))
     open_before = None
     while True:
         onward = walks.toDF("target", "next_target", "next_hops", "next_is_done")
-        progress = Observation()
-        walks = checkpointed(
-            walks.join(onward, "target", "left")
+        advanced = (
+            walks.where("NOT is_done")
+            .join(onward, "target", "left")
             .selectExpr(
                 "node",
                 "coalesce(next_target, target) AS target",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_is_done, true) AS is_done",
             )
-            .observe(progress, F.count_if(~F.col("is_done")).alias("open"))
         )
-        still_open = progress.get.get("open", 0)
+        finished = walks.where("is_done")
+        walks, still_open = checkpointed_with_count(finished.unionByName(advanced), "NOT is_done")
         if still_open in (0, open_before):
             return walks.selectExpr(
                 "node", "if(is_done, target, NULL) AS end", "if(is_done, hops, NULL) AS hops"
@@ -62,12 +63,12 @@ def _is_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node that it sees, itself included."""
     least = edges.groupBy("node").agg(F.min("other")).toDF("other", "least")
-    hung = salted_join(edges, least, ["other"], spread_by=["node"], how="left")
+    hung = lookup_join(edges, least, ["other"], spread_by=["node"], how="left")
     return hung.selectExpr("node", "coalesce(least, other) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    hung = salted_join(edges, least, ["node"], spread_by=["other"])
+    hung = lookup_join(edges, least, ["node"], spread_by=["other"])
     return hung.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.session import checkpointed_with_count
+
+MAX_BROADCAST_ROWS = 500_000
 SALTS = 16
 
 
@@ -25,21 +28,23 @@ def latest_per_key(
     return reduced.select(*keys, "_latest.*", *aggregates)
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join many ``rows`` per key to a much smaller ``lookup`` that may still not be broadcast.
+    """Join ``rows``, which one key may dominate, to a narrow and much smaller ``lookup``.
 
-    A hash of ``spread_by`` deals each key's rows over ``SALTS`` tasks. The salt also gives
-    ``lookup`` a shuffle of its own, and only then can adaptive execution split a large partition
-    further: it leaves a join alone whose input is already partitioned by an aggregation.
+    The lookup is counted, and broadcast if it is small. Otherwise a hash of ``spread_by`` deals
+    each key's rows over ``SALTS`` tasks, which adaptive execution can split further.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat the lookup's rows")
+    lookup, size = checkpointed_with_count(lookup)
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

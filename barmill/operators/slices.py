@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import before
-from barmill.session import checkpointed
+from barmill.session import checkpointed_with_count
 
 SLICE_ROWS = 50_000
 
 # All that is broadcast here is the cut points and summaries with at most three rows for each.
-MAX_CUTS = 100_000
+MAX_CUTS = 50_000
 
-# A group that draws fewer cut points is small enough for one task.
-_MIN_DRAWS = 3
+# Drawing several rows for each cut point evens out the slices.
+_DRAWS_PER_CUT = 16
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ def with_rank(
         .select(
             *rows.columns,
             (2 * F.col("_below") + on_cut.cast("int")).alias("_slice"),
-            F.when(on_cut, F.pmod(F.xxhash64(spread_by), F.col("_draws"))).alias("_salt"),
+            F.when(on_cut, F.pmod(F.xxhash64(spread_by), F.size("_cuts"))).alias("_salt"),
         )
     )
     summary = (
@@ -147,22 +147,25 @@ def _cut_points(
 ) -> DataFrame | None:
     """Each large group's sorted ``_cuts``, fixed in shared storage; None if no group is large."""
     total = rows.count()
-    if total < _MIN_DRAWS * slice_rows:
+    if total < 2 * slice_rows:
         return None
-    fraction = min(1 / slice_rows, MAX_CUTS / 2 / total)
+    step = min(_DRAWS_PER_CUT, slice_rows)
+    fraction = step / max(slice_rows, 2 * total / MAX_CUTS)
     drawn = rows.select(*keys, position.alias("_position")).sample(fraction, seed=0)
-    cuts = checkpointed(
-        drawn.limit(MAX_CUTS)
+    every_step = F.filter("_drawn", lambda _, index: index % step == step - 1)
+    cuts, large_groups = checkpointed_with_count(
+        drawn.limit(MAX_CUTS * step)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_draws"))
-        .where(F.col("_draws") >= _MIN_DRAWS)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_drawn"))
+        .where(F.size("_drawn") >= 2 * step)
+        .select(*keys, every_step.alias("_cuts"))
     )
-    return None if cuts.isEmpty() else cuts
+    return cuts if large_groups else None
 
 
 def _cuts_below(position: Column) -> Column:
     """How many of the row's ``_cuts`` lie below ``position``, by bisection; null without cuts."""
-    strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+    strides = F.expr("transform(sequence(int(log2(size(_cuts) + 0.5)), 0), b -> shiftleft(1, b))")
 
     def advance(count: Column, stride: Column) -> Column:
         is_below = F.get("_cuts", count + stride - 1) < position

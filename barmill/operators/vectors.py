@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barmill.operators.merge import salted_join
+from barmill.operators.merge import lookup_join
 from barmill.session import shipped
 
 BLOCK_TICKERS = 1_000
@@ -81,7 +81,7 @@ def compare_within_groups(
         .where(F.col("blocks") > 1)
     )
     tiles = (
-        salted_join(members, large, ["group"], spread_by=["ticker"], how="left")
+        lookup_join(members, large, ["group"], spread_by=["ticker"], how="left")
         .fillna(1, ["blocks"])
         .withColumn("block", F.pmod(F.xxhash64("ticker", "group"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

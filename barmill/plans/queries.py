@@ -21,6 +21,9 @@ from barmill.warehouse.loads import rebuild_mart
 
 RUN_DATE = date(2026, 6, 29)
 
+# Someone is waiting for these results, so a failed load is retried sooner than a scheduled one.
+_SOON = RetryPolicy(pause_seconds=2)
+
 
 def _warehouse(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
     return Warehouse.open(spark, root, raw_from=table_path(data_dir, "stock_prices"))
@@ -45,7 +48,8 @@ def run_daily(
 ) -> DataFrame:
     """The daily job over the last 60 days. Returns the raw rows with their metrics afterwards."""
     warehouse = _warehouse(spark, data_dir, root)
-    Run(warehouse, RunWindow.daily(run_date)).execute(*_vendor_input(spark, data_dir, tickers))
+    run = Run(warehouse, RunWindow.daily(run_date), retry=_SOON)
+    run.execute(*_vendor_input(spark, data_dir, tickers))
     return warehouse.bars_with_metrics()
 
 
@@ -61,7 +65,7 @@ def run_backfill(
     """Like ``run_daily``, but from ``start_date`` to just before ``end_date`` if both are given."""
     warehouse = _warehouse(spark, data_dir, root)
     window = RunWindow.resolve(run_date, start_date, end_date)
-    Run(warehouse, window).execute(*_vendor_input(spark, data_dir, tickers))
+    Run(warehouse, window, retry=_SOON).execute(*_vendor_input(spark, data_dir, tickers))
     return warehouse.bars_with_metrics()
 
 
@@ -76,7 +80,7 @@ def run_daily_stored_history(
     warehouse = _warehouse(spark, data_dir, root)
     if warehouse.mart.is_empty():
         rebuild_mart(warehouse)
-    run = Run(warehouse, RunWindow.daily(run_date), History.STORED)
+    run = Run(warehouse, RunWindow.daily(run_date), History.STORED, retry=_SOON)
     run.execute(*_vendor_input(spark, data_dir, tickers))
     return warehouse.mart.read().select(*METRIC_COLUMNS)
 
@@ -103,7 +107,7 @@ def run_retry_after_stop(
         first_attempt.load(batch, stop_after_raw=True)
     at_stop = warehouse.raw.read().select(*KEY, F.col("id").alias("id_at_stop"))
     if batch:
-        Run(warehouse, window, clock=lambda: retried_at).resume()
+        Run(warehouse, window, clock=lambda: retried_at, retry=_SOON).resume()
 
     rows = warehouse.raw.read()
     for other in (at_stop, before, warehouse.mart.read().select(*KEY, "ma30", "processed_at")):

@@ -12,7 +12,7 @@ from barmill.functions.numbers import overflows
 from barmill.functions.text import first_label
 from barmill.indicators.metrics import with_metrics
 from barmill.indicators.series import relative_change
-from barmill.operators.merge import latest_per_key, salted_join
+from barmill.operators.merge import latest_per_key, lookup_join
 from barmill.plans.runs import Status
 from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, STORED_RATIO
@@ -69,7 +69,7 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
 
     def batches(reached: tuple[str, ...]) -> DataFrame:
         runs = statuses.where(F.col("status").isin(*reached)).select("run_id")
-        rows = salted_join(feed, runs, ["run_id"], spread_by=["bar_id"], how="left_semi")
+        rows = lookup_join(feed, runs, ["run_id"], spread_by=["bar_id"], how="left_semi")
         return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"))
 
     def load(table: KeyedTable, rows: DataFrame) -> None:

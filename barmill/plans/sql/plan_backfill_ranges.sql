@@ -12,6 +12,7 @@ WITH vendor AS (
     FROM steps
 )
 SELECT ticker, min(date) AS start_date, max(date) + 1 AS end_date, min(date) - 60 AS warmup_start,
-       count(*) FILTER (is_missing) AS missing_bars, count(*) FILTER (NOT is_missing) AS changed_bars
+       count(*) FILTER (is_missing) AS missing_bars,
+       count(*) FILTER (NOT is_missing) AS changed_bars
 FROM ranges
 GROUP BY ticker, range_no

@@ -14,12 +14,12 @@ _BATCH_KEY = ("run_id", *KEY)
 
 def unstorable_values(feed: DataFrame) -> DataFrame:
     """One row for each value that the raw table would refuse."""
-    findings = (
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(fault).alias("violation")))
-        for (column, fault), broken in RAW.violations().items()
+    findings = (F.when(broken, F.lit(list(name))) for name, broken in RAW.violations().items())
+    return (
+        feed.where(RAW.is_unstorable())
+        .withColumn("found", F.explode(F.array_compact(F.array(*findings))))
+        .selectExpr("bar_id", "found[0] AS column_name", "found[1] AS violation", "run_id")
     )
-    found = F.inline(F.array_compact(F.array(*findings)))
-    return feed.where(RAW.is_unstorable()).select("bar_id", found, "run_id")
 
 
 def repeated_keys(feed: DataFrame) -> DataFrame:

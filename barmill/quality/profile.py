@@ -78,7 +78,7 @@ def heavy_tickers(feed: DataFrame, share: float = 0.003) -> DataFrame:
 
 
 def value_profile(feed: DataFrame) -> DataFrame:
-    """Per day of fetching and value column: exact counts and extremes, estimated median and variety."""
+    """Per day of fetching and column: exact counts and extremes, estimated median and variety."""
     value = F.col("value")
     values = feed.select(
         _fetch_day(), *(finite(f"double({name})").alias(name) for name in VALUES)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Results do not depend on these settings; they only save time and space.
 SESSION_SETTINGS = {
@@ -58,6 +59,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """``checkpointed``, and from the same pass the number of rows that meet a SQL condition."""
+    seen = Observation()
+    fixed = checkpointed(rows.observe(seen, F.expr(f"count_if({where}) AS rows")))
+    return fixed, seen.get.get("rows", 0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. A cache that the caller already holds is left alone."""

@@ -115,10 +115,10 @@ class RecordFolder:
 
     def write(self, rows: DataFrame, decimals: int | None = TRANSIT_DECIMALS) -> None:
         """Export ``rows``. JSON cannot spell NaN or infinity, so they are written as null."""
-        doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
+        doubles = {f.name: f"`{f.name}`" for f in rows.schema if f.dataType == DoubleType()}
         if decimals is not None:
-            rows = rows.withColumns({name: round_half_up(f"`{name}`", decimals) for name in doubles})
-        self._dataset.replace(rows.withColumns({name: finite(f"`{name}`") for name in doubles}))
+            rows = rows.withColumns({n: round_half_up(sql, decimals) for n, sql in doubles.items()})
+        self._dataset.replace(rows.withColumns({n: finite(sql) for n, sql in doubles.items()}))
 
     def read(self, schema: StructType) -> DataFrame:
         """The records, each with ``record_keys``: the keys found in it, in written order."""

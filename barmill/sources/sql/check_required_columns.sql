@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT *, len(records) AS record_count,
-           [name FOR name IN ['date', 'ticker', 'open', 'high', 'low', 'close', 'adj_close', 'volume']
+           [name
+            FOR name IN ['date', 'ticker', 'open', 'high', 'low', 'close', 'adj_close', 'volume']
             IF name NOT IN found][1] AS first_missing
     FROM (SELECT *, list_distinct(flatten([json_keys(r) FOR r IN records])) AS found
           FROM ({{json_payloads}}))

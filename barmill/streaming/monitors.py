@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import so_far
-from barmill.operators.merge import latest_per_key, salted_join
+from barmill.operators.merge import latest_per_key, lookup_join
 from barmill.quality.gate import CHECKS
 from barmill.quality.rules import is_sound, row_faults
 from barmill.streaming.jobs import StreamJob
@@ -81,7 +81,7 @@ class CompletenessMonitor(StreamJob):
         is_timely = F.col("fetched_at").between(F.col("start"), F.col("start") + self._deadline)
         is_wanted = F.col("is_asked") & F.col("ticker").isNotNull()
         return (
-            salted_join(events, starts, ["run_id"], spread_by=["ticker", "fetched_at"])
+            lookup_join(events, starts, ["run_id"], spread_by=["ticker", "fetched_at"])
             .where(is_request | is_timely)
             .groupBy("run_id", "ticker")
             .agg(
@@ -146,7 +146,7 @@ class OutageMonitor(StreamJob):
             .select("failure", "slot", F.max("start").over(so_far(timeline)).alias("started_at"))
         )
         return (
-            salted_join(counts, slots, ["failure", "slot"], spread_by=["ticker"])
+            lookup_join(counts, slots, ["failure", "slot"], spread_by=["ticker"])
             .groupBy("failure", "started_at")
             .agg(
                 F.max("last_at").alias("ended_at"),

@@ -69,6 +69,15 @@ class Dataset:
         """The full paths of a version's parts."""
         return [f"{self.path}/{folder}" for folder in (version or self.version()).parts.values()]
 
+    def superseded(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the last ``keep_versions`` use.
+
+        The library deletes nothing; this is the list for whatever enforces retention.
+        """
+        used = [set(self.folders(self.version(n))) for n in range(self.version().number, 0, -1)]
+        kept = max(keep_versions, 1)
+        return sorted(set().union(*used[kept:]) - set().union(*used[:kept]))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes never change the result."""
         version = version or self.version()

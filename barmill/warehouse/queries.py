@@ -103,5 +103,5 @@ def bar_revision_history(
 
 
 def restatement_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old bars are when their close changes, to judge the length of the lookback."""
+    """How old bars are when their close changes, which shows how long a lookback must be."""
     return versions.restatements_by_age(read_table(spark, data_dir, "bar_feed"))

@@ -97,7 +97,8 @@ class KeyedTable:
         if not months:
             return
         sizes = {str(number): rows for number, rows, _ in sorted(months)}
-        state = replace(state, last_id=max(row[2] for row in months), sizes=sizes, adopted_from=path)
+        last_id = max(highest for _, _, highest in months)
+        state = replace(state, last_id=last_id, sizes=sizes, adopted_from=path)
         if copy:
             state = replace(state, folders=self._rewrite(state, sizes), adopted_from=None)
         self._publish(state)
@@ -312,5 +313,5 @@ def _fresh_id(last_id: int, tasks: int) -> Column:
     its own rows, and can never repeat another task's ids.
     """
     turn = f"monotonically_increasing_id() % {2**33}"
-    task = f"if(spark_partition_id() < {tasks}, spark_partition_id(), raise_error('unplanned task'))"
+    task = f"if(spark_partition_id() < {tasks}, spark_partition_id(), raise_error('extra task'))"
     return F.expr(f"{last_id}L + 1 + {turn} * {tasks} + {task}")

@@ -186,10 +186,11 @@ def _vendor_files(random, prices):
     for index in (3, 4, 26, 50, 290):
         stored[index] += 0.00005
     two_level = "\"('Date', '')\",\"('Adj Close', 'AAA')\",\"('Close', 'AAA')\""
+    shouting = "TICKER,VOLUME,DATE, CLOSE ,close"
     files = [
         ("AAA", None, fresh("Date,Close", "{d},{c}", WEEKDAYS[-90:])),
         ("AAA", None, fresh(two_level, "{d} 00:00:00+07:00,,{c}\r")),
-        ("AAA ", None, fresh("TICKER,VOLUME,DATE, CLOSE ,close", "ZZZ,2.5, {d}T23:00-05, {c} ,1,2")),
+        ("AAA ", None, fresh(shouting, "ZZZ,2.5, {d}T23:00-05, {c} ,1,2")),
         (WIDE_BUT_ALLOWED, None, fresh("Date,Close", "\n{d},{c}", WEEKDAYS[::-1])),
         ("QUOTED", None, fresh('"Date",Remark,Close,Adj  Close', '"{d}","a, ""b"", c","{c}",1')),
         ("SHORT13", None, fresh("Date,Close", "{d},{c}", RECENT_DAYS[-3:])),

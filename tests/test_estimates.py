@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from barmill.analytics.comovement import similar_pairs
 from barmill.analytics.market import return_quantiles
@@ -44,7 +43,8 @@ def check_profiles(feed):
     days = records(profile.distinct_keys(feed))
     assert sorted(row["fetch_day"] for row in days) == sorted(set(keyed["day"]))
     for row in days:
-        that_day, so_far = keyed[keyed.day == row["fetch_day"]], keyed[keyed.day <= row["fetch_day"]]
+        that_day = keyed[keyed.day == row["fetch_day"]]
+        so_far = keyed[keyed.day <= row["fetch_day"]]
         assert row["row_count"] == len(that_day)
         assert_near_count(row["day_tickers"], that_day["ticker"].nunique())
         assert_near_count(row["day_keys"], len(that_day.drop_duplicates(["date", "ticker"])))
@@ -125,9 +125,11 @@ def test_similar_pairs_near_the_threshold_and_among_many_copies(spark):
     themes = random.normal(0, 0.01, (100, 70))
     returns = [theme + random.normal(0, 0.004, 70) for theme in themes for _ in range(2)]
     returns += [themes[0]] * 100
-    steps = daily_returns(stored_prices(spark, **{f"T{n}": closes_from(r) for n, r in enumerate(returns)}))
+    closes = {f"T{number}": closes_from(series) for number, series in enumerate(returns)}
+    steps = daily_returns(stored_prices(spark, **closes))
     table = steps.toArrow().to_pandas().pivot(index="date", columns="ticker", values="daily_return")
     found = records(similar_pairs(steps, block_tickers=30))
     check_pairs(found, table)
-    twins = [f"T{number}" for number in range(200)]
-    check_pairs([row for row in found if {row["ticker_a"], row["ticker_b"]} <= set(twins)], table[twins])
+    twins = {f"T{number}" for number in range(200)}
+    among_twins = [row for row in found if {row["ticker_a"], row["ticker_b"]} <= twins]
+    check_pairs(among_twins, table[sorted(twins)])

@@ -82,14 +82,14 @@ def test_a_zone_offset_never_shifts_the_day(spark):
 
 
 def test_epoch_milliseconds_give_their_utc_day(spark):
-    cases = {0: date(1970, 1, 1), -1: date(1969, 12, 31), 253402300799999: date.max, 2**63 - 1: None}
+    cases = {0: date(1970, 1, 1), -1: date(1969, 12, 31), 253402300799999: date.max, 2**62: None}
     days = evaluate(spark, "long", cases, dates.day_of_epoch_millis(F.col("value")))
     assert days == list(cases.values())
 
 
 def test_clock_times_are_utc(spark):
-    in_asia = datetime(2026, 3, 8, 9, 30, tzinfo=timezone(timedelta(hours=7)))
-    assert evaluate(spark, "int", [0], dates.clock_literal(in_asia)) == [datetime(2026, 3, 8, 2, 30)]
+    east = datetime(2026, 3, 8, 9, 30, tzinfo=timezone(timedelta(hours=7)))
+    assert evaluate(spark, "int", [0], dates.clock_literal(east)) == [datetime(2026, 3, 8, 2, 30)]
 
 
 @few_examples
@@ -113,7 +113,7 @@ def test_headers_normalise_alike_in_files_and_in_tables(spark):
         " Adj Close ": "adj_close",
         "('Close', 'AAA')": "close",
         "('Adj Close', '')": "adj_close",
-        "﻿Date": "date",
+        "\ufeffDate": "date",
         "Adj.  Close": "adj.__close",
         "(USD)": "(usd)",
     }

@@ -25,7 +25,7 @@ def split_examples(duck, statement):
     examples = duck.sql(duckdb_sql(statement)).order("ticker, date").to_arrow_table().to_pylist()
     training = [row for row in examples if row["outcome_date"] < queries.SCORE_FROM]
     scored = [row for row in examples if row["date"] >= queries.SCORE_FROM]
-    design, later = (np.array([[1, *row["features"]] for row in rows]) for rows in (training, scored))
+    design, later = (np.array([[1, *r["features"]] for r in rows]) for rows in (training, scored))
     return design, np.array([row["label"] for row in training], float), scored, later
 
 
@@ -102,8 +102,9 @@ def test_a_calendar_too_long_for_one_block_gives_the_same_factor(spark):
     random = np.random.default_rng(2)
     market = random.normal(0, 0.02, 80)
     closes = {f"T{n}": closes_from(market + random.normal(0, 0.005, 80)) for n in range(30)}
+    prices = stored_prices(spark, **closes)
     whole, iterated = (
-        column(factor.leading_factor(stored_prices(spark, **closes), 60, cells), "loading", ["ticker"])
+        column(factor.leading_factor(prices, block_cells=cells), "loading", ["ticker"])
         for cells in (80 * 80, 80 * 6)
     )
     np.testing.assert_allclose(iterated, whole, atol=1e-8)
@@ -151,7 +152,8 @@ def test_clusters_are_settled_and_as_tight_as_the_best_of_many_runs(spark, data_
 def test_clusters_of_few_or_crowded_points(spark, values, expected):
     schema = ", ".join(f"{name} double" for name in clusters.FEATURES)
     features = frame(spark, schema, [(value, 0.1, 0.0) for value in values])
-    assert {row["cluster"] for row in records(clusters.with_clusters(features))} == {*range(expected)}
+    labels = {row["cluster"] for row in records(clusters.with_clusters(features))}
+    assert labels == set(range(expected))
 
 
 def test_planted_regimes_are_found_in_markets_of_different_temper(spark):
@@ -180,8 +182,8 @@ def test_planted_bad_bars_score_highest_and_a_crash_of_all_does_not(spark):
     history, feed = [], []
     for number in range(20):
         for n, close in enumerate(closes_from(market + random.normal(0, 0.01, 119))):
-            shape = {"high": close * 1.01, "low": close * 0.99, "volume": random.integers(500, 2000)}
-            row = bar(n, f"T{number}", close, bar_id=len(feed), **shape)
+            shape = {"high": close * 1.01, "low": close * 0.99, "bar_id": len(feed)}
+            row = bar(n, f"T{number}", close, volume=random.integers(500, 2000), **shape)
             if n >= 100:
                 feed.append({**row, "fetched_at": datetime(2026, 6, 1)})
             elif number:

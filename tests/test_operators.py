@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import before
+from barmill.operators import merge
 from barmill.operators.graphs import connected_components, follow_chains
-from barmill.operators.merge import latest_per_key, salted_join
+from barmill.operators.merge import latest_per_key, lookup_join
 from barmill.operators.slices import SlicedGroups, with_rank
 from tests.helpers import assert_same_rows, frame, physical_plan, records
 
@@ -35,20 +36,23 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+@pytest.mark.parametrize(("limit", "strategy"), [(250, "BroadcastHashJoin"), (249, "_salt")])
+def test_a_lookup_join_equals_a_plain_one(spark, skewed, monkeypatch, how, limit, strategy):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", limit)
     lookup = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS label")
-    salted = salted_join(skewed, lookup, ["key"], spread_by=["id"], how=how)
-    assert_same_rows(salted.toArrow(), skewed.join(lookup, "key", how).toArrow())
+    joined = lookup_join(skewed, lookup, ["key"], spread_by=["id"], how=how)
+    assert strategy in physical_plan(joined)
+    assert_same_rows(joined.toArrow(), skewed.join(lookup, "key", how).toArrow())
 
 
-def test_a_salted_join_refuses_to_keep_lookup_rows(skewed):
+def test_a_lookup_join_refuses_to_keep_lookup_rows(skewed):
     with pytest.raises(ValueError, match="repeat"):
-        salted_join(skewed, skewed, ["key"], spread_by=["id"], how="full")
+        lookup_join(skewed, skewed, ["key"], spread_by=["id"], how="full")
 
 
 def test_sliced_groups_equal_a_window_and_split_the_hot_key(skewed):
     groups = SlicedGroups.of(skewed, ["key"], ["value", "id"], slice_rows=50)
-    assert groups.rows.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 500
+    assert groups.rows.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 150
 
     position, is_odd = F.struct("value", "id"), F.col("id") % 2 == 1
     earlier = before(Window.partitionBy("key").orderBy("value", "id"))

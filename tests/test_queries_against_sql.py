@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -21,12 +22,23 @@ def stated_queries():
             yield pytest.param(getattr(queries, path.stem), id=path.stem)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Futures of the selected queries. On small tables one query leaves most cores idle."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", list(stated_queries()))
-def test_query_returns_what_its_sql_states(spark, data_dir, duck, query):
-    actual = query(spark, data_dir).toArrow()
+def test_query_returns_what_its_sql_states(results, duck, query):
+    actual = results[query].result()
     ids = [name for name in ID_COLUMNS if name in actual.column_names]
     if ids:
         assert pc.count_distinct(actual["id"]).as_py() == actual.num_rows
     for name in ids:
         assert not pc.any(pc.not_equal(actual[name], actual["id"])).as_py()
-    assert_same_rows(actual.drop_columns(ids), duck.sql(duckdb_sql(query.__name__)).to_arrow_table())
+    expected = duck.sql(duckdb_sql(query.__name__)).to_arrow_table()
+    assert_same_rows(actual.drop_columns(ids), expected)

@@ -151,6 +151,8 @@ def test_the_command_line_from_csv_files_to_an_export_and_a_database(spark, tmp_
     *reports, exported = capsys.readouterr().out.splitlines()
     assert [json.loads(report)["status"] for report in reports] == ["no_data", "loaded", "loaded"]
     assert sum(path.read_text().count("\n") for path in Path(exported).glob("*.json")) == 20
+    assert main(["superseded", root, "--keep-versions", "1"]) == 0
+    assert capsys.readouterr().out.count("month=202601") == 3
 
     with embedded_database(spark) as connection:
         assert main(["deliver", root, "--url", connection.url, *window]) == 0

@@ -109,7 +109,7 @@ def test_downloads_are_retried_reported_and_made_once(spark, tmp_path):
         with calls.open("a") as log:
             log.write(f"{ticker}\n")
         if ticker == "DOWN" or (ticker == "FLAKY" and calls.read_text().count("FLAKY") < 2):
-            raise TimeoutError("no answer")
+            raise TimeoutError("too slow")
         days = pd.date_range(start, end, inclusive="left", tz="Pacific/Auckland")
         columns = pd.MultiIndex.from_product([["Close", "Volume"], [ticker]])
         return pd.DataFrame() if ticker == "EMPTY" else pd.DataFrame(2.0, days, columns)
@@ -132,7 +132,7 @@ def test_downloads_are_retried_reported_and_made_once(spark, tmp_path):
     assert column(fetched, "date") == [day(0), day(1), day(2), day(0), day(1)]
     assert set(column(fetched, "adj_close")) == {2}
     skipped = Dataset(spark, tmp_path / "skipped").read().select("ticker", "reason", "failure")
-    assert sorted(skipped.collect()) == [("DOWN", "failed", "no answer"), ("EMPTY", "no_bars", None)]
+    assert sorted(skipped.collect()) == [("DOWN", "failed", "too slow"), ("EMPTY", "no_bars", None)]
     assert sorted(calls.read_text().split()) == ["AAA", *["DOWN"] * 3, "EMPTY", *["FLAKY"] * 2]
 
 

@@ -30,6 +30,8 @@ def test_a_named_part_replaces_itself_and_readers_keep_their_version(spark, tmp_
     dataset.append(spark.range(3), "monday")
     dataset.append(spark.range(4), "tuesday")
     assert (earlier.count(), dataset.read().count()) == (2, 7)
+    assert dataset.superseded(keep_versions=1) == dataset.folders(dataset.version(1))
+    assert dataset.superseded(keep_versions=3) == []
     dataset.clear()
     assert dataset.read().isEmpty()
     assert dataset.read(dataset.version(2)).count() == 3
@@ -91,7 +93,7 @@ def test_one_bad_row_refuses_the_whole_load(spark, warehouse, row, constraint):
 
 
 def test_an_order_resolves_repeated_keys(spark, warehouse):
-    batch = bars(spark, bar(close=1.0, volume=2), bar(close=2.0, volume=3), bar(close=3.0, volume=1))
+    batch = bars(spark, bar(close=1, volume=2), bar(close=2, volume=3), bar(close=3, volume=1))
     warehouse.raw.upsert(batch, order_by=["volume"])
     assert column(warehouse.raw.read(), "close") == [2]
 
