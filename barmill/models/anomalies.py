@@ -1,6 +1,6 @@
 """Scores for arriving bars, by how far they lie from their ticker's normal bars.
 
-A bar is described by four features. What is normal for each is learnt per ticker from the stored
+A bar is described by five features. What is normal for each is learnt per ticker from the stored
 history as a median and a spread between quantiles, which the bad prints already in that history
 cannot shift. Tickers with little history borrow the profile of the typical ticker.
 """
@@ -15,7 +15,13 @@ from barmill.session import checkpointed
 from barmill.warehouse.versions import current_bars
 
 # Each feature's smallest believable spread; a flat history must not make every move an outlier.
-MIN_SPREADS = {"move_against_peers": 0.01, "open_to_close": 0.01, "range": 0.01, "volume": 0.25}
+MIN_SPREADS = {
+    "move_against_peers": 0.01,
+    "open_to_close": 0.01,
+    "range": 0.01,
+    "outside_range": 0.0005,
+    "volume": 0.25,
+}
 
 # In a normal distribution the outer two of these quantiles lie 2.563 deviations apart.
 _QUANTILES = [0.1, 0.5, 0.9]
@@ -77,6 +83,8 @@ def _features(prices: DataFrame, feed: DataFrame) -> DataFrame:
     values = [F.col(name).cast("double") for name in _USED]
     arriving = current_bars(feed, _USED).select(*KEY, *values, "bar_id")
     earlier = (F.lag("newest_close", rows).over(by_date("ticker")) for rows in (1, 2, 3))
+    in_order = [("low", "open"), ("low", "close"), ("open", "high"), ("close", "high")]
+    outside = (_log(lower) - _log(higher) for lower, higher in in_order)
     return (
         closed_bars(prices)
         .select(*KEY, *values)
@@ -95,6 +103,7 @@ def _features(prices: DataFrame, feed: DataFrame) -> DataFrame:
             (_log("close") - _log("base")).alias("move"),
             (_log("close") - _log("open")).alias("open_to_close"),
             (_log("high") - _log("low")).alias("range"),
+            F.greatest(*outside, F.lit(0.0)).alias("outside_range"),
             F.log("volume").alias("volume"),
         )
     )

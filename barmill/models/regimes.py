@@ -1,13 +1,17 @@
-"""Calm and turbulent market regimes, as a mixture of two Gaussians over trading days."""
+"""Calm and turbulent market regimes, from a two-state hidden Markov model (Hamilton, 1989).
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+Spark reduces all tickers to one row per market and day. Each market's days, which the calendar
+bounds, are then fitted on their own, since markets differ in temper and in their holidays.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.frames import by_date, trailing, whole
+from barmill.functions.frames import by_date, trailing
 from barmill.indicators.series import plausible_returns
-from barmill.session import checkpointed
+from barmill.session import shipped
 
 _FEATURES = ("mean_move", "volatility")
 
@@ -16,10 +20,16 @@ _FLOOR = 1e-3
 
 # Too few days, or days too much alike, show no second regime.
 _MIN_DAYS = 20
-_MIN_SPREAD = 1e-6
+_MIN_SPREAD = 1e-3
+
+# Imagined transitions, added to those observed: a regime is expected to last some fifty days.
+_PRIOR_TRANSITIONS = np.array([[490.0, 10.0], [10.0, 490.0]])
+
+_MAX_PASSES = 100
+_SETTLED = 1e-3
 
 
-def market_days(prices: DataFrame, listings: DataFrame, length: int = 5) -> DataFrame:
+def market_days(prices: DataFrame, listings: DataFrame, length: int = 10) -> DataFrame:
     """Per market and day, its tickers' mean return, mean move and mean short volatility."""
     volatility = F.stddev_samp("daily_return").over(trailing(by_date("ticker"), length))
     return (
@@ -39,23 +49,53 @@ def market_days(prices: DataFrame, listings: DataFrame, length: int = 5) -> Data
 def with_regimes(days: DataFrame) -> DataFrame:
     """Add ``turbulent_probability`` and ``regime`` to ``market_days``.
 
-    Moves and volatility are taken in logarithms and relative to the market's own mean, so one model
-    serves markets of different temper. The component with the larger moves is the turbulent one.
+    The labels describe history: each draws on the days after it too.
     """
-    levels = [F.log(F.col(name) + _FLOOR) for name in _FEATURES]
-    relative = F.array(*(level - F.avg(level).over(whole(by_date("market"))) for level in levels))
-    points = checkpointed(days.withColumn("point", relative))
-    count, spread = points.agg(F.count("*"), F.stddev_pop(F.col("point")[0])).first()
-
-    if count < _MIN_DAYS or spread < _MIN_SPREAD:
-        chance = F.lit(0.0)
-    else:
-        points = points.withColumn("features", array_to_vector(F.col("point")))
-        model = GaussianMixture(k=2, seed=0, tol=1e-4 * count).fit(points)
-        turbulent = max(range(2), key=lambda index: model.gaussians[index].mean[0])
-        points, chance = model.transform(points), vector_to_array(F.col("probability"))[turbulent]
-    return points.select(
-        *days.columns,
-        chance.alias("turbulent_probability"),
-        F.when(chance > 0.5, "turbulent").otherwise("calm").alias("regime"),
-    )
+
+    def label(market: pa.Table) -> pa.Table:
+        market = market.sort_by("date")
+        levels = np.log(np.column_stack([market[name].to_numpy() for name in _FEATURES]) + _FLOOR)
+        return market.append_column("turbulent_probability", pa.array(_turbulence(levels)))
+
+    schema = days.withColumn("turbulent_probability", F.lit(0.0)).schema
+    regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
+    return days.groupBy("market").applyInArrow(shipped(label), schema).withColumn("regime", regime)
+
+
+def _turbulence(levels: np.ndarray) -> np.ndarray:
+    """Each day's chance of being in the state with the higher levels, by Baum-Welch.
+
+    Both states share their variances, so that a wilder day never counts as a calmer one.
+    """
+    if len(levels) < _MIN_DAYS or levels[:, 0].std() < _MIN_SPREAD:
+        return np.zeros(len(levels))
+    ranks = levels.sum(axis=1).argsort().argsort()
+    states = np.eye(2)[(ranks >= 0.8 * len(levels)).astype(int)]
+    transitions = _PRIOR_TRANSITIONS
+    for _ in range(_MAX_PASSES):
+        means = states.T @ levels / states.sum(axis=0)[:, None]
+        squares = (levels[:, None] - means) ** 2
+        variances = (states[:, :, None] * squares).sum(axis=1).mean(axis=0) + _MIN_SPREAD**2
+        misfit = (squares / variances).sum(axis=2) / 2
+        fits = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
+        previous = states
+        states, seen = _forward_backward(fits, transitions / transitions.sum(axis=1, keepdims=True))
+        transitions = _PRIOR_TRANSITIONS + seen
+        if np.abs(states - previous).max() < _SETTLED:
+            break
+    return states[:, means.sum(axis=1).argmax()].clip(0, 1)
+
+
+def _forward_backward(fits: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's state probabilities given all days, and the expected count of each transition."""
+    states = np.empty_like(fits)
+    expected = np.full(2, 0.5)
+    for day, fit in enumerate(fits):
+        states[day] = expected * fit / (expected @ fit)
+        expected = states[day] @ moves
+    transitions = np.zeros((2, 2))
+    for day in reversed(range(len(fits) - 1)):
+        joint = states[day][:, None] * moves * states[day + 1] / (states[day] @ moves)
+        states[day] = joint.sum(axis=1)
+        transitions += joint
+    return states, transitions

@@ -197,7 +197,8 @@ def test_planted_bad_bars_score_highest_and_a_crash_of_all_does_not(spark):
     scores = anomalies.score_bars(frame(spark, STOCK_PRICES, history), frame(spark, BAR_FEED, feed))
     suspects = {row["bar_id"]: row["main_feature"] for row in records(scores) if row["suspect"]}
     assert set(suspects) == set(planted)
-    assert [suspects[n] for n in (85, 125, 165)] == ["volume", "range", "move_against_peers"]
+    blamed = [suspects[bar_id] for bar_id in (85, 125, 165)]
+    assert blamed == ["volume", "outside_range", "move_against_peers"]
 
 
 def test_every_current_bar_gets_a_finite_score(spark, data_dir, duck):
