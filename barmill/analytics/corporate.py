@@ -8,7 +8,7 @@ from barmill.functions.numbers import finite
 from barmill.indicators.series import TICKS_PER_UNIT, positive_bars
 from barmill.operators.graphs import follow_chains
 from barmill.operators.merge import latest_per_key
-from barmill.schemas import KEY, VALUES
+from barmill.schemas import KEY, SORT_KEY, VALUES
 
 
 def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
@@ -114,4 +114,4 @@ def joined_histories(changes: DataFrame, prices: DataFrame) -> DataFrame:
         "-coalesce(hops, 0) AS recency",
         "id",
     )
-    return latest_per_key(renamed, KEY, ["recency", "id"]).drop("recency", "id")
+    return latest_per_key(renamed, SORT_KEY, ["recency", "id"]).drop("recency", "id")

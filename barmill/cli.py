@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the raw and mart tables where absent."""
     if options.copy_from:
-        warehouse.raw.adopt(options.copy_from, copy=True)
+        warehouse.raw.adopt(options.copy_from)
+        warehouse.raw.settle(copy_adopted=True)
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:

@@ -25,8 +25,8 @@ def finite(value: str) -> Column:
 
 
 def parse_double(text: str) -> Column:
-    """The finite number that ``text`` spells, else null."""
-    return F.when(_is_number(text), finite(f"try_cast({text} AS double)"))
+    """The number that ``text`` spells, else null. One too large for a double is infinite."""
+    return F.when(_is_number(text), F.expr(f"try_cast({text} AS double)"))
 
 
 def parse_long(text: str) -> Column:

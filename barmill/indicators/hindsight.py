@@ -12,7 +12,7 @@ from barmill.indicators.rsi import RSI_LENGTH, gain, loss, rsi_decay, strength
 from barmill.indicators.series import closed_bars, relative_change, tick_mean, with_steps
 from barmill.operators.merge import latest_per_key
 from barmill.quality.rules import sound_bars
-from barmill.schemas import KEY
+from barmill.schemas import KEY, SORT_KEY
 from barmill.sources.windows import LOOKBACK_DAYS, RunWindow
 from barmill.warehouse.versions import DELIVERY_ORDER
 
@@ -37,7 +37,7 @@ def metrics_as_of(prices: DataFrame, feed: DataFrame, cutoff: datetime) -> DataF
     known = stored.unionByName(
         fetched.select(*KEY, "close", *DELIVERY_ORDER), allowMissingColumns=True
     )
-    return latest_metrics(latest_per_key(known, KEY, DELIVERY_ORDER).select(*KEY, "close"))
+    return latest_metrics(latest_per_key(known, SORT_KEY, DELIVERY_ORDER).select(*KEY, "close"))
 
 
 def warmup_audit(prices: DataFrame, window: RunWindow) -> DataFrame:

@@ -25,7 +25,8 @@ def latest_per_key(
         F.max_by(F.struct(*carried), F.struct(*order)).alias("_latest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return reduced.select(*keys, "_latest.*", *aggregates)
+    columns = dict.fromkeys([*rows.columns, *aggregates])
+    return reduced.select(*(f"_latest.{name}" if name in carried else name for name in columns))
 
 
 def lookup_join(

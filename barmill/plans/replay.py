@@ -15,7 +15,7 @@ from barmill.indicators.series import relative_change
 from barmill.operators.merge import latest_per_key, lookup_join
 from barmill.plans.runs import Status
 from barmill.quality import gate
-from barmill.schemas import BAR_COLUMNS, KEY, STORED_RATIO
+from barmill.schemas import BAR_COLUMNS, KEY, SORT_KEY, STORED_RATIO
 from barmill.session import cached
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.tables import KeyedTable
@@ -73,7 +73,8 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
         return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"))
 
     def load(table: KeyedTable, rows: DataFrame) -> None:
-        with cached(latest_per_key(rows, KEY, ["delivery_id"], deliveries=F.count("*"))) as last:
+        last = latest_per_key(rows, SORT_KEY, ["delivery_id"], deliveries=F.count("*"))
+        with cached(last):
             table.upsert(last)
 
     load(warehouse.raw, batches(_REACHED_RAW))

@@ -20,6 +20,9 @@ BAR_COLUMNS = (*KEY, *VALUES)
 METRICS = ("ma7", "ma30", "rsi14", "daily_return", "volatility")
 METRIC_COLUMNS = (*KEY, "close", *METRICS)
 
+# The key in the order that sorts and groups faster, since tickers tie far less often than dates.
+SORT_KEY = ("ticker", "date")
+
 # Limits of the raw and mart tables.
 MAX_TICKER_LENGTH = 20
 STORED_PRICE = DecimalType(12, 4)

@@ -21,6 +21,12 @@ _END_MARK = "end of payload"
 MAX_SORTED_FILES = 100_000
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.json`` files in a folder as batches; a file's path serves as its ``batch_id``."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    return files.selectExpr("_metadata.file_path AS batch_id", "value AS payload")
+
+
 def parse_payloads(batches: DataFrame) -> DataFrame:
     """One row per ``batch_id``, with ``has_payload`` and its ``records``.
 
@@ -74,26 +80,25 @@ def payload_bars(parsed: DataFrame) -> DataFrame:
     quoted number, makes only its own field null.
     """
 
-    def of_type(name: str, json_types: str) -> str:
+    def of_type(name: str, json_type: str) -> Column:
         value = f"record.{name}"
-        json_type = f"substring_index(schema_of_variant({value}), '(', 1)"
-        return f"CASE WHEN {json_type} IN ({json_types}) THEN {value} END"
+        is_of_type = f"schema_of_variant({value}) = '{json_type}'"
+        return F.expr(f"CASE WHEN {is_of_type} THEN cast({value} AS {json_type}) END")
 
-    def number(name: str) -> str:
-        return of_type(name, "'BIGINT', 'DECIMAL', 'DOUBLE'")
+    def spelling(name: str) -> str:
+        """The value's JSON text. A string keeps its quotes, so only a number casts to one."""
+        return f"to_json(record.{name})"
 
-    def text(name: str) -> Column:
-        return F.expr(of_type(name, "'STRING'")).try_cast("string")
-
-    millis = F.expr(of_type("date", "'BIGINT'")).try_cast("long")
-    day = F.coalesce(parse_iso_date(text("date")), day_of_epoch_millis(millis))
+    day = F.coalesce(
+        parse_iso_date(of_type("date", "STRING")), day_of_epoch_millis(of_type("date", "BIGINT"))
+    )
     return parsed.select("batch_id", F.posexplode("records").alias("index", "record")).select(
         "batch_id",
         (F.col("index") + 1).alias("record_no"),
         day.alias("date"),
-        text("ticker").alias("ticker"),
-        *(finite(f"try_cast({number(name)} AS double)").alias(name) for name in PRICES),
-        to_long(number("volume")).alias("volume"),
+        of_type("ticker", "STRING").alias("ticker"),
+        *(finite(f"try_cast({spelling(name)} AS double)").alias(name) for name in PRICES),
+        to_long(spelling("volume")).alias("volume"),
     )
 
 

@@ -7,7 +7,7 @@ from barmill.functions.frames import by_date
 from barmill.indicators.metrics import AVERAGE_LENGTHS, VOLATILITY_LENGTH, latest_metrics
 from barmill.operators.merge import latest_per_key
 from barmill.quality.rules import sound_bars
-from barmill.schemas import KEY
+from barmill.schemas import KEY, SORT_KEY
 from barmill.streaming.jobs import StreamJob
 from barmill.warehouse.dataset import Dataset
 from barmill.warehouse.versions import DELIVERY_ORDER
@@ -80,7 +80,7 @@ class LatestMetrics(StreamJob):
 
     def _summarise(self, bars: DataFrame) -> DataFrame:
         age = F.row_number().over(by_date("ticker").orderBy(F.desc("date")))
-        current = latest_per_key(bars, KEY, DELIVERY_ORDER)
+        current = latest_per_key(bars, SORT_KEY, DELIVERY_ORDER)
         tails = current.withColumn("age", age).where(F.col("age") <= self._TAIL_BARS)
         summary = latest_metrics(tails, tail=F.collect_list(F.struct(*self._BAR)))
         return summary.drop("bars", "rsi14")

@@ -13,7 +13,7 @@ from barmill.indicators.metrics import with_metrics
 from barmill.operators.merge import latest_per_key
 from barmill.quality import gate
 from barmill.quality.rules import is_sound, row_faults
-from barmill.schemas import BAR_COLUMNS, KEY, METRIC_COLUMNS, METRICS
+from barmill.schemas import BAR_COLUMNS, KEY, METRICS, METRIC_COLUMNS, SORT_KEY
 from barmill.session import checkpointed
 from barmill.sources import json_records, vendor_files
 from barmill.streaming.jobs import StreamJob
@@ -52,7 +52,7 @@ class BarLoader(Loader):
         accepted = batch.where(is_accepted).selectExpr(
             *BAR_COLUMNS, "fetched_at AS delivered_at", "bar_id AS delivery_id"
         )
-        newest = latest_per_key(accepted, KEY, DELIVERY, deliveries=F.count("*"))
+        newest = latest_per_key(accepted, SORT_KEY, DELIVERY, deliveries=F.count("*"))
         self.warehouse.raw.upsert_newer(newest, self.name, batch_no)
 
     def result(self) -> DataFrame:

@@ -48,9 +48,23 @@ class Warehouse:
         return bars.join(self.mart.read().select(*KEY, *METRICS), list(KEY), "left")
 
     def create_views(self) -> None:
-        """Offer the current versions to SQL as ``raw_stock_prices`` and ``mart_stock_metrics``."""
+        """Offer the current versions to SQL as ``raw.stock_prices`` and ``mart.stock_metrics``.
+
+        The views live in the session's catalog. Call this again after a load to move them on.
+        """
         for table in (self.raw, self.mart):
-            table.read().createOrReplaceTempView(f"{table.spec.layer}_{table.spec.table}")
+            table.settle(copy_adopted=True)
+            folders = list(table.dataset.version().parts.values())
+            files = ",".join(folders or [table.dataset.stage(table.read())])
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {table.spec.layer}"
+                f" LOCATION '{self.root}/catalog/{table.spec.layer}'"
+            )
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {table.spec.name} AS"
+                f" SELECT {', '.join(table.spec.schema.names)}"
+                f" FROM parquet.`{table.dataset.path}/{{{files}}}`"
+            )
 
     def describe(self) -> DataFrame:
         """Each column of both tables as stored, with its type and its number of non-null values."""

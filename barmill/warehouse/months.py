@@ -38,7 +38,7 @@ def deal_to_writers(
     share = min(rows_per_writer, max(per_core, _MIN_ROWS_PER_WRITER))
     starts = accumulate(sizes.values(), initial=0)
     spans = ", ".join(f"{m}, array({start}L, {sizes[m]}L)" for m, start in zip(sizes, starts))
-    span = f"map({spans})[month]"
+    span = f"coalesce(map({spans})[month], raise_error('the rows changed after being counted'))"
     writer = F.expr(f"int(({span}[0] + pmod(xxhash64(ticker), {span}[1])) DIV {share})")
     writers = math.ceil(total / share)
     dealt = rows.withColumn("month", month()).withColumn("_writer", writer)

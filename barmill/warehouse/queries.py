@@ -23,8 +23,8 @@ from barmill.warehouse.specs import MART, RAW
 
 def init_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create the tables, copy the stored prices in, initialise again and describe the result."""
-    warehouse = Warehouse.open(spark, root)
-    warehouse.raw.adopt(table_path(data_dir, "stock_prices"), copy=True)
+    warehouse = Warehouse.open(spark, root, raw_from=table_path(data_dir, "stock_prices"))
+    warehouse.raw.settle(copy_adopted=True)
     warehouse.initialise()
     return warehouse.describe()
 

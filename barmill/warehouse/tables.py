@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from barmill.functions.dates import clock_literal, utc_now
 from barmill.operators.merge import latest_per_key
-from barmill.schemas import KEY, struct_of
+from barmill.schemas import SORT_KEY, struct_of
 from barmill.session import task_count
 from barmill.sources.windows import RunWindow
 from barmill.warehouse.dataset import Dataset, Version
@@ -84,11 +84,11 @@ class KeyedTable:
         state = self._state()
         return not (state.sizes or state.queue)
 
-    def adopt(self, path: str, copy: bool = False) -> None:
+    def adopt(self, path: str) -> None:
         """Let an empty table start as the Parquet table at ``path``, ids and stamps included.
 
-        Without ``copy`` the source's files are read in place, and never changed, until an upsert
-        touches their month. A table that already has rows is left as it is.
+        The source's files are read in place, and never changed, until their month is rewritten. A
+        table that already has rows is left as it is.
         """
         state = self._state()
         if not self.is_empty():
@@ -98,10 +98,7 @@ class KeyedTable:
             return
         sizes = {str(number): rows for number, rows, _ in sorted(months)}
         last_id = max(highest for _, _, highest in months)
-        state = replace(state, last_id=last_id, sizes=sizes, adopted_from=path)
-        if copy:
-            state = replace(state, folders=self._rewrite(state, sizes), adopted_from=None)
-        self._publish(state)
+        self._publish(state, last_id=last_id, sizes=sizes, adopted_from=path)
 
     def read(
         self,
@@ -134,7 +131,7 @@ class KeyedTable:
         which copy is last. The batch is read twice, to check it and to write it, so cache one that
         is costly to compute.
         """
-        self.fold_queue()
+        self.settle()
         state = self._state()
         arriving = {} if batch is None else self._checked_sizes(batch)
         if not arriving:
@@ -172,7 +169,7 @@ class KeyedTable:
         that comes again is ignored.
         """
         if len(self._state().queue) >= MAX_QUEUED_BATCHES:
-            self.fold_queue()
+            self.settle()
         state = self._state()
         if batch_no <= state.stream_batches.get(stream, -1):
             return 0
@@ -203,20 +200,23 @@ class KeyedTable:
         log.info("%s: loaded %d rows from %s", self.spec.name, seen["rows"], stream)
         return seen["rows"]
 
-    def fold_queue(self) -> None:
-        """Rewrite the months that have queued rows, so that readers need not merge them."""
+    def settle(self, copy_adopted: bool = False) -> None:
+        """Fold the queue into its months, so that readers need not merge it.
+
+        With ``copy_adopted``, the table's own folders hold all of its rows afterwards.
+        """
         state = self._state()
-        if state.queue:
-            queued = self._checked_sizes(self._read_folders(state.queue))
-            sizes = {one: rows + state.sizes.get(one, 0) for one, rows in queued.items()}
-            folders = self._rewrite(state, sizes)
-            self._publish(
-                state,
-                folders={**state.folders, **folders},
-                sizes={**state.sizes, **self._checked_sizes(self._read_folders(folders.values()))},
-                queue=(),
-                queued_months=(),
-            )
+        adopted = state.sizes.keys() - state.folders.keys() if copy_adopted else ()
+        queued = self._checked_sizes(self._read_folders(state.queue)) if state.queue else {}
+        sizes = {m: state.sizes.get(m, 0) + queued.get(m, 0) for m in sorted({*adopted, *queued})}
+        if not sizes:
+            return
+        dealt, _ = deal_to_writers(self._read_months(state, sizes), sizes, self._rows_per_writer)
+        folders = {**state.folders, **self._stage(dealt, sizes)}
+        if queued:
+            sizes = self._checked_sizes(self._read_folders([folders[one] for one in queued]))
+        sizes = {**state.sizes, **sizes}
+        self._publish(state, folders=folders, sizes=sizes, queue=(), queued_months=())
 
     def _state(self, number: int | None = None) -> _State:
         version = self.dataset.version(number)
@@ -255,7 +255,7 @@ class KeyedTable:
         queued = self._read_folders(state.queue).where(in_months(unsettled))
         versions = narrowed(self._read_settled(state, unsettled).unionByName(queued))
         totals = {"id": F.min("id"), "deliveries": F.sum("deliveries")}
-        return rows.unionByName(latest_per_key(versions, KEY, [*DELIVERY, "id"], **totals))
+        return rows.unionByName(latest_per_key(versions, SORT_KEY, [*DELIVERY, "id"], **totals))
 
     def _checked_sizes(self, batch: DataFrame) -> dict[str, int]:
         """The batch's rows per month, after checking every constraint in the same pass."""
@@ -277,7 +277,7 @@ class KeyedTable:
         }
         rows = batch.withColumns({k: v for k, v in defaults.items() if k not in batch.columns})
         if order_by:
-            rows = latest_per_key(rows, KEY, order_by, deliveries=F.sum("deliveries"))
+            rows = latest_per_key(rows, SORT_KEY, order_by, deliveries=F.sum("deliveries"))
         return self.spec.with_stored_values(rows)
 
     def _merge(self, state: _State, incoming: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -296,10 +296,6 @@ class KeyedTable:
         )
         return merged.withColumn("id", F.coalesce("id", _fresh_id(state.last_id, writers)))
 
-    def _rewrite(self, state: _State, sizes: Mapping[str, int]) -> dict[str, str]:
-        dealt, _ = deal_to_writers(self._read_months(state, sizes), sizes, self._rows_per_writer)
-        return self._stage(dealt, sizes)
-
     def _stage(self, rows: DataFrame, months: Collection[str]) -> dict[str, str]:
         in_order = rows.sortWithinPartitions(*_FILE_ORDER)
         folder = self.dataset.stage(in_order.select(*self._schema.names, "month"), "month")

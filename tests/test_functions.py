@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions import dates, numbers, text
 from barmill.schemas import STORED_PRICE
-from barmill.sources.layouts import normalise_name
+from barmill.sources.layouts import conform, normalise_name
 from tests.helpers import column, frame
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -55,7 +55,8 @@ def test_quick_rounding_equals_the_built_in(spark, decimals, values):
 def test_only_decimal_and_exponent_notation_are_numbers(spark):
     good = {"12.5": 12.5, " 1e3\t": 1000.0, "-.5": -0.5, "+5.": 5.0}
     junk = ["n/a", "1,000", "NaN", "inf", "Infinity", "5d", "5f", "0x1p3", "1e999", "", "٣", None]
-    parsed = evaluate(spark, "string", [*good, *junk], numbers.parse_double("value"))
+    cells = frame(spark, "ticker int, close string", enumerate([*good, *junk], 10))
+    parsed = column(conform(cells), "close")
     assert parsed == [*good.values(), *[None] * len(junk)]
 
 

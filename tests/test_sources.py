@@ -11,7 +11,7 @@ import pytest
 
 from barmill.plans.requests import download_requested
 from barmill.schemas import BAR_COLUMNS, BARS, RUN_REQUESTS
-from barmill.sources import layouts, queries, vendor_files
+from barmill.sources import json_records, layouts, queries, vendor_files
 from barmill.sources.json_records import RecordFolder
 from barmill.sources.tables import table_path
 from barmill.sources.vendor_client import Downloader
@@ -161,6 +161,12 @@ def test_a_sorted_export_is_numbered_across_files_and_splits(spark, tmp_path):
     assert written == sorted(written, key=lambda record: (record["ticker"], record["date"]))
 
 
+def test_json_arrays_are_read_from_files(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[\n{"date": 0, "close": 1},\n{"date": "2026-01-01"}\n]\n')
+    parsed = json_records.parse_payloads(json_records.read_folder(spark, str(tmp_path)))
+    assert column(json_records.payload_bars(parsed), "date") == [date(1970, 1, 1), day(0)]
+
+
 def test_unreadable_payloads_are_reported(spark, tmp_path):
     # The cut-off payload is made up for the test.
     batches = [(1, None, '[{"close": 1}]'), (2, None, '[{"clo'), (3, None, None), (4, None, "[]")]

@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barmill.schemas import KEY
 from barmill.sources.tables import table_path
 from barmill.sources.windows import RunWindow
 from barmill.warehouse import tables
@@ -128,14 +127,16 @@ def test_an_adopted_table_keeps_its_ids_and_its_source(spark, warehouse, tmp_pat
     write_tables(tmp_path, stock_prices=price_rows(AAA=range(70)))
     source = table_path(tmp_path, "stock_prices")
     original = Path(source).read_bytes()
-    warehouse.raw.adopt(source, copy)
+    warehouse.raw.adopt(source)
+    warehouse.raw.settle(copy_adopted=copy)
     warehouse.raw.upsert(bars(spark, bar(40, close=0.5), bar(200)))
-    warehouse.raw.adopt(source, copy)
+    warehouse.raw.adopt(source)
 
     *stored_ids, new_id = column(warehouse.raw.read(), "id")
     assert stored_ids == list(range(1, 71)) and new_id > 70
     assert column(warehouse.raw.read(), "close")[39:42] == [39, 0.5, 41]
     assert Path(source).read_bytes() == original
+    assert any(source in path for path in warehouse.raw.read().inputFiles()) is not copy
 
 
 def deliver(table, batch_no, delivery_id, *days):
@@ -175,5 +176,7 @@ def test_a_stream_batch_is_held_to_the_constraints_too(warehouse):
 def test_the_tables_can_be_queried_in_sql(spark, warehouse):
     warehouse.raw.upsert(bars(spark, bar()))
     warehouse.create_views()
-    rows = spark.sql("FROM raw_stock_prices LEFT JOIN mart_stock_metrics USING (date, ticker)")
-    assert rows.select(*KEY, "ma7").collect() == [(day(0), "AAA", None)]
+    deliver(warehouse.raw, 0, 1, day(40))
+    warehouse.create_views()
+    rows = spark.sql("FROM raw.stock_prices LEFT JOIN mart.stock_metrics USING (date, ticker)")
+    assert column(rows, "date") == [day(0), day(40)] and column(rows, "ma7") == [None, None]
