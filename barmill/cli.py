@@ -15,12 +15,12 @@ from barmill.schemas import KEY, VENDOR_FILES
 from barmill.session import build_session
 from barmill.sources import vendor_files
 from barmill.sources.json_records import RecordFolder
-from barmill.sources.windows import RunWindow
 from barmill.streaming.jobs import read_inbox
 from barmill.streaming.loaders import VendorFileLoader
 from barmill.warehouse.database import Connection, DatabaseTable
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
+from barmill.windows import RunWindow
 
 # Database credentials come from the environment, to keep them out of process listings.
 CREDENTIAL_VARIABLES = {"user": "BARMILL_DB_USER", "password": "BARMILL_DB_PASSWORD"}

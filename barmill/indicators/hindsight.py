@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import clock_literal
 from barmill.functions.frames import by_date, trailing
+from barmill.functions.rules import sound_bars
 from barmill.indicators.metrics import VOLATILITY_LENGTH, latest_metrics, with_metrics
 from barmill.indicators.rsi import RSI_LENGTH, gain, loss, rsi_decay, strength
 from barmill.indicators.series import closed_bars, relative_change, tick_mean, with_steps
 from barmill.operators.merge import latest_per_key
-from barmill.quality.rules import sound_bars
-from barmill.schemas import KEY, SORT_KEY
-from barmill.sources.windows import LOOKBACK_DAYS, RunWindow
-from barmill.warehouse.versions import DELIVERY_ORDER
+from barmill.schemas import DELIVERY_ORDER, KEY, SORT_KEY
+from barmill.windows import LOOKBACK_DAYS, RunWindow
 
 _AUDITED = ("ma30", "rsi14", "volatility")
 

@@ -10,7 +10,7 @@ from barmill.indicators.rsi import Seed, with_rsi
 from barmill.indicators.series import closed_bars, with_steps
 from barmill.schemas import KEY
 from barmill.sources.tables import read_histories, read_tables
-from barmill.sources.windows import RunWindow
+from barmill.windows import RunWindow
 
 LONG_TERM_SETTINGS = MetricSettings(
     price="adj_close", average_lengths=(50, 200), volatility_length=60, rsi_length=9

@@ -11,9 +11,9 @@ from barmill.quality import gate
 from barmill.schemas import KEY, STORED_PRICE
 from barmill.session import cached
 from barmill.sources import vendor_files
-from barmill.sources.windows import LOOKBACK_DAYS
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
+from barmill.windows import LOOKBACK_DAYS
 
 
 def needed_ranges(

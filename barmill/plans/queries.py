@@ -15,9 +15,9 @@ from barmill.plans.runs import History, RetryPolicy, Run
 from barmill.schemas import KEY, METRIC_COLUMNS, METRICS
 from barmill.sources import vendor_files
 from barmill.sources.tables import read_table, read_tables, table_path
-from barmill.sources.windows import RunWindow, with_run_windows
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
+from barmill.windows import RunWindow, with_run_windows
 
 RUN_DATE = date(2026, 6, 29)
 

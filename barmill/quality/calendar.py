@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date
+from barmill.functions.rules import sound_bars
 from barmill.functions.text import first_label
 from barmill.indicators.series import closed_bars
-from barmill.quality.rules import sound_bars
 from barmill.schemas import KEY
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.rules import is_sound, row_faults, sound_bars, with_finite_prices
 from barmill.functions.text import all_labels
-from barmill.quality.rules import is_sound, row_faults, sound_bars
 from barmill.schemas import KEY, VALUES
-from barmill.sources.layouts import with_finite_prices
 from barmill.warehouse.specs import RAW
 
 _BATCH_KEY = ("run_id", *KEY)

@@ -10,7 +10,7 @@ from barmill.functions.numbers import TRANSIT_DECIMALS, finite, round_half_up, t
 from barmill.functions.text import first_label
 from barmill.schemas import BAR_COLUMNS, PRICES, struct_of
 from barmill.sources.tables import spread
-from barmill.warehouse.dataset import Dataset
+from barmill.storage.dataset import Dataset
 
 # Variants keep each value's JSON type, and tell a null value from an absent key.
 _RECORDS = ArrayType(struct_of(**dict.fromkeys(BAR_COLUMNS, VariantType())))

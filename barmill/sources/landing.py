@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.numbers import to_decimal
-from barmill.quality.rules import sound_bars
+from barmill.functions.rules import sound_bars, with_finite_prices
 from barmill.schemas import BAR_COLUMNS, KEY, STORED_PRICE
 from barmill.sources import json_records, vendor_files
-from barmill.sources.layouts import with_finite_prices
 
 SOURCES = ("vendor", "json", "feed")
 

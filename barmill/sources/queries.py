@@ -9,7 +9,7 @@ from barmill.session import scratch_folder
 from barmill.sources import json_records, landing, vendor_files
 from barmill.sources.json_records import RecordFolder
 from barmill.sources.tables import read_table, read_tables
-from barmill.warehouse.dataset import Dataset
+from barmill.storage.dataset import Dataset
 
 
 def extract_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

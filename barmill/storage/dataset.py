@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barmill.warehouse.files import Folder
+from barmill.storage.files import Folder
 
 log = logging.getLogger(__name__)
 

@@ -5,7 +5,9 @@ again after a crash; every job's ``process`` leaves the same result when it does
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from barmill.session import scratch_folder
-from barmill.warehouse.files import Folder
+from barmill.storage.files import Folder
+
+_STARTING = Lock()
 
 
 def read_inbox(
@@ -31,6 +35,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -52,20 +57,34 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: ``every`` so often, such as '1 minute', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress/{self.name}")
             .foreachBatch(self.process)
             .trigger(**trigger)
-            .start()
         )
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last time, then stop."""
         self.start(*streams).awaitTermination()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query copies this setting as it starts, and keeps that many state stores for good."""
+    name = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3) -> DataFrame:
     """Put stored tables through a streaming job, and return its result.
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date
+from barmill.functions.rules import sound_bars
 from barmill.indicators.metrics import AVERAGE_LENGTHS, VOLATILITY_LENGTH, latest_metrics
 from barmill.operators.merge import latest_per_key
-from barmill.quality.rules import sound_bars
-from barmill.schemas import KEY, SORT_KEY
+from barmill.schemas import DELIVERY_ORDER, KEY, SORT_KEY
+from barmill.session import task_count
+from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
-from barmill.warehouse.dataset import Dataset
-from barmill.warehouse.versions import DELIVERY_ORDER
 
 
 class VersionFilter(StreamJob):
@@ -26,6 +26,7 @@ class VersionFilter(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
+        self.state_partitions = task_count(spark)
         self._versions = Dataset(spark, f"{self.root}/bar_versions")
 
     def plan(self, *streams: DataFrame) -> DataFrame:

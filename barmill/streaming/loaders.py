@@ -8,11 +8,11 @@ kinds of delivery have no order among them, so feed a warehouse from one kind.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barmill.functions.rules import is_sound, row_faults
 from barmill.functions.text import all_labels
 from barmill.indicators.metrics import with_metrics
 from barmill.operators.merge import latest_per_key
 from barmill.quality import gate
-from barmill.quality.rules import is_sound, row_faults
 from barmill.schemas import BAR_COLUMNS, KEY, METRICS, METRIC_COLUMNS, SORT_KEY
 from barmill.session import checkpointed
 from barmill.sources import json_records, vendor_files

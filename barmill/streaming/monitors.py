@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import so_far
+from barmill.functions.rules import is_sound, row_faults
 from barmill.operators.merge import latest_per_key, lookup_join
 from barmill.quality.gate import CHECKS
-from barmill.quality.rules import is_sound, row_faults
+from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
-from barmill.warehouse.dataset import Dataset
 
 
 class QualityMonitor(StreamJob):
@@ -18,6 +18,7 @@ class QualityMonitor(StreamJob):
 
     name = "quality_monitor"
     output_mode = "complete"
+    state_partitions = 2
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -66,8 +67,12 @@ class CompletenessMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         counted = batch.groupBy(*batch.columns).agg(F.count("fetched_at").alias("bars"))
-        touched = self._events.append(counted, str(batch_no)).select("run_id").distinct()
-        statuses = self._statuses_of(touched, self._events.read())
+        ids = Observation()
+        observed = counted.observe(ids, F.min("run_id").alias("low"), F.max("run_id").alias("high"))
+        touched = self._events.append(observed, str(batch_no)).select("run_id").distinct()
+        # Run ids rise with time, so this range lets the scan skip old files by their statistics.
+        nearby = F.col("run_id").between(ids.get.get("low"), ids.get.get("high"))
+        statuses = self._statuses_of(touched, self._events.read().where(nearby))
         self._statuses.append(statuses.withColumn("batch_no", F.lit(batch_no)), str(batch_no))
 
     def _statuses_of(self, runs: DataFrame, events: DataFrame) -> DataFrame:

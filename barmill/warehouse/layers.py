@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.schemas import KEY, METRICS, VALUES
 from barmill.session import scratch_folder
-from barmill.warehouse.dataset import Dataset
+from barmill.storage.dataset import Dataset
 from barmill.warehouse.specs import MART, RAW
 from barmill.warehouse.tables import KeyedTable
 

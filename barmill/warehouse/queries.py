@@ -14,9 +14,9 @@ from barmill.indicators.metrics import compute_metrics
 from barmill.schemas import BAR_COLUMNS, KEY, METRIC_COLUMNS
 from barmill.session import scratch_folder
 from barmill.sources.tables import read_table, read_tables, table_path
+from barmill.storage.dataset import Dataset
 from barmill.warehouse import loads, versions
 from barmill.warehouse.database import Connection, DatabaseTable, embedded_database
-from barmill.warehouse.dataset import Dataset
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.specs import MART, RAW
 

@@ -21,10 +21,10 @@ from barmill.functions.dates import clock_literal, utc_now
 from barmill.operators.merge import latest_per_key
 from barmill.schemas import SORT_KEY, struct_of
 from barmill.session import task_count
-from barmill.sources.windows import RunWindow
-from barmill.warehouse.dataset import Dataset, Version
+from barmill.storage.dataset import Dataset, Version
 from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month
 from barmill.warehouse.specs import REPEATED_KEY, TableSpec
+from barmill.windows import RunWindow
 
 log = logging.getLogger(__name__)
 

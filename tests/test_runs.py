@@ -11,11 +11,11 @@ from barmill.plans.backfills import load_sound_tickers, ticker_summary
 from barmill.plans.runs import History, RetryPolicy, Run, RunReport, Status
 from barmill.schemas import METRIC_COLUMNS, VENDOR_FILES
 from barmill.sources.vendor_files import ticker_table
-from barmill.sources.windows import RunWindow
 from barmill.warehouse.database import DatabaseTable, embedded_database
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
 from barmill.warehouse.specs import MART
+from barmill.windows import RunWindow
 from tests.helpers import column, day, frame, records
 
 CLOSES = [100 + number % 7 + number / 10 for number in range(100)]

@@ -15,8 +15,8 @@ from barmill.sources import json_records, layouts, queries, vendor_files
 from barmill.sources.json_records import RecordFolder
 from barmill.sources.tables import table_path
 from barmill.sources.vendor_client import Downloader
-from barmill.sources.windows import RunWindow
-from barmill.warehouse.dataset import Dataset
+from barmill.storage.dataset import Dataset
+from barmill.windows import RunWindow
 from tests.helpers import (
     bar,
     bars,

@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barmill.sources.tables import table_path
-from barmill.sources.windows import RunWindow
+from barmill.storage.dataset import Dataset, Version
 from barmill.warehouse import tables
-from barmill.warehouse.dataset import Dataset, Version
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.specs import RAW, REPEATED_KEY, ConstraintError
 from barmill.warehouse.tables import KeyedTable, LoadResult
+from barmill.windows import RunWindow
 from tests.helpers import bar, bars, column, day, price_rows, records, write_tables
 
 MONDAY, TUESDAY = datetime(2026, 6, 1), datetime(2026, 6, 2)
