@@ -27,11 +27,16 @@ def day_of_epoch_millis(millis: Column) -> Column:
     return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 
-def clock_literal(moment: datetime) -> Column:
+def clock_text(moment: datetime) -> str:
     """``moment`` as a UTC clock time without a zone. A naive value is taken to be UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return moment.isoformat(sep=" ")
+
+
+def clock_literal(moment: datetime) -> Column:
+    """``clock_text`` as a column. A plain literal would pass through the machine's zone."""
+    return F.lit(clock_text(moment)).cast("timestamp_ntz")
 
 
 def utc_now() -> datetime:

@@ -83,7 +83,7 @@ def as_published(prices: DataFrame) -> DataFrame:
     )
 
     earlier = Window.partitionBy(*keys).orderBy("day").rangeBetween(-LOOKBACK_DAYS, -1)
-    change = (F.col("next_close") - close) / F.pow(rsi_decay(RSI_LENGTH), "bar_no")
+    change = (F.col("next_close") - close) * F.pow(rsi_decay(RSI_LENGTH), -F.col("bar_no"))
     seed = (RSI_LENGTH - 1) * F.col("first_change")
     windows = steps.withColumns(
         {

@@ -1,6 +1,7 @@
 """Reducing and joining by key in ways that a single huge key cannot stall."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def latest_per_key(
     return reduced.select(*(f"_latest.{name}" if name in carried else name for name in columns))
 
 
+def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """One row per key with the other columns of all ``tables``, null where one lacks the key.
+
+    For tables that are unique on the key this is their full outer join, but in a single shuffle.
+    """
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

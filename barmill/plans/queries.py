@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.operators.merge import side_by_side
 from barmill.plans import backfills, replay, requests
 from barmill.plans.runs import History, RetryPolicy, Run
 from barmill.schemas import KEY, METRIC_COLUMNS, METRICS
@@ -109,10 +110,8 @@ def run_retry_after_stop(
     if batch:
         Run(warehouse, window, clock=lambda: retried_at, retry=_SOON).resume()
 
-    rows = warehouse.raw.read()
-    for other in (at_stop, before, warehouse.mart.read().select(*KEY, "ma30", "processed_at")):
-        rows = rows.join(other, list(KEY), "left")
-    return rows.select(
+    mart = warehouse.mart.read().select(*KEY, "ma30", "processed_at")
+    return side_by_side(KEY, warehouse.raw.read(), at_stop, before, mart).select(
         *KEY, "id", "id_at_stop", "stored_id", "close", "ma30", "ingested_at", "processed_at"
     )
 

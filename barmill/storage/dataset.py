@@ -114,6 +114,16 @@ class Dataset:
         self.publish(Version(base.number + 1, rows.schema, {**base.parts, part or folder: folder}))
         return self.read_folders([folder], rows.schema)
 
+    def append_batch(self, rows: DataFrame, batch_no: int, merge_at: int = 64) -> DataFrame:
+        """``append`` a stream's batch. Earlier ones are merged in lots, to keep folders few."""
+        base, name = self.version(), f"batch-{batch_no}"
+        lot = {k: v for k, v in base.parts.items() if k.startswith("batch-") and k != name}
+        if len(lot) >= merge_at:
+            merged = self.stage(self.read_folders(lot.values(), base.schema))
+            others = {k: v for k, v in base.parts.items() if k not in lot}
+            self.publish(Version(base.number + 1, base.schema, {**others, merged: merged}))
+        return self.append(rows, name)
+
     def report(self, rows: DataFrame, what: str, part: str = "all") -> int:
         """``append`` rows that need someone's attention, warn of them and return their number."""
         seen = Observation()

@@ -44,7 +44,7 @@ class VersionFilter(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self._versions.append(batch, str(batch_no))
+        self._versions.append_batch(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._versions.read()

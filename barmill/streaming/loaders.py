@@ -48,7 +48,7 @@ class BarLoader(Loader):
         is_accepted = is_sound() & ~is_unstorable
         reasons = all_labels({**row_faults(), "unstorable": is_unstorable})
         set_aside = batch.where(~is_accepted).withColumn("reasons", reasons)
-        self.warehouse.audit("stream_quarantine").report(set_aside, "bars set aside", str(batch_no))
+        self.warehouse.audit("stream_quarantine").append_batch(set_aside, batch_no)
         accepted = batch.where(is_accepted).selectExpr(
             *BAR_COLUMNS, "fetched_at AS delivered_at", "bar_id AS delivery_id"
         )
@@ -74,11 +74,11 @@ class VendorFileLoader(Loader):
             gate.verdict(must_be_storable=True)
         )
         bars = checkpointed(vendor_files.parse_files(batch))
-        verdicts = self.warehouse.audit("file_verdicts").append(
+        verdicts = self.warehouse.audit("file_verdicts").append_batch(
             batch.join(gate.violation_counts(bars, ["file_id"]), "file_id", "left").select(
                 "file_id", "ticker", "fetched_at", verdict.alias("verdict")
             ),
-            str(batch_no),
+            batch_no,
         )
         accepted = verdicts.where(F.col("verdict") == gate.PASSED)
         loaded = bars.join(accepted, "file_id", "left_semi")
@@ -102,8 +102,8 @@ class JsonRunLoader(Loader):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         parsed = checkpointed(json_records.parse_payloads(batch))
         bars = checkpointed(json_records.payload_bars(parsed))
-        refused = self.warehouse.audit("refused_batches").append(
-            self._refused(parsed, bars), str(batch_no)
+        refused = self.warehouse.audit("refused_batches").append_batch(
+            self._refused(parsed, bars), batch_no
         )
         accepted = _delivered_by(bars.join(refused, "batch_id", "left_anti"), "batch_id")
         self.warehouse.raw.upsert_newer(accepted, self.name, batch_no)

@@ -69,11 +69,11 @@ class CompletenessMonitor(StreamJob):
         counted = batch.groupBy(*batch.columns).agg(F.count("fetched_at").alias("bars"))
         ids = Observation()
         observed = counted.observe(ids, F.min("run_id").alias("low"), F.max("run_id").alias("high"))
-        touched = self._events.append(observed, str(batch_no)).select("run_id").distinct()
+        touched = self._events.append_batch(observed, batch_no).select("run_id").distinct()
         # Run ids rise with time, so this range lets the scan skip old files by their statistics.
         nearby = F.col("run_id").between(ids.get.get("low"), ids.get.get("high"))
         statuses = self._statuses_of(touched, self._events.read().where(nearby))
-        self._statuses.append(statuses.withColumn("batch_no", F.lit(batch_no)), str(batch_no))
+        self._statuses.append_batch(statuses.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     def _statuses_of(self, runs: DataFrame, events: DataFrame) -> DataFrame:
         is_request = F.col("triggered_at").isNotNull()
@@ -138,7 +138,7 @@ class OutageMonitor(StreamJob):
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("files"),
         )
-        self._counts.append(counts, str(batch_no))
+        self._counts.append_batch(counts, batch_no)
         self._episodes.replace(self._episodes_of(self._counts.read()))
 
     def _episodes_of(self, counts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The raw and mart tables' columns, and what a row must meet to be stored in them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -15,6 +15,7 @@ from barmill.schemas import KEY, MAX_TICKER_LENGTH, STOCK_METRICS, STOCK_PRICES
 # A constraint is named by its column and by what is wrong with the value.
 Constraint = tuple[str, str]
 REPEATED_KEY: Constraint = ("date, ticker", "repeated")
+LONG_TICKER: Constraint = ("ticker", "too_long")
 
 
 class ConstraintError(ValueError):
@@ -54,7 +55,7 @@ class TableSpec:
         length = F.coalesce(F.length("ticker"), F.lit(0))
         return {
             **{(name, "null"): F.col(name).isNull() for name in KEY},
-            ("ticker", "too_long"): length > MAX_TICKER_LENGTH,
+            LONG_TICKER: length > MAX_TICKER_LENGTH,
             **{
                 (name, "overflow"): overflows(name, stored)
                 for name, stored in self._unconverted(rows).items()
@@ -66,9 +67,9 @@ class TableSpec:
         """Whether a row breaks any constraint. Never null."""
         return reduce(or_, self.violations().values())
 
-    def refuse(self, counts: Mapping[Constraint, int]) -> None:
-        """Raise ``ConstraintError`` if any of the counts is positive."""
-        broken = {constraint: count for constraint, count in counts.items() if count}
+    def refuse(self, counts: Mapping[Constraint, int], waived: Collection[Constraint] = ()) -> None:
+        """Raise ``ConstraintError`` if any count is positive whose constraint is not waived."""
+        broken = {name: count for name, count in counts.items() if count and name not in waived}
         if broken:
             raise ConstraintError(self.name, broken)
 

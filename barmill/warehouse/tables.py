@@ -23,7 +23,7 @@ from barmill.schemas import SORT_KEY, struct_of
 from barmill.session import task_count
 from barmill.storage.dataset import Dataset, Version
 from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month
-from barmill.warehouse.specs import REPEATED_KEY, TableSpec
+from barmill.warehouse.specs import REPEATED_KEY, Constraint, TableSpec
 from barmill.windows import RunWindow
 
 log = logging.getLogger(__name__)
@@ -121,19 +121,23 @@ class KeyedTable:
         return rows.select(*(self._schema if lineage else self.spec.schema).names)
 
     def upsert(
-        self, batch: DataFrame | None, clock: datetime | None = None, order_by: Sequence[str] = ()
+        self,
+        batch: DataFrame | None,
+        clock: datetime | None = None,
+        order_by: Sequence[str] = (),
+        waived: Collection[Constraint] = (),
     ) -> LoadResult:
         """Insert new keys and replace all values of known ones, nulls too, in one commit.
 
         Known keys keep their id. Written rows are stamped with ``clock``, by default now, unless
-        the batch has the stamp column itself. A row that breaks a constraint raises
-        ``ConstraintError`` and nothing changes; so does a repeated key, unless ``order_by`` says
-        which copy is last. The batch is read twice, to check it and to write it, so cache one that
-        is costly to compute.
+        the batch has the stamp column itself. A row that breaks a constraint that is not ``waived``
+        raises ``ConstraintError`` and nothing changes; so does a repeated key, unless ``order_by``
+        says which copy is last. The batch is read twice, to check it and to write it, so cache one
+        that is costly to compute.
         """
         self.settle()
         state = self._state()
-        arriving = {} if batch is None else self._checked_sizes(batch)
+        arriving = {} if batch is None else self._checked_sizes(batch, waived)
         if not arriving:
             return LoadResult()
 
@@ -148,7 +152,7 @@ class KeyedTable:
         )
         folders = self._stage(merged, sizes)
         seen = audit.get
-        self.spec.refuse({REPEATED_KEY: seen["rows"] - seen["keys"]})
+        self.spec.refuse({REPEATED_KEY: seen["rows"] - seen["keys"]}, waived)
 
         # Sizes only steer the layout, so an upper bound will do: no month grew by more than all.
         grown = {m: state.sizes.get(m, 0) + min(n, seen["inserted"]) for m, n in arriving.items()}
@@ -171,8 +175,11 @@ class KeyedTable:
         if len(self._state().queue) >= MAX_QUEUED_BATCHES:
             self.settle()
         state = self._state()
-        if batch_no <= state.stream_batches.get(stream, -1):
+        last_batch = state.stream_batches.get(stream, -1)
+        if batch_no == last_batch:
             return 0
+        if batch_no < last_batch:
+            raise RuntimeError(f"{stream} has lost its progress: batch {last_batch} is loaded")
 
         # Every row takes a fresh id; of these a key keeps the lowest.
         tasks = task_count(batch.sparkSession)
@@ -257,13 +264,15 @@ class KeyedTable:
         totals = {"id": F.min("id"), "deliveries": F.sum("deliveries")}
         return rows.unionByName(latest_per_key(versions, SORT_KEY, [*DELIVERY, "id"], **totals))
 
-    def _checked_sizes(self, batch: DataFrame) -> dict[str, int]:
+    def _checked_sizes(
+        self, batch: DataFrame, waived: Collection[Constraint] = ()
+    ) -> dict[str, int]:
         """The batch's rows per month, after checking every constraint in the same pass."""
         violations = self.spec.violations(batch)
         broken = F.array(*(F.count_if(condition) for condition in violations.values()))
         months = batch.groupBy(month()).agg(F.count("*"), broken).collect()
         totals = map(sum, zip(*(counts for _, _, counts in months)))
-        self.spec.refuse(dict(zip(violations, totals)))
+        self.spec.refuse(dict(zip(violations, totals)), waived)
         return {str(number): rows for number, rows, _ in sorted(months)}
 
     def _as_stored(

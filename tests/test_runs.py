@@ -10,13 +10,14 @@ from barmill.cli import main
 from barmill.plans.backfills import load_sound_tickers, ticker_summary
 from barmill.plans.runs import History, RetryPolicy, Run, RunReport, Status
 from barmill.schemas import METRIC_COLUMNS, VENDOR_FILES
+from barmill.sources.tables import table_path
 from barmill.sources.vendor_files import ticker_table
 from barmill.warehouse.database import DatabaseTable, embedded_database
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
 from barmill.warehouse.specs import MART
 from barmill.windows import RunWindow
-from tests.helpers import column, day, frame, records
+from tests.helpers import bar, column, day, frame, records, write_tables
 
 CLOSES = [100 + number % 7 + number / 10 for number in range(100)]
 
@@ -95,6 +96,12 @@ def test_stored_history_leaves_settled_rows_alone(spark, warehouse):
     assert (report.mart_rows, warehouse.mart.read().count()) == (61, 100)
 
 
+def test_faulty_keys_in_an_adopted_table_do_not_block_the_mart(spark, warehouse, tmp_path):
+    rows = [bar(0, id=1), bar(0, id=2), bar(0, "X" * 21, id=3)]
+    warehouse.raw.adopt(table_path(write_tables(tmp_path, stock_prices=rows), "stock_prices"))
+    assert rebuild_mart(warehouse).rows == warehouse.mart.read().count() == 2
+
+
 def test_a_load_is_retried_twice_and_can_then_be_resumed(spark, warehouse, monkeypatch):
     attempts = []
 

@@ -36,6 +36,14 @@ def test_a_named_part_replaces_itself_and_readers_keep_their_version(spark, tmp_
     assert dataset.read(dataset.version(2)).count() == 3
 
 
+def test_a_streams_batches_are_merged_and_a_replay_adds_nothing(spark, tmp_path):
+    dataset = Dataset(spark, tmp_path)
+    for batch_no in (0, 1, 2, 2, 3, 4, 4):
+        dataset.append_batch(spark.range(batch_no, batch_no + 1), batch_no, merge_at=2)
+    assert column(dataset.read(), "id", ["id"]) == [0, 1, 2, 3, 4]
+    assert len(dataset.folders()) == 3
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     dataset = Dataset(spark, tmp_path)
     dataset.replace(spark.range(2))
@@ -148,6 +156,8 @@ def test_a_late_delivery_and_a_replayed_batch_change_no_value(warehouse):
     assert deliver(warehouse.raw, 0, 7, day(0)) == deliver(warehouse.raw, 1, 3, day(0)) == 1
     assert deliver(warehouse.raw, 1, 9, day(0)) == deliver(warehouse.raw, 2, 9) == 0
     assert warehouse.raw.read(lineage=True).select("close", "deliveries").collect() == [(7, 2)]
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        deliver(warehouse.raw, 0, 9, day(0))
 
 
 def test_a_stream_rewrites_no_month_until_its_queue_is_full(spark, warehouse, monkeypatch):
