@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.merge import lookup_join
+from barmill.operators.merge import lookup_join, salted_join
 from barmill.session import checkpointed, checkpointed_with_count
 
 
@@ -13,29 +13,25 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Gives ``node``, ``end`` and ``hops``; the last two are null if the walk runs into a cycle. Each
     pass doubles how far a node sees, so a chain of n links takes log2(n) passes. A chain that ends
     has nodes at every distance from its end, so once a pass finishes no node, only cycles are left.
-    Both sides of the join are plain shuffles, so adaptive execution splits a popular target.
     """
-    walks = checkpointed(links.selectExpr("node", "target", "1L AS hops", "false AS is_done"))
+    first_hops = links.selectExpr("node", "target", "1L AS hops", "false AS is_done")
+    walks, still_open = checkpointed_with_count(first_hops)
     open_before = None
-    while True:
+    while still_open not in (0, open_before):
+        open_walks, open_before = walks.where("NOT is_done"), still_open
         onward = walks.toDF("target", "next_target", "next_hops", "next_is_done")
-        advanced = (
-            walks.where("NOT is_done")
-            .join(onward, "target", "left")
-            .selectExpr(
-                "node",
-                "coalesce(next_target, target) AS target",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_is_done, true) AS is_done",
-            )
+        joined = salted_join(open_walks, onward, ["target"], ["node"], "left", size=still_open)
+        advanced = joined.selectExpr(
+            "node",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_is_done, true) AS is_done",
         )
         finished = walks.where("is_done")
         walks, still_open = checkpointed_with_count(finished.unionByName(advanced), "NOT is_done")
-        if still_open in (0, open_before):
-            return walks.selectExpr(
-                "node", "if(is_done, target, NULL) AS end", "if(is_done, hops, NULL) AS hops"
-            )
-        open_before = still_open
+    return walks.selectExpr(
+        "node", "if(is_done, target, NULL) AS end", "if(is_done, hops, NULL) AS hops"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

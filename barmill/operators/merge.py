@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barmill.session import checkpointed_with_count
 
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 16
+ROWS_PER_SALT = 50_000
 
 
 def latest_per_key(
@@ -40,23 +40,53 @@ def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
 
 
-def lookup_join(
+def salted_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    other: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    weight: int = 1,
+    size: int | None = None,
 ) -> DataFrame:
-    """Join ``rows``, which one key may dominate, to a narrow and much smaller ``lookup``.
+    """Join ``rows``, which one key may dominate, to a table with few rows per key.
 
-    The lookup is counted, and broadcast if it is small. Otherwise a hash of ``spread_by`` deals
-    each key's rows over ``SALTS`` tasks, which adaptive execution can split further.
+    A hot key gets salts in proportion to its rows, which a hash of ``spread_by`` deals over them.
+    Only that key's part of ``other`` is copied. ``weight`` is how many rows' worth of work one row
+    causes, and a known ``size`` of ``rows`` can spare the search for hot keys. Should there be more
+    of them than may be broadcast, the mildest stay unsalted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted {how} join would repeat the lookup's rows")
+        raise ValueError(f"a salted {how} join would repeat the other table's rows")
+    if size is not None and size * weight <= ROWS_PER_SALT:
+        return rows.join(other, list(keys), how)
+    hot, count = checkpointed_with_count(
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") * weight / ROWS_PER_SALT).alias("_salts"))
+        .where("_salts > 1")
+    )
+    if not count:
+        return rows.join(other, list(keys), how)
+    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(MAX_BROADCAST_ROWS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(hottest, list(keys), "left").fillna(1, ["_salts"])
+        return sized.withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), F.col("_salts")))
+    copied = salted(other, F.expr("explode(sequence(0, _salts - 1))"))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a narrow ``lookup``: counted and broadcast if it is small, else ``salted_join``."""
     lookup, size = checkpointed_with_count(lookup)
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, lookup, keys, spread_by, how)

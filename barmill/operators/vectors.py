@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barmill.operators.merge import lookup_join
-from barmill.session import shipped
+from barmill.operators.merge import lookup_join, salted_join
+from barmill.session import checkpointed_with_count, shipped
 
 BLOCK_TICKERS = 1_000
 
+# A vector is as large as about this many ordinary rows.
+_VECTOR_WEIGHT = 20
+
 
 class Panel(NamedTuple):
     """Tickers by days: the returns, with 0 where there is none, and 1 or 0 for which are there."""
@@ -80,7 +83,7 @@ def compare_within_groups(
         .agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
-    tiles = (
+    tiles, size = checkpointed_with_count(
         lookup_join(members, large, ["group"], spread_by=["ticker"], how="left")
         .fillna(1, ["blocks"])
         .withColumn("block", F.pmod(F.xxhash64("ticker", "group"), F.col("blocks")))
@@ -100,7 +103,7 @@ def compare_within_groups(
     schema = ", ".join(["one string, other string", *map(" ".join, columns.items())])
     pair = F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
     return (
-        tiles.join(vectors, "ticker")
+        salted_join(tiles, vectors, ["ticker"], ["group", "tile"], weight=_VECTOR_WEIGHT, size=size)
         .groupBy("group", "tile")
         .applyInArrow(shipped(compare), schema)
         .groupBy(*pair)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.rules import is_sound, row_faults, sound_bars, with_finite_prices
 from barmill.functions.text import all_labels
+from barmill.operators.merge import lookup_join
 from barmill.schemas import KEY, VALUES
 from barmill.warehouse.specs import RAW
 
@@ -38,14 +39,16 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 def with_reasons(feed: DataFrame) -> DataFrame:
     """Add ``reasons``: all of a row's faults, 'duplicate' for a superseded copy, else null.
 
-    Of a key's sound copies in a run the last is kept. The keepers are joined back by ``bar_id``,
-    which is unique, so a key with very many copies never gathers in one task.
+    Of a key's sound copies in a run the last is kept. Only repeated keys are joined back, so the
+    feed itself is usually not shuffled.
     """
-    keepers = (
+    repeated = (
         sound_bars(feed)
         .groupBy(*_BATCH_KEY)
-        .agg(F.max("bar_id").alias("bar_id"))
-        .select("bar_id", F.lit(True).alias("is_kept"))
+        .agg(F.max("bar_id").alias("last_bar_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
-    reasons = F.when(~is_sound(), all_labels(row_faults())).when(F.isnull("is_kept"), "duplicate")
-    return feed.join(keepers, "bar_id", "left").select(*feed.columns, reasons.alias("reasons"))
+    is_superseded = F.col("bar_id") < F.col("last_bar_id")
+    reasons = F.when(~is_sound(), all_labels(row_faults())).when(is_superseded, "duplicate")
+    joined = lookup_join(feed, repeated, _BATCH_KEY, spread_by=["bar_id"], how="left")
+    return joined.select(*feed.columns, reasons.alias("reasons"))

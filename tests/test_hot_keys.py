@@ -4,7 +4,11 @@ import pytest
 
 from barmill.analytics.comovement import watched_correlations
 from barmill.analytics.market import ranks_by_volatility, top_movers
+from barmill.analytics.queries import resolve_ticker_renames, watchlist_correlations
+from barmill.operators import merge
+from barmill.plans.queries import scan_requested_bars, skipped_tickers
 from barmill.plans.requests import watermarks
+from barmill.quality.queries import quarantine_bad_bars
 from barmill.sources.tables import read_tables
 from barmill.sql import duckdb_sql
 from barmill.warehouse.versions import restatements_by_age, revision_history
@@ -22,6 +26,15 @@ CASES = {
     ),
 }
 
+# Queries with a join that may be salted, and a number of rows per salt at which it is.
+SALTED = {
+    quarantine_bad_bars: 1,
+    resolve_ticker_renames: 1,
+    scan_requested_bars: 200,
+    skipped_tickers: 1,
+    watchlist_correlations: 50,
+}
+
 
 @pytest.mark.parametrize("statement", CASES)
 def test_splitting_large_groups_changes_no_result(spark, data_dir, duck, statement):
@@ -30,6 +43,14 @@ def test_splitting_large_groups_changes_no_result(spark, data_dir, duck, stateme
     assert_same_rows(split.toArrow(), duck.sql(duckdb_sql(statement)).to_arrow_table())
 
 
+@pytest.mark.parametrize("query", SALTED)
+def test_salting_changes_no_result(spark, data_dir, duck, monkeypatch, query):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(merge, "ROWS_PER_SALT", SALTED[query])
+    expected = duck.sql(duckdb_sql(query.__name__)).to_arrow_table()
+    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+
+
 def test_top_movers_are_limited_before_the_shuffle_by_date(spark):
     prices = stored_prices(spark, AAA=range(1, 50)).repartition(4)
     assert "10, Partial" in physical_plan(top_movers(prices))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barmill.functions.frames import before
 from barmill.operators import merge
 from barmill.operators.graphs import connected_components, follow_chains
-from barmill.operators.merge import latest_per_key, lookup_join
+from barmill.operators.merge import latest_per_key, lookup_join, salted_join
 from barmill.operators.slices import SlicedGroups, with_rank
 from tests.helpers import assert_same_rows, frame, physical_plan, records
 
@@ -39,15 +39,16 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(skewed):
 @pytest.mark.parametrize(("limit", "strategy"), [(250, "BroadcastHashJoin"), (249, "_salt")])
 def test_a_lookup_join_equals_a_plain_one(spark, skewed, monkeypatch, how, limit, strategy):
     monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(merge, "ROWS_PER_SALT", 5)
     lookup = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS label")
     joined = lookup_join(skewed, lookup, ["key"], spread_by=["id"], how=how)
     assert strategy in physical_plan(joined)
     assert_same_rows(joined.toArrow(), skewed.join(lookup, "key", how).toArrow())
 
 
-def test_a_lookup_join_refuses_to_keep_lookup_rows(skewed):
+def test_a_salted_join_refuses_to_keep_the_other_sides_rows(skewed):
     with pytest.raises(ValueError, match="repeat"):
-        lookup_join(skewed, skewed, ["key"], spread_by=["id"], how="full")
+        salted_join(skewed, skewed, ["key"], spread_by=["id"], how="full")
 
 
 def test_sliced_groups_equal_a_window_and_split_the_hot_key(skewed):
