@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barmill").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
+    options = _options(arguments)
     warehouse = Warehouse.open(build_session(options.master), options.warehouse)
     return options.command(warehouse, options) or 0
 
@@ -49,13 +49,13 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
         files = vendor_files.read_folder(spark, options.csv_folder)
     else:
         files = spark.read.schema(VENDOR_FILES).parquet(options.vendor_files)
-    run = Run(warehouse, _window(options), options.history)
+    run = Run(warehouse, options.window, options.history)
     return _finish(run.execute(files, _tickers(spark, options, files), options.keep_batch))
 
 
 def _resume(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load the batch that a stopped run has kept, without extracting it again."""
-    return _finish(Run(warehouse, _window(options)).resume())
+    return _finish(Run(warehouse, options.window).resume())
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -84,7 +84,7 @@ def _deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     for table in (warehouse.raw, warehouse.mart):
         target = DatabaseTable(warehouse.spark, Connection(options.url, credentials), table.spec)
         target.create()
-        target.upsert(table.read(_window(options)))
+        target.upsert(table.read(options.window))
 
 
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -94,8 +94,17 @@ def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _window(options: argparse.Namespace) -> RunWindow:
-    return RunWindow.resolve(options.run_date, options.start_date, options.end_date)
+def _options(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """The parsed arguments. A bad date is reported before Spark starts."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "run_date" in options:
+        bounds = options.start_date, options.end_date
+        try:
+            options.window = RunWindow.resolve(options.run_date, *bounds)
+        except ValueError as error:
+            parser.error(str(error))
+    return options
 
 
 def _tickers(

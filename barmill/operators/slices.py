@@ -18,7 +18,7 @@ from barmill.session import checkpointed_with_count
 SLICE_ROWS = 50_000
 
 # All that is broadcast here is the cut points and summaries with at most three rows for each.
-MAX_CUTS = 50_000
+MAX_CUTS = 20_000
 
 # Drawing several rows for each cut point evens out the slices.
 _DRAWS_PER_CUT = 16

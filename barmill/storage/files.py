@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration."""
+    """A folder reached through the session's Hadoop configuration; ``path`` is absolute."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._new_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString()
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds ``name``."""

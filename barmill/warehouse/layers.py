@@ -54,23 +54,30 @@ class Warehouse:
         """
         for table in (self.raw, self.mart):
             table.settle(copy_adopted=True)
-            folders = list(table.dataset.version().parts.values())
-            files = ",".join(folders or [table.dataset.stage(table.read())])
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {table.spec.layer}"
-                f" LOCATION '{self.root}/catalog/{table.spec.layer}'"
-            )
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {table.spec.name} AS"
-                f" SELECT {', '.join(table.spec.schema.names)}"
-                f" FROM parquet.`{table.dataset.path}/{{{files}}}`"
-            )
+            _create_view(self.spark, table)
 
     def describe(self) -> DataFrame:
         """Each column of both tables as stored, with its type and its number of non-null values."""
         return _describe(self.raw).unionByName(_describe(self.mart))
 
 
+def _create_view(spark: SparkSession, table: KeyedTable) -> None:
+    """Folders become partitions of an external table; the view switches among them in one step."""
+    spec, path = table.spec, table.dataset.path
+    files, folders = f"{spec.name}_files", table.dataset.folders()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.layer} LOCATION '{path}/catalog'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({spec.schema.toDDL()}, folder STRING)"
+        f" USING parquet PARTITIONED BY (folder) LOCATION '{path}/catalog'"
+    )
+    for folder in folders:
+        partition = f"PARTITION (folder = '{folder}') LOCATION '{folder}'"
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partition}")
+    is_current = f"folder IN ({', '.join(map(repr, folders))})" if folders else "false"
+    query = f"SELECT {', '.join(spec.schema.names)} FROM {files} WHERE {is_current}"
+    spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS {query}")
+
+
 def _describe(table: KeyedTable) -> DataFrame:
     rows = table.read()
     columns = (

@@ -22,6 +22,7 @@ from barmill.operators.merge import latest_per_key
 from barmill.schemas import SORT_KEY, struct_of
 from barmill.session import task_count
 from barmill.storage.dataset import Dataset, Version
+from barmill.storage.files import Folder
 from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month
 from barmill.warehouse.specs import REPEATED_KEY, Constraint, TableSpec
 from barmill.windows import RunWindow
@@ -98,7 +99,8 @@ class KeyedTable:
             return
         sizes = {str(number): rows for number, rows, _ in sorted(months)}
         last_id = max(highest for _, _, highest in months)
-        self._publish(state, last_id=last_id, sizes=sizes, adopted_from=path)
+        source = Folder(self.dataset.spark, path).path
+        self._publish(state, last_id=last_id, sizes=sizes, adopted_from=source)
 
     def read(
         self,

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -123,5 +124,11 @@ def setting(spark, name, value):
         spark.conf.set(name, usual)
 
 
+def json_lines(folder):
+    """The lines of each JSON file in a local folder, in the order of the files' names."""
+    paths = sorted(Path(folder.removeprefix("file:")).glob("*.json"))
+    return [path.read_text().splitlines() for path in paths]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +16,7 @@ from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
 from barmill.warehouse.specs import MART
 from barmill.windows import RunWindow
-from tests.helpers import bar, column, day, frame, records, write_tables
+from tests.helpers import bar, column, day, frame, json_lines, records, write_tables
 
 CLOSES = [100 + number % 7 + number / 10 for number in range(100)]
 
@@ -157,7 +156,7 @@ def test_the_command_line_from_csv_files_to_an_export_and_a_database(spark, tmp_
     assert main(["export", root, "--table", "mart", "--output", str(tmp_path / "export")]) == 0
     *reports, exported = capsys.readouterr().out.splitlines()
     assert [json.loads(report)["status"] for report in reports] == ["no_data", "loaded", "loaded"]
-    assert sum(path.read_text().count("\n") for path in Path(exported).glob("*.json")) == 20
+    assert sum(map(len, json_lines(exported))) == 20
     assert main(["superseded", root, "--keep-versions", "1"]) == 0
     assert capsys.readouterr().out.count("month=202601") == 3
 
@@ -166,6 +165,12 @@ def test_the_command_line_from_csv_files_to_an_export_and_a_database(spark, tmp_
         assert DatabaseTable(spark, connection, MART).read().count() == 20
 
 
+def test_the_command_line_refuses_a_malformed_date(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["resume", str(tmp_path), "--run-date", "2026-6-29"])
+    assert "YYYY-MM-DD" in capsys.readouterr().err and not any(tmp_path.iterdir())
+
+
 def test_the_command_line_refreshes_from_an_inbox(spark, warehouse, tmp_path):
     landed(spark)[0].write.parquet(str(tmp_path / "inbox"))
     assert main(["refresh", warehouse.root, "--inbox", str(tmp_path / "inbox")]) == 0

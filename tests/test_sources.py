@@ -4,7 +4,7 @@ import json
 import math
 import os
 from datetime import date
-from pathlib import Path
+from itertools import chain
 
 import pandas as pd
 import pytest
@@ -23,6 +23,7 @@ from tests.helpers import (
     column,
     day,
     frame,
+    json_lines,
     physical_plan,
     price_rows,
     records,
@@ -140,7 +141,7 @@ def test_an_export_spells_out_nulls_and_replaces_the_last(spark, tmp_path):
     folder = RecordFolder(spark, str(tmp_path))
     folder.write(bars(spark, bar(0), bar(1)))
     folder.write(bars(spark, bar(0, ' é"', 1 / 3, open=math.nan, high=math.inf, volume=None)))
-    (line,) = "".join(path.read_text() for path in Path(folder.current).glob("*.json")).splitlines()
+    (line,) = chain(*json_lines(folder.current))
     values = ["2026-01-01", ' é"', None, None, *[0.3333333333] * 3, None]
     assert list(json.loads(line).items()) == list(zip(BAR_COLUMNS, values))
     assert folder.read(BARS).count() == 1
@@ -155,8 +156,8 @@ def test_a_sorted_export_is_numbered_across_files_and_splits(spark, tmp_path):
     ):
         numbered = queries.export_sorted_metrics(spark, data, str(tmp_path / "out"))
         assert column(numbered, "row_no") == list(range(1, 30 * 39 + 1))
-    files = sorted(Path(RecordFolder(spark, str(tmp_path / "out")).current).glob("*.json"))
-    written = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    files = json_lines(RecordFolder(spark, str(tmp_path / "out")).current)
+    written = [json.loads(line) for line in chain(*files)]
     assert len(files) > 1
     assert written == sorted(written, key=lambda record: (record["ticker"], record["date"]))
 
