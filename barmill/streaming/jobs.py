@@ -57,15 +57,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: ``every`` so often, such as '1 minute', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/progress/{self.name}")
-            .foreachBatch(self.process)
-            .trigger(**trigger)
-        )
         with _shuffle_partitions(self.spark, self.state_partitions):
-            return writer.start()
+            return (
+                self.plan(*streams)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.root}/progress/{self.name}")
+                .foreachBatch(self.process)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last time, then stop."""

@@ -85,6 +85,10 @@ class KeyedTable:
         state = self._state()
         return not (state.sizes or state.queue)
 
+    def settled_rows(self) -> int:
+        """An upper bound on the rows outside the queue, known without a job."""
+        return sum(self._state().sizes.values())
+
     def adopt(self, path: str) -> None:
         """Let an empty table start as the Parquet table at ``path``, ids and stamps included.
 
