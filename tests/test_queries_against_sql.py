@@ -1,6 +1,5 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,6 +7,7 @@ import pyarrow.compute as pc
 import pytest
 
 import barmill
+from barmill.jobs import catalogue
 from barmill.sql import duckdb_sql
 from tests.helpers import assert_same_rows
 
@@ -16,10 +16,8 @@ ID_COLUMNS = ("id", "first_id", "id_at_stop")
 
 
 def stated_queries():
-    for path in sorted(Path(barmill.__file__).parent.glob("*/sql/*.sql")):
-        queries = importlib.import_module(f"barmill.{path.parents[1].name}.queries")
-        if hasattr(queries, path.stem):
-            yield pytest.param(getattr(queries, path.stem), id=path.stem)
+    stated = {path.stem for path in Path(barmill.__file__).parent.glob("*/sql/*.sql")}
+    return [query for name, query in catalogue().items() if name in stated]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +30,7 @@ def results(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", list(stated_queries()))
+@pytest.mark.parametrize("query", stated_queries())
 def test_query_returns_what_its_sql_states(results, duck, query):
     actual = results[query].result()
     ids = [name for name in ID_COLUMNS if name in actual.column_names]

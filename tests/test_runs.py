@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from barmill import jobs
 from barmill.cli import main
 from barmill.plans.backfills import load_sound_tickers, ticker_summary
 from barmill.plans.runs import History, RetryPolicy, Run, RunReport, Status
@@ -175,3 +176,11 @@ def test_the_command_line_refreshes_from_an_inbox(spark, warehouse, tmp_path):
     landed(spark)[0].write.parquet(str(tmp_path / "inbox"))
     assert main(["refresh", warehouse.root, "--inbox", str(tmp_path / "inbox")]) == 0
     assert warehouse.mart.read().count() == 100
+
+
+def test_any_job_can_be_listed_and_run_by_name(spark, tmp_path, capsys):
+    jobs.main([])
+    assert len(capsys.readouterr().out.splitlines()) == len(jobs.catalogue())
+    data = write_tables(tmp_path, stock_prices=[bar(0, id=1), bar(1, close=5.0, id=2)])
+    jobs.main(["max_drawdown", data, "--output", f"{data}/result"])
+    assert spark.read.parquet(f"{data}/result").first().max_drawdown == 0.5

@@ -1,6 +1,7 @@
 """Published datasets and keyed tables: atomic commits, ids, stamps and constraints."""
 
 import math
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -177,6 +178,35 @@ def test_a_stream_rewrites_no_month_until_its_queue_is_full(spark, warehouse, mo
     assert column(warehouse.raw.read(), "id") == ids and len(set(ids)) == 3
 
 
+def test_any_mix_of_loads_leaves_what_a_dictionary_would(spark, tmp_path):
+    chance = random.Random(0)
+    stored = price_rows(AAA=[0] * 100)
+    table = KeyedTable(spark, tmp_path, RAW, rows_per_writer=25)
+    table.create()
+    table.adopt(table_path(write_tables(tmp_path, stock_prices=stored), "stock_prices"))
+    closes = {(row["date"], row["ticker"]): 0 for row in stored}
+    ids = {(row["date"], row["ticker"]): row["id"] for row in stored}
+
+    for batch_no, kind in enumerate(["stream", "stream", "load", "stream", "settle", "load"] * 2):
+        number, start = chance.randrange(1, 9), chance.randrange(120)
+        keys = {(day(start + chance.randrange(40)), chance.choice(["AAA", "B"])) for _ in range(30)}
+        batch = bars(spark, *(bar(*key, number) for key in keys))
+        batch = batch.withColumn("delivery_id", F.lit(number).cast("long"))
+        if kind == "settle":
+            table.settle()
+        elif kind == "load":
+            table.upsert(batch)
+            closes |= dict.fromkeys(keys, number)
+        else:
+            table.upsert_newer(batch, "s", batch_no)
+            closes |= {key: max(number, closes.get(key, 0)) for key in keys}
+
+        rows = table.read().collect()
+        assert {(row.date, row.ticker): row.close for row in rows} == closes
+        assert all(ids.setdefault((row.date, row.ticker), row.id) == row.id for row in rows)
+        assert len(set(ids.values())) == len(rows)
+
+
 def test_a_stream_batch_is_held_to_the_constraints_too(warehouse):
     with pytest.raises(ConstraintError, match="date: 1 null"):
         deliver(warehouse.raw, 0, 1, day(0), None)
