@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import clock_literal
 from barmill.functions.frames import by_date, trailing
 from barmill.functions.rules import sound_bars
-from barmill.indicators.metrics import VOLATILITY_LENGTH, latest_metrics, with_metrics
+from barmill.indicators.metrics import latest_metrics, with_metrics
 from barmill.indicators.rsi import RSI_LENGTH, gain, loss, rsi_decay, strength
 from barmill.indicators.series import closed_bars, relative_change, tick_mean, with_steps
 from barmill.operators.merge import latest_per_key
@@ -20,6 +20,9 @@ _AUDITED = ("ma30", "rsi14", "volatility")
 # Histories are cut into eras of this many days, across which RSI weights cannot overflow.
 _ERA_DAYS = 4096
 
+# The rows behind the published average and volatility. A longer window changes neither.
+_FRAME_ROWS = 30
+
 
 def metrics_as_of(prices: DataFrame, feed: DataFrame, cutoff: datetime) -> DataFrame:
     """Each ticker's latest metrics from what had been stored or fetched by ``cutoff``.
@@ -67,18 +70,17 @@ def as_published(prices: DataFrame) -> DataFrame:
     keys = ("ticker", "era")
     day, close = F.col("day"), F.col("close").cast("double")
     own_era, last_era = (F.floor((day + ahead) / _ERA_DAYS) for ahead in (0, LOOKBACK_DAYS))
-    steps = with_steps(
+    eras = (
         closed_bars(prices)
         .withColumn("day", F.unix_date("date"))
-        .withColumn("era", F.explode(F.sequence(own_era, last_era))),
-        keys=keys,
-    ).withColumns(
+        .withColumn("era", F.explode(F.sequence(own_era, last_era)))
+    )
+    series = by_date(*keys)
+    steps = with_steps(eras, keys=keys).withColumns(
         {
-            "next_close": F.lead(close).over(by_date(*keys)),
-            "ma30": tick_mean(VOLATILITY_LENGTH, keys),
-            "volatility": F.stddev_samp("daily_return").over(
-                trailing(by_date(*keys), VOLATILITY_LENGTH)
-            ),
+            "next_close": F.lead(close).over(series),
+            "ma30": tick_mean(_FRAME_ROWS, keys),
+            "volatility": F.stddev_samp("daily_return").over(trailing(series, _FRAME_ROWS)),
         }
     )
 
@@ -96,7 +98,7 @@ def as_published(prices: DataFrame) -> DataFrame:
         }
     )
     rows = F.col("window_rows")
-    is_full = rows > VOLATILITY_LENGTH
+    is_full = rows > _FRAME_ROWS
     rsi = strength(F.col("gains") + gain(seed), F.col("losses") + loss(seed))
     return windows.where(F.col("era") == own_era).select(
         *KEY,
