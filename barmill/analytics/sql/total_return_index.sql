@@ -10,11 +10,12 @@ WITH notices AS (
     SELECT date, s.ticker,
            product(if(kind = 'split', amount, 1)) AS split_ratio,
            sum(if(kind = 'dividend', amount, 0)) AS dividend,
-           (close::DOUBLE * split_ratio + dividend) / previous_close::DOUBLE - 1 AS total_return
+           (close::DOUBLE * split_ratio + dividend) / previous_close::DOUBLE AS growth,
+           growth - 1 AS total_return
     FROM steps s
     LEFT JOIN notices n ON n.ticker = s.ticker AND ex_date > previous_date AND ex_date <= date
     GROUP BY date, s.ticker, close, previous_close
 )
-SELECT *, 100 * product(1 + coalesce(total_return, 0)) OVER (PARTITION BY ticker ORDER BY date)
-              AS index_level
+SELECT * EXCLUDE (growth),
+       100 * product(coalesce(growth, 1)) OVER (PARTITION BY ticker ORDER BY date) AS index_level
 FROM adjusted
