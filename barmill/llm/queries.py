@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from barmill.llm.decontamination import flag_contamination
 from barmill.llm.jaccard import near_duplicate_components
+from barmill.llm.language_id import fit_languages, identify_languages
+from barmill.llm.language_model import fit_language_model, score_texts
 from barmill.llm.line_dedup import remove_shared_lines
+from barmill.llm.packing import pack_documents
+from barmill.llm.sampling import in_fold
 from barmill.llm.substring_dedup import remove_repeated_words
 from barmill.llm.suffix_dedup import remove_repeated_bytes
 from barmill.llm.tables import read_table
+from barmill.llm.top_k import fixed_point, top_inner_products
+from barmill.llm.toxicity import fit_toxicity, score_toxicity
+from barmill.operators.merge import lookup_join
 
 _KEPT_DIGEST = "sha2(kept, 256) AS kept_sha256"
 
@@ -29,6 +36,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2,048 tokens."""
+    return pack_documents(_texts(spark, data_dir)).drop("ids")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a Jaccard similarity of 0.8 on five-word shingles."""
     components = near_duplicate_components(_texts(spark, data_dir))
@@ -48,11 +60,50 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.selectExpr("doc_id", "n_lines", "n_dropped", _KEPT_DIGEST)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that a third of the documents are held out from."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(3, 1))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that a third of the documents are held out from.
+
+    Of the labels it uses the confirmed toxic documents, and their share as the class prior.
+    """
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(3, 1))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(3, 1))
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    training = docs.where("NOT held_out")
+    confirmed = labels.where("toxic = 1").select("doc_id").distinct()
+    toxic = lookup_join(training, confirmed, ["doc_id"], spread_by=["text"], how="left_semi")
+    scored = score_toxicity(docs, fit_toxicity(toxic, training, prior))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest fixed-point inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur twice."""
     deduplicated = remove_repeated_words(_texts(spark, data_dir))
     return deduplicated.selectExpr("doc_id", "n_words", "n_removed", _KEPT_DIGEST)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that a tenth of them are held out from."""
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(10, 0))
+    model = fit_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
