@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date
+from barmill.functions.rules import is_sound, row_faults, with_finite_prices
+from barmill.functions.text import first_label
 from barmill.indicators.series import closed_bars
-from barmill.schemas import KEY
+from barmill.operators.merge import lookup_join
+from barmill.schemas import DELIVERY_ORDER, KEY
 from barmill.session import checkpointed
-from barmill.warehouse.versions import current_bars
 
 # Each feature's smallest believable spread; a flat history must not make every move an outlier.
 MIN_SPREADS = {
@@ -36,12 +38,16 @@ _USED = ("open", "high", "low", "close", "volume")
 def score_bars(
     prices: DataFrame, feed: DataFrame, suspect_above: float = 8.0, min_history: int = 30
 ) -> DataFrame:
-    """A ``score`` for each key's newest sound delivery, with the feature most to blame.
+    """A ``score`` for every row of the feed, corrected later or not, and the feature most to blame.
 
     The score is the length of the bar's vector of robust z-scores. Missing features add nothing.
+    ``fault`` is the first check that the row fails by itself, and makes it ``suspect`` whatever its
+    score. A row without a date, a ticker or a close has no score.
     """
-    features = _against_peers(checkpointed(_features(prices, feed)))
-    profiles = checkpointed(_profiles(features.where(F.col("bar_id").isNull()), min_history))
+    stored = closed_bars(prices).select(*KEY, *(F.col(name).cast("double") for name in _USED))
+    arriving = with_finite_prices(feed).withColumn("fault", first_label(row_faults()))
+    baselines = checkpointed(_baselines(stored, arriving))
+    profiles = checkpointed(_profiles(_features(stored.join(baselines, list(KEY))), min_history))
     typical = profiles.agg(
         *(F.percentile_approx(name, 0.5).alias(name) for name in profiles.columns[1:])
     ).first()
@@ -56,17 +62,19 @@ def score_bars(
 
     sizes = {name: size(name) for name in MIN_SPREADS}
     largest = F.greatest(*(F.struct(F.col(n).alias("z"), F.lit(n).alias("name")) for n in sizes))
+    is_scorable = F.isnotnull("date") & F.isnotnull("ticker") & F.isnotnull("close")
+    features = _features(lookup_join(arriving, baselines, KEY, spread_by=["bar_id"], how="left"))
     return (
-        features.where(F.col("bar_id").isNotNull())
-        .join(profiles, "ticker", "left")
+        lookup_join(features, profiles, ["ticker"], spread_by=["bar_id"], how="left")
         .withColumns(sizes)
         .select(
             "bar_id",
             *KEY,
-            F.sqrt(sum(F.col(name) ** 2 for name in sizes)).alias("score"),
-            F.when(largest["z"] > 0, largest["name"]).alias("main_feature"),
+            F.when(is_scorable, F.sqrt(sum(F.col(name) ** 2 for name in sizes))).alias("score"),
+            F.when(is_scorable & (largest["z"] > 0), largest["name"]).alias("main_feature"),
+            "fault",
         )
-        .withColumn("suspect", F.col("score") > suspect_above)
+        .withColumn("suspect", F.isnotnull("fault") | (F.col("score") > suspect_above))
     )
 
 
@@ -74,46 +82,41 @@ def _log(price: str) -> Column:
     return F.when(F.isnotnull(price), F.log(F.greatest(price, F.lit(_SMALLEST_PRICE))))
 
 
-def _features(prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """The features of stored bars, and of arriving ones, which have a ``bar_id``.
+def _baselines(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Per key, the log close that is ``expected`` if the ticker moves like the day's median one.
 
-    A key has at most one of each. A move is measured from the median of the last three closes, so
-    a single bad print does not make the sound bar after it look bad too.
+    A move is measured from the median of the last three dates' newest sound closes, so a single bad
+    print does not make the sound bar after it look bad too. The days' medians are one row per date,
+    so they are broadcast.
     """
-    values = [F.col(name).cast("double") for name in _USED]
-    arriving = current_bars(feed, _USED).select(*KEY, *values, "bar_id")
-    earlier = (F.lag("newest_close", rows).over(by_date("ticker")) for rows in (1, 2, 3))
-    in_order = [("low", "open"), ("low", "close"), ("open", "high"), ("close", "high")]
-    outside = (_log(lower) - _log(higher) for lower, higher in in_order)
-    return (
-        closed_bars(prices)
-        .select(*KEY, *values)
-        .unionByName(arriving, allowMissingColumns=True)
-        .repartition("ticker")
-        .groupBy("ticker", "date")
-        .agg(
-            F.max_by("close", F.col("bar_id").isNotNull()).alias("newest_close"),
-            F.collect_list(F.struct("bar_id", *_USED)).alias("bars"),
-        )
+    sound = arriving.select(*KEY, F.when(is_sound(), F.col("close")).alias("close"), *DELIVERY_ORDER)
+    newest = F.max_by("close", F.when(F.isnotnull("close"), F.struct(*DELIVERY_ORDER)))
+    earlier = (F.expr(f"lag(close, {n}) IGNORE NULLS").over(by_date("ticker")) for n in (1, 2, 3))
+    keys = checkpointed(
+        sound.unionByName(stored.select(*KEY, "close"), allowMissingColumns=True)
+        .dropna(subset=list(KEY))
+        .groupBy(*KEY)
+        .agg(newest.alias("close"))
         .withColumn("earlier", F.sort_array(F.array_compact(F.array(*earlier))))
-        .selectExpr(*KEY, "get(earlier, int(size(earlier) / 2)) AS base", "inline(bars)")
-        .select(
-            *KEY,
-            "bar_id",
-            (_log("close") - _log("base")).alias("move"),
-            (_log("close") - _log("open")).alias("open_to_close"),
-            (_log("high") - _log("low")).alias("range"),
-            F.greatest(*outside, F.lit(0.0)).alias("outside_range"),
-            F.log("volume").alias("volume"),
-        )
+        .selectExpr(*KEY, "close", "get(earlier, int(size(earlier) / 2)) AS base")
     )
+    peer_move = F.percentile_approx(_log("close") - _log("base"), 0.5).alias("peer_move")
+    expected = _log("base") + F.coalesce("peer_move", F.lit(0.0))
+    peers = F.broadcast(checkpointed(keys.groupBy("date").agg(peer_move)))
+    return keys.join(peers, "date").select(*KEY, expected.alias("expected"))
 
 
-def _against_peers(features: DataFrame) -> DataFrame:
-    """Take each day's median move out. The medians are one row per date, so they are broadcast."""
-    peers = features.groupBy("date").agg(F.percentile_approx("move", 0.5).alias("peer_move"))
-    return features.join(F.broadcast(checkpointed(peers)), "date").withColumn(
-        "move_against_peers", F.col("move") - F.col("peer_move")
+def _features(bars: DataFrame) -> DataFrame:
+    in_order = [("low", "open"), ("low", "close"), ("open", "high"), ("close", "high")]
+    outside = (_log(lower) - _log(higher) for lower, higher in in_order)
+    return bars.withColumns(
+        {
+            "move_against_peers": _log("close") - F.col("expected"),
+            "open_to_close": _log("close") - _log("open"),
+            "range": _log("high") - _log("low"),
+            "outside_range": F.greatest(*outside, F.lit(0.0)),
+            "volume": F.log("volume"),
+        }
     )
 
 

@@ -20,7 +20,7 @@ _SCORES = tuple(f"z_{name}" for name in FEATURES)
 _CELLS_PER_UNIT = 4
 
 _RESTARTS = 40
-_MAX_PASSES = 300
+_MAX_PASSES = 1000
 
 # Refinement ends when at most this share of the tickers would still change cluster.
 _SETTLED_SHARE = 0.005
@@ -109,7 +109,7 @@ def _refined(points: DataFrame, centres: Centres, clusters: int) -> Centres:
             previous, centres = None, [*means, widest.furthest]
         else:
             previous, centres = centres if len(means) == len(centres) else None, means
-    return centres
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int) -> Centres:
@@ -129,8 +129,8 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int) -> Centre
             members = (labels == np.unique(labels)[:, None]) * weights
             previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
             if np.array_equal(previous, centres):
-                break
-        return centres
+                return centres
+        raise ArithmeticError(f"the grid's clusters did not settle in {_MAX_PASSES} passes")
 
     runs = (run() for _ in range(_RESTARTS))
     return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist()

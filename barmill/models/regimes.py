@@ -9,15 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.frames import by_date, trailing
 from barmill.indicators.series import plausible_returns
 from barmill.session import shipped
 
-_FEATURES = ("mean_move", "volatility")
-
-# Keeps the logarithm finite on a day when nothing moved.
-_FLOOR = 1e-3
-
 # Too few days, or days too much alike, show no second regime.
 _MIN_DAYS = 20
 _MIN_SPREAD = 1e-3
@@ -25,23 +19,28 @@ _MIN_SPREAD = 1e-3
 # Imagined transitions, added to those observed: a regime is expected to last some fifty days.
 _PRIOR_TRANSITIONS = np.array([[490.0, 10.0], [10.0, 490.0]])
 
-_MAX_PASSES = 100
-_SETTLED = 1e-3
+_MAX_PASSES = 5000
+_SETTLED_GAIN = 1e-3
+
+# What the second state adds to the model: its mean and two transition chances.
+_EXTRA_PARAMETERS = 3
 
 
-def market_days(prices: DataFrame, listings: DataFrame, length: int = 10) -> DataFrame:
-    """Per market and day, its tickers' mean return, mean move and mean short volatility."""
-    volatility = F.stddev_samp("daily_return").over(trailing(by_date("ticker"), length))
+def market_days(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per market and day, its tickers' mean return, mean move and root mean square return.
+
+    No day's figures use another day's returns. A rolling volatility would persist by construction,
+    and so look like regimes even in pure noise.
+    """
     return (
         plausible_returns(prices)
-        .withColumn("volatility", F.coalesce(volatility, F.abs("daily_return")))
         .join(listings.select("ticker", "market").dropna(), "ticker")
         .groupBy("market", "date")
         .agg(
             F.count("*").alias("tickers"),
             F.avg("daily_return").alias("mean_return"),
             F.avg(F.abs("daily_return")).alias("mean_move"),
-            F.avg("volatility").alias("volatility"),
+            F.sqrt(F.avg(F.col("daily_return") ** 2)).alias("volatility"),
         )
     )
 
@@ -49,12 +48,14 @@ def market_days(prices: DataFrame, listings: DataFrame, length: int = 10) -> Dat
 def with_regimes(days: DataFrame) -> DataFrame:
     """Add ``turbulent_probability`` and ``regime`` to ``market_days``.
 
-    The labels describe history: each draws on the days after it too.
+    The labels describe history: each draws on the days after it too. A market in which two lasting
+    states explain the days no better than none is calm throughout.
     """
 
     def label(market: pa.Table) -> pa.Table:
         market = market.sort_by("date")
-        levels = np.log(np.column_stack([market[name].to_numpy() for name in _FEATURES]) + _FLOOR)
+        # On this scale the days of one regime are nearly normal, even with few tickers.
+        levels = (market["mean_move"].to_numpy() * market["volatility"].to_numpy()) ** 0.25
         return market.append_column("turbulent_probability", pa.array(_turbulence(levels)))
 
     schema = days.withColumn("turbulent_probability", F.lit(0.0)).schema
@@ -63,39 +64,48 @@ def with_regimes(days: DataFrame) -> DataFrame:
 
 
 def _turbulence(levels: np.ndarray) -> np.ndarray:
-    """Each day's chance of being in the state with the higher levels, by Baum-Welch.
+    """Each day's chance of being in the state with the higher level, by Baum-Welch.
 
-    Both states share their variances, so that a wilder day never counts as a calmer one.
+    Both states share their variance, so that a wilder day never counts as a calmer one. By the
+    Bayesian information criterion they must beat both one state and the same two without memory.
     """
-    if len(levels) < _MIN_DAYS or levels[:, 0].std() < _MIN_SPREAD:
+    if len(levels) < _MIN_DAYS or levels.std() < _MIN_SPREAD:
         return np.zeros(len(levels))
-    ranks = levels.sum(axis=1).argsort().argsort()
-    states = np.eye(2)[(ranks >= 0.8 * len(levels)).astype(int)]
-    transitions = _PRIOR_TRANSITIONS
+    states = np.eye(2)[(levels.argsort().argsort() >= 0.8 * len(levels)).astype(int)]
+    transitions, previous = _PRIOR_TRANSITIONS, -np.inf
     for _ in range(_MAX_PASSES):
-        means = states.T @ levels / states.sum(axis=0)[:, None]
+        means = levels @ states / states.sum(axis=0)
         squares = (levels[:, None] - means) ** 2
-        variances = (states[:, :, None] * squares).sum(axis=1).mean(axis=0) + _MIN_SPREAD**2
-        misfit = (squares / variances).sum(axis=2) / 2
-        fits = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
-        previous = states
-        states, seen = _forward_backward(fits, transitions / transitions.sum(axis=1, keepdims=True))
-        transitions = _PRIOR_TRANSITIONS + seen
-        if np.abs(states - previous).max() < _SETTLED:
+        variance = (states * squares).sum() / len(levels) + _MIN_SPREAD**2
+        log_fits = -(squares / variance + np.log(variance)) / 2
+        best = log_fits.max(axis=1)
+        fits = np.exp(log_fits - best[:, None])
+        moves = transitions / transitions.sum(axis=1, keepdims=True)
+        states, seen, chances = _forward_backward(fits, moves)
+        transitions, likelihood = _PRIOR_TRANSITIONS + seen, np.sum(best + np.log(chances))
+        if abs(likelihood - previous) < _SETTLED_GAIN:
             break
-    return states[:, means.sum(axis=1).argmax()].clip(0, 1)
+        previous = likelihood
+    else:
+        raise ArithmeticError(f"the regimes did not settle in {_MAX_PASSES} passes")
+    one_state = -len(levels) * (1 + np.log(levels.var())) / 2
+    memoryless = np.sum(best + np.log(fits @ states.mean(axis=0)))
+    if likelihood - max(one_state, memoryless) < _EXTRA_PARAMETERS * np.log(len(levels)) / 2:
+        return np.zeros(len(levels))
+    return states[:, means.argmax()].clip(0, 1)
 
 
-def _forward_backward(fits: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's state probabilities given all days, and the expected count of each transition."""
-    states = np.empty_like(fits)
+def _forward_backward(fits: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each day's state probabilities, the expected transitions, and each day's fit as foreseen."""
+    states, chances = np.empty_like(fits), np.empty(len(fits))
     expected = np.full(2, 0.5)
     for day, fit in enumerate(fits):
-        states[day] = expected * fit / (expected @ fit)
+        chances[day] = expected @ fit
+        states[day] = expected * fit / chances[day]
         expected = states[day] @ moves
     transitions = np.zeros((2, 2))
     for day in reversed(range(len(fits) - 1)):
         joint = states[day][:, None] * moves * states[day + 1] / (states[day] @ moves)
         states[day] = joint.sum(axis=1)
         transitions += joint
-    return states, transitions
+    return states, transitions, chances

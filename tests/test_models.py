@@ -201,8 +201,49 @@ def test_planted_bad_bars_score_highest_and_a_crash_of_all_does_not(spark):
     assert blamed == ["volume", "outside_range", "move_against_peers"]
 
 
-def test_every_current_bar_gets_a_finite_score(spark, data_dir, duck):
+def test_a_bad_print_is_flagged_even_if_it_was_corrected_later(spark):
+    # A tenfold close and other faults, made up for the test.
+    arrivals = [bar(40, close=1000.0), bar(40, close=100.0), bar(41, close=100.0)]
+    arrivals += [bar(42, close=None), bar(None, close=100.0), bar(42, close=100.0, volume=-1)]
+    feed = [
+        {**row, "bar_id": n, "fetched_at": datetime(2026, 6, 1, n)} for n, row in enumerate(arrivals)
+    ]
+    scores = anomalies.score_bars(stored_prices(spark, AAA=[100] * 40), frame(spark, BAR_FEED, feed))
+    assert [(r["score"], r["fault"], r["suspect"]) for r in records(scores, "bar_id")] == [
+        (pytest.approx(np.log(10) / 0.01), None, True),
+        (0, None, False),
+        (0, None, False),
+        (None, "null_close", True),
+        (None, "null_date", True),
+        (0, "negative_volume", True),
+    ]
+
+
+def test_every_delivery_gets_a_finite_score_or_a_fault(spark, data_dir, duck):
     rows = records(queries.anomalous_bar_scores(spark, data_dir), "bar_id")
-    current = duck.sql(duckdb_sql("compact_bar_feed")).to_arrow_table()["bar_id"].to_pylist()
-    assert [row["bar_id"] for row in rows] == sorted(current)
-    assert np.isfinite([row["score"] for row in rows]).all()
+    is_scorable = "date IS NOT NULL AND ticker IS NOT NULL AND coalesce(isfinite(close), false)"
+    feed = duck.sql(f"SELECT bar_id, {is_scorable} FROM bar_feed ORDER BY bar_id").fetchall()
+    assert [(row["bar_id"], row["score"] is not None) for row in rows] == feed
+    assert all(row["fault"] if row["score"] is None else np.isfinite(row["score"]) for row in rows)
+
+
+def test_noise_of_constant_variance_has_no_turbulence(spark):
+    closes, listings = {}, []
+    for seed, tickers in enumerate([30, 30, 30, 30, 10, 3, 1, 1]):
+        random = np.random.default_rng(seed)
+        for number in range(tickers):
+            closes[f"T{seed}.{number}"] = closes_from(random.normal(0, 0.015, 400))
+            listings.append({"ticker": f"T{seed}.{number}", "market": f"M{seed}"})
+    days = regimes.market_days(stored_prices(spark, **closes), frame(spark, LISTINGS, listings))
+    assert set(column(regimes.with_regimes(days), "regime", ["date"])) == {"calm"}
+
+
+def test_a_fit_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    points = np.random.default_rng(0).normal(size=(60, 3))
+    schema = ", ".join(f"{name} double" for name in clusters.FEATURES)
+    with pytest.raises(ArithmeticError, match="regimes"):
+        regimes._turbulence(points[:, 0])
+    with pytest.raises(ArithmeticError, match="clusters"):
+        clusters.with_clusters(frame(spark, schema, points.tolist()))
