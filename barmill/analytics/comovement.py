@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.analytics.portfolios import list_members, watchlists
 from barmill.analytics.risk import BENCHMARK
 from barmill.indicators.series import has_moved, plausible_returns, positive_bars, return_vectors
 from barmill.operators.graphs import connected_components
@@ -26,30 +27,29 @@ _MIN_BITS = 4
 
 
 def watched_correlations(
-    prices: DataFrame, requests: DataFrame, min_days: int = 30, block_tickers: int = BLOCK_TICKERS
+    prices: DataFrame,
+    requests: DataFrame,
+    min_days: int = 30,
+    block_tickers: int = BLOCK_TICKERS,
+    threshold: float | None = None,
 ) -> DataFrame:
     """The correlation of returns of every two tickers that share a list and ``min_days`` dates.
 
-    Lists recur from run to run, so each distinct one is compared only once.
+    Lists recur from run to run, so each distinct one is compared only once. Pairs below a
+    ``threshold`` are dropped where they are computed and never become rows.
     """
-    tickers = F.sort_array(F.array_distinct(F.array_compact("tickers")))
-    members = (
-        requests.select(tickers.alias("tickers"))
-        .where(F.size("tickers") > 1)
-        .distinct()
-        .withColumn("group", F.unhex(F.sha2(F.to_json("tickers"), 256)))
-        .select("group", F.explode("tickers").alias("ticker"))
-    )
     return compare_within_groups(
-        members,
+        list_members(watchlists(requests)),
         checkpointed(return_vectors(plausible_returns(prices), min_days)),
-        partial(_correlate, min_days=min_days),
+        partial(_correlate, min_days=min_days, threshold=threshold),
         {"common_days": "int", "correlation": "double"},
         block_tickers,
     ).withColumn("correlation", F.nanvl("correlation", F.lit(None)))
 
 
-def _correlate(left: Panel, right: Panel, min_days: int) -> tuple[np.ndarray, dict]:
+def _correlate(
+    left: Panel, right: Panel, min_days: int, threshold: float | None = None
+) -> tuple[np.ndarray, dict]:
     """Pearson's correlation over each pair's common days; NaN if either side never varies."""
     days = left.present @ right.present.T
     sum_x, sum_y = left.returns @ right.present.T, left.present @ right.returns.T
@@ -65,6 +65,8 @@ def _correlate(left: Panel, right: Panel, min_days: int) -> tuple[np.ndarray, di
         common = left.present[i] * right.present[j] > 0
         x, y = left.returns[i, common], right.returns[j, common]
         correlation[i, j] = np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+    if threshold is not None:
+        keep &= correlation >= threshold
     return keep, {"common_days": days.astype(np.int32), "correlation": correlation.clip(-1, 1)}
 
 
@@ -75,10 +77,9 @@ def correlated_groups(
 
     The benchmark follows everything and would merge all groups, so it is never linked.
     """
-    pairs = watched_correlations(prices.where(F.col("ticker") != benchmark), requests)
-    links = checkpointed(
-        pairs.where(F.col("correlation") >= threshold).select("ticker_a", "ticker_b")
-    )
+    others = prices.where(F.col("ticker") != benchmark)
+    pairs = watched_correlations(others, requests, threshold=threshold)
+    links = checkpointed(pairs.select("ticker_a", "ticker_b"))
     roots = connected_components(links).toDF("ticker", "group_ticker")
     sizes = roots.groupBy("group_ticker").agg((F.count("*") + 1).alias("group_size"))
     degrees = (

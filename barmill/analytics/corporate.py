@@ -1,5 +1,7 @@
 """Events that break a price history: splits, dividends and changes of symbol."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
     Of the notices for one ticker, date and kind the latest valid one counts. An action takes effect
     on the first bar on or after its ex-date. Actions and bars are sorted into one timeline, where
     all entries with the same number of bars before them belong together; no range join is needed.
+    The actions after a ticker's last bar make one more row, without a close.
     """
     notices = (
         actions.where(F.col("ex_date").isNotNull() & (finite("amount") > 0))
@@ -42,7 +45,6 @@ def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
             F.product(amount_of("split", 1.0)).alias("split_ratio"),
             F.sum(amount_of("dividend", 0.0)).alias("dividend"),
         )
-        .where(F.col("close").isNotNull())
         .withColumn("previous", F.lag("close").over(by_date("ticker")))
     )
 
@@ -51,7 +53,8 @@ def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """Returns adjusted for splits and dividends, and an index from 100 that compounds them."""
     growth = F.expr("(close * split_ratio + dividend) / previous")
     compounded = F.coalesce(F.product(growth).over(so_far(by_date("ticker"))), F.lit(1.0))
-    return _bars_with_actions(prices, actions).select(
+    bars = _bars_with_actions(prices, actions).where(F.col("close").isNotNull())
+    return bars.select(
         *KEY,
         "split_ratio",
         "dividend",
@@ -60,9 +63,12 @@ def total_returns(prices: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_closes(prices: DataFrame, actions: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def adjusted_closes(
+    prices: DataFrame, actions: DataFrame, as_of: date | None = None, tolerance: float = 0.001
+) -> DataFrame:
     """Each close adjusted for all later actions, beside the adjusted close that is stored.
 
+    Actions count if their ex-date is not after ``as_of``, by default all, even beyond the last bar.
     Runs rewrite only their own window, so a stored adjusted close misses the actions that came
     after its last write. It is ``stale`` if it is off by more than ``tolerance`` of the price plus
     one tick. A dividend as large as the price itself is a bad notice and is passed over.
@@ -72,8 +78,9 @@ def adjusted_closes(prices: DataFrame, actions: DataFrame, tolerance: float = 0.
     restated = F.col("close") * F.coalesce(F.product(kept).over(later_bars), F.lit(1.0))
     margin = tolerance * F.col("restated") + 1 / TICKS_PER_UNIT
     return (
-        _bars_with_actions(prices, actions)
+        _bars_with_actions(prices, actions.where(F.col("ex_date") <= as_of) if as_of else actions)
         .select(*KEY, "adj_close", restated.alias("restated"))
+        .where(F.col("restated").isNotNull())
         .withColumn("stale", F.abs(F.col("adj_close") - F.col("restated")) > margin)
     )
 

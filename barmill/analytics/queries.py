@@ -1,9 +1,11 @@
 """The analyses, bound to the input tables below a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.analytics import comovement, corporate, market, risk, signals
+from barmill.analytics import comovement, corporate, market, portfolios, risk, signals
 from barmill.indicators.series import plausible_returns
 from barmill.sources.tables import read_histories, read_table, read_tables
 
@@ -88,10 +90,15 @@ def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate.total_returns(prices, actions)
 
 
-def restate_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every close adjusted for all later splits and dividends, and whether the stored one lags."""
+def restate_adjusted_closes(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Every close adjusted for all later splits and dividends, and whether the stored one lags.
+
+    With ``as_of``, actions that are announced for a later date do not count yet.
+    """
     prices, actions = read_tables(spark, data_dir, "stock_prices", "corporate_actions")
-    return corporate.adjusted_closes(prices, actions)
+    return corporate.adjusted_closes(prices, actions, as_of)
 
 
 def resolve_ticker_renames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +129,9 @@ def similar_tickers(spark: SparkSession, data_dir: str, year: int = 2026) -> Dat
     """Pairs from the whole universe whose returns in ``year`` were almost alike."""
     returns = plausible_returns(read_histories(spark, data_dir))
     return comovement.similar_pairs(returns.where(F.year("date") == year))
+
+
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's list as a portfolio: its daily 95% value at risk, shortfall and breaches."""
+    requests = read_table(spark, data_dir, "run_requests")
+    return portfolios.value_at_risk(requests, total_return_index(spark, data_dir))
