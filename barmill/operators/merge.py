@@ -90,3 +90,22 @@ def lookup_join(
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, size: int | None = None) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all its columns, found before a shuffle.
+
+    ``wanted`` is counted, unless its ``size`` is known, and broadcast if it is small. Otherwise a
+    bitmap of its hashes, which has a fixed size, turns most other rows away before the exact join.
+    """
+    keys = wanted.columns
+    if size is None:
+        wanted, size = checkpointed_with_count(wanted)
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(MAX_BROADCAST_ROWS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    likely = rows.select("*", word).join(bitmap, "_word").where(bit.bitwiseAND(F.col("_bits")) != 0)
+    return likely.drop("_word", "_bits").join(wanted, keys, "left_semi")

@@ -9,6 +9,7 @@ from barmill.quality import calendar, feed, gate, history, profile
 from barmill.schemas import KEY
 from barmill.session import scratch_folder
 from barmill.sources.tables import read_histories, read_table, read_tables
+from barmill.storage.dataset import Dataset
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +30,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the feed into accepted bars and a quarantine, and say where each row went and why.
 
-    One write fills both tables, ``destination=accepted`` and ``destination=quarantine``, below
-    ``output``, which must be new. Rows keep their original values.
+    One write fills both tables, ``destination=accepted`` and ``destination=quarantine``, and
+    publishes them together in ``output``, in place of any earlier ones. Rows keep their values.
     """
     output = output or scratch_folder(spark, "quarantine")
     destination = F.when(F.isnull("reasons"), "accepted").otherwise("quarantine")
     judged = feed.with_reasons(read_table(spark, data_dir, "bar_feed"))
     routed = judged.withColumn("destination", destination)
-    routed.write.partitionBy("destination").parquet(output)
-    written = spark.read.schema(routed.schema).parquet(output)
+    written = Dataset(spark, output).replace(routed, "destination")
     return written.select("bar_id", "run_id", *KEY, "destination", "reasons")
 
 

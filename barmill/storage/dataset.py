@@ -52,13 +52,14 @@ class Dataset:
         self.path = self._folder.path
         self._format = file_format
         self._options = dict(options or {})
+        self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """A version by number, by default the latest; number 0 if nothing is published yet."""
-        name = self._folder.last_match("_versions/*.json") if number is None else _file(number)
-        if name is None:
+        number = self._latest_number() if number is None else number
+        if not number:
             return Version()
-        saved = json.loads(self._folder.read_text(f"_versions/{name}"))
+        saved = json.loads(self._folder.read_text(_file(number)))
         return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
     def exists(self) -> bool:
@@ -72,11 +73,18 @@ class Dataset:
     def superseded(self, keep_versions: int) -> list[str]:
         """The folders that only versions before the last ``keep_versions`` use.
 
-        The library deletes nothing; this is the list for whatever enforces retention.
+        The library deletes nothing; this is the list for whatever enforces retention. It includes
+        what failed writes left unpublished before the latest version; a newer folder may still be
+        being written.
         """
-        used = [set(self.folders(self.version(n))) for n in range(self.version().number, 0, -1)]
-        kept = max(keep_versions, 1)
-        return sorted(set().union(*used[kept:]) - set().union(*used[:kept]))
+        latest, kept = self.version().number, max(keep_versions, 1)
+        used = [set(self.version(number).parts.values()) for number in range(latest, 0, -1)]
+        published = {folder.split("/")[1] for folder in set().union(*used)}
+        latest_at = max(self._folder.changed_at(_file(latest)).values(), default=0)
+        staged = self._folder.changed_at("data/*").items()
+        failed = {f"data/{name}" for name, at in staged if name not in published and at < latest_at}
+        unused = failed.union(*used[kept:]).difference(*used[:kept])
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes never change the result."""
@@ -93,10 +101,11 @@ class Dataset:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.load(paths, self._format, schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the whole dataset, and return them as read back."""
         number = self.version().number + 1
-        return self.read(self.publish(Version(number, rows.schema, {"all": self.stage(rows)})))
+        parts = {"all": self.stage(rows, *partition_by)}
+        return self.read(self.publish(Version(number, rows.schema, parts)))
 
     def clear(self) -> None:
         """Leave the dataset without rows. Its files stay, as part of the older versions."""
@@ -143,9 +152,18 @@ class Dataset:
     def publish(self, version: Version) -> Version:
         """Make ``version`` the one that readers get; ``FileExistsError`` if its number is taken."""
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        self._folder.create_text(f"_versions/{_file(version.number)}", text)
+        self._folder.create_text(_file(version.number), text)
         return version
 
+    def _latest_number(self) -> int:
+        """Versions are listed once. Their numbers have no gaps, so later ones are just tried."""
+        if not self._last_seen:
+            name = self._folder.last_match("_versions/*.json")
+            self._last_seen = int(name.removesuffix(".json")) if name else 0
+        while self._folder.exists(_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
 
 def _file(number: int) -> str:
-    return f"{number:010d}.json"
+    return f"_versions/{number:010d}.json"

@@ -30,6 +30,11 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def changed_at(self, pattern: str) -> dict[str, int]:
+        """The base names that match a glob pattern, with the millisecond of their last change."""
+        matches = self._files.globStatus(self._at(pattern)) or ()
+        return {match.getPath().getName(): match.getModificationTime() for match in matches}
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._files.open(self._at(name))
