@@ -31,6 +31,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def cell_at(line: Column, index: Column) -> Column:
+    """One of ``split_cells``, from 0; null if absent. A line without quotes is split no further."""
+    leading = F.when(line.contains('"'), split_cells(line)).otherwise(F.split(line, ",", index + 2))
+    return F.get(leading, index)
+
+
 def normalise_header(cell: Column) -> Column:
     """A header cell as a column name: first level only, trimmed, lower case, ``_`` for spaces."""
     name = F.btrim(F.regexp_replace(cell, TWO_LEVEL_HEADER, "$1"), F.lit(HEADER_PADDING))

@@ -15,7 +15,11 @@ from barmill.storage.dataset import Dataset
 # Variants keep each value's JSON type, and tell a null value from an absent key.
 _RECORDS = ArrayType(struct_of(**dict.fromkeys(BAR_COLUMNS, VariantType())))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
+
+# The parser gives up on a number of 1,000 characters. A payload's tokens are strings, runs of what
+# numbers are made of, and the text between them.
+_LONG_NUMBER = r"\A(?=.{500})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++|[^-+.\deE"]++'
 
 # Spark numbers output files with five digits; with more files, name order is no longer row order.
 MAX_SORTED_FILES = 100_000
@@ -30,24 +34,45 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 def parse_payloads(batches: DataFrame) -> DataFrame:
     """One row per ``batch_id``, with ``has_payload`` and its ``records``.
 
-    ``records`` is null unless the whole payload is a JSON array of objects. Spark's parser ignores
-    whatever follows the first value, so the payload is parsed inside an outer array whose second
-    and last element must be an end mark.
+    ``records`` is null unless the whole payload is a JSON array of objects. Rows with the same
+    ``batch_id`` are taken to be copies.
     """
-    wrapped = F.concat(F.lit("["), "payload", F.lit(f',[{{"ticker":"{_END_MARK}"}}]]'))
-    parsed = F.from_json(wrapped, ArrayType(_RECORDS), _STRICT_JSON)
-    records, mark = F.get("parsed", 0), F.get(F.get("parsed", 1), 0)["ticker"]
-    is_whole = (F.size("parsed") == 2) & (mark.try_cast("string") == _END_MARK)
-    only_objects = F.forall(records, lambda record: record.isNotNull())
-    distinct = spread(batches.select("batch_id", "payload").distinct(), "batch_id")
+    payload = F.col("payload")
+    retried = F.when(payload.rlike(r"\d{300}"), _records(_with_short_numbers(payload)))
+    distinct = spread(batches.select("batch_id", "payload"), "batch_id").dropDuplicates(["batch_id"])
     # Spark does not push filters through a generator, so each payload is parsed only once.
-    return distinct.withColumn("parsed", F.explode(F.array(parsed))).select(
+    return distinct.select(
         "batch_id",
-        F.coalesce(F.col("payload") != "", F.lit(False)).alias("has_payload"),
-        F.when(is_whole & only_objects, records).alias("records"),
+        F.coalesce(payload != "", F.lit(False)).alias("has_payload"),
+        F.explode(F.array(F.coalesce(_records(payload), retried))).alias("records"),
     )
 
 
+def _records(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value, so the text is parsed inside an
+    outer array that must close with an end mark. That is the payload's hash, which it cannot forge.
+    """
+    mark = F.sha2("payload", 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',[{"ticker":"'), mark, F.lit('"}]]'))
+
+    def checked(parsed: Column) -> Column:
+        records, last = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["ticker"]
+        is_whole = (F.size(parsed) == 2) & (last.try_cast("string") == mark)
+        return F.when(is_whole & F.forall(records, lambda record: record.isNotNull()), records)
+
+    return F.transform(F.array(F.from_json(wrapped, ArrayType(_RECORDS), _STRICT_JSON)), checked)[0]
+
+
+def _with_short_numbers(text: Column) -> Column:
+    """``text`` with each very long number as the nearest double, or null if there is none."""
+
+    def shortened(token: Column) -> Column:
+        nearest = F.regexp_replace(token.cast("double").cast("string"), "-?Infinity", "null")
+        return F.when(token.rlike(_LONG_NUMBER), nearest).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shortened), "")
+
+
 def judge_payloads(parsed: DataFrame) -> DataFrame:
     """Whether each parsed payload is there, is readable and names all eight columns."""
 
@@ -73,11 +98,12 @@ def judge_payloads(parsed: DataFrame) -> DataFrame:
     )
 
 
-def payload_bars(parsed: DataFrame) -> DataFrame:
+def payload_bars(parsed: DataFrame, **kept: Column) -> DataFrame:
     """``batch_id``, ``record_no`` from 1 and a typed bar for each record of the parsed payloads.
 
     Dates are ISO texts or whole epoch milliseconds. A value of the wrong JSON type, such as a
-    quoted number, makes only its own field null.
+    quoted number, makes only its own field null. With ``kept`` columns, which are computed from
+    the payload's row, a payload without records gives one row with a null ``record_no``.
     """
 
     def of_type(name: str, json_type: str) -> Column:
@@ -92,8 +118,11 @@ def payload_bars(parsed: DataFrame) -> DataFrame:
     day = F.coalesce(
         parse_iso_date(of_type("date", "STRING")), day_of_epoch_millis(of_type("date", "BIGINT"))
     )
-    return parsed.select("batch_id", F.posexplode("records").alias("index", "record")).select(
+    records = (F.posexplode_outer if kept else F.posexplode)("records").alias("index", "record")
+    exploded = parsed.withColumns(kept).select("batch_id", *kept, records)
+    return exploded.select(
         "batch_id",
+        *kept,
         (F.col("index") + 1).alias("record_no"),
         day.alias("date"),
         of_type("ticker", "STRING").alias("ticker"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.indicators.metrics import compute_metrics
 from barmill.schemas import BAR_COLUMNS, BARS, KEY, METRIC_RECORDS
-from barmill.session import scratch_folder
+from barmill.session import checkpointed, scratch_folder
 from barmill.sources import json_records, landing, vendor_files
 from barmill.sources.json_records import RecordFolder
 from barmill.sources.tables import read_table, read_tables
@@ -42,11 +42,11 @@ def import_json_records(spark: SparkSession, data_dir: str, output: str | None =
     """Typed bars from the JSON batches; those that cannot be read go to ``output/unreadable``."""
     output = output or scratch_folder(spark, "import")
     parsed = json_records.parse_payloads(read_table(spark, data_dir, "record_batches"))
-    unreadable = json_records.judge_payloads(parsed.where(F.col("records").isNull()))
-    Dataset(spark, f"{output}/unreadable").report(
-        unreadable.select("batch_id", "verdict"), "payloads unreadable"
-    )
-    return json_records.payload_bars(parsed)
+    verdict = F.expr("if(records IS NULL, if(has_payload, 'unreadable', 'no_payload'), NULL)")
+    rows = checkpointed(json_records.payload_bars(parsed, verdict=verdict))
+    unreadable = rows.where(F.isnotnull("verdict")).select("batch_id", "verdict")
+    Dataset(spark, f"{output}/unreadable").report(unreadable, "payloads unreadable")
+    return rows.where(F.isnotnull("record_no")).drop("verdict")
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +75,15 @@ def export_sorted_metrics(
 
 def union_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land vendor files, JSON batches and the typed feed in one table, unjudged and unmerged."""
-    tables = read_tables(spark, data_dir, "vendor_files", "listings", "record_batches", "bar_feed")
     table = Dataset(spark, output or scratch_folder(spark, "landing"))
-    return table.replace(landing.all_deliveries(*tables))
+    return table.replace(_deliveries(spark, data_dir))
 
 
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on whose close the vendor files, the JSON batches and the typed feed disagree."""
-    return landing.disagreements(union_feeds(spark, data_dir))
+    return landing.disagreements(_deliveries(spark, data_dir))
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, "vendor_files", "listings", "record_batches", "bar_feed")
+    return landing.all_deliveries(*tables)
