@@ -7,13 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date, trailing, whole
-from barmill.indicators.rsi import RSI_LENGTH, Seed, gain, loss, rsi_decay, strength, with_rsi
+from barmill.indicators.rsi import (
+    CARRIED,
+    RSI_LENGTH,
+    Seed,
+    entering,
+    rsi_decay,
+    strength,
+    with_rsi,
+)
 from barmill.indicators.series import TICKER, closed_bars, is_stored, tick_mean, with_steps
 from barmill.schemas import METRIC_COLUMNS
 
 AVERAGE_LENGTHS = (7, 30)
 VOLATILITY_LENGTH = 30
 
+# How many bars the longest of the mart's frames spans.
+TAIL_BARS = max(*AVERAGE_LENGTHS, VOLATILITY_LENGTH + 1)
+
 
 @dataclass(frozen=True)
 class MetricSettings:
@@ -77,9 +88,7 @@ def latest_metrics(bars: DataFrame, **aggregates: Column) -> DataFrame:
     def recent(value: Column, rows: int) -> Column:
         return F.when(age < rows, value)
 
-    weight = Seed.RECURSIVE.weight(F.col("bar_no") - 1, RSI_LENGTH)
-    change = F.col("change") * weight * F.pow(rsi_decay(RSI_LENGTH), age)
-    rsi = strength(F.sum(gain(change)), F.sum(loss(change)))
+    rsi = strength(*map(F.sum, _left_at_the_end(steps)))
     return steps.groupBy("ticker").agg(
         F.count("*").alias("bars"),
         F.max("date").alias("date"),
@@ -90,3 +99,26 @@ def latest_metrics(bars: DataFrame, **aggregates: Column) -> DataFrame:
         F.stddev_samp(recent(F.col("daily_return"), VOLATILITY_LENGTH)).alias("volatility"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
+
+
+def summarise_history(closes: DataFrame) -> DataFrame:
+    """Each ticker's last ``TAIL_BARS`` closes, which stand for all of its history.
+
+    ``with_metrics`` gives later rows the same values after these as after the whole history. Where
+    rows were left out, the tail's last row has the RSI's smoothed sums in the ``CARRIED`` columns
+    and the others have zero. ``closes`` may itself begin with such a summary.
+    """
+    steps = with_steps(closes)
+    age = F.col("series_rows") - F.col("bar_no")
+    was_cut = F.isnotnull(CARRIED[0]) if CARRIED[0] in closes.columns else F.lit(False)
+    is_cut = was_cut | (F.col("series_rows") > TAIL_BARS)
+    sums = (F.sum(term).over(whole(by_date("ticker"))) for term in _left_at_the_end(steps))
+    carried = (F.when(is_cut, F.when(age == 0, total).otherwise(0.0)) for total in sums)
+    tails = steps.withColumns(dict(zip(CARRIED, carried))).where(age < TAIL_BARS)
+    return tails.select("date", "ticker", "close", *CARRIED)
+
+
+def _left_at_the_end(steps: DataFrame) -> list[Column]:
+    """What is left of each row's gain, and of its loss, at its series' last row."""
+    left = F.pow(rsi_decay(RSI_LENGTH), F.col("series_rows") - F.col("bar_no"))
+    return [left * term for term in entering(steps, Seed.RECURSIVE, F.col("bar_no") - 1, RSI_LENGTH)]

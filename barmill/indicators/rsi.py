@@ -17,6 +17,9 @@ from barmill.operators.smoothing import with_decayed_sums
 
 RSI_LENGTH = 14
 
+# Where a row has these, they stand in for what its own change would add to the smoothed sums.
+CARRIED = ("carried_gains", "carried_losses")
+
 
 class Seed(StrEnum):
     """How the smoothing starts.
@@ -64,6 +67,13 @@ def strength(gains: Column, losses: Column) -> Column:
     return 100 * F.try_divide(gains, gains + losses)
 
 
+def entering(steps: DataFrame, seed: Seed, change_no: Column, length: int) -> list[Column]:
+    """What each row of ``with_steps`` adds to the smoothed gains, and to the losses."""
+    weighted = F.col("change") * seed.weight(change_no, length)
+    own = zip(CARRIED, (gain(weighted), loss(weighted)))
+    return [F.coalesce(name, term) if name in steps.columns else term for name, term in own]
+
+
 def with_rsi(
     steps: DataFrame,
     seeds: Mapping[str, Seed],
@@ -79,9 +89,9 @@ def with_rsi(
     counted = steps.withColumn("change_no", F.count(change).over(so_far(by_date(*keys))))
     terms, indexes = {}, []
     for name, seed in seeds.items():
-        weighted = change * seed.weight(change_no, length)
-        terms[f"{name}_gains"] = (gain(weighted), rsi_decay(length))
-        terms[f"{name}_losses"] = (loss(weighted), rsi_decay(length))
+        gains, losses = entering(steps, seed, change_no, length)
+        terms[f"{name}_gains"] = (gains, rsi_decay(length))
+        terms[f"{name}_losses"] = (losses, rsi_decay(length))
         is_ready = (F.col("series_rows") > length) & (change_no >= seed.changes_needed(length))
         index = strength(F.col(f"{name}_gains"), F.col(f"{name}_losses"))
         indexes.append(F.when(is_ready, index).alias(name))

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from barmill.functions.frames import by_date, so_far, whole
+from barmill.functions.numbers import finite
 from barmill.schemas import STORED_PRICE
 
 TICKER = ("ticker",)
@@ -15,14 +17,20 @@ TICKS_PER_UNIT = 10**STORED_PRICE.scale
 MAX_PLAUSIBLE_RETURN = 0.25
 
 
+def with_finite(rows: DataFrame, price: str = "close") -> DataFrame:
+    """``rows`` with a NaN or infinite ``price`` as null, which is how indicators know a gap."""
+    is_floating = isinstance(rows.schema[price].dataType, DoubleType | FloatType)
+    return rows.withColumn(price, finite(f"`{price}`")) if is_floating else rows
+
+
 def closed_bars(prices: DataFrame) -> DataFrame:
     """The rows that have a close."""
-    return prices.where(F.col("close").isNotNull())
+    return with_finite(prices).where(F.col("close").isNotNull())
 
 
 def positive_bars(prices: DataFrame) -> DataFrame:
     """The rows whose close is above zero."""
-    return prices.where(F.col("close") > 0)
+    return with_finite(prices).where(F.col("close") > 0)
 
 
 def relative_change(value: Column, base: Column) -> Column:
@@ -47,7 +55,7 @@ def with_steps(rows: DataFrame, price: str = "close", keys: Sequence[str] = TICK
         passed["prices_so_far"] = F.count(price).over(so_far(series))
     value, previous = F.col(price).cast("double"), F.col("previous").cast("double")
     moves = {"change": value - previous, "daily_return": relative_change(value, previous)}
-    return rows.withColumns(passed).withColumns(moves)
+    return with_finite(rows, price).withColumns(passed).withColumns(moves)
 
 
 def is_stored(rows: DataFrame, price: str) -> bool:

@@ -18,6 +18,7 @@ from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, SORT_KEY, STORED_RATIO
 from barmill.session import cached
 from barmill.warehouse.layers import Warehouse
+from barmill.warehouse.specs import REPEATED_KEY
 from barmill.warehouse.tables import KeyedTable
 
 _REACHED_RAW = (Status.MART_FAILED.value, Status.LOADED.value)
@@ -75,7 +76,7 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
     def load(table: KeyedTable, rows: DataFrame) -> None:
         last = latest_per_key(rows, SORT_KEY, ["delivery_id"], deliveries=F.count("*"))
         with cached(last):
-            table.upsert(last)
+            table.upsert(last, waived=[REPEATED_KEY])
 
     load(warehouse.raw, batches(_REACHED_RAW))
     closes = batches(_REACHED_MART).select("delivery_id", *KEY, "close")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from barmill.functions.frames import by_date
 from barmill.functions.rules import sound_bars
-from barmill.indicators.metrics import AVERAGE_LENGTHS, VOLATILITY_LENGTH, latest_metrics
-from barmill.operators.merge import latest_per_key
+from barmill.indicators.metrics import TAIL_BARS, latest_metrics
+from barmill.operators.merge import latest_per_key, semi_join
 from barmill.schemas import DELIVERY_ORDER, KEY, SORT_KEY
 from barmill.session import task_count
+from barmill.storage.changes import ChangeLog
 from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
 
@@ -54,35 +55,33 @@ class LatestMetrics(StreamJob):
     """Each ticker's newest close, averages, return and volatility, as bars and corrections arrive.
 
     A date that has dropped out of a ticker's last 31 can never return to them, so those bars are
-    all the state that a ticker needs. They are published in the same row as its metrics.
+    all the state that a ticker needs. They are published in the same row as its metrics, and a
+    batch writes the rows of its own tickers only.
     """
 
     name = "latest_metrics"
 
-    _TAIL_BARS = max(*AVERAGE_LENGTHS, VOLATILITY_LENGTH + 1)
     _BAR = ("date", "close", *DELIVERY_ORDER)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._tickers = Dataset(spark, f"{self.root}/latest_metrics")
+        self._tickers = ChangeLog(spark, f"{self.root}/latest_metrics", ["ticker"])
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         (bars,) = streams
         return sound_bars(bars).select("ticker", *self._BAR)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if not self._tickers.exists():
-            self._tickers.replace(self._summarise(batch))
-            return
-        known, touched = self._tickers.read(), batch.select("ticker").distinct()
-        tails = known.join(touched, "ticker", "left_semi").select("ticker", F.inline("tail"))
-        untouched = known.join(touched, "ticker", "left_anti")
-        self._tickers.replace(untouched.unionByName(self._summarise(tails.unionByName(batch))))
+        if self._tickers.dataset.exists():
+            touched = batch.select("ticker").distinct()
+            known = self._tickers.read(batch_no, lambda rows: semi_join(rows, touched))
+            batch = known.select("ticker", F.inline("tail")).unionByName(batch)
+        self._tickers.put(self._summarise(batch), batch_no)
 
     def _summarise(self, bars: DataFrame) -> DataFrame:
         age = F.row_number().over(by_date("ticker").orderBy(F.desc("date")))
         current = latest_per_key(bars, SORT_KEY, DELIVERY_ORDER)
-        tails = current.withColumn("age", age).where(F.col("age") <= self._TAIL_BARS)
+        tails = current.withColumn("age", age).where(F.col("age") <= TAIL_BARS)
         summary = latest_metrics(tails, tail=F.collect_list(F.struct(*self._BAR)))
         return summary.drop("bars", "rsi14")
 

@@ -14,11 +14,12 @@ from barmill.indicators.metrics import with_metrics
 from barmill.operators.merge import latest_per_key
 from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, METRICS, METRIC_COLUMNS, SORT_KEY
-from barmill.session import checkpointed
+from barmill.session import checkpointed, checkpointed_with_count
 from barmill.sources import json_records, vendor_files
+from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import metrics_from_history
+from barmill.warehouse.loads import changed_metrics, metrics_from_history
 from barmill.warehouse.specs import MART, RAW
 from barmill.warehouse.tables import DELIVERY
 
@@ -63,8 +64,9 @@ class BarLoader(Loader):
 class VendorFileLoader(Loader):
     """Keeps both tables current from vendor files, each accepted or refused whole.
 
-    The audit table ``file_verdicts`` says which and why. The metrics of a ticker with a new file
-    are recomputed from its whole stored history.
+    The audit table ``file_verdicts`` says which and why. A ticker's first file gives the mart all
+    of its stored history; after that only the rows that a file can have changed are written. The
+    tickers that the mart has when the stream first starts are taken to be up to date.
     """
 
     name = "vendor_file_loader"
@@ -83,8 +85,21 @@ class VendorFileLoader(Loader):
         accepted = verdicts.where(F.col("verdict") == gate.PASSED)
         loaded = bars.join(accepted, "file_id", "left_semi")
         self.warehouse.raw.upsert_newer(_delivered_by(loaded, "file_id"), self.name, batch_no)
-        metrics = metrics_from_history(self.warehouse, accepted)
-        self.warehouse.mart.upsert_newer(metrics, self.name, batch_no)
+        self._update_mart(loaded, accepted.select("ticker").distinct(), batch_no)
+
+    def _update_mart(self, bars: DataFrame, tickers: DataFrame, batch_no: int) -> None:
+        """Tickers are entered as known after the mart's commit, and a replay ignores its own."""
+        mart, known = self.warehouse.mart, Dataset(self.spark, f"{self.root}/state/mart_tickers")
+        if not known.exists():
+            known.replace(mart.read().selectExpr("ticker", "-1L AS batch_no").distinct())
+        earlier = known.read().where(F.col("batch_no") < batch_no)
+        new, count = checkpointed_with_count(tickers.join(earlier, "ticker", "left_anti"))
+        metrics = changed_metrics(self.warehouse, bars.join(new, "ticker", "left_anti"))
+        if count:
+            metrics = metrics.unionByName(metrics_from_history(self.warehouse, new))
+        mart.upsert_newer(metrics, self.name, batch_no)
+        if count:
+            known.append_batch(new.selectExpr("ticker", f"{batch_no}L AS batch_no"), batch_no)
 
     def result(self) -> DataFrame:
         return self.warehouse.mart.read().select(*METRIC_COLUMNS)

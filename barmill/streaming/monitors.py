@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.frames import so_far
 from barmill.functions.rules import is_sound, row_faults
-from barmill.operators.merge import latest_per_key, lookup_join
+from barmill.operators.merge import latest_per_key, lookup_join, semi_join
 from barmill.quality.gate import CHECKS
+from barmill.session import checkpointed
+from barmill.storage.changes import ChangeLog
 from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
 
@@ -113,24 +115,27 @@ class OutageMonitor(StreamJob):
 
     A session window would hold an outage's tickers in one row of state. Here failures are counted
     per ticker and slot of ``max_gap``. A slot never spans two episodes, so the episodes are found
-    among the slots, of which a failure has a fixed number per day.
+    among the slots, of which a failure has a fixed number per day. A batch redoes only the
+    episodes next to its own slots; one that has become part of another is published with no files.
     """
 
     name = "outage_monitor"
 
+    _EPISODE = ("failure", "started_at")
+
     def __init__(
         self, spark: SparkSession, root: str, max_gap: timedelta = timedelta(minutes=30)
     ) -> None:
         super().__init__(spark, root)
         self._max_gap = max_gap
         self._counts = Dataset(spark, f"{self.root}/failure_counts")
-        self._episodes = Dataset(spark, f"{self.root}/outages")
+        self._episodes = ChangeLog(spark, f"{self.root}/outages", self._EPISODE)
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         (files,) = streams
-        slot = F.window("fetched_at", f"{int(self._max_gap.total_seconds())} seconds")
+        slot = self._slot("fetched_at").alias("slot")
         failed = files.where(F.col("failure").isNotNull())
-        return failed.select("failure", "ticker", "fetched_at", slot["start"].alias("slot"))
+        return failed.select("failure", "ticker", "fetched_at", slot)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         counts = batch.groupBy("failure", "slot", "ticker").agg(
@@ -138,8 +143,25 @@ class OutageMonitor(StreamJob):
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("files"),
         )
-        self._counts.append_batch(counts, batch_no)
-        self._episodes.replace(self._episodes_of(self._counts.read()))
+        slots = self._counts.append_batch(counts, batch_no).select("failure", "slot").distinct()
+        if not self._episodes.dataset.exists():
+            self._episodes.put(self._episodes_of(self._counts.read()), batch_no)
+            return
+        reach = self._slots_of(self._episodes.read(batch_no).where("files > 0"), margin=1)
+        redone = checkpointed(semi_join(reach, slots).drop("slot").distinct())
+        slots = checkpointed(slots.union(self._slots_of(redone).select(*slots.columns)).distinct())
+        low, high = slots.agg(F.min("slot"), F.max("slot")).first()
+        nearby = semi_join(self._counts.read().where(F.col("slot").between(low, high)), slots)
+        changes = self._episodes_of(nearby).unionByName(redone.withColumn("files", F.lit(0)))
+        self._episodes.put(latest_per_key(changes, self._EPISODE, ["files"]), batch_no)
+
+    def _slot(self, moment: str) -> Column:
+        seconds = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', {moment})")
+        return F.floor(seconds / self._max_gap.total_seconds())
+
+    def _slots_of(self, episodes: DataFrame, margin: int = 0) -> DataFrame:
+        spanned = F.sequence(self._slot("started_at") - margin, self._slot("ended_at") + margin)
+        return episodes.withColumn("slot", F.explode(spanned))
 
     def _episodes_of(self, counts: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("failure").orderBy("slot")
@@ -161,4 +183,4 @@ class OutageMonitor(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._episodes.read()
+        return self._episodes.read().where("files > 0")

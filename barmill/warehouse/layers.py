@@ -33,6 +33,10 @@ class Warehouse:
             warehouse.raw.adopt(raw_from)
         return warehouse
 
+    def exists(self) -> bool:
+        """Whether both tables have been created."""
+        return self.raw.dataset.exists() and self.mart.dataset.exists()
+
     def initialise(self) -> None:
         """Create both layers and their tables where absent. Stored rows are never touched."""
         self.raw.create()
@@ -44,8 +48,7 @@ class Warehouse:
 
     def bars_with_metrics(self) -> DataFrame:
         """Every raw row's six values with the mart's five metrics, null where it has no row."""
-        bars = self.raw.read().select(*KEY, *VALUES)
-        return bars.join(self.mart.read().select(*KEY, *METRICS), list(KEY), "left")
+        return bars_with_metrics(self.raw.read(), self.mart.read())
 
     def create_views(self) -> None:
         """Offer the current versions to SQL as ``raw.stock_prices`` and ``mart.stock_metrics``.
@@ -61,6 +64,12 @@ class Warehouse:
         return _describe(self.raw).unionByName(_describe(self.mart))
 
 
+def bars_with_metrics(raw: DataFrame, mart: DataFrame, *columns: str) -> DataFrame:
+    """The key and ``columns`` of each raw row, by default its six values, and then its metrics."""
+    bars = raw.selectExpr(*KEY, *(columns or VALUES))
+    return bars.join(mart.select(*KEY, *METRICS), list(KEY), "left")
+
+
 def _create_view(spark: SparkSession, table: KeyedTable) -> None:
     """Folders become partitions of an external table; the view switches among them in one step."""
     spec, path = table.spec, table.dataset.path

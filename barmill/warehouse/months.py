@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection, Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ def month() -> Column:
     return F.expr("year(date) * 100 + month(date)")
 
 
+def month_of(day: date) -> int:
+    """A day's month as the number YYYYMM."""
+    return day.year * 100 + day.month
+
+
 def in_months(months: Collection[str]) -> Column:
     """Whether a row is in one of the months, with date bounds that a scan can push down."""
     numbers = sorted(map(int, months))

@@ -8,10 +8,11 @@ A stream's batches are too small and too frequent to rewrite months for. They ar
 months instead: readers see them at once, and now and then they are folded in together.
 """
 
+import hashlib
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from barmill.functions.dates import clock_literal, utc_now
 from barmill.operators.merge import latest_per_key
-from barmill.schemas import SORT_KEY, struct_of
+from barmill.schemas import KEY, SORT_KEY, struct_of
 from barmill.session import task_count
 from barmill.storage.dataset import Dataset, Version
 from barmill.storage.files import Folder
-from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month
+from barmill.warehouse.months import ROWS_PER_WRITER, deal_to_writers, in_months, month, month_of
 from barmill.warehouse.specs import REPEATED_KEY, Constraint, TableSpec
 from barmill.windows import RunWindow
 
@@ -40,10 +41,10 @@ DELIVERY = ("delivered_at", "delivery_id")
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How many keys a load brought, and how many of them were new."""
+    """How many keys a load brought, and how many of them were new, if that is known."""
 
     rows: int = 0
-    inserted: int = 0
+    inserted: int | None = 0
 
 
 @dataclass(frozen=True)
@@ -120,18 +121,52 @@ class KeyedTable:
         state = self._state(version)
         months = {*state.sizes, *state.queued_months}
         if window:
-            first, last = (day.year * 100 + day.month for day in (window.start, window.end))
+            first, last = month_of(window.start), month_of(window.end)
             months = {one for one in months if first <= int(one) <= last}
         rows = self._read_months(state, months, tickers)
         rows = rows.where(window.covers()) if window else rows
         return rows.select(*(self._schema if lineage else self.spec.schema).names)
 
+    def read_between(
+        self, start: date | None, end: date | None, tickers: DataFrame | None = None
+    ) -> DataFrame:
+        """The months from that of ``start`` to the one before that of ``end``; None is no bound."""
+        state = self._state()
+        wanted = range(month_of(start or date.min), month_of(end) if end else month_of(date.max) + 1)
+        months = {one for one in {*state.sizes, *state.queued_months} if int(one) in wanted}
+        return self._read_months(state, months, tickers).select(*self.spec.schema.names)
+
+    def queued_since(self) -> date | None:
+        """The first day of the earliest month that has queued rows."""
+        months = self._state().queued_months
+        return date(*divmod(min(map(int, months)), 100), 1) if months else None
+
+    def fingerprint_before(self, day: date) -> str:
+        """A digest that changes with every load into the months before that of ``day``."""
+        state, end = self._state(), month_of(day)
+        settled = (one for one in sorted(state.sizes) if int(one) < end)
+        files = [state.folders.get(one, state.adopted_from) for one in settled]
+        if any(int(one) < end for one in state.queued_months):
+            files += state.queue
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
+    def without_overtaken(self, batch: DataFrame, window: RunWindow, version: int) -> DataFrame:
+        """A ``window``'s batch, less the keys that were given other values after ``version``."""
+        if self._state().number == version:
+            return batch
+        written, values = [*KEY, "deliveries"], [*KEY, *self.spec.values]
+        now, then = (self.read(window, version=number, lineage=True) for number in (None, version))
+        since = now.dropna(subset="deliveries").join(then, written, "left_anti")
+        others = since.select(*values).subtract(self.spec.with_stored_values(batch).select(*values))
+        return batch.join(others, list(KEY), "left_anti")
+
     def upsert(
         self,
         batch: DataFrame | None,
         clock: datetime | None = None,
         order_by: Sequence[str] = (),
         waived: Collection[Constraint] = (),
+        own_ids: bool = False,
     ) -> LoadResult:
         """Insert new keys and replace all values of known ones, nulls too, in one commit.
 
@@ -139,26 +174,29 @@ class KeyedTable:
         the batch has the stamp column itself. A row that breaks a constraint that is not ``waived``
         raises ``ConstraintError`` and nothing changes; so does a repeated key, unless ``order_by``
         says which copy is last. The batch is read twice, to check it and to write it, so cache one
-        that is costly to compute.
+        that is costly to compute, and waive ``REPEATED_KEY`` for one that is known to have none.
+        With ``own_ids`` the batch is a copy of another table's rows and brings their ids.
         """
         self.settle()
         state = self._state()
+        waived = (*waived, REPEATED_KEY) if order_by else waived
         arriving = {} if batch is None else self._checked_sizes(batch, waived)
         if not arriving:
             return LoadResult()
 
         sizes = {one: rows + state.sizes.get(one, 0) for one, rows in arriving.items()}
         audit = Observation()
-        merged = self._merge(state, self._as_stored(batch, clock, order_by), sizes).observe(
+        incoming = self._as_stored(batch, clock, order_by)
+        if not own_ids:
+            incoming = incoming.withColumn("id", F.lit(None).cast("long"))
+        merged = self._merge(state, incoming, sizes).observe(
             audit,
             F.max("id").alias("last_id"),
-            F.count_if(F.col("id") > state.last_id).alias("inserted"),
-            F.count_if(F.col("_copies") > 0).alias("keys"),
-            F.sum("_copies").alias("rows"),
+            F.count_if("_is_new").alias("inserted"),
+            F.count_if("_incoming").alias("keys"),
         )
         folders = self._stage(merged, sizes)
         seen = audit.get
-        self.spec.refuse({REPEATED_KEY: seen["rows"] - seen["keys"]}, waived)
 
         # Sizes only steer the layout, so an upper bound will do: no month grew by more than all.
         grown = {m: state.sizes.get(m, 0) + min(n, seen["inserted"]) for m, n in arriving.items()}
@@ -220,14 +258,14 @@ class KeyedTable:
         """
         state = self._state()
         adopted = state.sizes.keys() - state.folders.keys() if copy_adopted else ()
-        queued = self._checked_sizes(self._read_folders(state.queue)) if state.queue else {}
+        queued = self._sizes(state.queue) if state.queue else {}
         sizes = {m: state.sizes.get(m, 0) + queued.get(m, 0) for m in sorted({*adopted, *queued})}
         if not sizes:
             return
         dealt, _ = deal_to_writers(self._read_months(state, sizes), sizes, self._rows_per_writer)
         folders = {**state.folders, **self._stage(dealt, sizes)}
         if queued:
-            sizes = self._checked_sizes(self._read_folders([folders[one] for one in queued]))
+            sizes = self._sizes([folders[one] for one in queued])
         sizes = {**state.sizes, **sizes}
         self._publish(state, folders=folders, sizes=sizes, queue=(), queued_months=())
 
@@ -270,13 +308,16 @@ class KeyedTable:
         totals = {"id": F.min("id"), "deliveries": F.sum("deliveries")}
         return rows.unionByName(latest_per_key(versions, SORT_KEY, [*DELIVERY, "id"], **totals))
 
-    def _checked_sizes(
-        self, batch: DataFrame, waived: Collection[Constraint] = ()
-    ) -> dict[str, int]:
+    def _sizes(self, folders: Collection[str]) -> dict[str, int]:
+        months = self._read_folders(folders).groupBy(month()).count().collect()
+        return {str(number): rows for number, rows in sorted(months)}
+
+    def _checked_sizes(self, batch: DataFrame, waived: Collection[Constraint]) -> dict[str, int]:
         """The batch's rows per month, after checking every constraint in the same pass."""
-        violations = self.spec.violations(batch)
-        broken = F.array(*(F.count_if(condition) for condition in violations.values()))
-        months = batch.groupBy(month()).agg(F.count("*"), broken).collect()
+        violations = {name: F.count_if(has) for name, has in self.spec.violations(batch).items()}
+        if REPEATED_KEY not in waived:
+            violations[REPEATED_KEY] = F.count("*") - F.count_distinct(F.struct(*KEY))
+        months = batch.groupBy(month()).agg(F.count("*"), F.array(*violations.values())).collect()
         totals = map(sum, zip(*(counts for _, _, counts in months)))
         self.spec.refuse(dict(zip(violations, totals)), waived)
         return {str(number): rows for number, rows, _ in sorted(months)}
@@ -296,18 +337,17 @@ class KeyedTable:
         return self.spec.with_stored_values(rows)
 
     def _merge(self, state: _State, incoming: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-        """One row per key, with its id and ``_copies``, the number of incoming rows it had."""
+        """One row per key, with its id, whether it is ``_incoming`` and whether it ``_is_new``."""
         stored = self._read_months(state, sizes).withColumn("_incoming", F.lit(False))
-        values = [name for name in self._schema.names if name != "id"]
-        both = stored.unionByName(incoming.selectExpr("NULL AS id", *values, "true AS _incoming"))
+        both = stored.unionByName(incoming.selectExpr(*self._schema.names, "true AS _incoming"))
         dealt, writers = deal_to_writers(both, sizes, self._rows_per_writer)
         merged = latest_per_key(
             dealt,
             [*_FILE_ORDER, "_writer"],
             ["_incoming"],
-            id=F.max("id"),
+            id=F.coalesce(F.max(F.when(F.col("_incoming"), F.col("id"))), F.max("id")),
             deliveries=F.sum("deliveries"),
-            _copies=F.count_if("_incoming"),
+            _is_new=F.bool_and("_incoming"),
         )
         return merged.withColumn("id", F.coalesce("id", _fresh_id(state.last_id, writers)))
 
