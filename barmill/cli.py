@@ -4,6 +4,8 @@ import argparse
 import json
 import logging
 import os
+import pkgutil
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -15,11 +17,13 @@ from barmill.schemas import KEY, VENDOR_FILES
 from barmill.session import build_session
 from barmill.sources import vendor_files
 from barmill.sources.json_records import RecordFolder
+from barmill.sources.vendor_client import Downloader
 from barmill.streaming.jobs import read_inbox
 from barmill.streaming.loaders import VendorFileLoader
-from barmill.warehouse.database import Connection, DatabaseTable
+from barmill.warehouse.database import Connection, Database, DatabaseTable
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import rebuild_mart
+from barmill.warehouse.loads import mart_rows_after, pull_changes, rebuild_mart
+from barmill.warehouse.specs import RAW
 from barmill.windows import RunWindow
 
 # Database credentials come from the environment, to keep them out of process listings.
@@ -31,7 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barmill").setLevel(logging.INFO)
     options = _options(arguments)
-    warehouse = Warehouse.open(build_session(options.master), options.warehouse)
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    if options.command in (_init, _run, _refresh, _sync):
+        warehouse.initialise()
+    elif not warehouse.exists():
+        print(f"there is no warehouse at {warehouse.root}", file=sys.stderr)
+        return 2
     return options.command(warehouse, options) or 0
 
 
@@ -45,11 +54,15 @@ def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Extract, validate and load: the daily window, or a backfill if both bounds are given."""
     spark = warehouse.spark
-    if options.csv_folder:
-        files = vendor_files.read_folder(spark, options.csv_folder)
+    database = _connection(options.url) if options.url else None
+    run = Run(warehouse, options.window, options.history, database=database)
+    if options.client:
+        downloader = Downloader(pkgutil.resolve_name(options.client))
+        files = run.download(downloader, _tickers(spark, options, default=None))
+    elif options.csv_folder:
+        files = vendor_files.read_folder(spark, options.csv_folder, newest_only=True)
     else:
         files = spark.read.schema(VENDOR_FILES).parquet(options.vendor_files)
-    run = Run(warehouse, options.window, options.history)
     return _finish(run.execute(files, _tickers(spark, options, files), options.keep_batch))
 
 
@@ -78,13 +91,17 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Upsert a window of both tables into a relational database."""
-    variables = CREDENTIAL_VARIABLES.items()
-    credentials = {name: os.environ[key] for name, key in variables if key in os.environ}
-    for table in (warehouse.raw, warehouse.mart):
-        target = DatabaseTable(warehouse.spark, Connection(options.url, credentials), table.spec)
-        target.create()
-        target.upsert(table.read(options.window))
+    """Upsert a window's raw rows into a database, and the mart rows that they can have changed."""
+    database = Database(warehouse.spark, _connection(options.url))
+    bars = warehouse.raw.read(options.window)
+    database.raw.upsert(bars)
+    database.mart.upsert(mart_rows_after(warehouse, bars))
+
+
+def _sync(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Copy what was written to a database's raw table since the last sync, and update the mart."""
+    source = DatabaseTable(warehouse.spark, _connection(options.url), RAW)
+    print(json.dumps(asdict(pull_changes(warehouse, source))))
 
 
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -98,6 +115,8 @@ def _options(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The parsed arguments. A bad date is reported before Spark starts."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if getattr(options, "client", None) and not (options.tickers or options.listings):
+        parser.error("--client needs --tickers or --listings")
     if "run_date" in options:
         bounds = options.start_date, options.end_date
         try:
@@ -115,6 +134,11 @@ def _tickers(
     return spark.read.parquet(options.listings) if options.listings else default
 
 
+def _connection(url: str) -> Connection:
+    variables = CREDENTIAL_VARIABLES.items()
+    return Connection(url, {name: os.environ[key] for name, key in variables if key in os.environ})
+
+
 def _finish(report: RunReport) -> int:
     print(json.dumps(asdict(report)))
     return 0 if report.status is Status.LOADED else 1
@@ -150,8 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--vendor-files", help="a Parquet table of landed vendor files")
     source.add_argument("--csv-folder", help="a folder of <ticker>.csv files")
+    source.add_argument("--client", help="a vendor client to download through, as module:function")
     run.add_argument("--history", type=History, choices=list(History), default=History.WINDOW)
-    run.add_argument("--keep-batch", action="store_true", help="so that 'resume' can load it")
+    target = run.add_mutually_exclusive_group()
+    target.add_argument("--keep-batch", action="store_true", help="so that 'resume' can load it")
+    target.add_argument("--url", help="a JDBC URL; the run then loads that database's tables")
 
     add(_resume, window)
     add(_rebuild, tickers)
@@ -165,5 +192,6 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--output", required=True)
 
     add(_deliver, window).add_argument("--url", required=True, help="a JDBC URL")
+    add(_sync).add_argument("--url", required=True, help="a JDBC URL")
     add(_superseded).add_argument("--keep-versions", type=int, default=7)
     return parser

@@ -4,27 +4,37 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from barmill.session import build_session
 
+MARKET_PACKAGES = (
+    "analytics",
+    "indicators",
+    "models",
+    "plans",
+    "quality",
+    "sources",
+    "streaming",
+    "warehouse",
+)
 
-def catalogue() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
+
+def catalogue(packages: Sequence[str] = MARKET_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of each package's ``queries`` module, by name."""
     jobs = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"barmill.{path.parent.name}.queries")
+    for package in packages:
+        module = importlib.import_module(f"barmill.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 jobs[name] = function
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = MARKET_PACKAGES) -> None:
     """Without a name, print what each job does."""
-    jobs = catalogue()
+    jobs = catalogue(packages)
     parser = argparse.ArgumentParser(prog="barmill.jobs", description=__doc__)
     parser.add_argument("name", nargs="?", choices=jobs, metavar="name")
     parser.add_argument("data_dir", nargs="?", default=".", help="the folder of input tables")

@@ -5,6 +5,7 @@ table is empty it starts as the stored prices. Without ``tickers``, all listed o
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from barmill.operators.merge import side_by_side
 from barmill.plans import backfills, replay, requests
 from barmill.plans.runs import History, RetryPolicy, Run
-from barmill.schemas import KEY, METRIC_COLUMNS, METRICS
+from barmill.schemas import KEY, METRIC_COLUMNS, METRICS, VALUES
+from barmill.session import scratch_folder
 from barmill.sources import vendor_files
 from barmill.sources.tables import read_table, read_tables, table_path
-from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import rebuild_mart
+from barmill.warehouse.database import Connection, embedded_database
+from barmill.warehouse.layers import Warehouse, bars_with_metrics
+from barmill.warehouse.loads import fill_database, rebuild_mart
 from barmill.windows import RunWindow, with_run_windows
 
 RUN_DATE = date(2026, 6, 29)
@@ -116,6 +119,34 @@ def run_retry_after_stop(
     )
 
 
+def run_into_database(
+    spark: SparkSession,
+    data_dir: str,
+    connection: Connection | None = None,
+    run_date: date | str = RUN_DATE,
+    start_date: date | str | None = "2025-01-02",
+    end_date: date | str | None = "2026-05-01",
+    clock: datetime = datetime(2026, 7, 1),
+) -> DataFrame:
+    """A backfill whose tables are in a database, with every mart row that it affects updated.
+
+    Without a ``connection`` the database lives in this process, which suits local sessions only.
+    ``stored_id`` is the id of a key that was among the stored prices.
+    """
+    prices = read_table(spark, data_dir, "stock_prices")
+    warehouse = Warehouse(spark, scratch_folder(spark, "database-run"))
+    window = RunWindow.resolve(run_date, start_date, end_date)
+    with nullcontext(connection) if connection else embedded_database(spark) as database:
+        run = Run(warehouse, window, History.STORED, lambda: clock, _SOON, database)
+        fill_database(run.target, prices, clock)
+        run.execute(*_vendor_input(spark, data_dir))
+        stored = prices.selectExpr(*KEY, "true AS was_stored").distinct()
+        raw = run.target.raw.read().join(stored, list(KEY), "left")
+        columns = ("if(was_stored, id, NULL) AS stored_id", *VALUES, "ingested_at")
+        rows = bars_with_metrics(raw, run.target.mart.read(), *columns)
+        return warehouse.audit("read_back").replace(rows)
+
+
 def replay_scheduled_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """What all runs in the feed leave in empty tables, with the run that last wrote each row."""
     warehouse = Warehouse.open(spark, root)

@@ -7,17 +7,20 @@ import pytest
 
 from barmill import jobs
 from barmill.cli import main
+from barmill.indicators.metrics import compute_metrics
 from barmill.plans.backfills import load_sound_tickers, ticker_summary
 from barmill.plans.runs import History, RetryPolicy, Run, RunReport, Status
 from barmill.schemas import METRIC_COLUMNS, VENDOR_FILES
+from barmill.session import shipped
+from barmill.sources.json_records import RecordFolder
 from barmill.sources.tables import table_path
 from barmill.sources.vendor_files import ticker_table
-from barmill.warehouse.database import DatabaseTable, embedded_database
+from barmill.warehouse.database import Database, DatabaseTable, embedded_database
 from barmill.warehouse.layers import Warehouse
 from barmill.warehouse.loads import rebuild_mart
 from barmill.warehouse.specs import MART
 from barmill.windows import RunWindow
-from tests.helpers import bar, column, day, frame, json_lines, records, write_tables
+from tests.helpers import bar, column, day, frame, json_lines, records, stored_prices, write_tables
 
 CLOSES = [100 + number % 7 + number / 10 for number in range(100)]
 
@@ -123,6 +126,18 @@ def test_a_load_is_retried_twice_and_can_then_be_resumed(spark, warehouse, monke
     assert reopened.mart.read().count() == 10
 
 
+@pytest.mark.parametrize("history", History)
+@pytest.mark.parametrize("was_stopped", [False, True])
+def test_resuming_never_undoes_a_later_correction(spark, warehouse, history, was_stopped):
+    first = Run(warehouse, RunWindow.daily(day(1)), history)
+    first.load(first.prepare(*landed(spark, [10, 20]), keep_batch=True), stop_after_raw=was_stopped)
+    Run(warehouse, RunWindow.daily(day(2)), history).execute(*landed(spark, [11]))
+    report = Run(warehouse, first.window).resume()
+    assert (report.status, report.raw_rows) == (Status.LOADED, int(was_stopped))
+    assert column(warehouse.raw.read(), "close") == [11, 20]
+    assert column(warehouse.mart.read(), "close") == [11, 20]
+
+
 def test_a_refused_batch_leaves_nothing_to_resume(spark, warehouse):
     run = Run(warehouse, RunWindow.daily(day(9)))
     assert run.prepare(*landed(spark), keep_batch=True)
@@ -159,13 +174,59 @@ def test_the_command_line_from_csv_files_to_an_export_and_a_database(spark, tmp_
     assert [json.loads(report)["status"] for report in reports] == ["no_data", "loaded", "loaded"]
     assert sum(map(len, json_lines(exported))) == 20
     assert main(["superseded", root, "--keep-versions", "1"]) == 0
-    assert capsys.readouterr().out.count("month=202601") == 3
+    assert capsys.readouterr().out.count("month=202601") == 1
 
     with embedded_database(spark) as connection:
         assert main(["deliver", root, "--url", connection.url, *window]) == 0
         assert DatabaseTable(spark, connection, MART).read().count() == 20
 
 
+@pytest.mark.parametrize("command", ["export", "deliver", "rebuild", "resume", "superseded"])
+def test_a_mistyped_warehouse_is_an_error_and_replaces_nothing(spark, tmp_path, command):
+    export = RecordFolder(spark, tmp_path / "export")
+    export.write(spark.range(3))
+    options = {
+        "export": ["--table", "mart", "--output", str(tmp_path / "export")],
+        "deliver": ["--url", "jdbc:derby:memory:absent"],
+    }
+    assert main([command, str(tmp_path / "warehuose"), *options.get(command, [])]) == 2
+    assert not (tmp_path / "warehuose").exists()
+    assert sum(map(len, json_lines(export.current))) == 3
+
+
+def stub_vendor(ticker, start, end):
+    if ticker == "DOWN":
+        raise TimeoutError("too slow")
+    return csv_text(CLOSES if ticker == "AAA" else [])
+
+
+def test_one_run_goes_from_a_vendor_client_to_both_tables_of_a_database(spark, tmp_path, capsys):
+    client = f"{shipped(stub_vendor).__module__}:stub_vendor"
+    run = ["run", str(tmp_path), "--client", client, "--tickers", "AAA", "DOWN", "EMPTY"]
+    with embedded_database(spark) as connection:
+        run += ["--url", connection.url, "--history", "stored"]
+        assert main([*run, "--start-date", str(day(5)), "--end-date", str(day(40))]) == 0
+        assert main([*run, "--start-date", str(day(0)), "--end-date", str(day(5))]) == 0
+        database = Database(spark, connection)
+        expected = MART.with_stored_values(compute_metrics(stored_prices(spark, AAA=CLOSES[:40])))
+        mart = database.mart.read().select(*METRIC_COLUMNS)
+        assert records(mart, "date") == records(expected, "date")
+        assert column(database.raw.read(), "close") == column(expected, "close")
+    report = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert [report[name] for name in ("skipped_tickers", "raw_rows", "mart_rows")] == [2, 5, 40]
+
+
+def test_a_delivery_includes_the_mart_rows_changed_beyond_its_window(spark, warehouse):
+    for start, end in [(0, 10), (30, 32), (10, 20)]:
+        window = RunWindow("backfill", day(start), day(end))
+        Run(warehouse, window, History.STORED).execute(*landed(spark))
+    with embedded_database(spark) as connection:
+        bounds = ["--start-date", str(window.start), "--end-date", str(window.end)]
+        assert main(["deliver", warehouse.root, "--url", connection.url, *bounds]) == 0
+        database = Database(spark, connection)
+        assert (database.raw.read().count(), database.mart.read().count()) == (10, 22)
+
+
 def test_the_command_line_refuses_a_malformed_date(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["resume", str(tmp_path), "--run-date", "2026-6-29"])
