@@ -7,11 +7,12 @@ not on the number of items.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 
-_SMALL_SHARE = 8
+_SMALL_SHARES = (8, 4, 3)
 _TOLERANCE = 1e-4
 
 
@@ -26,14 +27,20 @@ class Bins(NamedTuple):
 def plan_bins(histogram: dict[int, int], capacity: int, groups: int = 64) -> list[Bins]:
     """Few bins that hold ``histogram[length]`` items of each length from 1 to ``capacity``.
 
-    Items above an eighth of the capacity are cut into ``groups`` of equally many and rounded up to
-    their group's longest. A linear program finds the best mix of configurations for those few
-    sizes. Actual items then take the places of the rounded ones, and the rest go in by best fit.
+    Large items are cut into ``groups`` of equally many and rounded up to their group's longest. A
+    linear program finds the best mix of configurations for those few sizes. Actual items then take
+    the places of the rounded ones, and the small ones go in by best fit. Where small ends and large
+    begins is best left to the lengths, so a few limits are tried.
     """
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
+    plans = (_plan(counts, capacity // share, capacity, groups) for share in _SMALL_SHARES)
+    return min(plans, key=lambda runs: sum(run.count for run in runs))
+
+
+def _plan(counts: np.ndarray, small: int, capacity: int, groups: int) -> list[Bins]:
     large = np.zeros_like(counts)
-    large[capacity // _SMALL_SHARE + 1 : -1] = counts[capacity // _SMALL_SHARE + 1 : -1]
+    large[small + 1 : capacity] = counts[small + 1 : capacity]
     others, runs = counts - large, []
     if large.any():
         for slots, count in _configurations(*_rounded_up(large, groups), capacity):
@@ -94,17 +101,19 @@ def _substitute(slots: list[int], count: int, left: np.ndarray, capacity: int) -
     """Fill ``count`` bins of one configuration with items that are taken out of ``left``.
 
     A slot takes the longest item that leaves room for the later slots, so what rounding added to
-    one slot is won back by the next.
+    one slot is won back by the next. What room is left after the last is filled in the same way.
     """
     while count:
         taken, room = Counter(), capacity - sum(slots)
-        for slot in slots:
+        for slot in chain(slots, repeat(0)):
             room += slot
             if len(fitting := np.flatnonzero(left[: room + 1])):
                 length = int(fitting[-1])
                 taken[length] += 1
                 left[length] -= 1
                 room -= length
+            elif not slot:
+                break
         if not taken:
             return
         more = int(min(count - 1, *(left[length] // times for length, times in taken.items())))
