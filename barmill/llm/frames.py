@@ -30,10 +30,9 @@ def unwrapped(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The columns in ``doc``, then the result columns: those named and those given."""
     results = {name.rpartition(".")[2]: F.col(name) for name in names} | results
     carried = [name for name in rows.schema["doc"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("doc")[name].alias(name) for name in carried),
-        *(result.alias(name) for name, result in results.items()),
-    )
+    computed = F.struct(*(result.alias(name) for name, result in results.items()))
+    both = rows.select("doc", computed.alias("results"))
+    return both.select(*(F.col("doc")[name].alias(name) for name in carried), "results.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
