@@ -1,5 +1,8 @@
 """Encoding texts with a ``tokenizers`` definition, each distinct word only once."""
 
+import struct
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -9,8 +12,9 @@ from barmill.llm.texts import Texts, Words
 TOKEN = np.dtype("<u4")
 _CACHED_WORDS = 500_000
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
-_IS_STOP = np.array([value in b".,;:!?" for value in range(256)])
-_PROBE = "The  probe,\tof course: isn't\nLONG! Été 2024. a.b... (x); tokenization? <|endoftext|>. "
+_STOPS = b".,;:!?"
+_IS_STOP = np.array([value in _STOPS for value in range(256)])
+_PROBE = "The  probe,\tof course: isn't\nLONG! Été 2024. a.b... (x); tokenization?"
 
 
 class Encoder:
@@ -25,9 +29,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = {}
-        by_word = self._by_word(pa.array([_PROBE])).data.tobytes()
-        self._is_wordwise = by_word == self._whole(_PROBE.encode())
+        self._cache, self._letters = {}, _Letters(self._tokenizer)
+        self._tokenize = self._tokenizer.model.tokenize
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added]).encode()
+        self._is_wordwise = self._by_word(pa.array([probe])).data.tobytes() == self._whole(probe)
 
     def encode(self, column: pa.Array) -> Texts:
         """Each text's ids, as little-endian 32-bit numbers. A null text has none."""
@@ -51,15 +57,35 @@ class Encoder:
         return Texts(stream.data, stream.bounds[words.bounds])
 
     def _learn(self, word: bytes) -> bytes:
-        if word.isalpha():
-            tokens = self._tokenizer.model.tokenize(word.lower().decode())
-            ids = np.array([token.id for token in tokens], TOKEN).tobytes()
+        """A word of letters goes straight to the model, which spares two thirds of the work."""
+        text = word.decode(errors="replace")
+        spelt = text.translate(self._letters)
+        if " " not in spelt and unicodedata.is_normalized("NFC", text):
+            tokens = self._tokenize(spelt)
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        elif len(word) > 1 and word[-1] in _STOPS and " " not in spelt[:-1]:
+            ids = b"".join(self._cache.get(w) or self._learn(w) for w in (word[:-1], word[-1:]))
         else:
             ids = self._whole(word)
         self._cache[word] = ids
         return ids
 
 
+class _Letters(dict):
+    """By code point, what the tokenizer makes of a character within a word; a space if it splits."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = " "
+        if chr(code).isalpha() and self._normalizer is not None and self._splitter is not None:
+            parts = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(f"a{chr(code)}a"))
+            if len(parts) == 1:
+                self[code] = parts[0][0][1:-1]
+        return self[code]
+
+
 def _stops_split_off(words: Words) -> Words:
     """A closing punctuation mark after an ASCII letter as a word of its own."""
     data, last = words.texts.data, words.ends - 1
