@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,14 @@ from barmill.llm.exchange import Hits, Prints, shared_positions
 from barmill.llm.frames import Stage, let, numbered, staging, stored, text_bytes, unwrapped
 from barmill.llm.texts import Texts, slices
 from barmill.operators.graphs import connected_components
+from barmill.operators.merge import salted_join
 
 GROUP_TOKENS = 1 << 14
 _LEADER_ROUNDS = 3
 _FEW_STRAYS = 16
 _SHINGLES_PER_BYTE = 1 / 5
+# Comparing two sets, or two groups, is about the work of so many ordinary rows.
+_SET_WEIGHT, _GROUP_WEIGHT = 50, 500
 _SET = pa.struct(
     {
         "digest": pa.binary(),
@@ -57,24 +61,64 @@ def near_duplicate_components(
     repeated row links with its twin. A null id names a component only if it has no other. No rows
     give no rows.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be at least 1 and min_percent between 1 and 100")
     corpus, size = numbered(docs)
-    texts = corpus.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), text_bytes())
     with staging(docs.sparkSession) as stage:
-        shingles = partial(_fingerprints, shingle_words)
-        hits = stage(shared_positions(texts, shingles, int(size * _SHINGLES_PER_BYTE)))
-        sets = stage(_sets(texts.join(hits, "row", "left"), shingle_words, min_percent))
-        nodes = stage(_nodes(sets))
-        families = _families(nodes, min_percent, stage)
-        groups = stage(_groups(nodes, families, stage))
-        links = _links(groups, min_percent, stage)
-        components = stored(_components(sets, nodes, families, links, stage))
+        index = _index(corpus, size, shingle_words, min_percent, stage)
+        components = stored(_components(index, _links(index.groups, min_percent, stage), stage))
     return unwrapped(
         corpus.join(components, "row"), "n_shingles", "component_id", "is_representative"
     )
 
 
+def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The links behind ``near_duplicate_components``: ``doc_id``, ``other_id`` and ``jaccard``.
+
+    Of documents with equal sets the smallest id stands for all, and each other one has a single
+    row that ties it to that id. Every link between different sets is listed once. That opens every
+    qualifying group, so unlike the components it costs the square of a family's size.
+    """
+    corpus, size = numbered(docs)
+    with staging(docs.sparkSession) as stage:
+        index = _index(corpus, size, shingle_words, min_percent, stage)
+        within = index.groups.selectExpr("side AS asking", "side AS asked").distinct()
+        pairs = _group_pairs(within.union(_meetings(index.groups, min_percent, stage)))
+        query, both = F.col("query"), "size(array_intersect(query.tokens, one.tokens))"
+        linked = F.filter("members", lambda one: _qualifies(query, one, min_percent))
+        links = (
+            _opened(pairs, index.groups, min_percent, stage)
+            .select("query", "asking", "asked", F.explode(linked).alias("one"))
+            .where("asking != asked OR query.first < one.first")
+            .selectExpr(
+                "least(query.first, one.first).doc_id",
+                "greatest(query.first, one.first).doc_id",
+                f"{both} / (query.size + one.size - {both})",
+            )
+        )
+        copies = _with_first(index.sets, index.nodes).where("row != first.row")
+        links = links.union(copies.selectExpr("first.doc_id", "doc_id AS other_id", "1D"))
+        return stored(links.toDF("doc_id", "other_id", "jaccard"))
+
+
+class _Index(NamedTuple):
+    """The tables that lead from rows to the groups of the matrix."""
+
+    sets: DataFrame
+    nodes: DataFrame
+    families: DataFrame
+    groups: DataFrame
+
+
+def _index(corpus: DataFrame, size: int, length: int, min_percent: int, stage: Stage) -> _Index:
+    if length < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingle_words must be at least 1 and min_percent between 1 and 100")
+    texts = corpus.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), text_bytes())
+    hits = shared_positions(texts, partial(_fingerprints, length), int(size * _SHINGLES_PER_BYTE))
+    sets = stage(_sets(texts.join(stage(hits), "row", "left"), length, min_percent))
+    nodes = stage(_nodes(sets))
+    families = _families(nodes, min_percent, stage)
+    return _Index(sets, nodes, families, stage(_groups(nodes, families)))
+
+
 def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted."""
     words = Texts.of(column).lowered().words()
@@ -147,19 +191,20 @@ def _nodes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _qualifies(query: Column, tokens: Column, size: Column, min_percent: int) -> Column:
-    """Whether a set among ``tokens``, of at least ``size`` shingles, could link with ``query``.
+def _qualifies(query: Column, other: Column, min_percent: int) -> Column:
+    """Whether a set among the ``other``'s tokens, of at least its size, could link with ``query``.
 
     For the tokens and size of a single set this is exact.
     """
-    return let(
-        F.size(F.array_intersect(tokens, query["tokens"])).cast("long"),
-        lambda both: 100 * both >= min_percent * (query["size"] + F.greatest(size, both) - both),
-    )
+
+    def is_enough(both: Column) -> Column:
+        return 100 * both >= min_percent * (query["size"] + F.greatest(other["size"], both) - both)
+
+    return let(F.size(F.array_intersect(other["tokens"], query["tokens"])).cast("long"), is_enough)
 
 
 def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
-    """Each ``node``'s ``family``: a leader that it links to, or itself.
+    """Each ``node``'s ``size`` and ``family``: a leader that it links to, or itself.
 
     The most typical set of a signature leads. Where many fail to link to it, they try again under
     other signatures. This only saves work: ``_links`` finds whatever is missed here.
@@ -167,36 +212,38 @@ def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
     settled = []
     for attempt in range(_LEADER_ROUNDS):
         signed = nodes.withColumn("signature", F.col("signatures")[attempt])
-        leader = F.max_by(F.struct("node", "size", "tokens"), F.struct("typicality", "digest"))
-        leaders = stage(signed.groupBy("signature").agg(leader.alias("leader")))
-        follows = _qualifies(F.col("leader"), F.col("tokens"), F.col("size"), min_percent)
-        family = F.when(follows, F.col("leader.node")).alias("family")
-        tried = stage(signed.join(leaders, "signature").select("node", "signature", family))
+        own = F.struct("node", "size", "tokens")
+        leader = F.max_by(own, F.struct("typicality", "digest")).alias("leader")
+        leaders = stage(signed.groupBy("signature").agg(leader))
+        family = F.when(_qualifies(F.col("leader"), own, min_percent), F.col("leader.node"))
+        led = salted_join(signed, leaders, ["signature"], ["node"], weight=_SET_WEIGHT)
+        tried = stage(led.select("node", "size", "signature", family.alias("family")))
         strays = tried.where("family IS NULL")
         crowds = strays.groupBy("signature").count().where(F.col("count") > _FEW_STRAYS)
         if attempt == _LEADER_ROUNDS - 1 or (crowds := stage(crowds)).isEmpty():
             settled.append(tried)
             break
-        again = stage(strays.join(crowds, "signature", "left_semi"))
+        again = stage(salted_join(strays, crowds, ["signature"], ["node"], "left_semi"))
         settled.append(tried.join(again, "node", "left_anti"))
         nodes = stage(nodes.join(again, "node", "left_semi"))
     placed = reduce(DataFrame.unionByName, settled)
-    return stage(placed.selectExpr("node", "coalesce(family, node) AS family"))
+    return stage(placed.selectExpr("node", "size", "coalesce(family, node) AS family"))
 
 
-def _groups(nodes: DataFrame, families: DataFrame, stage: Stage) -> DataFrame:
-    """The matrix: each family in ``parts`` groups of bounded size, with their token unions."""
-    members = nodes.join(families, "node")
-    parts = F.least(F.ceil(F.sum("size") / GROUP_TOKENS), F.count("*"))
-    sizes = stage(members.groupBy("family").agg(parts.alias("parts")))
+def _groups(nodes: DataFrame, families: DataFrame) -> DataFrame:
+    """The matrix: each family, a ``side``, in ``parts`` groups of bounded size.
+
+    A group's ``hull`` is the union of its members' tokens, with the least of their sizes.
+    """
+    parts = F.least(F.ceil(F.sum("size") / GROUP_TOKENS), F.count("*")).alias("parts")
+    sized = salted_join(families, families.groupBy("family").agg(parts), ["family"], ["node"])
+    union = "array_distinct(flatten(members.tokens))"
     return (
-        members.join(sizes, "family")
-        .groupBy("family", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
-        .agg(
-            F.collect_list(F.struct("size", "tokens")).alias("members"),
-            F.min("size").alias("least"),
-        )
-        .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
+        sized.selectExpr("node", "(parts, family) AS side", "pmod(xxhash64(node), parts) AS part")
+        .join(nodes, "node")
+        .groupBy("side", "part")
+        .agg(F.collect_list(F.struct("first", "size", "tokens")).alias("members"))
+        .withColumn("hull", F.expr(f"struct({union} AS tokens, array_min(members.size) AS size)"))
     )
 
 
@@ -210,7 +257,7 @@ def _meetings(groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
     prefix = f"slice(tokens, 1, int(size(tokens) - ({min_percent} * size - 1) div 100))"
     reach = f"bigint(shared - pos) * {100 + min_percent} div {min_percent} - size"
     entries = stage(
-        groups.selectExpr("struct(parts, family) AS side", "inline(members)")
+        groups.selectExpr("side", "inline(members)")
         .selectExpr("side", "size", "size(tokens) AS shared", f"posexplode({prefix})")
         .selectExpr("col AS token", "side", "size", f"{reach} AS reach")
         .groupBy("token", "side")
@@ -219,54 +266,65 @@ def _meetings(groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
     )
     smaller = entries.where("may_be_smaller").select("token", F.struct("*").alias("other"))
     return (
-        entries.join(smaller, "token")
+        salted_join(entries, smaller, ["token"], ["side"], weight=_SET_WEIGHT)
         .where("side != other.side AND reach >= other.least AND other.reach >= least")
         .selectExpr("least(side, other.side) AS asking", "greatest(side, other.side) AS asked")
         .distinct()
     )
 
 
+def _group_pairs(meetings: DataFrame) -> DataFrame:
+    asking = meetings.selectExpr("*", "explode(sequence(0L, asking.parts - 1)) AS asking_part")
+    return asking.selectExpr("*", "explode(sequence(0L, asked.parts - 1)) AS part")
+
+
+def _opened(pairs: DataFrame, groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
+    """Each ``query`` of an asking group, with the ``members`` of those whose hull qualifies."""
+    askers = groups.selectExpr("side AS asking", "part AS asking_part", "members AS queries")
+    asking, asked = ["asking", "asking_part"], ["asked", "part"]
+    pairs = stage(pairs)
+    join = partial(salted_join, weight=_GROUP_WEIGHT, size=pairs.count())
+    met = join(pairs, askers, asking, spread_by=asked)
+    met = join(met, groups.withColumnRenamed("side", "asked"), asked, spread_by=asking)
+    qualified = F.filter("queries", lambda query: _qualifies(query, F.col("hull"), min_percent))
+    return met.select("asking", "asked", F.explode(qualified).alias("query"), "members")
+
+
 def _links(groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
     """The pairs of families with a link. One link is enough, so the first groups try alone."""
 
     def linked(pairs: DataFrame) -> DataFrame:
-        sides = groups.withColumn("side", F.struct("parts", "family"))
-        askers = sides.selectExpr("side AS asking", "part AS asking_part", "members")
-        queries = pairs.join(askers, ["asking", "asking_part"]).selectExpr(
-            "asking", "asked", "part", "explode(members) AS query"
-        )
-        query = F.col("query")
-        bound = _qualifies(query, F.col("token_union"), F.col("least"), min_percent)
-        opened = F.exists(
-            "members", lambda one: _qualifies(query, one["tokens"], one["size"], min_percent)
-        )
-        met = queries.join(sides.withColumnRenamed("side", "asked"), ["asked", "part"])
-        return met.where(F.when(bound, opened)).select("asking", "asked").distinct()
+        has_link = F.exists("members", lambda one: _qualifies(F.col("query"), one, min_percent))
+        opened = _opened(pairs, groups, min_percent, stage)
+        return stage(opened.where(has_link).select("asking", "asked").distinct())
 
     meetings = stage(_meetings(groups, min_percent, stage))
-    at_once = stage(linked(meetings.selectExpr("*", "0L AS asking_part", "0L AS part")))
-    other_groups = (
-        meetings.where("asked.parts > 1")
-        .join(at_once, ["asking", "asked"], "left_anti")
-        .selectExpr("*", "explode(sequence(0L, asking.parts - 1)) AS asking_part")
-        .selectExpr("*", "explode(sequence(0L, asked.parts - 1)) AS part")
-        .where("asking_part + part > 0")
-    )
-    links = at_once.union(linked(other_groups))
-    return stage(links.selectExpr("asking.family AS one", "asked.family AS other"))
+    at_once = linked(meetings.selectExpr("*", "0L AS asking_part", "0L AS part"))
+    undecided = meetings.where("asked.parts > 1").join(at_once, ["asking", "asked"], "left_anti")
+    later = linked(_group_pairs(undecided).where("asking_part + part > 0"))
+    return at_once.union(later).selectExpr("asking.family AS one", "asked.family AS other")
 
 
-def _components(
-    sets: DataFrame, nodes: DataFrame, families: DataFrame, links: DataFrame, stage: Stage
-) -> DataFrame:
+def _components(index: _Index, links: DataFrame, stage: Stage) -> DataFrame:
     roots = connected_components(links).toDF("family", "root")
     rooted = stage(
-        nodes.join(families, "node")
+        index.nodes.join(index.families, "node")
+        .groupBy("family")
+        .agg(F.min("first").alias("first"))
         .join(roots, "family", "left")
-        .selectExpr("digest", "first", "coalesce(root, family) AS root")
+        .selectExpr("family", "first", "coalesce(root, family) AS root")
     )
-    firsts = stage(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    named = rooted.drop("first").join(firsts, "root")
-    joined = sets.join(named, "digest").selectExpr("row", "size", "first.doc_id", "row = first.row")
-    alone = sets.where("digest IS NULL").selectExpr("row", "size", "doc_id", "true")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = salted_join(rooted.drop("first"), firsts, ["root"], ["family"])
+    named = salted_join(index.families, named, ["family"], ["node"])
+    named = named.join(index.nodes.select("node", "digest"), "node")
+    joined = _with_first(index.sets, named)
+    joined = joined.selectExpr("row", "size", "first.doc_id", "row = first.row")
+    alone = index.sets.where("digest IS NULL").selectExpr("row", "size", "doc_id", "true")
     return joined.union(alone).toDF("row", "n_shingles", "component_id", "is_representative")
+
+
+def _with_first(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows that have a node, with that node's ``first``."""
+    linkable = sets.where("digest IS NOT NULL").select("row", "doc_id", "size", "digest")
+    return salted_join(linkable, nodes.select("digest", "first"), ["digest"], ["row"])

@@ -91,18 +91,29 @@ def contamination(texts, items, window=13):
     return results
 
 
-def components(texts, length=5, percent=80):
-    """Per text, whose index is its id: its number of shingles and its component."""
+def shingle_sets(texts, length):
     sets = []
     for text in texts:
-        words = tuple(words_of(lower(text)))
+        words = words_of(lower(text))
         firsts = range(max(len(words) - length + 1, bool(words)))
         sets.append({" ".join(words[at : at + length]) for at in firsts})
-    labels = list(range(len(sets)))
+    return sets
+
+
+def links(sets, percent):
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
-        both = labels[i] != labels[j] and len(one & other)
-        if both and 100 * both >= percent * (len(one) + len(other) - both):
-            low, high = sorted((labels[i], labels[j]))
+        both = len(one & other)
+        if both and 100 * both >= percent * (either := len(one) + len(other) - both):
+            yield i, j, both / either
+
+
+def components(texts, length=5, percent=80):
+    """Per text, whose index is its id: its number of shingles and its component."""
+    sets = shingle_sets(texts, length)
+    labels = list(range(len(sets)))
+    for i, j, _ in links(sets, percent):
+        low, high = sorted((labels[i], labels[j]))
+        if low < high:
             labels = [low if label == high else label for label in labels]
     return [(len(shingles), label) for shingles, label in zip(sets, labels)]
 

@@ -3,8 +3,9 @@
 import pytest
 
 from barmill.llm import jaccard
-from barmill.llm.jaccard import near_duplicate_components
-from tests.llm.brute_force import components
+from barmill.llm.jaccard import near_duplicate_components, similar_documents
+from barmill.operators import merge
+from tests.llm.brute_force import components, links, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, results
 
 
@@ -31,6 +32,7 @@ def test_thresholds_chains_short_texts_and_a_very_long_one(spark):
 
 def test_large_families_cut_into_many_groups_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP_TOKENS", 600)
+    monkeypatch.setattr(merge, "ROWS_PER_SALT", 25)
     base, footer = prose("base", 90), prose("footer", 40)
     bases = [base, edited(base, "cousin", 3), " ".join(base.split(" ")[:65])]
     texts = [edited(bases[n % 3], n, n % 5) for n in range(450)]
@@ -42,3 +44,12 @@ def test_large_families_cut_into_many_groups_lose_no_link(spark, monkeypatch):
 def test_other_shingles_and_thresholds_over_few_words(spark, length, percent):
     texts = [prose(n, 1 + n % 14, vocabulary=24) for n in range(250)]
     assert found_by_join(spark, texts, length, percent) == components(texts, length, percent)
+
+
+def test_pairs_list_every_link_between_different_sets_and_tie_each_copy_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_TOKENS", 600)
+    texts = [edited(prose(n % 2, 80), n, n % 5) for n in range(150)] + ODD_TEXTS
+    sets = shingle_sets(texts, 5)
+    firsts = [sets.index(shingles) for shingles in sets]
+    expected = [(i, j, s) for i, j, s in links(sets, 80) if firsts[i] == i and firsts[j] in (i, j)]
+    assert sorted(similar_documents(documents(spark, texts)).collect()) == expected
