@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.frames import Stage, keyed, let, lower_ascii, staging, stored, unwrapped
-from barmill.operators.merge import lookup_join
+from barmill.operators.merge import lookup_join, salted_join
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
@@ -32,15 +32,10 @@ def flag_contamination(
     """
     rows = keyed(docs)
     with staging(docs.sparkSession) as stage:
-        sources, matches = _search(rows, items, window, slop, stage)
+        matches = _search(rows, items, window, slop, stage)
         spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-        covered = matches.groupBy("doc_key").agg(_covered(spans).alias("n_hit"))
-        named = (
-            matches.join(sources, "phrase")
-            .groupBy("doc_key")
-            .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-        )
-        found = stored(covered.join(named, "doc_key"))
+        named = F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
+        found = stored(matches.groupBy("doc_key").agg(_covered(spans).alias("n_hit"), named))
     n_words = F.coalesce(F.regexp_count("doc.text", F.lit(_WORD)), F.lit(0)).cast("long")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return unwrapped(
@@ -60,8 +55,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     matches among them. Repeated rows on either side give their matches once.
     """
     with staging(docs.sparkSession) as stage:
-        sources, matches = _search(keyed(docs), items, window, slop, stage)
-        found = matches.join(sources, "phrase").groupBy("doc_key.doc_id", "item_id", "start", "end")
+        matches = _search(keyed(docs), items, window, slop, stage)
+        found = matches.groupBy("doc_key.doc_id", "item_id", "start", "end")
         return stored(found.agg(F.max("is_exact").alias("is_exact")))
 
 
@@ -69,10 +64,8 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
-def _search(
-    rows: DataFrame, items: DataFrame, window: int, slop: int, stage: Stage
-) -> tuple[DataFrame, DataFrame]:
-    """Which items each ``phrase`` comes from, and where it occurs."""
+def _search(rows: DataFrame, items: DataFrame, window: int, slop: int, stage: Stage) -> DataFrame:
+    """Where each ``phrase`` occurs, once for each item that it comes from."""
     if window < 1 or slop < 0:
         raise ValueError("window must be at least 1 and slop at least 0")
     windows = stage(_windows(items, window))
@@ -81,8 +74,9 @@ def _search(
     terms = terms.select("phrase", "offset", F.xxhash64("word").alias("term"))
     index = stage(_postings(rows, terms.select("term").distinct()))
     starts = stage(_intersection(index, _rarest(terms, index), slop))
-    matches = _verified(starts.join(phrases, "phrase"), rows, slop)
-    return windows.select("phrase", "item_id"), stage(matches)
+    claims = salted_join(starts, phrases, ["phrase"], spread_by=["doc_key"])
+    matches = stage(_verified(claims, rows, slop))
+    return salted_join(matches, windows.select("phrase", "item_id"), ["phrase"], ["doc_key"])
 
 
 def _windows(items: DataFrame, window: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.frames import staging, text_bytes
+from barmill.operators.merge import lookup_join
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -23,8 +24,10 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     rows = rows.select(F.xxhash64("text", "label").alias("draw"), "label", text_bytes("text"))
     with staging(examples.sparkSession) as stage:
         sizes = stage(rows.select("draw", "label", F.length("text").alias("size")).distinct())
+        counted = lookup_join(sizes, sizes.groupBy("label").count(), ["label"], spread_by=["draw"])
+        # About a text's rank within its label, so all but the first few can be ruled out at once.
         turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-        ranked = sizes.join(stage(sizes.groupBy("label").count()), "label").orderBy(turn, "draw")
+        ranked = counted.where(turn <= 2 * max_rows).orderBy(turn, "draw")
         drawn = ranked.select("draw", "size").limit(max_rows).collect()
     chosen = []
     for draw, size in drawn:
