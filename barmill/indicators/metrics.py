@@ -121,4 +121,5 @@ def summarise_history(closes: DataFrame) -> DataFrame:
 def _left_at_the_end(steps: DataFrame) -> list[Column]:
     """What is left of each row's gain, and of its loss, at its series' last row."""
     left = F.pow(rsi_decay(RSI_LENGTH), F.col("series_rows") - F.col("bar_no"))
-    return [left * term for term in entering(steps, Seed.RECURSIVE, F.col("bar_no") - 1, RSI_LENGTH)]
+    terms = entering(steps, Seed.RECURSIVE, F.col("bar_no") - 1, RSI_LENGTH)
+    return [left * term for term in terms]

@@ -89,7 +89,7 @@ def _baselines(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     print does not make the sound bar after it look bad too. The days' medians are one row per date,
     so they are broadcast.
     """
-    sound = arriving.select(*KEY, F.when(is_sound(), F.col("close")).alias("close"), *DELIVERY_ORDER)
+    sound = arriving.withColumn("close", F.when(is_sound(), F.col("close")))
     newest = F.max_by("close", F.when(F.isnotnull("close"), F.struct(*DELIVERY_ORDER)))
     earlier = (F.expr(f"lag(close, {n}) IGNORE NULLS").over(by_date("ticker")) for n in (1, 2, 3))
     keys = checkpointed(

@@ -84,9 +84,14 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
-    """Join to a narrow ``lookup``: counted and broadcast if it is small, else ``salted_join``."""
-    lookup, size = checkpointed_with_count(lookup)
+    """Join to a narrow ``lookup``: broadcast if it is small, else by ``salted_join``.
+
+    It is counted first, unless an upper bound on its ``size`` is known.
+    """
+    if size is None:
+        lookup, size = checkpointed_with_count(lookup)
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)

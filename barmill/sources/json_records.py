@@ -39,7 +39,7 @@ def parse_payloads(batches: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     retried = F.when(payload.rlike(r"\d{300}"), _records(_with_short_numbers(payload)))
-    distinct = spread(batches.select("batch_id", "payload"), "batch_id").dropDuplicates(["batch_id"])
+    distinct = spread(batches, "batch_id").dropDuplicates(["batch_id"])
     # Spark does not push filters through a generator, so each payload is parsed only once.
     return distinct.select(
         "batch_id",
@@ -49,8 +49,10 @@ def parse_payloads(batches: DataFrame) -> DataFrame:
 
 
 def _records(text: Column) -> Column:
-    """Spark's parser ignores whatever follows the first value, so the text is parsed inside an
-    outer array that must close with an end mark. That is the payload's hash, which it cannot forge.
+    """The array of objects that ``text`` is as a whole, else null.
+
+    Spark's parser ignores whatever follows the first value, so the text is parsed inside an outer
+    array that must close with an end mark. That is the payload's hash, which it cannot forge.
     """
     mark = F.sha2("payload", 256)
     wrapped = F.concat(F.lit("["), text, F.lit(',[{"ticker":"'), mark, F.lit('"}]]'))

@@ -10,7 +10,7 @@ from barmill.storage.dataset import Dataset
 
 
 class ChangeLog:
-    """Rows by ``keys``, of which the latest batch's holds. Every so many batches it is compacted."""
+    """Rows by ``keys``, of which the latest batch's holds. It is compacted now and then."""
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_at: int = 32

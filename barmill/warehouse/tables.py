@@ -10,6 +10,7 @@ months instead: readers see them at once, and now and then they are folded in to
 
 import hashlib
 import logging
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
@@ -132,8 +133,8 @@ class KeyedTable:
     ) -> DataFrame:
         """The months from that of ``start`` to the one before that of ``end``; None is no bound."""
         state = self._state()
-        wanted = range(month_of(start or date.min), month_of(end) if end else month_of(date.max) + 1)
-        months = {one for one in {*state.sizes, *state.queued_months} if int(one) in wanted}
+        first, beyond = month_of(start or date.min), month_of(end) if end else math.inf
+        months = {one for one in {*state.sizes, *state.queued_months} if first <= int(one) < beyond}
         return self._read_months(state, months, tickers).select(*self.spec.schema.names)
 
     def queued_since(self) -> date | None:

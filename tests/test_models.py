@@ -205,10 +205,10 @@ def test_a_bad_print_is_flagged_even_if_it_was_corrected_later(spark):
     # A tenfold close and other faults, made up for the test.
     arrivals = [bar(40, close=1000.0), bar(40, close=100.0), bar(41, close=100.0)]
     arrivals += [bar(42, close=None), bar(None, close=100.0), bar(42, close=100.0, volume=-1)]
-    feed = [
-        {**row, "bar_id": n, "fetched_at": datetime(2026, 6, 1, n)} for n, row in enumerate(arrivals)
-    ]
-    scores = anomalies.score_bars(stored_prices(spark, AAA=[100] * 40), frame(spark, BAR_FEED, feed))
+    for number, row in enumerate(arrivals):
+        row.update(bar_id=number, fetched_at=datetime(2026, 6, 1, number))
+    feed = frame(spark, BAR_FEED, arrivals)
+    scores = anomalies.score_bars(stored_prices(spark, AAA=[100] * 40), feed)
     assert [(r["score"], r["fault"], r["suspect"]) for r in records(scores, "bar_id")] == [
         (pytest.approx(np.log(10) / 0.01), None, True),
         (0, None, False),

@@ -55,7 +55,8 @@ def test_an_action_after_the_last_bar_restates_closes_but_not_returns(answer):
     tables = {"stock_prices": price_rows(A=[100, 100], B=[100]), "corporate_actions": actions}
     restated = answer("restate_adjusted_closes", "ticker restated stale", **tables)
     assert restated == [("A", 50, True), ("A", 50, True), ("B", 90, True)]
-    assert answer("restate_adjusted_closes", "restated stale", day(4), **tables) == [(100, False)] * 3
+    earlier = answer("restate_adjusted_closes", "restated stale", day(4), **tables)
+    assert earlier == [(100, False)] * 3
     assert answer("total_return_index", "index_level", **tables) == [(100,)] * 3
 
 
