@@ -5,7 +5,7 @@ subwords are the 2-, 3- and 4-byte strings of each word, with a blank on either
 """
 
 from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import bounds_of, log_sum_exp
+from barmill.llm.arrays import log_sum_exp
 from barmill.llm.frames import per_text, text_bytes, unwrapped, wrapped
 from barmill.llm.sampling import balanced_sample
 
@@ -26,7 +26,7 @@ _FOLDED = bytes(v if v > 127 or chr(v).isalpha() else _BLANK for v in range(256)
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 14
 _PASSAGE_SUBWORDS = (16, 1024)
-_BATCH, _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 16, 2, 2000, 0.25
+_MIN_STEPS, _LEARNING_RATE = 20_000, 0.5
 _CALIBRATION_SHARE = 5
 
 
@@ -40,7 +40,7 @@ class LanguageClassifier(NamedTuple):
     growth: float = 0.0
 
     def log_probabilities(self, means: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-        """Calibrated, from mean embeddings. Length adds certainty only as far as it was measured."""
+        """Calibrated, from mean embeddings. Length adds certainty only as far as was measured."""
         scale = self.sharpness * subwords.clip(1, _PASSAGE_SUBWORDS[1]) ** self.growth
         logits = means @ self.weights * scale[:, None]
         return logits - log_sum_exp(logits)[:, None]
@@ -54,7 +54,7 @@ def fit_languages(
     Rows without a language or a letter teach nothing. The sampled texts are cut into passages of
     many lengths. Four texts in five train the model, and the fifth calibrates its probabilities.
     """
-    examples = docs.select(F.col("lang").alias("label"), "text").where(F.col("text").rlike(_LETTER))
+    examples = docs.selectExpr("string(lang) AS label", "text").where(F.col("text").rlike(_LETTER))
     sample = balanced_sample(examples, max_rows, max_bytes)
     languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
     random = np.random.default_rng(seed)
@@ -76,7 +76,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageClassifier, min_probability: float = 0.65
 ) -> DataFrame:
-    """Add each whole ``text``'s ``lang_pred``, its calibrated probability ``score`` and ``rejected``.
+    """Add each whole ``text``'s ``lang_pred``, its calibrated ``score`` and ``rejected``.
 
     A prediction is rejected if it is less likely to be right than ``min_probability``. Ties go to
     the first language by name. A text that is null or has no letter is ``und`` with score 0 and is
@@ -120,28 +120,26 @@ def _subwords(text: bytes) -> Iterator[np.ndarray]:
 def _passages(text: bytes, random: np.random.Generator) -> list[np.ndarray]:
     """All of a text's subwords, cut at lengths that are even on a logarithmic scale."""
     subwords = np.concatenate(list(_subwords(text)))
-    sizes = np.exp(random.uniform(*np.log(_PASSAGE_SUBWORDS), len(subwords) // _PASSAGE_SUBWORDS[0]))
-    bounds = np.unique(np.append(bounds_of(sizes.astype(int)), len(subwords)).clip(0, len(subwords)))
-    return [subwords[first:last] for first, last in pairwise(bounds)]
+    most = len(subwords) // _PASSAGE_SUBWORDS[0]
+    cuts = np.exp(random.uniform(*np.log(_PASSAGE_SUBWORDS), most)).astype(int).cumsum()
+    return np.split(subwords, cuts[cuts < len(subwords)])
 
 
 def _descend(model: LanguageClassifier, passages: list, random: np.random.Generator) -> None:
-    """Minibatch gradient descent on the cross entropy, in place, at a rate that falls to zero."""
-    steps = max(_MIN_STEPS, _EPOCHS * len(passages) // _BATCH)
-    batches = np.resize(random.permutation(len(passages)), (steps, _BATCH))
-    for step, batch in enumerate(batches):
-        bags, labels = zip(*(passages[index] for index in batch))
-        sizes = np.array([len(bag) for bag in bags])
-        used, columns = np.unique(np.concatenate(bags), return_inverse=True)
-        cells = np.repeat(np.arange(_BATCH) * len(used), sizes) + columns
-        counts = np.bincount(cells, minlength=_BATCH * len(used)).reshape(_BATCH, -1)
-        shares = counts.astype(np.float32) / sizes[:, None].astype(np.float32)
-        means = shares @ model.embeddings[used]
-        errors = np.exp(model.log_probabilities(means, sizes)).astype(np.float32)
-        errors[np.arange(_BATCH), labels] -= 1
+    """Descend on one passage's cross entropy at a time, in place, at a rate that falls to zero."""
+    steps = max(_MIN_STEPS, len(passages))
+    for step, index in enumerate(np.resize(random.permutation(len(passages)), steps)):
+        subwords, label = passages[index]
+        used, counts = np.unique(subwords, return_counts=True)
+        shares = counts.astype(np.float32) / len(subwords)
+        embeddings = model.embeddings.take(used, 0)
+        mean = shares @ embeddings
+        logits = mean @ model.weights
+        errors = np.exp(logits - np.logaddexp.reduce(logits))
+        errors[label] -= 1
         errors *= _LEARNING_RATE * (1 - step / steps)
-        model.embeddings[used] -= shares.T @ (errors @ model.weights.T)
-        model.weights[:] -= means.T @ errors
+        model.embeddings[used] = embeddings - shares[:, None] * (model.weights @ errors)
+        model.weights[:] -= mean[:, None] * errors
 
 
 def _calibrated(model: LanguageClassifier, passages: list) -> LanguageClassifier:
@@ -157,4 +155,4 @@ def _calibrated(model: LanguageClassifier, passages: list) -> LanguageClassifier
         model._replace(sharpness=scale / np.median(sizes) ** growth, growth=growth)
         for scale, growth in product(np.geomspace(1 / 4, 16, 25), np.linspace(0, 1, 5))
     )
-    return max(scalings, key=lambda scaled: np.sum(targets * scaled.log_probabilities(means, sizes)))
+    return max(scalings, key=lambda one: np.sum(targets * one.log_probabilities(means, sizes)))

@@ -16,6 +16,7 @@ _DIMENSIONS = 16
 _NOISE_SAMPLES = 8
 _SHARING_NOISE = 32
 _LEARNING_RATE = 0.1
+_SCORES_AT_ONCE = 1 << 22
 
 
 class LogBilinear:
@@ -56,10 +57,13 @@ class LogBilinear:
             self._step(shuffled[first : first + size], noise[first : first + size])
 
     def log_normalisers(self) -> np.ndarray:
-        """For every context, the logarithm of the sum over all symbols: a matrix product each row."""
+        """Every context's logarithm of the sum over all symbols, by batched matrix products."""
         far, near = self._sources @ self._positions
         base = self._biases + np.log(self.noise, dtype=np.float32)
-        return np.array([log_sum_exp((row + near) @ self._targets.T + base) for row in far])
+        predictions = (far[:, None] + near).reshape(-1, _DIMENSIONS)
+        batches = np.array_split(predictions, 1 + len(predictions) * len(base) // _SCORES_AT_ONCE)
+        sums = [log_sum_exp(batch @ self._targets.T + base) for batch in batches]
+        return np.concatenate(sums).reshape(len(far), len(near))
 
     def log_probabilities(self, grams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural logarithm of each gram's probability given its context."""
