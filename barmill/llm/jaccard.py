@@ -32,7 +32,7 @@ from barmill.operators.graphs import connected_components
 from barmill.operators.merge import salted_join
 
 GROUP_TOKENS = 1 << 14
-_LEADER_ROUNDS = 3
+_LEADER_TRIES = 3
 _FEW_STRAYS = 16
 _SHINGLES_PER_BYTE = 1 / 5
 # Comparing two sets, or two groups, is about the work of so many ordinary rows.
@@ -167,7 +167,7 @@ def _described(shingles: np.ndarray, shared: np.ndarray, counts: np.ndarray) ->
     tokens = shingles[shared]
     order = np.lexsort((tokens, counts))
     usual = tokens[2 * counts >= counts[order[len(order) // 2]]]
-    factors = mix(np.arange(2 * _LEADER_ROUNDS)) | 1
+    factors = mix(np.arange(2 * _LEADER_TRIES)) | 1
     least = (factors[:, None] * usual).min(axis=1)
     return {
         "digest": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
@@ -210,7 +210,7 @@ def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
     other signatures. This only saves work: ``_links`` finds whatever is missed here.
     """
     settled = []
-    for attempt in range(_LEADER_ROUNDS):
+    for attempt in range(_LEADER_TRIES):
         signed = nodes.withColumn("signature", F.col("signatures")[attempt])
         own = F.struct("node", "size", "tokens")
         leader = F.max_by(own, F.struct("typicality", "digest")).alias("leader")
@@ -220,7 +220,7 @@ def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
         tried = stage(led.select("node", "size", "signature", family.alias("family")))
         strays = tried.where("family IS NULL")
         crowds = strays.groupBy("signature").count().where(F.col("count") > _FEW_STRAYS)
-        if attempt == _LEADER_ROUNDS - 1 or (crowds := stage(crowds)).isEmpty():
+        if attempt == _LEADER_TRIES - 1 or (crowds := stage(crowds)).isEmpty():
             settled.append(tried)
             break
         again = stage(salted_join(strays, crowds, ["signature"], ["node"], "left_semi"))

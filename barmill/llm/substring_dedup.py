@@ -28,8 +28,8 @@ def remove_repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
 
     Words are split at ASCII white space and compared exactly. All occurrences go, the first too.
     They may overlap or lie in one text, and are judged on the input. Adds ``n_words``,
-    ``n_removed``, ``spans`` (the longest removed word ranges, end exclusive) and ``kept``, the other
-    words joined by one space.
+    ``n_removed``, ``spans`` (the longest removed word ranges, end exclusive) and ``kept``, the
+    other words joined by one space.
 
     Each row is a document, whatever its id: a repeated row is a copy and loses its text. A null
     text has no words, and one of fewer than ``length`` keeps them all. No rows give no rows.
@@ -48,8 +48,8 @@ def _words(column: pa.Array) -> Words:
 
 def _probes(search: Search, stretch: Stretch, rows: np.ndarray) -> Prints:
     """Every run of a block's length in texts that hold a window; the aligned ones are indexed."""
-    block = search.anchor_length
-    at = np.flatnonzero((stretch.left >= block) & (stretch.positions + stretch.left >= search.length))
+    block, text_words = search.anchor_length, stretch.positions + stretch.left
+    at = np.flatnonzero((stretch.left >= block) & (text_words >= search.length))
     positions, hashes = stretch.positions[at], window_hashes(stretch.symbols, block)[at]
     return Prints.of(rows[at], positions, hashes, indexed=positions % block == 0)
 

@@ -16,7 +16,7 @@ def words_of(text):
 
 def repeated_units(sequences, length):
     """Per sequence, whether each unit lies in a window that starts at two places."""
-    windows = [[units[at : at + length] for at in range(len(units) - length + 1)] for units in sequences]
+    windows = [[one[at : at + length] for at in range(len(one) - length + 1)] for one in sequences]
     counts = Counter(window for own in windows for window in own)
     marks = []
     for units, own in zip(sequences, windows):

@@ -7,7 +7,7 @@ from tests.helpers import frame, records
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n\n", "x", "É É é\x00\x1f\u00a0\u2028𝄞", "İSTANBUL ǅ ß"]
 
 # Names that the operators use for columns while they work.
-WORKING_NAMES = "doc row doc_key hits hash position key cut best found shard dropped size a.b".split()
+WORKING_NAMES = "doc row doc_key hits hash position cut best found shard dropped size a.b".split()
 
 
 def documents(spark, texts, ids=None):

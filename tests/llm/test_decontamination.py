@@ -18,7 +18,8 @@ def test_windows_short_items_odd_items_and_the_share_that_contaminates(spark):
     items = [(9, question), (10, question), (10, question), (None, "no id"), (3, "Été, X!")]
     items += [(n, " ".join(source[n : n + 30])) for n in (100, 110, 300)]
     items += list(enumerate([None, "", "?!", "𝄞"], 20))
-    texts = [f"{question} {prose(0, 247)}", f"{question} {prose(0, 248)}", "NO_ID", "été x", "Été-x"]
+    texts = [f"{question} {prose(0, 247)}", f"{question} {prose(0, 248)}"]
+    texts += ["NO_ID", "été x", "Été-x"]
     texts += [question.replace(" ", ";\n").replace("w", "W"), question.rpartition(" ")[0], "a 𝄞"]
     texts += [f"{prose('long', 100_000)} {question}", *patchwork(1, 60)]
     found = results(flag_contamination(documents(spark, texts), benchmark(spark, items)), *COLUMNS)

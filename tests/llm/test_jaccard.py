@@ -23,8 +23,9 @@ def test_thresholds_chains_short_texts_and_a_very_long_one(spark):
     chain = [prose("chain", 150)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 2))
-    short = ["One two", "one \n TWO", "one two three", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
-    texts = [*at_threshold, *below, *chain[::-1], *short, long, edited(long, 0, 900), *ODD_TEXTS * 2]
+    short = ["One two", "one \n TWO", "one two three", "É", "é", "a " * 5, "a " * 6, "a " * 4]
+    texts = [*at_threshold, *below, *chain[::-1], *short, long, edited(long, 0, 900)]
+    texts += ODD_TEXTS * 2
     found = found_by_join(spark, texts)
     assert found[:4] == [(10, 0), (8, 0), (99, 2), (79, 3)]
     assert found == components(texts)

@@ -27,8 +27,8 @@ def speech(lang, seed, words):
 
 
 def speeches(spark, seeds, words):
-    langs = (list(SYLLABLES)[seed % 3] for seed in seeds)
-    return frame(spark, LABELLED, [(n, speech(lang, n, words), lang) for n, lang in zip(seeds, langs)])
+    langs = ((seed, list(SYLLABLES)[seed % 3]) for seed in seeds)
+    return frame(spark, LABELLED, [(n, speech(lang, n, words), lang) for n, lang in langs])
 
 
 def comment(seed, is_toxic):

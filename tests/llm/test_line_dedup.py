@@ -7,7 +7,7 @@ from barmill.operators import merge
 from tests.llm.brute_force import without_shared_lines
 from tests.llm.corpora import ODD_TEXTS, documents, results
 
-LINES = ["nine long", "ten long..", " TEN long..\r", "Ééééééééé", "Éééééééééé", "éééééééééé", "", " "]
+LINES = ["nine long", "ten long..", " TEN long..\r", "É" * 9, "É" * 10, "é" * 10, "", " "]
 
 
 def test_keys_owners_a_hot_line_and_a_very_long_text(spark, monkeypatch):

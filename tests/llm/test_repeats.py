@@ -54,8 +54,8 @@ def test_all_occurrences_of_a_fingerprint_learn_the_same_count(spark):
         rows = batch["row"].to_numpy()
         yield Prints.of(rows, rows % 5, batch["value"].to_numpy())
 
-    value = "CASE WHEN id < 40 OR id = 99 THEN 0 WHEN id IN (45, 70, 71) THEN 1 ELSE id END AS value"
-    rows = spark.range(0, 100, 1, 2).selectExpr("id AS row", "'' AS text", value)
+    value = "CASE WHEN id < 40 OR id = 99 THEN 0 WHEN id IN (45, 70, 71) THEN 1 ELSE id END"
+    rows = spark.range(0, 100, 1, 2).selectExpr("id AS row", "'' AS text", f"{value} AS value")
     found = {row["row"]: row["hits"] for row in records(shared_positions(rows, fingerprints, 100))}
     counts = dict.fromkeys([*range(40), 99], CROWDED) | dict.fromkeys([45, 70, 71], 3)
     assert found == {row: [row % 5 << 8 | count] for row, count in counts.items()}
