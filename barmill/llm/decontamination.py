@@ -110,7 +110,7 @@ def _rarest(terms: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _intersection(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
-    """The starts that all probed lists of a phrase name."""
+    """Per document and phrase, the ``starts`` that all of its probed lists name."""
     named = lookup_join(index, probes, ["term"], ["doc_key", "position"])
     start, play = F.col("position") - F.col("offset"), F.col("rank") * slop
     return (
@@ -118,34 +118,42 @@ def _intersection(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
         .groupBy("doc_key", "phrase", "start", "ranks")
         .agg(F.expr("bit_or(shiftleft(1, rank)) AS seen"))
         .where("seen = ranks")
-        .select("doc_key", "phrase", "start")
+        .groupBy("doc_key", "phrase")
+        .agg(F.collect_list("start").alias("starts"))
     )
 
 
 def _verified(starts: DataFrame, rows: DataFrame, slop: int) -> DataFrame:
     """The starts at which the whole phrase stands. A text is split once for all its starts."""
 
-    def stands(words: Column, claim: Column, play: int) -> Column:
+    def checked(words: Column) -> Column:
+        return F.transform("claims", lambda claim: _matches(words, claim, slop))
+
+    claims = F.collect_list(F.struct("phrase", "starts", "words")).alias("claims")
+    return (
+        rows.join(starts.groupBy("doc_key").agg(claims), "doc_key")
+        .select("doc_key", F.inline(let(_words("doc.text"), checked)))
+        .select("doc_key", "phrase", F.inline("matches"))
+    )
+
+
+def _matches(words: Column, claim: Column, slop: int) -> Column:
+    def stands(start: Column, play: int) -> Column:
         def near(word: Column, offset: Column) -> Column:
-            places = F.sequence(claim.start + offset - play, claim.start + offset + play)
+            places = F.sequence(start + offset - play, start + offset + play)
             return F.exists(places, lambda place: F.get(words, place).eqNullSafe(word))
 
         return F.array_min(F.transform(claim.words, near))
 
-    def matches(words: Column) -> Column:
-        return F.transform(
-            F.filter("claims", lambda claim: stands(words, claim, slop)),
-            lambda claim: F.struct(
-                claim.phrase.alias("phrase"),
-                F.greatest(claim.start, F.lit(0)).alias("start"),
-                F.least(claim.start + F.size(claim.words), F.size(words)).alias("end"),
-                (stands(words, claim, 0) if slop else F.lit(True)).alias("is_exact"),
-            ),
+    def match(start: Column) -> Column:
+        return F.struct(
+            F.greatest(start, F.lit(0)).alias("start"),
+            F.least(start + F.size(claim.words), F.size(words)).alias("end"),
+            (stands(start, 0) if slop else F.lit(True)).alias("is_exact"),
         )
 
-    claims = F.collect_list(F.struct("phrase", "start", "words")).alias("claims")
-    claimed = rows.join(starts.groupBy("doc_key").agg(claims), "doc_key")
-    return claimed.select("doc_key", F.inline(let(_words("doc.text"), matches)))
+    matches = F.transform(F.filter(claim.starts, lambda start: stands(start, slop)), match)
+    return F.struct(claim.phrase.alias("phrase"), matches.alias("matches"))
 
 
 def _covered(spans: Column) -> Column:

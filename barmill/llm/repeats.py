@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import (
@@ -121,12 +121,14 @@ def with_repeats(docs: DataFrame, search: Search) -> DataFrame:
             )
         )
         copied = excerpts.join(distinct.where("row >= 0"), ["row", "start"], "left_anti")
+        compared = _compared_by_key(distinct.where("NOT crowded"), search)
         spans = (
-            copied.select("row", "start", "end")
-            .union(_compared_by_key(distinct.where("NOT crowded"), search))
+            compared.union(copied.select(*compared.columns))
+            .selectExpr("row", "array((start, end)) AS spans")
             .union(_counted_by_window(distinct.where("crowded"), search))
+            .groupBy("row")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans"))
         )
-        spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         return corpus.join(stored(spans), "row", "left")
 
 
@@ -158,7 +160,7 @@ def _excerpts(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             ranks = np.where(seen, hashes >> 32, 1 << 32)
             picks = least_in_windows(ranks, search.length - search.anchor_length + 1)
             picks[(seen[picks] == 0) | (stretch.left < search.length)] = -1
-            bounds = run_bounds(picks)
+            bounds = _runs(stretch, picks, hashes, seen)
             chosen = picks[bounds[:-1]] >= 0
             starts, ends = bounds[:-1][chosen], bounds[1:][chosen] + search.length - 1
             anchors = picks[starts]
@@ -176,6 +178,19 @@ def _excerpts(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             )
 
 
+def _runs(stretch: Stretch, picks: np.ndarray, hashes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The runs of windows to cut out together.
+
+    Periodic text picks the same crowded anchor at one place after another. That is one run too,
+    since crowded excerpts are not lined up by their anchor.
+    """
+    bounds = run_bounds(picks)
+    anchors = picks[bounds[:-1]]
+    keys, crowded = hashes[anchors], (anchors >= 0) & (seen[anchors] == CROWDED)
+    goes_on = crowded[1:] & crowded[:-1] & (keys[1:] == keys[:-1])
+    return np.delete(bounds, np.flatnonzero(goes_on & (stretch.positions[bounds[1:-1]] > 0)) + 1)
+
+
 def _compared_by_key(excerpts: DataFrame, search: Search) -> DataFrame:
     """Repeated spans of the excerpts that have a ``row``, which are those without a copy."""
     together = excerpts.drop("crowded").repartition("key").sortWithinPartitions("key")
@@ -211,12 +226,23 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted_by_window(excerpts: DataFrame, search: Search) -> DataFrame:
+    """Their repeated windows; of a run of them, just enough to cover it."""
     size = excerpts.agg(F.sum(F.length("text"))).first()[0] or 0
     texts = excerpts.select("row", "start", "text")
     hits = shared_positions(texts, partial(_windows, search), size)
-    windows = hits.select("row", F.explode("hits").alias("hit"))
-    start = F.shiftright("hit", 8)
-    return windows.select("row", start.alias("start"), (start + search.length).alias("end"))
+
+    def start(hit: Column) -> Column:
+        return F.shiftright(hit, 8)
+
+    def is_needed(hit: Column, at: Column) -> Column:
+        before, after = (start(F.get("hits", at + step)) - step for step in (-1, 1))
+        is_inner = before.eqNullSafe(start(hit)) & after.eqNullSafe(start(hit))
+        return ~is_inner | (start(hit) % search.length == 0)
+
+    def span(hit: Column) -> Column:
+        return F.struct(start(hit).alias("start"), (start(hit) + search.length).alias("end"))
+
+    return hits.select("row", F.transform(F.filter("hits", is_needed), span).alias("spans"))
 
 
 def _windows(search: Search, batch: pa.RecordBatch) -> Iterator[Prints]:
