@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm.texts import slices
@@ -18,6 +18,7 @@ from barmill.session import scratch_folder, shipped
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_TASKS = 100_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -116,6 +117,15 @@ def per_text(
     return F.arrow_udf(shipped(apply), schema)(*columns.values())
 
 
+def dealt(rows: DataFrame, name: str, count: int) -> GroupedData:
+    """``rows`` grouped by a number below ``count``, each group in a task of its own.
+
+    Hashing would give some tasks several times their share. Very many groups take turns.
+    """
+    numbers = rows.withColumn(name, F.col(name).cast("int"))
+    return numbers.repartitionById(min(count, _MAX_TASKS), name).groupBy(name)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session's shuffles have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

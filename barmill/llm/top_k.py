@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.llm.frames import stored
+from barmill.llm.frames import dealt, stored
 from barmill.session import shipped
 
 _LEVELS = 255
@@ -46,21 +46,19 @@ def top_inner_products(
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be at least 1")
-    queries, blocks = _dealt(queries, "block", block_rows)
-    vectors, shards = _dealt(vectors, "shard", shard_rows)
-    queries = queries.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
-    vectors = vectors.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+    queries, blocks = _in_parts(queries, block_rows)
+    vectors, shards = _in_parts(vectors, shard_rows)
+    pairs = blocks * shards
+    of_block = F.expr(f"explode(sequence(part * {shards}, (part + 1) * {shards} - 1))")
+    of_shard = F.expr(f"explode(sequence(part, {pairs - 1}, {shards}))")
+    asking = dealt(queries.withColumn("pair", of_block), "pair", pairs)
+    asked = dealt(vectors.withColumn("pair", of_shard), "pair", pairs)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, k)
 
-    tasks = min(blocks * shards * 4, 1 << 16)
-    one, other = (
-        side.repartition(tasks, "block", "shard").groupBy("block", "shard")
-        for side in (queries, vectors)
-    )
     schema = "query long, query_id long, vec_id long, score long"
-    found = one.cogroup(other).applyInArrow(shipped(search), schema)
+    found = asking.cogroup(asked).applyInArrow(shipped(search), schema)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -118,13 +116,13 @@ class ImpactIndex:
         return possible
 
 
-def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+def _in_parts(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     """The usable rows, numbered and in parts of about ``size``, and the number of parts."""
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     rows = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     parts = max(1, math.ceil(rows.count() / size))
-    return rows.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(parts))), parts
+    return rows.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts))), parts
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
