@@ -8,13 +8,14 @@ Three things keep it from comparing all pairs, and none loses a link:
 
 - A shingle that only one document has just counts for its size. A document with too many of those
   links with nothing, and documents with equal sets are one node.
-- Groups are cut from *families*, whose members all link to one leader and are never compared with
-  each other. However many near copies a text has, they cost about one comparison each.
-- Two linked sets share one of their rarest shingles, so only families that do so meet at all.
+- Sets that all link to one leader are a *family*, and are never compared with each other. However
+  many near copies a text has, they cost about one comparison each. A large family is cut into
+  groups, and small ones that resemble each other share one. Either is a *side*.
+- Two linked sets share one of their rarest shingles, so only sides that do so meet at all.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from barmill.llm.arrays import mix, ranges, run_bounds, window_hashes
 from barmill.llm.exchange import Hits, Prints, shared_positions
-from barmill.llm.frames import Stage, let, numbered, staging, stored, text_bytes, unwrapped
+from barmill.llm.frames import Stage, dealt, let, numbered, staging, stored, text_bytes, unwrapped
 from barmill.llm.texts import Texts, slices
 from barmill.operators.graphs import connected_components
 from barmill.operators.merge import salted_join
@@ -34,6 +35,7 @@ from barmill.operators.merge import salted_join
 GROUP_TOKENS = 1 << 14
 _LEADER_TRIES = 3
 _FEW_STRAYS = 16
+_LINKS_PER_LOT = 1 << 20
 _SHINGLES_PER_BYTE = 1 / 5
 # Comparing two sets, or two groups, is about the work of so many ordinary rows.
 _SET_WEIGHT, _GROUP_WEIGHT = 50, 500
@@ -100,12 +102,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
 
 class _Index(NamedTuple):
-    """The tables that lead from rows to the groups of the matrix."""
+    """The tables that lead from rows to groups, and a salted ``join`` for up to a row per node."""
 
     sets: DataFrame
     nodes: DataFrame
     families: DataFrame
     groups: DataFrame
+    join: Callable[..., DataFrame]
 
 
 def _index(corpus: DataFrame, size: int, length: int, min_percent: int, stage: Stage) -> _Index:
@@ -115,8 +118,9 @@ def _index(corpus: DataFrame, size: int, length: int, min_percent: int, stage: S
     hits = shared_positions(texts, partial(_fingerprints, length), int(size * _SHINGLES_PER_BYTE))
     sets = stage(_sets(texts.join(stage(hits), "row", "left"), length, min_percent))
     nodes = stage(_nodes(sets))
-    families = _families(nodes, min_percent, stage)
-    return _Index(sets, nodes, families, stage(_groups(nodes, families)))
+    join = partial(salted_join, size=nodes.count())
+    families = _families(nodes, min_percent, stage, join)
+    return _Index(sets, nodes, families, stage(_groups(nodes, families, join)), join)
 
 
 def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -203,8 +207,8 @@ def _qualifies(query: Column, other: Column, min_percent: int) -> Column:
     return let(F.size(F.array_intersect(other["tokens"], query["tokens"])).cast("long"), is_enough)
 
 
-def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
-    """Each ``node``'s ``size`` and ``family``: a leader that it links to, or itself.
+def _families(nodes: DataFrame, min_percent: int, stage: Stage, join: Callable) -> DataFrame:
+    """Each ``node``, without its tokens, and its ``family``: a leader that it links to, or itself.
 
     The most typical set of a signature leads. Where many fail to link to it, they try again under
     other signatures. This only saves work: ``_links`` finds whatever is missed here.
@@ -216,39 +220,49 @@ def _families(nodes: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
         leader = F.max_by(own, F.struct("typicality", "digest")).alias("leader")
         leaders = stage(signed.groupBy("signature").agg(leader))
         family = F.when(_qualifies(F.col("leader"), own, min_percent), F.col("leader.node"))
-        led = salted_join(signed, leaders, ["signature"], ["node"], weight=_SET_WEIGHT)
-        tried = stage(led.select("node", "size", "signature", family.alias("family")))
+        led = join(signed, leaders, ["signature"], ["node"], weight=_SET_WEIGHT)
+        tried = stage(led.withColumn("family", family).drop("tokens", "leader"))
         strays = tried.where("family IS NULL")
         crowds = strays.groupBy("signature").count().where(F.col("count") > _FEW_STRAYS)
         if attempt == _LEADER_TRIES - 1 or (crowds := stage(crowds)).isEmpty():
             settled.append(tried)
             break
-        again = stage(salted_join(strays, crowds, ["signature"], ["node"], "left_semi"))
+        again = stage(join(strays, crowds, ["signature"], ["node"], "left_semi"))
         settled.append(tried.join(again, "node", "left_anti"))
         nodes = stage(nodes.join(again, "node", "left_semi"))
     placed = reduce(DataFrame.unionByName, settled)
-    return stage(placed.selectExpr("node", "size", "coalesce(family, node) AS family"))
+    return stage(placed.withColumn("family", F.coalesce("family", "node")))
 
 
-def _groups(nodes: DataFrame, families: DataFrame) -> DataFrame:
-    """The matrix: each family, a ``side``, in ``parts`` groups of bounded size.
+def _groups(nodes: DataFrame, families: DataFrame, join: Callable) -> DataFrame:
+    """The matrix: each ``side`` in ``parts`` groups of bounded size.
 
-    A group's ``hull`` is the union of its members' tokens, with the least of their sizes.
+    Families that fit into one group are pooled by signature. A group's ``hull`` is the union of its
+    members' tokens, with the least of their sizes.
     """
-    parts = F.least(F.ceil(F.sum("size") / GROUP_TOKENS), F.count("*")).alias("parts")
-    sized = salted_join(families, families.groupBy("family").agg(parts), ["family"], ["node"])
+    sizes = families.groupBy("family").agg(
+        F.sum("size").alias("total"),
+        F.least(F.ceil(F.sum("size") / GROUP_TOKENS), F.count("*")).alias("parts"),
+        F.expr("max_by(signatures[0], node = family) AS signature"),
+    )
+    pooled = F.sum(F.when(F.col("parts") == 1, F.col("total")))
+    pools = sizes.groupBy("signature").agg(F.ceil(pooled / GROUP_TOKENS).alias("pools"))
+    name = "if(parts > 1, family, xxhash64(signature, pmod(xxhash64(family), pools)))"
+    sides = join(sizes, pools, ["signature"], ["family"])
+    sides = sides.selectExpr("family", f"(parts, {name} AS id) AS side")
     union = "array_distinct(flatten(members.tokens))"
     return (
-        sized.selectExpr("node", "(parts, family) AS side", "pmod(xxhash64(node), parts) AS part")
+        join(families, sides, ["family"], ["node"])
+        .selectExpr("node", "family", "side", "pmod(xxhash64(node), side.parts) AS part")
         .join(nodes, "node")
         .groupBy("side", "part")
-        .agg(F.collect_list(F.struct("first", "size", "tokens")).alias("members"))
+        .agg(F.collect_list(F.struct("family", "first", "size", "tokens")).alias("members"))
         .withColumn("hull", F.expr(f"struct({union} AS tokens, array_min(members.size) AS size)"))
     )
 
 
 def _meetings(groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
-    """Pairs of families that may have a link, the one of fewer groups ``asking``.
+    """Pairs of sides that may have a link, the one of fewer groups ``asking``.
 
     If a token is the rarest that two sets share, they overlap in no more than the tokens from it
     on. That limits the size of the other set, to ``reach``. For the smaller of the two sets the
@@ -287,37 +301,61 @@ def _opened(pairs: DataFrame, groups: DataFrame, min_percent: int, stage: Stage)
     met = join(pairs, askers, asking, spread_by=asked)
     met = join(met, groups.withColumnRenamed("side", "asked"), asked, spread_by=asking)
     qualified = F.filter("queries", lambda query: _qualifies(query, F.col("hull"), min_percent))
-    return met.select("asking", "asked", F.explode(qualified).alias("query"), "members")
+    return met.select(*pairs.columns, F.explode(qualified).alias("query"), "members")
 
 
 def _links(groups: DataFrame, min_percent: int, stage: Stage) -> DataFrame:
-    """The pairs of families with a link. One link is enough, so the first groups try alone."""
+    """The pairs of families with a link.
+
+    One link is enough, so a large family's first group is tried alone, and its others only by the
+    families that are not ``settled`` then.
+    """
+    query, meeting = F.col("query"), ["asking", "asked"]
+
+    def links_to(one: Column) -> Column:
+        return F.when(one["family"] != query["family"], _qualifies(query, one, min_percent))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        has_link = F.exists("members", lambda one: _qualifies(F.col("query"), one, min_percent))
-        opened = _opened(pairs, groups, min_percent, stage)
-        return stage(opened.where(has_link).select("asking", "asked").distinct())
+        others = F.explode(F.array_distinct(F.filter("members", links_to)["family"]))
+        return stage(
+            _opened(pairs, groups, min_percent, stage)
+            .where("array_contains(settled, query.family) IS NOT TRUE")
+            .select(*meeting, query["family"].alias("one"), others.alias("other"))
+            .distinct()
+        )
 
-    meetings = stage(_meetings(groups, min_percent, stage))
-    at_once = linked(meetings.selectExpr("*", "0L AS asking_part", "0L AS part"))
-    undecided = meetings.where("asked.parts > 1").join(at_once, ["asking", "asked"], "left_anti")
+    mixed = groups.where("size(array_distinct(members.family)) > 1").select("side", "side")
+    meetings = stage(_meetings(groups, min_percent, stage).union(mixed))
+    first_groups = ("0L AS asking_part", "0L AS part", "array(-1L) AS settled")
+    at_once = linked(meetings.selectExpr("*", *first_groups))
+    settled = at_once.groupBy(*meeting).agg(F.collect_set("one").alias("settled"))
+    undecided = meetings.join(settled, meeting, "left").where(
+        "asked.parts > 1 AND (settled IS NULL OR asking.parts = 1)"
+    )
     later = linked(_group_pairs(undecided).where("asking_part + part > 0"))
-    return at_once.union(later).selectExpr("asking.family AS one", "asked.family AS other")
+    return at_once.union(later).select("one", "other")
+
+
+def _contracted(links: pa.Table) -> pa.Table:
+    """Links that join the same families as the given ones, as stars around the smallest."""
+    names, ends = np.unique([links["one"], links["other"]], return_inverse=True)
+    roots = np.arange(len(names))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.table({"one": names, "other": names[roots]})
 
 
 def _components(index: _Index, links: DataFrame, stage: Stage) -> DataFrame:
-    roots = connected_components(links).toDF("family", "root")
-    rooted = stage(
-        index.nodes.join(index.families, "node")
-        .groupBy("family")
-        .agg(F.min("first").alias("first"))
-        .join(roots, "family", "left")
-        .selectExpr("family", "first", "coalesce(root, family) AS root")
-    )
+    """Links are contracted in bounded lots first, which leaves few passes to the whole graph."""
+    lots = 1 + links.count() // _LINKS_PER_LOT
+    links = dealt(links.withColumn("lot", F.pmod(F.xxhash64("one"), F.lit(lots))), "lot", lots)
+    roots = connected_components(links.applyInArrow(_contracted, "one long, other long"))
+    rooted = index.join(index.families, roots.toDF("family", "root"), ["family"], ["node"], "left")
+    rooted = stage(rooted.selectExpr("digest", "first", "coalesce(root, family) AS root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    named = salted_join(rooted.drop("first"), firsts, ["root"], ["family"])
-    named = salted_join(index.families, named, ["family"], ["node"])
-    named = named.join(index.nodes.select("node", "digest"), "node")
+    named = index.join(rooted.drop("first"), firsts, ["root"], ["digest"])
     joined = _with_first(index.sets, named)
     joined = joined.selectExpr("row", "size", "first.doc_id", "row = first.row")
     alone = index.sets.where("digest IS NULL").selectExpr("row", "size", "doc_id", "true")

@@ -38,6 +38,7 @@ def test_large_families_cut_into_many_groups_lose_no_link(spark, monkeypatch):
     bases = [base, edited(base, "cousin", 3), " ".join(base.split(" ")[:65])]
     texts = [edited(bases[n % 3], n, n % 5) for n in range(450)]
     texts += [f"{prose(n, n % 12)} {footer}" for n in range(100)]
+    texts += [edited(prose("no clean copy", 50), n, 1) for n in range(150)]
     assert found_by_join(spark, texts) == components(texts)
 
 
