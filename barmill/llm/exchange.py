@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import mix, owners, places_in, run_bounds
-from barmill.llm.frames import shuffle_partitions
+from barmill.llm.frames import dealt
 from barmill.llm.texts import lists, slices
-from barmill.session import shipped
+from barmill.session import shipped, task_count
 
 CROWDED = 255
 BUCKET_RECORDS = 1 << 20
@@ -78,12 +78,12 @@ def shared_positions(
     the bucket once and salts the other occurrences, so no fingerprint can swamp its bucket.
     """
     senders = max(1, math.ceil(expected / BUCKET_RECORDS))
-    buckets = max(senders, 2 * shuffle_partitions(rows))
+    buckets = max(senders, task_count(rows.sparkSession))
     most = max(1, min(_MOST_PER_SENDER, BUCKET_RECORDS // senders))
     send = partial(shipped(_send), fingerprints=fingerprints, buckets=buckets, most=most)
+    parcels = rows.mapInArrow(send, "address long, size long, records binary, sender long")
     return (
-        rows.mapInArrow(send, "address long, size long, records binary, sender long")
-        .groupBy("address")
+        dealt(parcels, "address", buckets)
         .applyInArrow(_answer, "address long, size long, records binary")
         .groupBy("address")
         .applyInArrow(_by_row, "row long, hits array<long>")

@@ -124,8 +124,3 @@ def dealt(rows: DataFrame, name: str, count: int) -> GroupedData:
     """
     numbers = rows.withColumn(name, F.col(name).cast("int"))
     return numbers.repartitionById(min(count, _MAX_TASKS), name).groupBy(name)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session's shuffles have."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
