@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.functions.frames import by_date, whole
 from barmill.indicators.series import plausible_returns
 from barmill.session import shipped
 
@@ -29,11 +30,14 @@ _EXTRA_PARAMETERS = 3
 def market_days(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Per market and day, its tickers' mean return, mean move and root mean square return.
 
-    No day's figures use another day's returns. A rolling volatility would persist by construction,
-    and so look like regimes even in pure noise.
+    ``stress`` is the mean move of those that moved, each relative to its own usual one, so that a
+    lively ticker's listing is no change of regime. Nothing is averaged over recent days: that would
+    persist by construction, and so look like regimes even in pure noise.
     """
+    move = F.nullif(F.abs("daily_return"), F.lit(0.0))
     return (
         plausible_returns(prices)
+        .withColumn("stress", move / F.avg(move).over(whole(by_date("ticker"))))
         .join(listings.select("ticker", "market").dropna(), "ticker")
         .groupBy("market", "date")
         .agg(
@@ -41,6 +45,7 @@ def market_days(prices: DataFrame, listings: DataFrame) -> DataFrame:
             F.avg("daily_return").alias("mean_return"),
             F.avg(F.abs("daily_return")).alias("mean_move"),
             F.sqrt(F.avg(F.col("daily_return") ** 2)).alias("volatility"),
+            F.coalesce(F.avg("stress"), F.lit(1.0)).alias("stress"),
         )
     )
 
@@ -55,7 +60,7 @@ def with_regimes(days: DataFrame) -> DataFrame:
     def label(market: pa.Table) -> pa.Table:
         market = market.sort_by("date")
         # On this scale the days of one regime are nearly normal, even with few tickers.
-        levels = (market["mean_move"].to_numpy() * market["volatility"].to_numpy()) ** 0.25
+        levels = np.sqrt(market["stress"].to_numpy())
         return market.append_column("turbulent_probability", pa.array(_turbulence(levels)))
 
     schema = days.withColumn("turbulent_probability", F.lit(0.0)).schema

@@ -227,13 +227,15 @@ def test_every_delivery_gets_a_finite_score_or_a_fault(spark, data_dir, duck):
     assert all(row["fault"] if row["score"] is None else np.isfinite(row["score"]) for row in rows)
 
 
-def test_noise_of_constant_variance_has_no_turbulence(spark):
+def test_steady_noise_has_no_turbulence_even_if_a_lively_ticker_leaves(spark):
     closes, listings = {}, []
     for seed, tickers in enumerate([30, 30, 30, 30, 10, 3, 1, 1]):
         random = np.random.default_rng(seed)
         for number in range(tickers):
             closes[f"T{seed}.{number}"] = closes_from(random.normal(0, 0.015, 400))
             listings.append({"ticker": f"T{seed}.{number}", "market": f"M{seed}"})
+    closes["LIVELY"] = closes_from(random.normal(0, 0.06, 200))
+    listings.append({"ticker": "LIVELY", "market": "M5"})
     days = regimes.market_days(stored_prices(spark, **closes), frame(spark, LISTINGS, listings))
     assert set(column(regimes.with_regimes(days), "regime", ["date"])) == {"calm"}
 
