@@ -13,16 +13,17 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barmill.llm.bins import Bins, plan_bins
 from barmill.llm.frames import stored, text_bytes
-from barmill.llm.texts import slices
+from barmill.llm.texts import Texts, slices
 from barmill.llm.tokens import TOKEN, Encoder
 from barmill.operators.merge import lookup_join
 from barmill.session import shipped
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 32 << 20
 _PIECE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -34,7 +35,6 @@ _PIECE = pa.schema(
         "rank": pa.int64(),
     }
 )
-_PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, rank long"
 _SLOT = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "times")
 
 
@@ -50,8 +50,8 @@ def pack_documents(
     A document is its token ids and then ``end_id``. One longer than ``capacity`` is cut into full
     pieces and a rest. A row has ``doc_id``, ``piece``, ``start`` (within the document), ``length``,
     ``ids`` (little-endian 32-bit), their ``ids_crc32``, ``sequence_id`` and ``offset`` (within the
-    sequence, without gaps). ``groups`` is as in ``plan_bins``. ``tokenizer_file`` is a ``tokenizers``
-    definition on the submitting machine, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
+    sequence, without gaps). ``groups`` is as in ``plan_bins``. Only the submitting machine needs
+    the ``tokenizer_file``, which by default is ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
 
     A null or empty text is just ``end_id``. Each row is a document, even with a null or repeated
     id. Pieces of equal length may swap places from run to run. Other columns are not read, and no
@@ -82,7 +82,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """From ``pack_documents``: each sequence's ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each packed sequence's ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -101,10 +101,9 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
     width = TOKEN.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks = None, [0] * (capacity + 1)
-        for batch in slices(batches, _ENCODED_BYTES):
-            encoder = encoder or Encoder(definition)
-            encoded, rows = encoder.encode(batch["text"]), []
+        ranks = [0] * (capacity + 1)
+        for batch, encoded in _encoded(batches, definition):
+            rows = []
             for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), pairwise(encoded.bounds)):
                 document = encoded.data[first:last].tobytes() + end_id.to_bytes(width, "little")
                 for piece, start in enumerate(range(0, len(document) // width, capacity)):
@@ -115,7 +114,18 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
             yield pa.record_batch(list(zip(*rows)), schema=_PIECE)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text"))
-    return texts.mapInArrow(shipped(cut), _PIECE_DDL).withColumn("task", F.spark_partition_id())
+    pieces = texts.mapInArrow(shipped(cut), from_arrow_schema(_PIECE))
+    return pieces.withColumn("task", F.spark_partition_id())
+
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], definition: str
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Small slices with their ids. Many of them share the work on their words."""
+    encoder = None
+    for batch in slices(batches, _ENCODED_BYTES):
+        encoder, parts = encoder or Encoder(definition), list(slices([batch]))
+        yield from zip(parts, encoder.encode([part["text"] for part in parts]))
 
 
 def _slots(runs: list[Bins]) -> pa.Table:

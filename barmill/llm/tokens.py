@@ -2,6 +2,7 @@
 
 import struct
 import unicodedata
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,6 @@ from tokenizers import Tokenizer
 from barmill.llm.texts import Texts, Words
 
 TOKEN = np.dtype("<u4")
-_CACHED_WORDS = 500_000
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _STOPS = b".,;:!?"
 _IS_STOP = np.array([value in _STOPS for value in range(256)])
@@ -21,7 +21,7 @@ class Encoder:
     """Gives the ids that ``Tokenizer.encode`` gives without special tokens.
 
     A tokenizer that drops white space, folds case and splits off punctuation encodes a word alike
-    wherever it stands, so words are looked up in a bounded cache. Whether it is of that kind is
+    wherever it stands, so each distinct word is encoded once. Whether it is of that kind is
     tried on a probe text; any other tokenizer gets whole texts.
     """
 
@@ -29,16 +29,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache, self._letters = {}, _Letters(self._tokenizer)
+        self._letters = _Letters(self._tokenizer)
         self._tokenize = self._tokenizer.model.tokenize
+        self._stops = {stop: self._whole(bytes([stop])) for stop in _STOPS}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added]).encode()
-        self._is_wordwise = self._by_word(pa.array([probe])).data.tobytes() == self._whole(probe)
+        (by_word,) = self._by_word([pa.array([probe])])
+        self._is_wordwise = by_word.data.tobytes() == self._whole(probe)
 
-    def encode(self, column: pa.Array) -> Texts:
-        """Each text's ids, as little-endian 32-bit numbers. A null text has none."""
-        if self._is_wordwise:
-            return self._by_word(column)
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[Texts]:
+        """For each column, its texts' ids as little-endian 32-bit numbers. A null text has none."""
+        return self._by_word(columns) if self._is_wordwise else map(self._by_text, columns)
+
+    def _by_text(self, column: pa.Array) -> Texts:
         texts = column.cast(pa.large_binary()).to_pylist()
         return Texts.of(pa.array([self._whole(text or b"") for text in texts], pa.large_binary()))
 
@@ -46,33 +49,34 @@ class Encoder:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, TOKEN).tobytes()
 
-    def _by_word(self, column: pa.Array) -> Texts:
-        words = _stops_split_off(Texts.of(column).words())
-        strings = words.strings().dictionary_encode()
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        cached, distinct = self._cache.get, strings.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([cached(word) or self._learn(word) for word in distinct], pa.large_binary())
-        stream = Texts.of(ids.take(strings.indices))
-        return Texts(stream.data, stream.bounds[words.bounds])
-
-    def _learn(self, word: bytes) -> bytes:
+    def _by_word(self, columns: Sequence[pa.Array]) -> Iterator[Texts]:
+        split = (_stops_split_off(Texts.of(column).words()) for column in columns)
+        strings, bounds = zip(*((one.strings().cast(pa.binary()), one.bounds) for one in split))
+        strings = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+        distinct = strings.dictionary.to_numpy(zero_copy_only=False)
+        ids, first = pa.array(map(self._word, distinct), pa.large_binary()), 0
+        for edges in bounds:
+            stream = Texts.of(ids.take(strings.indices.slice(first, edges[-1])))
+            first += edges[-1]
+            yield Texts(stream.data, stream.bounds[edges])
+
+    def _word(self, word: bytes) -> bytes:
         """A word of letters goes straight to the model, which spares two thirds of the work."""
         text = word.decode(errors="replace")
-        spelt = text.translate(self._letters)
-        if " " not in spelt and unicodedata.is_normalized("NFC", text):
-            tokens = self._tokenize(spelt)
-            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        elif len(word) > 1 and word[-1] in _STOPS and " " not in spelt[:-1]:
-            ids = b"".join(self._cache.get(w) or self._learn(w) for w in (word[:-1], word[-1:]))
+        if word.isalpha():
+            spelt = text.lower()
         else:
-            ids = self._whole(word)
-        self._cache[word] = ids
-        return ids
+            spelt = text.translate(self._letters)
+            if len(word) > 1 and word[-1] in _STOPS and " " not in spelt[:-1]:
+                return self._word(word[:-1]) + self._stops[word[-1]]
+            if " " in spelt or not unicodedata.is_normalized("NFC", text):
+                return self._whole(word)
+        tokens = self._tokenize(spelt)
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
 
 class _Letters(dict):
-    """By code point, what the tokenizer makes of a character within a word; a space if it splits."""
+    """By code point, what the tokenizer makes of a letter within a word; a space if it splits."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -80,7 +84,8 @@ class _Letters(dict):
     def __missing__(self, code: int) -> str:
         self[code] = " "
         if chr(code).isalpha() and self._normalizer is not None and self._splitter is not None:
-            parts = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(f"a{chr(code)}a"))
+            word = self._normalizer.normalize_str(f"a{chr(code)}a")
+            parts = self._splitter.pre_tokenize_str(word)
             if len(parts) == 1:
                 self[code] = parts[0][0][1:-1]
         return self[code]
@@ -89,7 +94,8 @@ class _Letters(dict):
 def _stops_split_off(words: Words) -> Words:
     """A closing punctuation mark after an ASCII letter as a word of its own."""
     data, last = words.texts.data, words.ends - 1
-    split = np.flatnonzero(_IS_STOP[data[last]] & _IS_LETTER[data[last - 1]] & (last > words.starts))
+    after_letter = _IS_LETTER[data[last - 1]] & (last > words.starts)
+    split = np.flatnonzero(_IS_STOP[data[last]] & after_letter)
     return Words(
         words.texts,
         np.insert(words.starts, split + 1, last[split]),

@@ -42,9 +42,9 @@ def bins_used(histogram, capacity, groups=64):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_cached_words_give_the_tokenizers_own_ids(both_encoders, texts):
+def test_words_encoded_singly_give_the_tokenizers_own_ids(both_encoders, texts):
     encoder, tokenizer = both_encoders
-    encoded = encoder.encode(pa.array(texts))
+    _, encoded = encoder.encode([pa.array(texts[:1]), pa.array(texts)])
     found = [ids.view(TOKEN).tolist() for ids in np.split(encoded.data, encoded.bounds[1:-1])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
