@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import part_sums, ranges
-from barmill.llm.frames import numbered, staging, stored, text_bytes, unwrapped
+from barmill.llm.frames import dealt, numbered, staging, stored, text_bytes, unwrapped
 from barmill.llm.log_bilinear import CONTEXT, LogBilinear
 from barmill.llm.texts import Texts, slices
 from barmill.session import shipped
@@ -28,7 +28,7 @@ SMOOTHING = 0.1
 SHARD_BYTES = 12 << 20
 _ENDING_BYTES = 2
 # Texts are dealt into sixteen lots. The tasks' models are averaged after each range of lots.
-_ROUNDS = (0, 1, 4, 16)
+_LOT_BOUNDS = (0, 1, 4, 16)
 _BATCH_SIZES, _LEAST_STEPS = (64, 4096), 1000
 
 
@@ -42,13 +42,14 @@ class Symbols(NamedTuple):
     def of(self, tokens: pa.Array) -> np.ndarray:
         """Each token's symbol."""
         ending = pc.binary_slice(tokens, -_ENDING_BYTES)
-        shared = pc.index_in(ending, pa.array(self.endings, tokens.type)).fill_null(len(self.endings))
+        shared = pc.index_in(ending, pa.array(self.endings, tokens.type))
+        shared = pc.add(shared.fill_null(len(self.endings)), len(self.tokens))
         own = pc.index_in(tokens, pa.array(self.tokens, tokens.type))
-        return pc.coalesce(own, pc.add(shared, len(self.tokens))).to_numpy().astype(np.uint16)
+        return pc.coalesce(own, shared).to_numpy().astype(np.uint16)
 
 
 class LanguageModel(NamedTuple):
-    """A fitted model. ``counts`` has each training ``token``'s ``count``, which add up to ``total``."""
+    """A fitted model. ``counts`` has each training ``token``'s ``count``, ``total`` in all."""
 
     counts: DataFrame
     total: int
@@ -63,8 +64,8 @@ def fit_language_model(docs: DataFrame, tokens: int = 384, endings: int = 127) -
     Each text is trained on once, by the task that reads it; tasks start from the same parameters
     and are averaged three times. A null text is empty, and a repeated row counts again.
     """
-    if not 0 <= min(tokens, endings) <= tokens + endings < 4096:
-        raise ValueError("tokens and endings must be fewer than 4096 together")
+    if not 0 <= min(tokens, endings) <= tokens + endings < 2048:
+        raise ValueError("tokens and endings must be fewer than 2048 together")
     texts = docs.select(text_bytes("text"))
     counts = texts.mapInArrow(shipped(_count), "token binary, count long")
     counts = stored(counts.groupBy("token").agg(F.sum("count").alias("count")))
@@ -72,8 +73,8 @@ def fit_language_model(docs: DataFrame, tokens: int = 384, endings: int = 127) -
     symbols = _symbols(counts, total + SMOOTHING * distinct, tokens, endings)
     network = LogBilinear(symbols.masses / symbols.masses.sum())
     batch_size = int(np.clip(total // _LEAST_STEPS, *_BATCH_SIZES))
-    lot = F.pmod(F.xxhash64("text"), F.lit(_ROUNDS[-1]))
-    for first, last in pairwise(_ROUNDS):
+    lot = F.pmod(F.xxhash64("text"), F.lit(_LOT_BOUNDS[-1]))
+    for first, last in pairwise(_LOT_BOUNDS):
         network = _trained(network, texts.where(lot.between(first, last - 1)), symbols, batch_size)
     return LanguageModel(counts, total, distinct, symbols, network)
 
@@ -87,8 +88,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     only the unknown token, and gives every text 0.
     """
     corpus, size = numbered(docs)
-    shard = F.pmod(F.xxhash64("row"), F.lit(max(1, math.ceil(size / SHARD_BYTES))))
-    shards = corpus.select(shard.alias("shard"), "row", text_bytes()).groupBy("shard")
+    count = max(1, math.ceil(size / SHARD_BYTES))
+    shard = F.pmod(F.xxhash64("row"), F.lit(count)).alias("shard")
+    shards = dealt(corpus.select(shard, "row", text_bytes()), "shard", count)
     symbols, noise, state = model.symbols, model.network.noise, model.network.state
     normalisers = model.network.log_normalisers()
     base_mass = math.log10(model.total + SMOOTHING * (model.distinct + 1))
@@ -117,8 +119,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.Table.from_batches(results)
 
     with staging(docs.sparkSession) as stage:
-        needed = shards.applyInArrow(shipped(_distinct_tokens), "shard long, token binary")
-        looked_up = stage(needed.join(model.counts, "token")).groupBy("shard")
+        needed = shards.applyInArrow(shipped(_distinct_tokens), "shard int, token binary")
+        looked_up = dealt(stage(needed.join(model.counts, "token")), "shard", count)
         schema = "row long, n_tokens long, n_known long, base_score double, score double"
         scores = stored(shards.cogroup(looked_up).applyInArrow(score, schema))
     return unwrapped(corpus.join(scores, "row"), *scores.columns[1:])
