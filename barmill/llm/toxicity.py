@@ -5,8 +5,8 @@ share of the toxic texts' loss as clean text, therefore estimates the loss on tr
 estimate below zero means overfitting, and is pushed back up (Kiryo et al., *Positive-Unlabeled
 Learning with Non-Negative Risk Estimator*, 2017).
 
-The model is linear in the presence of words and word stems, so an insult counts wherever it stands
-and is not diluted by the clean text around it.
+The model is linear in the logarithmic counts of words and their stems, so an insult counts in all
+its inflected forms, counts more when repeated, and is not diluted by the clean text around it.
 """
 
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from barmill.llm.frames import per_text, text_bytes, unwrapped, wrapped
 from barmill.llm.sampling import balanced_sample
 from barmill.llm.texts import ALPHANUMERIC, Texts, slices
 
-_STEM_BYTES = 4
+_STEM_BYTES = range(3, 9)
 _TEXT_BITS = 24
 _MAX_TERMS = 2048
 _MIN_EVIDENCE = 3.0
@@ -37,31 +37,34 @@ class ToxicityClassifier(NamedTuple):
     bias: float
 
 
-class _Presence(NamedTuple):
-    """A sparse 0/1 matrix: which of ``size`` texts hold which of a model's terms."""
+class _Counts(NamedTuple):
+    """A sparse matrix of ``size`` texts by a model's terms, with ``log2(1 + count)`` as values."""
 
     size: int
     texts: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, batches: list[pa.RecordBatch], terms: np.ndarray) -> "_Presence":
+    def of(cls, batches: list[pa.RecordBatch], terms: np.ndarray) -> "_Counts":
         size, cells = 0, [np.zeros(0, np.int64)]
         for batch in slices(batches):
             texts, hashes = _terms(batch)
             columns = places_in(terms, hashes)
-            cells.append(np.unique((texts + size << 32 | columns)[columns >= 0]))
+            cells.append((texts + size << 32 | columns)[columns >= 0])
             size += len(batch)
-        return cls(size, *np.divmod(np.concatenate(cells), 1 << 32))
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return cls(size, *np.divmod(cells, 1 << 32), np.log2(1 + counts))
 
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        return sigmoid(bias + np.bincount(self.texts, weights[self.columns], self.size))
+        products = weights[self.columns] * self.values
+        return sigmoid(bias + np.bincount(self.texts, products, self.size))
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The texts' sigmoid loss as clean ones, and its gradient by the weights and the bias."""
         scores = self.scores(parameters[:-1], parameters[-1])
         slopes = scores * (1 - scores) / self.size
-        by_weight = np.bincount(self.columns, slopes[self.texts], len(parameters) - 1)
+        by_weight = np.bincount(self.columns, slopes[self.texts] * self.values, len(parameters) - 1)
         return scores.mean(), np.append(by_weight, slopes.sum())
 
 
@@ -94,19 +97,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityClassifier, threshold: float
     """
 
     def predict(batch: pa.RecordBatch) -> dict:
-        return {"score": _Presence.of([batch], model.terms).scores(model.weights, model.bias)}
+        return {"score": _Counts.of([batch], model.terms).scores(model.weights, model.bias)}
 
     rows = wrapped(docs).withColumn("found", per_text(predict, "score double", text=text_bytes()))
     return unwrapped(rows, "found.score", predicted=(F.col("found.score") >= threshold).cast("int"))
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The index of its text and a 40-bit hash, for each word and each stem of a longer word."""
+    """The index of its text and a 40-bit hash, for each word and each of its shorter stems."""
     words = Texts.of(batch["text"]).lowered().words(ALPHANUMERIC)
-    texts, long = owners(words.bounds), words.ends - words.starts > _STEM_BYTES
-    stems = mix(words.texts.octets(words.starts[long], np.full(long.sum(), _STEM_BYTES)))
-    hashes = np.append(words.hashes(), stems) >> _TEXT_BITS
-    return np.append(texts, texts[long]), hashes
+    texts, hashes, sizes = [owners(words.bounds)], [words.hashes()], words.ends - words.starts
+    heads = words.texts.octets(words.starts, sizes)
+    for size in _STEM_BYTES:
+        texts.append(texts[0][sizes > size])
+        hashes.append(mix(heads[sizes > size] & (256**size - 1), seed=size))
+    return np.concatenate(texts), np.concatenate(hashes) >> _TEXT_BITS
 
 
 def _fit(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> ToxicityClassifier:
@@ -115,7 +120,7 @@ def _fit(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> ToxicityClassif
     if not len(toxic) or not len(unlabelled):
         return ToxicityClassifier(np.zeros(0, np.uint64), np.zeros(0), bias)
     terms, evidence = _telling_terms(toxic, unlabelled, prior)
-    positives, mixture = (_Presence.of(table.to_batches(), terms) for table in (toxic, unlabelled))
+    positives, mixture = (_Counts.of(table.to_batches(), terms) for table in (toxic, unlabelled))
     penalty = np.append(_SPARSITY * prior / len(toxic) * _MIN_EVIDENCE / evidence, 0)
     parameters = np.append(np.zeros(len(terms)), bias)
     momentum, spread = np.zeros((2, len(parameters)))
@@ -137,9 +142,8 @@ def _telling_terms(
     toxic: pa.Table, unlabelled: pa.Table, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose texts seem mostly toxic, with the log likelihood ratio that says so."""
-    terms, in_toxic = np.unique(_terms_once_per_text(toxic), return_counts=True)
-    elsewhere = np.sort(_terms_once_per_text(unlabelled))
-    in_mixture = np.searchsorted(elsewhere, terms, "right") - np.searchsorted(elsewhere, terms)
+    (terms, in_toxic), (others, in_others) = _texts_per_term(toxic), _texts_per_term(unlabelled)
+    in_mixture = np.append(in_others, 0)[places_in(others, terms)]
     toxic_rate, mixed_rate = in_toxic / len(toxic), (in_mixture + 0.5) / len(unlabelled)
     pooled_rate = (in_toxic + in_mixture + 0.5) / (len(toxic) + len(unlabelled))
     evidence = in_toxic * np.log(toxic_rate / pooled_rate)
@@ -149,9 +153,12 @@ def _telling_terms(
     return terms[best], evidence[best]
 
 
-def _terms_once_per_text(table: pa.Table) -> np.ndarray:
+def _texts_per_term(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms and how many texts hold each, counted slice by slice."""
     found = []
     for texts, hashes in map(_terms, slices(table.to_batches())):
         cells = np.sort(hashes << _TEXT_BITS | texts.astype(np.uint64))
-        found.append(cells[run_bounds(cells)[:-1]] >> _TEXT_BITS)
-    return np.concatenate(found)
+        found.append(np.unique(cells[run_bounds(cells)[:-1]] >> _TEXT_BITS, return_counts=True))
+    terms, counts = map(np.concatenate, zip(*found))
+    terms, places = np.unique(terms, return_inverse=True)
+    return terms, np.bincount(places, counts)

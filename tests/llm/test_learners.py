@@ -92,6 +92,22 @@ def test_toxicity_is_learnt_without_any_text_labelled_clean(spark):
     assert results(scored, "predicted") == [(0,), (1,)] * 101 + [(0,)] * len(ODD_TEXTS)
 
 
+def test_an_unseen_form_of_an_insult_is_told_from_clean_words_that_begin_alike(spark):
+    def remark(seed, is_toxic):
+        return f"{prose(seed, 30, 400)} {'grumpkin' if is_toxic else 'grumble'}{seed}"
+
+    toxic = documents(spark, [remark(seed, True) for seed in range(60)])
+    unlabelled = documents(spark, [remark(seed, seed % 5 == 0) for seed in range(100, 600)])
+    unseen = documents(spark, [remark(seed, seed % 2) for seed in range(1000, 1040)])
+    scored = score_toxicity(unseen, fit_toxicity(toxic, unlabelled, prior=0.2))
+    assert results(scored, "predicted") == [(0,), (1,)] * 20
+
+
+def test_texts_without_words_teach_no_terms(spark):
+    docs = documents(spark, ["?!", " "])
+    assert not len(fit_toxicity(docs, docs, prior=0.5).terms)
+
+
 def test_without_toxic_examples_every_text_scores_the_prior(spark):
     docs = documents(spark, ["some text", None])
     scored = score_toxicity(docs, fit_toxicity(documents(spark, []), docs, prior=0.1))

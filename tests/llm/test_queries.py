@@ -64,7 +64,7 @@ def test_held_out_toxic_documents_are_found(spark):
     corpus_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     rows = beside(queries.toxicity_scores(spark, corpus_dir), corpus_dir, "labels")
     rows = rows[rows.held_out]
-    assert rows.query("toxic == 1").predicted.mean() > 0.75
+    assert rows.query("toxic == 1").predicted.mean() > 0.85
     assert rows.query("predicted == 1").toxic.mean() > 0.95
 
 
