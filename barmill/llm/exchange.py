@@ -3,6 +3,10 @@
 There may be a fingerprint for every word, far too many to shuffle as a row each. They travel in
 compressed parcels instead, about seven bytes apiece: to the bucket that their hash names, where
 they are counted, and back again if they are shared. Buckets grow in number, not in size.
+
+With very many buckets a sender would have next to nothing for each. The buckets then form a square,
+and parcels travel by relays: a relay gathers what one lot of senders has for one line of the
+square. Each step thus fans out to the square root of the buckets, and parcels stay well filled.
 """
 
 import math
@@ -24,7 +28,9 @@ from barmill.session import shipped, task_count
 
 CROWDED = 255
 BUCKET_RECORDS = 1 << 20
+MAX_DIRECT_BUCKETS = 1 << 13
 _MOST_PER_SENDER = 32
+_PARCEL = "address long, size long, records binary"
 _INDEXED, _SALTED = 1, 2
 _RECORD = np.dtype([("tag", "<u8"), ("row", "<i8"), ("position", "<u4"), ("mark", "u1")])
 
@@ -80,19 +86,26 @@ def shared_positions(
     senders = max(1, math.ceil(expected / BUCKET_RECORDS))
     buckets = max(senders, task_count(rows.sparkSession))
     most = max(1, min(_MOST_PER_SENDER, BUCKET_RECORDS // senders))
-    send = partial(shipped(_send), fingerprints=fingerprints, buckets=buckets, most=most)
-    parcels = rows.mapInArrow(send, "address long, size long, records binary, sender long")
+    line = 1 if buckets <= MAX_DIRECT_BUCKETS else math.ceil(math.sqrt(buckets))
+    buckets = max(buckets, line**2)
+    send = partial(shipped(_send), fingerprints=fingerprints, buckets=buckets, line=line, most=most)
+    parcels = rows.mapInArrow(send, f"{_PARCEL}, sender long")
+    if line > 1:
+        relays = dealt(parcels, "address", buckets)
+        parcels = relays.applyInArrow(lambda held: _relay(held, line), parcels.schema)
+    answers = dealt(parcels, "address", buckets).applyInArrow(_answer, _PARCEL)
+    if line > 1:
+        relays = dealt(answers, "address", buckets)
+        answers = relays.applyInArrow(lambda held: _relay_back(held, line), _PARCEL)
     return (
-        dealt(parcels, "address", buckets)
-        .applyInArrow(_answer, "address long, size long, records binary")
-        .groupBy("address")
+        answers.groupBy("address")
         .applyInArrow(_by_row, "row long, hits array<long>")
         .groupBy("row")
         .agg(F.flatten(F.collect_list("hits")).alias("hits"))
     )
 
 
-def _send(batches, fingerprints, buckets: int, most: int) -> Iterator[pa.RecordBatch]:
+def _send(batches, fingerprints, buckets: int, line: int, most: int) -> Iterator[pa.RecordBatch]:
     for prints in _loads(prints for part in slices(batches) for prints in fingerprints(part)):
         records = np.empty(len(prints.rows), _RECORD)
         records["tag"], records["row"] = prints.tags, prints.rows
@@ -107,9 +120,25 @@ def _send(batches, fingerprints, buckets: int, most: int) -> Iterator[pa.RecordB
         sender = int(mix(prints.rows[:1])[0] >> 2) + int(prints.positions[0])
         addresses[surplus] = mix(surplus + sender) % buckets
 
-        order = np.argsort(addresses, kind="stable")
-        parcels = _parcels(records.take(order), addresses[order])
-        yield parcels.append_column("sender", pa.array(np.full(len(parcels), sender)))
+        if line > 1:
+            # The tag's upper half tells the relay which bucket of its line is meant.
+            places = addresses % line
+            records["tag"] ^= places.astype(np.uint64) << 32
+            addresses = addresses - places + sender % line
+        yield _signed(_sorted_parcels(records, addresses), sender)
+
+
+def _relay(parcels: pa.Table, line: int) -> pa.Table:
+    """Deal a relay's records out over the buckets of its line."""
+    records, relay = _opened(parcels), parcels["address"][0].as_py()
+    addresses = relay - relay % line + (records["tag"] >> 32) % line
+    return pa.table(_signed(_sorted_parcels(records, addresses), relay))
+
+
+def _relay_back(parcels: pa.Table, line: int) -> pa.Table:
+    """Deal a relay's answers out by row, to meet those that went through its lot's other relays."""
+    records, lot = _opened(parcels), parcels["address"][0].as_py() % line
+    return pa.table(_sorted_parcels(records, lot * line + mix(records["row"]) % line))
 
 
 def _loads(stream: Iterable[Prints]) -> Iterator[Prints]:
@@ -147,6 +176,15 @@ def _by_row(parcels: pa.Table) -> pa.Table:
     return pa.table({"row": records["row"][bounds[:-1]], "hits": lists(bounds, hits)})
 
 
+def _signed(parcels: pa.RecordBatch, sender: int) -> pa.RecordBatch:
+    return parcels.append_column("sender", pa.array(np.full(len(parcels), sender)))
+
+
+def _sorted_parcels(records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(addresses, kind="stable")
+    return _parcels(records.take(order), addresses[order])
+
+
 def _parcels(records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
     """One row per run of equal addresses. Bytes of the same rank lie together, to compress well."""
     bounds, codec = run_bounds(addresses), pa.Codec("zstd", 1)

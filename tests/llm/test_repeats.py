@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barmill.llm import exchange
 from barmill.llm.exchange import CROWDED, Prints, shared_positions
 from barmill.llm.substring_dedup import remove_repeated_words
 from barmill.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
@@ -25,6 +26,12 @@ BOTH = pytest.mark.parametrize(
 )
 
 
+@pytest.fixture(params=["direct", "relayed"])
+def route(request, monkeypatch):
+    if request.param == "relayed":
+        monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 1)
+
+
 def outcomes(rows, size):
     found = results(rows, size, "n_removed", "spans", "kept")
     return [(n, gone, [tuple(s.values()) for s in spans], kept) for n, gone, spans, kept in found]
@@ -49,7 +56,7 @@ def test_words_never_cross_texts_and_hash_alike_only_if_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
-def test_all_occurrences_of_a_fingerprint_learn_the_same_count(spark):
+def test_all_occurrences_of_a_fingerprint_learn_the_same_count(spark, route):
     def fingerprints(batch):
         rows = batch["row"].to_numpy()
         yield Prints.of(rows, rows % 5, batch["value"].to_numpy())
@@ -62,7 +69,7 @@ def test_all_occurrences_of_a_fingerprint_learn_the_same_count(spark):
 
 
 @BOTH
-def test_copies_passages_crowds_and_a_very_long_text(spark, operator, brute_force, size):
+def test_copies_passages_crowds_and_a_very_long_text(spark, route, operator, brute_force, size):
     draw, notice, long = random.Random(0), prose("notice", 20), prose("long", 70_000)
     crowd = [f"{prose(n % 300, 12)} {notice} {prose(draw.randrange(9), 12)}" for n in range(400)]
     texts = [*patchwork(1, 60), *crowd, long, long[300_000:400_000], long[-500:]]
