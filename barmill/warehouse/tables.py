@@ -168,6 +168,7 @@ class KeyedTable:
         order_by: Sequence[str] = (),
         waived: Collection[Constraint] = (),
         own_ids: bool = False,
+        checked_sizes: Mapping[str, int] | None = None,
     ) -> LoadResult:
         """Insert new keys and replace all values of known ones, nulls too, in one commit.
 
@@ -177,11 +178,14 @@ class KeyedTable:
         says which copy is last. The batch is read twice, to check it and to write it, so cache one
         that is costly to compute, and waive ``REPEATED_KEY`` for one that is known to have none.
         With ``own_ids`` the batch is a copy of another table's rows and brings their ids.
+
+        A caller that has just checked the batch itself spares the first reading by giving
+        ``checked_sizes``: the number of rows in exactly those months that have any.
         """
         self.settle()
         state = self._state()
         waived = (*waived, REPEATED_KEY) if order_by else waived
-        arriving = {} if batch is None else self._checked_sizes(batch, waived)
+        arriving = {} if batch is None else checked_sizes or self._checked_sizes(batch, waived)
         if not arriving:
             return LoadResult()
 

@@ -17,8 +17,9 @@ from barmill.sources.tables import table_path
 from barmill.sources.vendor_files import ticker_table
 from barmill.warehouse.database import Database, DatabaseTable, embedded_database
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import rebuild_mart
+from barmill.warehouse.loads import load_storable_metrics, rebuild_mart
 from barmill.warehouse.specs import MART
+from barmill.warehouse.tables import KeyedTable
 from barmill.windows import RunWindow
 from tests.helpers import bar, column, day, frame, json_lines, records, stored_prices, write_tables
 
@@ -67,6 +68,33 @@ def test_bad_data_ends_a_run_where_it_is_found(spark, warehouse, closes, status,
     assert warehouse.mart.is_empty()
 
 
+def test_a_sound_run_is_not_read_again_for_the_tables_checks(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(KeyedTable, "_checked_sizes")
+    Run(warehouse, RunWindow.daily(day(70))).execute(*landed(spark))
+    for table in (warehouse.raw, warehouse.mart):
+        assert table.dataset.version().notes["sizes"] == {"202601": 21, "202602": 28, "202603": 12}
+        assert table.read().count() == 61
+
+
+@pytest.mark.parametrize(
+    ("closes", "sizes", "set_aside"),
+    [
+        ({"AAA": [0.001] * 31 + [50]}, {"202601": 31}, [day(31)]),
+        ({"AAA": [1] * 32}, {"202601": 31, "202602": 1}, []),
+        ({"X" * 21: [1, 2]}, {}, [day(0), day(1)]),
+        ({}, {}, []),
+    ],
+)
+def test_one_pass_sets_metrics_aside_and_counts_the_others(
+    spark, warehouse, monkeypatch, closes, sizes, set_aside
+):
+    monkeypatch.delattr(KeyedTable, "_checked_sizes")
+    loaded = load_storable_metrics(warehouse, compute_metrics(stored_prices(spark, **closes)))
+    assert loaded.rows == warehouse.mart.read().count() == sum(sizes.values())
+    assert warehouse.mart.dataset.version().notes["sizes"] == sizes
+    assert column(warehouse.audit("unstorable_metrics").read(), "date") == set_aside
+
+
 def test_an_undated_bar_fails_any_window(spark, warehouse):
     files = frame(spark, VENDOR_FILES, [(1, "AAA", None, None, csv_text(CLOSES) + "junk,1")])
     assert "null_date" in Run(warehouse, RunWindow.daily(day(9))).execute(files, files).failure
