@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmill.functions.rules import is_sound, row_faults
 from barmill.functions.text import all_labels
 from barmill.indicators.metrics import with_metrics
-from barmill.operators.merge import latest_per_key
+from barmill.operators.merge import broadcast_if_small, latest_per_key
 from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, METRICS, METRIC_COLUMNS, SORT_KEY
 from barmill.session import checkpointed, checkpointed_with_count
@@ -28,6 +28,10 @@ def _delivered_by(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.withColumnRenamed(id_column, "delivery_id")
 
 
+def _last_delivered(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, SORT_KEY, ["delivery_id"], deliveries=F.count("*"))
+
+
 class Loader(StreamJob):
     """A stream into ``warehouse``. Its progress lies beside the tables and belongs with them."""
 
@@ -84,7 +88,8 @@ class VendorFileLoader(Loader):
         )
         accepted = verdicts.where(F.col("verdict") == gate.PASSED)
         loaded = bars.join(accepted, "file_id", "left_semi")
-        self.warehouse.raw.upsert_newer(_delivered_by(loaded, "file_id"), self.name, batch_no)
+        newest = _last_delivered(_delivered_by(loaded, "file_id"))
+        self.warehouse.raw.upsert_newer(newest, self.name, batch_no)
         self._update_mart(loaded, accepted.select("ticker").distinct(), batch_no)
 
     def _update_mart(self, bars: DataFrame, tickers: DataFrame, batch_no: int) -> None:
@@ -94,6 +99,7 @@ class VendorFileLoader(Loader):
             known.replace(mart.read().selectExpr("ticker", "-1L AS batch_no").distinct())
         earlier = known.read().where(F.col("batch_no") < batch_no)
         new, count = checkpointed_with_count(tickers.join(earlier, "ticker", "left_anti"))
+        new = broadcast_if_small(new, count)
         metrics = changed_metrics(self.warehouse, bars.join(new, "ticker", "left_anti"))
         if count:
             metrics = metrics.unionByName(metrics_from_history(self.warehouse, new))
@@ -121,14 +127,14 @@ class JsonRunLoader(Loader):
             self._refused(parsed, bars), batch_no
         )
         accepted = _delivered_by(bars.join(refused, "batch_id", "left_anti"), "batch_id")
-        self.warehouse.raw.upsert_newer(accepted, self.name, batch_no)
+        self.warehouse.raw.upsert_newer(_last_delivered(accepted), self.name, batch_no)
 
         # A run came in a single row, so one task may hold it.
         closes = accepted.select("delivery_id", *KEY, "close").repartition("delivery_id")
         overflows = F.bool_or(MART.is_unstorable()).over(Window.partitionBy("delivery_id"))
         metrics = with_metrics(closes, keys=["delivery_id", "ticker"])
         storable = metrics.withColumn("overflows", overflows).where(~F.col("overflows"))
-        self.warehouse.mart.upsert_newer(storable, self.name, batch_no)
+        self.warehouse.mart.upsert_newer(_last_delivered(storable), self.name, batch_no)
 
     @staticmethod
     def _refused(parsed: DataFrame, bars: DataFrame) -> DataFrame:
