@@ -10,6 +10,7 @@ from barmill.functions.numbers import finite
 from barmill.indicators.series import TICKS_PER_UNIT, positive_bars
 from barmill.operators.graphs import follow_chains
 from barmill.operators.merge import latest_per_key
+from barmill.operators.shares import in_shares
 from barmill.schemas import KEY, SORT_KEY, VALUES
 
 
@@ -19,7 +20,8 @@ def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
     Of the notices for one ticker, date and kind the latest valid one counts. An action takes effect
     on the first bar on or after its ex-date. Actions and bars are sorted into one timeline, where
     all entries with the same number of bars before them belong together; no range join is needed.
-    The actions after a ticker's last bar make one more row, without a close.
+    The actions after a ticker's last bar make one more row, without a close. Both inputs are
+    counted first, to size the tasks.
     """
     notices = (
         actions.where(F.col("ex_date").isNotNull() & (finite("amount") > 0))
@@ -33,9 +35,10 @@ def _bars_with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
         return F.when(applies, F.col("amount")).otherwise(neutral)
 
     bars = positive_bars(prices).select(*KEY, F.col("close").cast("double"), "adj_close")
+    entries = bars.unionByName(notices, allowMissingColumns=True)
     timeline = by_date("ticker").orderBy("date", F.col("close").asc_nulls_first())
     return (
-        bars.unionByName(notices, allowMissingColumns=True)
+        in_shares(entries, prices.count() + actions.count(), "ticker")
         .withColumn("bars_before", F.count("close").over(before(timeline)))
         .groupBy("ticker", "bars_before")
         .agg(

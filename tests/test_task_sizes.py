@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barmill.analytics.corporate import adjusted_closes, total_returns
 from barmill.operators import shares
-from barmill.schemas import VENDOR_FILES
+from barmill.schemas import CORPORATE_ACTIONS, VENDOR_FILES
 from barmill.streaming.loaders import VendorFileLoader
 from barmill.warehouse.loads import changed_metrics, metrics_from_history
 from tests.helpers import assert_same_rows, column, day, frame, stored_prices
@@ -53,3 +54,18 @@ def test_a_bar_that_many_files_bring_is_queued_once(spark, warehouse):
     VendorFileLoader(warehouse).process(frame(spark, VENDOR_FILES, files), 0)
     queued = spark.read.parquet(*warehouse.raw.dataset.folders())
     assert queued.select("close", "delivery_id", "deliveries").collect() == [(20, 20, 20)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "expected"),
+    [
+        (adjusted_closes, "restated", [0.5, 1, *range(3, DAYS + 1)]),
+        (total_returns, "split_ratio", [1, 1, 2] + [1] * (DAYS - 3)),
+    ],
+)
+def test_corporate_actions_are_applied_in_shares(spark, tickers, prices, job, name, expected):
+    split = {"ex_date": day(2), "kind": "split", "amount": 2.0}
+    splits = [{"action_id": n, "ticker": ticker, **split} for n, ticker in enumerate(tickers)]
+    result = job(prices, frame(spark, CORPORATE_ACTIONS, splits))
+    assert largest_task(result) <= MOST_ROWS
+    assert column(result, name) == expected * len(tickers)
