@@ -5,11 +5,19 @@ chain of windows sorts them several times over, so such a task can need gigabyte
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 250_000
 
+# What a key and a price or two take in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 16
+
+_RESIZING = RLock()
+
 
 def tasks_for(spark: SparkSession, size: int) -> int:
     """How many tasks ``size`` rows need; at least one for every core."""
@@ -22,3 +30,32 @@ def in_shares(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     ``size`` only steers the layout: every row is kept, whatever it is.
     """
     return rows.repartition(tasks_for(rows.sparkSession, size), *keys)
+
+
+@contextmanager
+def sized_tasks(spark: SparkSession, size: int) -> Iterator[None]:
+    """Give the scans and shuffles that run in the block enough tasks for ``size`` rows.
+
+    This is for aggregations, which must combine a hot key's rows before they are shuffled and so
+    cannot start with ``in_shares``. The settings are the session's: such blocks take turns, and
+    each puts back what it found.
+    """
+    tasks = tasks_for(spark, size)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": ROWS_PER_TASK * _SHUFFLED_ROW_BYTES,
+    }
+    with _RESIZING, ExitStack() as undo:
+        usual = spark.conf.getAll
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            if name in usual:
+                undo.callback(spark.conf.set, name, usual[name])
+            else:
+                undo.callback(spark.conf.unset, name)
+        yield

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.merge import side_by_side
+from barmill.operators.shares import sized_tasks
 from barmill.plans import backfills, replay, requests
 from barmill.plans.runs import History, RetryPolicy, Run
 from barmill.schemas import KEY, METRIC_COLUMNS, METRICS, VALUES
@@ -159,8 +160,9 @@ def replay_scheduled_runs(spark: SparkSession, data_dir: str, root: str | None =
 
 def run_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the run log: how far each requested run gets and how many rows it loads."""
-    runs = replay.run_log(*read_tables(spark, data_dir, "run_requests", "bar_feed"))
-    return Warehouse.open(spark, root).audit("run_log").replace(runs)
+    requested, feed = read_tables(spark, data_dir, "run_requests", "bar_feed")
+    with sized_tasks(spark, feed.count()):
+        return Warehouse.open(spark, root).audit("run_log").replace(replay.run_log(requested, feed))
 
 
 def backfill_with_quarantine(

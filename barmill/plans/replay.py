@@ -13,6 +13,7 @@ from barmill.functions.text import first_label
 from barmill.indicators.metrics import with_metrics
 from barmill.indicators.series import relative_change
 from barmill.operators.merge import latest_per_key, lookup_join
+from barmill.operators.shares import in_shares, sized_tasks
 from barmill.plans.runs import Status
 from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, SORT_KEY, STORED_RATIO
@@ -66,9 +67,8 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
     Each row's ``delivery_id`` is the run that wrote it, and ``run_log`` in the audit layer has
     every run's status.
     """
-    statuses = warehouse.audit("run_log").replace(batch_statuses(feed))
 
-    def batches(reached: tuple[str, ...]) -> DataFrame:
+    def batches(statuses: DataFrame, reached: tuple[str, ...]) -> DataFrame:
         runs = statuses.where(F.col("status").isin(*reached)).select("run_id")
         rows = lookup_join(feed, runs, ["run_id"], spread_by=["bar_id"], how="left_semi")
         return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"))
@@ -78,6 +78,9 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
         with cached(last):
             table.upsert(last, waived=[REPEATED_KEY])
 
-    load(warehouse.raw, batches(_REACHED_RAW))
-    closes = batches(_REACHED_MART).select("delivery_id", *KEY, "close")
-    load(warehouse.mart, with_metrics(closes, keys=["delivery_id", "ticker"]))
+    size, series = feed.count(), ["delivery_id", "ticker"]
+    with sized_tasks(feed.sparkSession, size):
+        statuses = warehouse.audit("run_log").replace(batch_statuses(feed))
+        load(warehouse.raw, batches(statuses, _REACHED_RAW))
+        closes = batches(statuses, _REACHED_MART).select("delivery_id", *KEY, "close")
+        load(warehouse.mart, with_metrics(in_shares(closes, size, *series), keys=series))

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.corporate import adjusted_closes, total_returns
 from barmill.operators import shares
+from barmill.plans import queries, replay
 from barmill.schemas import CORPORATE_ACTIONS, VENDOR_FILES
+from barmill.sql import duckdb_sql
 from barmill.streaming.loaders import VendorFileLoader
 from barmill.warehouse.loads import changed_metrics, metrics_from_history
-from tests.helpers import assert_same_rows, column, day, frame, stored_prices
+from tests.helpers import (
+    assert_same_rows,
+    bar,
+    column,
+    day,
+    duckdb_over,
+    frame,
+    setting,
+    stored_prices,
+    write_tables,
+)
 
 DAYS = 10
 SHARE = 10 * DAYS
@@ -69,3 +81,29 @@ def test_corporate_actions_are_applied_in_shares(spark, tickers, prices, job, na
     result = job(prices, frame(spark, CORPORATE_ACTIONS, splits))
     assert largest_task(result) <= MOST_ROWS
     assert column(result, name) == expected * len(tickers)
+
+
+@pytest.mark.parametrize("query", [queries.replay_scheduled_runs, queries.run_outcomes])
+def test_runs_are_judged_and_replayed_in_shares(spark, tmp_path, monkeypatch, tickers, query):
+    rows = (bar(n, one, n + 1.0, run_id=len(one)) for one in tickers for n in range(DAYS))
+    feed = [{"bar_id": number, **row} for number, row in enumerate(rows)]
+    data = write_tables(tmp_path, bar_feed=feed, run_requests=[{"run_id": n} for n in range(5)])
+    largest = []
+
+    def watched(step):
+        def run(*args, **options):
+            result = step(*args, **options)
+            largest.append(largest_task(result))
+            return result
+
+        return run
+
+    monkeypatch.setattr(replay.gate, "counts_per_key", watched(replay.gate.counts_per_key))
+    monkeypatch.setattr(replay, "with_metrics", watched(replay.with_metrics))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
+        settings = spark.conf.getAll
+        result = query(spark, data).toArrow()
+        assert spark.conf.getAll == settings
+    assert max(largest) <= MOST_ROWS
+    with duckdb_over(data) as duck:
+        assert_same_rows(result, duck.sql(duckdb_sql(query.__name__)).to_arrow_table())
