refresh_stream: read the raw history once per batch

Symptom: A batch with both known and new tickers scanned and merged the raw table twice, each time with all columns, though the metrics need only the close.
Evidence: At ten times sf0.1, three batches scanned the stored prices five times; in all 19,610,462 rows read, 30 file scans, 77 stages, 259 MB shuffled, 72 MB in the largest task.
Fix: changed_metrics takes the new tickers along, so both kinds share one read of the closes and one chain of windows; only new tickers read the summarised months.
Effect: at 1 GB of input CPU 1379 -> 1309 s, shuffle 2.77 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 1.89 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 5276 -> 4648 s, shuffle 16.71 -> 12.33 GB, spill 0.00 -> 0.00 GB, read 23.94 -> 11.09 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 411 -> 344 MB; with hot keys, at 1 GB of input CPU 1636 -> 1238 s, shuffle 2.77 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 1.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -19,7 +19,7 @@ from barmill.sources import json_records, vendor_files
 from barmill.storage.dataset import Dataset
 from barmill.streaming.jobs import StreamJob
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.loads import changed_metrics, metrics_from_history
+from barmill.warehouse.loads import changed_metrics
 from barmill.warehouse.specs import MART, RAW
 from barmill.warehouse.tables import DELIVERY
 
@@ -100,9 +100,7 @@ class VendorFileLoader(Loader):
         earlier = known.read().where(F.col("batch_no") < batch_no)
         new, count = checkpointed_with_count(tickers.join(earlier, "ticker", "left_anti"))
         new = broadcast_if_small(new, count)
-        metrics = changed_metrics(self.warehouse, bars.join(new, "ticker", "left_anti"))
-        if count:
-            metrics = metrics.unionByName(metrics_from_history(self.warehouse, new))
+        metrics = changed_metrics(self.warehouse, bars, new if count else None)
         mart.upsert_newer(metrics, self.name, batch_no)
         if count:
             known.append_batch(new.selectExpr("ticker", f"{batch_no}L AS batch_no"), batch_no)

@@ -129,27 +129,34 @@ class KeyedTable:
         tickers: DataFrame | None = None,
         version: int | None = None,
         lineage: bool = False,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """The table as of a version, by default the latest, or its part in a window or of tickers.
 
-        Months outside the window are not opened.
+        Months outside the window are not opened. Name the ``columns`` here if only some are needed:
+        queued rows are merged whole, so a later ``select`` would not keep the others unread.
         """
         state = self._state(version)
         months = {*state.sizes, *state.queued_months}
         if window:
             first, last = month_of(window.start), month_of(window.end)
             months = {one for one in months if first <= int(one) <= last}
-        rows = self._read_months(state, months, tickers)
+        rows = self._read_months(state, months, tickers, columns)
         rows = rows.where(window.covers()) if window else rows
-        return rows.select(*(self._schema if lineage else self.spec.schema).names)
+        names = columns or self.spec.schema.names
+        return rows.select(*names, *(LINEAGE.names if lineage else ()))
 
     def read_between(
-        self, start: date | None, end: date | None, tickers: DataFrame | None = None
+        self,
+        start: date | None,
+        end: date | None,
+        tickers: DataFrame | None = None,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """The months from that of ``start`` to the one before that of ``end``; None is no bound."""
         state = self._state()
-        months = state.months_between(start, end)
-        return self._read_months(state, months, tickers).select(*self.spec.schema.names)
+        rows = self._read_months(state, state.months_between(start, end), tickers, columns)
+        return rows.select(*(columns or self.spec.schema.names))
 
     def queued_since(self) -> date | None:
         """The first day of the earliest month that has queued rows."""
@@ -317,9 +324,15 @@ class KeyedTable:
         return rows.unionByName(self._read_source(state.adopted_from).where(in_months(adopted)))
 
     def _read_months(
-        self, state: _State, months: Collection[str], tickers: DataFrame | None = None
+        self,
+        state: _State,
+        months: Collection[str],
+        tickers: DataFrame | None = None,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:
+            if columns:
+                rows = rows.select(*dict.fromkeys(["id", *KEY, *columns, *LINEAGE.names]))
             return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")
 
         unsettled = set(months) & set(state.queued_months)

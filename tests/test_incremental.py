@@ -1,5 +1,6 @@
 """Small changes cause small reads and writes, and still give what a full rebuild gives."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ from barmill.operators import merge
 from barmill.plans.requests import requested_bars
 from barmill.schemas import BAR_FEED, METRIC_COLUMNS, VENDOR_FILES
 from barmill.sources import vendor_files
-from barmill.sources.tables import read_table, read_tables
+from barmill.sources.tables import read_table, read_tables, table_path
 from barmill.storage.changes import ChangeLog
 from barmill.streaming.live import LatestMetrics
 from barmill.streaming.loaders import VendorFileLoader
@@ -76,6 +77,51 @@ def test_a_streamed_bar_writes_only_the_mart_rows_that_it_changes(spark, loaded)
     assert_equals_a_rebuild(loaded)
 
 
+def one_bar_files(spark, first_id, tickers, number):
+    body = f"Date,Close\n{day(number)},990"
+    files = [(first_id + n, ticker, None, None, body) for n, ticker in enumerate(tickers)]
+    return frame(spark, VENDOR_FILES, files)
+
+
+def test_known_and_new_tickers_share_one_scan_of_closes(spark, warehouse, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, stock_prices=price_rows(KNOWN=CLOSES[:20], NEW=CLOSES[:20]))
+    warehouse.raw.adopt(table_path(data, "stock_prices"))
+    plans, upsert_newer = [], warehouse.mart.upsert_newer
+
+    def watched(metrics, *args):
+        plans.append(physical_plan(metrics))
+        return upsert_newer(metrics, *args)
+
+    monkeypatch.setattr(warehouse.mart, "upsert_newer", watched)
+    with plain_planning(spark):
+        VendorFileLoader(warehouse).process(one_bar_files(spark, 1, ["KNOWN"], 20), 0)
+        VendorFileLoader(warehouse).process(one_bar_files(spark, 2, ["KNOWN", "NEW"], 21), 1)
+    scans = [re.findall(r"FileScan.*stock_prices\.parquet.*", plan) for plan in plans]
+    assert list(map(len, scans)) == [1, 1]
+    assert not any("volume" in scan for (scan,) in scans)
+    assert plans[1].count("Exchange hashpartitioning") == 1
+    assert last_written(warehouse.mart.dataset).count() == 1 + 21
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_a_new_ticker_gets_the_months_that_known_ones_have_summarised(spark, warehouse, tmp_path):
+    # Deliberately faulty rows, made up for the test: null closes, a null ticker and a repeated id.
+    gappy = [None if n % 9 == 0 else close for n, close in enumerate(CLOSES)]
+    rows = price_rows(KNOWN=CLOSES, NEW=gappy, BLANK=[None] * 3, UNTOUCHED=CLOSES)
+    repeated = rows[2 * len(CLOSES) - 1]
+    data = write_tables(tmp_path, stock_prices=[*rows, repeated, {**repeated, "ticker": None}])
+    warehouse.raw.adopt(table_path(data, "stock_prices"))
+    loader = VendorFileLoader(warehouse)
+    loader.process(one_bar_files(spark, 1, ["KNOWN"], 200), 0)
+    loader.process(one_bar_files(spark, 2, ["KNOWN", "NEW", "NEW", "BLANK", None], 201), 1)
+    loader.process(one_bar_files(spark, 7, [], 202), 2)
+    written = last_written(warehouse.mart.dataset).groupBy("ticker").count().collect()
+    assert dict(written) == {"KNOWN": 1, "NEW": len(gappy) - gappy.count(None) + 1, "BLANK": 1}
+    mart = warehouse.mart.read().select(*METRIC_COLUMNS)
+    rebuilt = metrics_from_history(warehouse, tickers=mart)
+    assert records(mart, "ticker", "date") == records(rebuilt, "ticker", "date")
+
+
 def test_a_crash_between_the_commits_is_made_good_by_the_replay(spark, loaded, monkeypatch):
     arrival = one_bar_file(spark, 1, "LONG", 150)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
