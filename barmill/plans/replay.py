@@ -4,10 +4,10 @@ Whether a run loads depends on its own batch alone, and the last run to write a
 row. A month of runs is therefore a few aggregations, not a loop of thousands of upserts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.frames import by_date
+from barmill.functions.frames import by_date, whole
 from barmill.functions.numbers import overflows
 from barmill.functions.text import first_label
 from barmill.indicators.metrics import with_metrics
@@ -19,7 +19,7 @@ from barmill.quality import gate
 from barmill.schemas import BAR_COLUMNS, KEY, SORT_KEY, STORED_RATIO
 from barmill.session import cached
 from barmill.warehouse.layers import Warehouse
-from barmill.warehouse.specs import REPEATED_KEY
+from barmill.warehouse.months import month
 from barmill.warehouse.tables import KeyedTable
 
 _REACHED_RAW = (Status.MART_FAILED.value, Status.LOADED.value)
@@ -65,22 +65,65 @@ def replay(warehouse: Warehouse, feed: DataFrame) -> None:
     """Leave both tables as the feed's runs would, applied one by one in order.
 
     Each row's ``delivery_id`` is the run that wrote it, and ``run_log`` in the audit layer has
-    every run's status.
+    every run's status. One reduction by key finds the last run for both tables.
     """
+    size, logged = feed.count(), Observation()
 
     def batches(statuses: DataFrame, reached: tuple[str, ...]) -> DataFrame:
-        runs = statuses.where(F.col("status").isin(*reached)).select("run_id")
-        rows = lookup_join(feed, runs, ["run_id"], spread_by=["bar_id"], how="left_semi")
-        return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"))
+        mart_run = F.when(F.col("status").isin(*_REACHED_MART), F.col("run_id")).alias("mart_run")
+        runs = statuses.where(F.col("status").isin(*reached)).select("run_id", mart_run)
+        rows = lookup_join(feed, runs, ["run_id"], ["bar_id"], size=logged.get.get("runs"))
+        return rows.select(*BAR_COLUMNS, F.col("run_id").alias("delivery_id"), "mart_run")
 
-    def load(table: KeyedTable, rows: DataFrame) -> None:
-        last = latest_per_key(rows, SORT_KEY, ["delivery_id"], deliveries=F.count("*"))
-        with cached(last):
-            table.upsert(last, waived=[REPEATED_KEY])
+    def load(table: KeyedTable, rows: DataFrame, sizes: dict[str, int]) -> None:
+        """A run's status already says that its rows meet the table's constraints."""
+        table.upsert(rows if sizes else None, checked_sizes=sizes)
 
-    size, series = feed.count(), ["delivery_id", "ticker"]
     with sized_tasks(feed.sparkSession, size):
-        statuses = warehouse.audit("run_log").replace(batch_statuses(feed))
-        load(warehouse.raw, batches(statuses, _REACHED_RAW))
-        closes = batches(statuses, _REACHED_MART).select("delivery_id", *KEY, "close")
-        load(warehouse.mart, with_metrics(in_shares(closes, size, *series), keys=series))
+        judged = batch_statuses(feed).observe(logged, F.count("*").alias("runs"))
+        statuses = warehouse.audit("run_log").replace(judged)
+        last = latest_per_key(
+            batches(statuses, _REACHED_RAW),
+            SORT_KEY,
+            ["delivery_id"],
+            deliveries=F.count("*"),
+            mart_run=F.max("mart_run"),
+            mart_deliveries=F.count("mart_run"),
+        )
+        with cached(last):
+            raw_sizes, mart_sizes = _month_sizes(last)
+            load(warehouse.raw, last, raw_sizes)
+            bars = batches(statuses, _REACHED_MART)
+            metrics = _lasting_metrics(bars, last, size + sum(mart_sizes.values()))
+            load(warehouse.mart, metrics, mart_sizes)
+
+
+def _month_sizes(last: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """The keys per month that reach the raw table, and those that reach the mart."""
+    months = sorted(last.groupBy(month()).agg(F.count("*"), F.count("mart_run")).collect())
+    return (
+        {str(number): raw for number, raw, _ in months},
+        {str(number): mart for number, _, mart in months if mart},
+    )
+
+
+def _lasting_metrics(bars: DataFrame, last: DataFrame, size: int) -> DataFrame:
+    """Each key's metrics from its ``mart_run`` in ``last``; ``size`` bounds the rows of both.
+
+    A run's series that later runs overwrite completely is never computed. The keys travel with the
+    closes and mark them in the sort that the metrics need anyway; a join would shuffle both again.
+    """
+    series = ["delivery_id", "ticker"]
+    closes = bars.select("delivery_id", *KEY, "close")
+    marks = last.where(F.col("mart_run").isNotNull()).selectExpr(
+        "mart_run AS delivery_id", *KEY, "mart_deliveries AS deliveries"
+    )
+    both = in_shares(closes.unionByName(marks, allowMissingColumns=True), size, *series)
+    same_day = by_date(*series).rangeBetween(Window.currentRow, Window.currentRow)
+    marked = both.select(
+        *closes.columns,
+        F.max("deliveries").over(same_day).alias("deliveries"),
+        F.count("deliveries").over(whole(by_date(*series))).alias("lasting_rows"),
+    )
+    needed = marked.where("close IS NOT NULL AND lasting_rows > 0").drop("lasting_rows")
+    return with_metrics(needed, keys=series).where(F.col("deliveries").isNotNull())
